@@ -1,0 +1,71 @@
+"""Looking at folders on any file system that Spark can reach."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A path, inspected through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._file_system = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def __str__(self) -> str:
+        return self.path
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._location)
+
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._location)
+
+    def has(self, pattern: str) -> bool:
+        """Whether anything in the folder matches a glob pattern."""
+        return len(self._matches(pattern)) > 0
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the entries that match a glob pattern."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def numbers(self, prefix: str) -> list[int]:
+        """The numbers n of the entries named ``<prefix><n>``, in ascending order."""
+        suffixes = (name.removeprefix(prefix) for name in self.names(f"{prefix}[0-9]*"))
+        return sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())
+
+    def create(self) -> None:
+        self._file_system.mkdirs(self._location)
+
+    def mark(self, name: str) -> None:
+        """Create an empty marker file in the folder."""
+        self._file_system.createNewFile(self._location.suffix(f"/{name}"))
+
+    def rename(self, target: "Folder") -> None:
+        if not self._file_system.rename(self._location, target._location):
+            raise OSError(f"could not rename {self} to {target}")
+
+    def discard(self) -> None:
+        """Remove the folder. Only for folders that the caller itself wrote in this run."""
+        self._file_system.delete(self._location, True)
+
+    def discard_on_exit(self) -> None:
+        """`discard` the folder when the application ends."""
+        self._file_system.deleteOnExit(self._location)
+
+    def read(self, schema: str) -> DataFrame:
+        """The Parquet table in the folder; an empty one if nothing was written yet."""
+        if not self.exists():
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def _matches(self, pattern: str):
+        return self._file_system.globStatus(self._location.suffix(f"/{pattern}")) or []
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows that the optimiser knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)

@@ -1,0 +1,64 @@
+"""Intermediate results, kept where they survive the loss of an executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from loanstream.sources.folders import Folder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_ROWS = 200_000
+
+
+def new_scratch(spark: SparkSession, label: str) -> str:
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    folder = Folder(spark, f"{_shared_root(spark)}/loanstream-{label}-{uuid.uuid4().hex}")
+    folder.create()
+    folder.discard_on_exit()
+    return folder.path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a scratch table, and return that table."""
+    spark = rows.sparkSession
+    path = f"{new_scratch(spark, 'table')}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize` the rows and count them on the way."""
+    written = Observation()
+    table = materialize(rows.observe(written, F.count("*").alias("row_count")))
+    return table, written.get["row_count"]
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Prepare a lookup table for a join: broadcast up to ``max_rows`` rows, shuffled beyond."""
+    table, row_count = materialize_counted(rows)
+    return F.broadcast(table) if row_count <= max_rows else table
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows for the length of a block. Lost partitions are computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master != "local" and not context.master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="loanstream-"))
+    return context.getCheckpointDir()

@@ -1,0 +1,35 @@
+"""Outputs that are rebuilt as a whole and must never be seen half-written."""
+
+from pyspark.sql import SparkSession
+
+from loanstream.sources.folders import Folder
+
+_PREFIX = "version="
+_MARKER = "_PUBLISHED"
+
+
+class Versions:
+    """Numbered copies of an output, of which readers use the newest published one.
+
+    A rebuild writes a new copy beside the old ones, so an interrupted or repeated run harms
+    nothing. Old copies are left for the folder's retention policy.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.root = Folder(spark, root)
+
+    def draft(self) -> Folder:
+        """The folder for the next copy."""
+        return self.root / f"{_PREFIX}{max(self.root.numbers(_PREFIX), default=0) + 1}"
+
+    def publish(self, draft: Folder) -> None:
+        """Make a finished copy the one that readers get."""
+        draft.mark(_MARKER)
+
+    def current(self) -> Folder:
+        """The newest published copy. Raises `FileNotFoundError` if there is none."""
+        for number in reversed(self.root.numbers(_PREFIX)):
+            folder = self.root / f"{_PREFIX}{number}"
+            if folder.has(_MARKER):
+                return folder
+        raise FileNotFoundError(f"nothing is published in {self.root}")
