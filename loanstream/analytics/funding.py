@@ -8,6 +8,7 @@ from loanstream.functions.text import category
 from loanstream.operators.columns import computed_once, with_numbers
 from loanstream.operators.totals import totals_by_state
 from loanstream.schema import AMOUNT, GRAND_TOTAL, TOTAL
+from loanstream.sources.local_rows import local_table
 
 PERCENTILES = (25, 50, 75, 90, 99)
 TOP_PLACES = 10
@@ -43,15 +44,16 @@ def portfolio_rollup(loans: DataFrame) -> DataFrame:
         total(to_number("loan_amt")).alias("requested_total"),
         total(to_number("funded_amt")).alias("funded_total"),
     )
-    return (
-        finest.withColumns({name: category(column) for name, column in stored.items()})
-        .cube(*stored)
-        .agg(
-            F.sum("record_count").alias("record_count"),
-            total("requested_total").alias("requested_total"),
-            total("funded_total").alias("funded_total"),
-        )
-    )
+    sums = [
+        F.sum("record_count").alias("record_count"),
+        total("requested_total").alias("requested_total"),
+        total("funded_total").alias("funded_total"),
+    ]
+    keyed = finest.withColumns({name: category(column) for name, column in stored.items()})
+    # A cube of no rows has no grand total, so one is added that changes no sum.
+    nothing = local_table(loans.sparkSession, [(0,)], "record_count bigint")
+    cube = keyed.cube(*stored).agg(*sums).unionByName(nothing, allowMissingColumns=True)
+    return cube.groupBy(*stored).agg(*sums)
 
 
 def funding_shortfall(loans: DataFrame) -> DataFrame:

@@ -15,9 +15,11 @@ from loanstream.operators.parsing import PARSERS, LineFormat
 from loanstream.operators.totals import archive_report
 from loanstream.plans.catalog import named_queries
 from loanstream.schema import BATCH_SECONDS, COMMIT_SCHEMA, DEFAULT_STATE, RUN_SCHEMA
+from loanstream.settings import listing_settings, session_settings
 from loanstream.sources.archive import Archive
-from loanstream.sources.folders import Folder, empty_table
+from loanstream.sources.folders import Folder
 from loanstream.sources.loan_files import LandingFolder
+from loanstream.sources.local_rows import empty_table
 from loanstream.sources.topics import START_POSITIONS, FolderTopic, KafkaTopic, Topic
 from loanstream.streaming.alerts import IncomeAlerts, LateMessages, RepeatBorrowers
 from loanstream.streaming.files import FileIngest
@@ -77,7 +79,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loanstream").setLevel(logging.INFO)
-    result = args.run(SparkSession.builder.appName("loanstream").getOrCreate(), args)
+    spark = SparkSession.builder.appName("loanstream").getOrCreate()
+    with session_settings(spark, listing_settings(spark)):
+        result = args.run(spark, args)
     if result is not None and args.save:
         result.write.parquet(args.save)
     elif result is not None:

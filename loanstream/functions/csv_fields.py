@@ -26,4 +26,4 @@ def _is_simply_quoted(line: Column) -> Column:
     inside = F.substring(line, 2, F.length(line) - 2)
     contents = F.replace(inside, F.lit('","'))
     enclosed = line.startswith('"') & line.endswith('"') & (line != '"')
-    return enclosed & ~contents.rlike('[",]')
+    return enclosed & ~contents.contains('"') & ~contents.contains(",")

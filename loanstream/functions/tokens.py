@@ -15,7 +15,7 @@ COMMA_SPACE_MASK = "|"
 LETTER_COMMA = "[a-z],"
 SEPARATOR = ',"'
 
-_TRAILING_SEPARATORS = rf"(?<!{SEPARATOR})(?:{SEPARATOR})++\z"
+_EMPTY_TAIL = rf"(?<!{SEPARATOR})(?:{SEPARATOR})++\z"
 
 
 def mask_comma_space(line: Column) -> Column:
@@ -28,36 +28,32 @@ def strip_letter_comma(line: Column) -> Column:
     return F.regexp_replace(line, LETTER_COMMA, "")
 
 
+def repair_commas(line: Column) -> Column:
+    """Both passes of the repair, in order."""
+    return strip_letter_comma(mask_comma_space(line))
+
+
 def has_stray_comma(line: Column) -> Column:
     """Whether some comma does not stand between two quotes. Only such lines can need repair."""
     return F.replace(line, F.lit('","')).contains(",")
 
 
-def drop_empty_tail(text: Column) -> Column:
-    """Remove the separators at the end of the text: empty tokens there do not count."""
-    return F.regexp_replace(text, _TRAILING_SEPARATORS, "")
-
-
-def splittable(line: Column) -> Column:
-    """The repaired line without its empty tail. Most lines need neither and skip the regexes."""
-    repaired = drop_empty_tail(strip_letter_comma(mask_comma_space(line)))
-    return F.when(has_stray_comma(line) | line.endswith(SEPARATOR), repaired).otherwise(line)
-
-
-def has_tokens(text: Column, count: int) -> Column:
-    """Whether splittable text has at least ``count`` tokens."""
-    return F.octet_length(F.substring_index(text, SEPARATOR, count - 1)) < F.octet_length(text)
+def split_fields(line: Column) -> Column:
+    """The tokens of the repaired line. They may keep their quotes, which cleaning removes.
 
+    In most lines every comma stands between quotes. Nothing is repaired there, and splitting at
+    the bare comma finds the same tokens several times faster, because it needs no regex.
+    """
+    irregular = has_stray_comma(line) | line.endswith(SEPARATOR)
+    return F.when(irregular, F.split(repair_commas(line), SEPARATOR)).otherwise(F.split(line, ","))
 
-def token(text: Column, position: int) -> Column:
-    """The token at a 0-based position of text that is known to reach that far.
 
-    Cutting out one token costs a fraction of a full split, and lets Spark drop the work for
-    fields that a query does not use.
-    """
-    return F.substring_index(F.substring_index(text, SEPARATOR, position + 1), SEPARATOR, -1)
+def has_tokens(tokens: Column, count: int) -> Column:
+    """Whether there are at least ``count`` tokens, not counting empty ones at the end."""
+    return F.array_join(F.slice(tokens, count, F.size(tokens)), "") != ""
 
 
 def token_count(text: Column) -> Column:
-    """The number of tokens in text without an empty tail; 0 for the empty string."""
-    return occurrences(text, SEPARATOR) + (text != "").cast("long")
+    """The number of tokens that text splits into as it stands, without empty ones at the end."""
+    kept = F.regexp_replace(text, _EMPTY_TAIL, "")
+    return occurrences(kept, SEPARATOR) + (kept != "").cast("long")

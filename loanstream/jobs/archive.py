@@ -1,6 +1,7 @@
 """Looking after the archive: preview, migrate, compact and validate it."""
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,8 @@ from loanstream.sources.versions import Versions
 
 PREVIEW_ROWS = 20
 PREVIEW_WIDTH = 20
-ROWS_PER_FILE = 5_000_000
+MIN_ROWS_PER_FILE = 100_000
+MAX_ROWS_PER_FILE = 10_000_000
 
 _MIGRATION_LOAD = "migrated"
 
@@ -35,13 +37,14 @@ def preview(spark: SparkSession, archive_path: str, rows: int = PREVIEW_ROWS) ->
 def migrate(spark: SparkSession, old_path: str, new_path: str) -> DataFrame:
     """Copy ``batch_<n>`` folders into an archive partitioned by ``batch_id``, and return the copy.
 
-    The old folders are only read. Each already holds one batch, so nothing is shuffled. Raises
-    `VerificationError` if a batch of the copy has another number of rows than its source.
+    The old folders are only read. Each already holds one batch, so no row is shuffled. The files'
+    modification times are kept as ``written_at``. Raises `VerificationError` if a batch of the
+    copy has another number of rows than its source.
     """
     old, new = Archive(spark, old_path), Archive(spark, new_path)
-    if not old.has_numbered_batches():
+    if not old.root.exists() or (old.root.has("[!_.]*") and not old.has_numbered_batches()):
         raise FileNotFoundError(f"no batch_<n> folders in {old.root}")
-    source = old.numbered_batches().select("batch_id", *LOAN_COLUMNS)
+    source = old.numbered_batches(timed=True).select("batch_id", "written_at", *LOAN_COLUMNS)
     new.write(source, _MIGRATION_LOAD)
     copy = new.batches().where(F.col("load") == _MIGRATION_LOAD).select("batch_id", *LOAN_COLUMNS)
     verify_counts(source, copy, "batch_id")
@@ -56,9 +59,7 @@ def verify_counts(source: DataFrame, copy: DataFrame, key: str) -> None:
         raise VerificationError(f"the copy differs from its source, for example in {examples}")
 
 
-def compact(
-    spark: SparkSession, archive_path: str, output: str, rows_per_file: int = ROWS_PER_FILE
-) -> DataFrame:
+def compact(spark: SparkSession, archive_path: str, output: str) -> DataFrame:
     """Rewrite the archive into a few files per UTC day, and return the new copy with ``file``.
 
     The copy is a new version under ``output``. It is published only once every day's row count and
@@ -67,18 +68,10 @@ def compact(
     source = Archive(spark, archive_path).read([*ARCHIVE_COLUMNS, "position"])
     source = source.withColumn("write_date", utc_date("written_at"))
     expected = _days(source)
-    plan = [(day, math.ceil(size / rows_per_file)) for day, (size, _) in expected.items()]
-    # One row per calendar day.
-    file_counts = F.broadcast(local_table(spark, plan, "write_date date, file_count bigint"))
-    # A row's place in its source file spreads a large day, and even copies of one row, over the
-    # day's files, and sends the row to the same one if a lost task has to run again.
-    slot = F.pmod(F.xxhash64(*WRITE_KEY, "position"), F.col("file_count"))
-    slots = source.join(file_counts, "write_date").withColumn("slot", slot)
-
     versions = Versions(spark, output)
     draft = versions.draft()
     (
-        slots.repartition(max(1, sum(count for _, count in plan)) * 2, "write_date", "slot")
+        _one_task_per_file(source, {day: size for day, (size, _) in expected.items()})
         .select("write_date", *ARCHIVE_COLUMNS)
         .write.partitionBy("write_date")
         .option("maxRecordsPerFile", 0)
@@ -112,23 +105,35 @@ def compaction_summary(compacted: DataFrame, state: str = DEFAULT_STATE) -> Data
 def validate(spark: SparkSession, archive_path: str, output: str) -> DataFrame:
     """Type the archive's columns, and return every row with the names of its ``failed_columns``.
 
-    A new version under ``output`` gets the tables ``typed``, for the rows without failures, and
-    ``quarantine``, for the others with their original text.
+    One pass writes a new version under ``output``. In it, the folder ``status=valid`` is the typed
+    table, and ``status=quarantined`` holds the other rows with their original text.
     """
     checked = typed_loans(Archive(spark, archive_path).read(["batch_no", *LOAN_COLUMNS]))
-    passed = F.col("failed_columns") == ""
-    valid = checked.where(passed).drop("failed_columns", "original")
-    failed = checked.where(~passed).select("batch_no", "original.*", "failed_columns")
-
+    status = F.when(F.col("failed_columns") == "", "valid").otherwise("quarantined")
     versions = Versions(spark, output)
     draft = versions.draft()
-    valid.write.parquet(f"{draft}/typed")
-    failed.write.parquet(f"{draft}/quarantine")
+    checked.withColumn("status", status).write.partitionBy("status").parquet(draft.path)
     versions.publish(draft)
+    return draft.read(checked.schema.toDDL()).drop("status", "original")
+
 
-    stored = (draft / "typed").read(valid.schema.toDDL()).withColumn("failed_columns", F.lit(""))
-    quarantined = (draft / "quarantine").read(failed.schema.toDDL())
-    return stored.unionByName(typed_loans(quarantined).drop("original"))
+def _one_task_per_file(rows: DataFrame, day_sizes: dict[date, int]) -> DataFrame:
+    """Deal each day's rows out to its files, sized to keep all cores busy within fixed limits.
+
+    A row's place in its source file decides where it goes. That spreads even copies of one row,
+    and sends the row to the same file when a lost task has to run again.
+    """
+    spark = rows.sparkSession
+    even_share = sum(day_sizes.values()) // (2 * spark.sparkContext.defaultParallelism)
+    rows_per_file = min(max(even_share, MIN_ROWS_PER_FILE), MAX_ROWS_PER_FILE)
+    plan, file_total = [], 0
+    for day, size in day_sizes.items():
+        plan.append((day, file_total, math.ceil(size / rows_per_file)))
+        file_total += plan[-1][-1]
+    # The plan has one row per calendar day.
+    files = F.broadcast(local_table(spark, plan, "write_date date, first_file int, file_count int"))
+    file_no = F.col("first_file") + F.pmod(F.hash(*WRITE_KEY, "position"), F.col("file_count"))
+    return rows.join(files, "write_date").repartitionById(max(file_total, 1), file_no)
 
 
 def _days(rows: DataFrame) -> dict:

@@ -19,10 +19,10 @@ def indicators(value: Column, levels: Sequence[str]) -> list[Column]:
 
 def feature_vector(inputs: Sequence[Column]) -> Column:
     """The inputs as the ``features`` vector of Spark's estimators."""
-    return array_to_vector(F.array(*(value.cast("double") for value in inputs))).alias("features")
+    return array_to_vector(F.array(*inputs)).alias("features")
 
 
 def linear_score(inputs: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:
     """A fitted linear function of the inputs, as a plain expression."""
-    terms = (value.cast("double") * float(weight) for value, weight in zip(inputs, weights, strict=True))
+    terms = (value * float(weight) for value, weight in zip(inputs, weights, strict=True))
     return sum(terms, F.lit(float(intercept)))

@@ -34,8 +34,9 @@ class GradeModel:
 
     def score(self, applications: DataFrame) -> DataFrame:
         """Add the ``probabilities`` of grades A to G and the most probable ``predicted_grade``."""
+        inputs = _inputs()
         odds = {
-            f"odds_{grade}": F.exp(linear_score(_inputs(), weights, intercept))
+            f"odds_{grade}": F.exp(linear_score(inputs, weights, intercept))
             for grade, weights, intercept in zip(GRADES, self.weights, self.intercepts)
         }
         all_odds = sum(map(F.col, odds))
@@ -107,6 +108,6 @@ def _inputs() -> list[Column]:
         loan * loan,
         income * income,
         loan * income,
-        F.col("long_term"),
+        F.col("long_term").cast("double"),
         *indicators(F.col("ownership"), _OWNERSHIPS),
     ]

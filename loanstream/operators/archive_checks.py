@@ -14,7 +14,7 @@ from loanstream.sources.scratch import broadcast_if_small, materialize, material
 
 _NUMERIC_COLUMNS = ("annual_income", "funded_amt", "int_rate", "loan_amt")
 _STATE_CODE = r"\A[A-Za-z]{2}\z"
-_TERM = r"(?i)\A([0-9]{1,3}) months\z"
+_TERM = r"(?i)\A[0-9]{1,3} months\z"
 _ORIGINAL_KEY = ("original_written_at", "original_batch_no")
 
 
@@ -46,17 +46,20 @@ def field_profile(archive: DataFrame) -> DataFrame:
 def typed_loans(archive: DataFrame) -> DataFrame:
     """Give the loan columns their types, with null for a value that fails its check.
 
-    ``failed_columns`` names the failures, and ``original`` holds the nine columns as stored.
+    ``failed_columns`` names the failures. A row with any has its stored text in ``original``.
     """
-    state = F.col("address_state")
+    state, term = F.col("address_state"), F.col("term")
     checked = {name: to_number(name) for name in _NUMERIC_COLUMNS} | {
         "address_state": F.when(state.rlike(_STATE_CODE), ascii_upper(state)),
         "grade": F.when(is_graded(), ascii_upper(F.col("grade"))),
-        "term": F.nullif(F.regexp_extract("term", _TERM, 1), F.lit("")).cast("int"),
+        "term": F.when(term.rlike(_TERM), F.substring_index(term, " ", 1).cast("int")),
     }
     typed = computed_once(archive.withColumn("original", F.struct(*LOAN_COLUMNS)), **checked)
     failed = names_where({name: F.col(name).isNull() for name in checked})
-    return typed.select("batch_no", *LOAN_COLUMNS, failed.alias("failed_columns"), "original")
+    original = F.when(F.col("failed_columns") != "", F.col("original")).alias("original")
+    return typed.withColumn("failed_columns", failed).select(
+        "batch_no", *LOAN_COLUMNS, "failed_columns", original
+    )
 
 
 def checksum(columns: Sequence[str]) -> Column:

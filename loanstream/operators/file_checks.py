@@ -38,8 +38,8 @@ def comma_repair_audit(lines: DataFrame) -> DataFrame:
         repaired,
         (F.octet_length(line) - F.octet_length(masked)).cast("long").alias("masked_count"),
         ((F.octet_length(masked) - F.octet_length(repaired)) / 2).cast("long").alias("deleted_count"),
-        tokens.token_count(tokens.drop_empty_tail(line)).alias("tokens_before"),
-        tokens.token_count(tokens.drop_empty_tail(repaired)).alias("tokens_after"),
+        tokens.token_count(line).alias("tokens_before"),
+        tokens.token_count(repaired).alias("tokens_after"),
     )
 
 

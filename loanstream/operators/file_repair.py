@@ -7,7 +7,7 @@ from loanstream.functions.csv_fields import csv_fields
 from loanstream.functions.text import clean_field, occurrences
 from loanstream.operators.columns import computed_once
 from loanstream.operators.file_checks import may_be_header
-from loanstream.operators.parsing import CSV, PARSED, clean_fields, project_fields, split_lines
+from loanstream.operators.parsing import CSV, TOKENS, clean_fields, project_fields, split_lines
 from loanstream.operators.scans import (
     BLOCK_POSITIONS,
     block_scan,
@@ -97,10 +97,10 @@ def reread_as_csv(rejects: DataFrame, column: str = "msg_value") -> DataFrame:
     Adds the nine columns and ``recovered``, which is true for a well-formed line with enough
     fields that is not a real header: one with the marker as its second field.
     """
-    parsed = F.col(PARSED)
-    is_header = clean_field(CSV.field_of(parsed, "member")) == HEADER_MARKER
+    tokens = F.col(TOKENS)
+    is_header = clean_field(CSV.field_of(tokens, "member")) == HEADER_MARKER
     split = split_lines(rejects, column, CSV)
-    judged = split.withColumn("recovered", CSV.is_complete(parsed) & ~is_header)
+    judged = split.withColumn("recovered", CSV.is_complete(tokens) & ~is_header)
     return clean_fields(project_fields(judged, line_format=CSV))
 
 

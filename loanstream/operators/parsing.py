@@ -10,9 +10,9 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstream.functions import tokens
 from loanstream.functions.csv_fields import csv_fields
 from loanstream.functions.text import clean_field
+from loanstream.functions.tokens import has_tokens, split_fields
 from loanstream.operators.columns import computed_once
 from loanstream.schema import (
     DETAIL_POSITIONS,
@@ -24,7 +24,7 @@ from loanstream.schema import (
 )
 
 PARSERS = ("split", "csv")
-PARSED = "parsed"
+TOKENS = "tokens"
 
 
 @dataclass(frozen=True)
@@ -43,20 +43,19 @@ class LineFormat:
         if not all(0 <= position < self.min_fields for position in self.positions.values()):
             raise ValueError(f"field positions must lie between 0 and {self.min_fields - 1}")
 
-    def parse(self, line: Column) -> Column:
-        """The intermediate form that `is_complete` and `field_of` work on."""
-        return csv_fields(line) if self.parser == "csv" else tokens.splittable(line)
+    def split(self, line: Column) -> Column:
+        """The line's tokens, not yet cleaned; null if it cannot be read."""
+        return csv_fields(line) if self.parser == "csv" else split_fields(line)
 
-    def is_complete(self, parsed: Column) -> Column:
-        """Whether the line is readable and has enough fields to be a record."""
+    def is_complete(self, tokens: Column) -> Column:
+        """Whether the tokens are enough for a record."""
         if self.parser == "csv":
-            return parsed.isNotNull() & (F.size(parsed) >= self.min_fields)
-        return tokens.has_tokens(parsed, self.min_fields)
+            return tokens.isNotNull() & (F.size(tokens) >= self.min_fields)
+        return has_tokens(tokens, self.min_fields)
 
-    def field_of(self, parsed: Column, name: str) -> Column:
-        """The named field of a complete line, not yet cleaned."""
-        position = self.positions[name]
-        return F.get(parsed, position) if self.parser == "csv" else tokens.token(parsed, position)
+    def field_of(self, tokens: Column, name: str) -> Column:
+        """The token at the named field's position."""
+        return F.get(tokens, self.positions[name])
 
 
 SPLIT = LineFormat("split")
@@ -85,21 +84,21 @@ def drop_noise(lines: DataFrame, column: str, line_format: LineFormat = SPLIT) -
 
 
 def split_lines(lines: DataFrame, column: str, line_format: LineFormat = SPLIT) -> DataFrame:
-    """Add the ``parsed`` column that `project_fields` takes fields from."""
-    return computed_once(lines, **{PARSED: line_format.parse(F.col(column))})
+    """Add the ``tokens`` column that `project_fields` takes fields from."""
+    return computed_once(lines, **{TOKENS: line_format.split(F.col(column))})
 
 
 def drop_short(lines: DataFrame, line_format: LineFormat = SPLIT) -> DataFrame:
     """Keep the split lines that have enough fields."""
-    return lines.where(line_format.is_complete(F.col(PARSED)))
+    return lines.where(line_format.is_complete(F.col(TOKENS)))
 
 
 def project_fields(
     lines: DataFrame, fields: Iterable[str] = LOAN_COLUMNS, line_format: LineFormat = SPLIT
 ) -> DataFrame:
-    """Replace the ``parsed`` column with the named fields, as they stand in the line."""
-    picked = {name: line_format.field_of(F.col(PARSED), name) for name in fields}
-    return lines.withColumns(picked).drop(PARSED)
+    """Replace the ``tokens`` column with the named fields, as they stand in the line."""
+    picked = {name: line_format.field_of(F.col(TOKENS), name) for name in fields}
+    return lines.withColumns(picked).drop(TOKENS)
 
 
 def clean_fields(rows: DataFrame, fields: Iterable[str] = LOAN_COLUMNS) -> DataFrame:
@@ -129,16 +128,16 @@ def classify_lines(
     The reason is the first that applies of ``null_payload``, ``empty``, ``header``, ``footer`` and
     ``short``, and null for a record. The fields of a rejected line are null.
     """
-    line, parsed = F.col(column), F.col(PARSED)
+    line, tokens = F.col(column), F.col(TOKENS)
     reason = (
         F.when(line.isNull(), "null_payload")
         .when(line == "", "empty")
         .when(line.contains(line_format.header_marker), "header")
         .when(line.contains(line_format.footer_marker), "footer")
-        .when(~line_format.is_complete(parsed), "short")
+        .when(~line_format.is_complete(tokens), "short")
     )
     tagged = computed_once(split_lines(lines, column, line_format), reason=reason)
-    records_only = tagged.withColumn(PARSED, F.when(F.col("reason").isNull(), parsed))
+    records_only = tagged.withColumn(TOKENS, F.when(F.col("reason").isNull(), tokens))
     return clean_fields(project_fields(records_only, fields, line_format), fields)
 
 

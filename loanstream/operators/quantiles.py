@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstream.operators.scans import block_scan, sum_after, sum_before
+from loanstream.sources.scratch import materialize
 
 # Values have two decimals, so a block of this width holds at most 500,000 distinct ones.
 _BLOCK_WIDTH = 5_000
@@ -18,7 +19,7 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, *extra: Colu
     ``value_count`` is the number of rows with the value, ``below`` the number with a smaller one
     and ``group_count`` the size of the group. ``extra`` aggregates are computed per value.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("value_count"), *extra)
+    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("value_count"), *extra))
     size = F.col("value_count")
     block = F.floor(F.col(value) / _BLOCK_WIDTH)
     ranked = block_scan(counts, keys, [value], block, below=sum_before(size), above=sum_after(size))

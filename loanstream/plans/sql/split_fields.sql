@@ -1,5 +1,5 @@
 SELECT file_id, line_no,
-       CASE WHEN tokens = [''] THEN 0 ELSE len(tokens) END AS token_count,
+       len(string_split(repaired, ',"')) AS piece_count,
        len(tokens) >= 52 AS complete
 FROM classified
 WHERE side = 'file'

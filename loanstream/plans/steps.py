@@ -38,31 +38,31 @@ def mask_comma_space(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_letter_comma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line after both passes of the comma repair."""
-    masked = mask_comma_space(spark, data_dir)
-    return masked.withColumn("line", tokens.strip_letter_comma(F.col("line")))
+    return _lines(spark, data_dir).withColumn("line", tokens.repair_commas(F.col("line")))
 
 
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of tokens that every repaired line splits into, and whether that is enough."""
-    parsed = F.col(parsing.PARSED)
+    """The number of pieces that every repaired line splits into, and whether they make a record."""
+    split = F.col(parsing.TOKENS)
     return parsing.split_lines(_lines(spark, data_dir), "line").select(
         *LINE_KEY,
-        tokens.token_count(parsed).alias("token_count"),
-        parsing.SPLIT.is_complete(parsed).alias("complete"),
+        F.size(split).cast("long").alias("piece_count"),
+        parsing.SPLIT.is_complete(split).alias("complete"),
     )
 
 
 def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine tokens of every record, before they are cleaned."""
+    """The nine fields of every record without their quotes, before they are cleaned any further."""
     split = parsing.split_lines(parsing.drop_noise(_lines(spark, data_dir), "line"), "line")
-    return parsing.project_fields(parsing.drop_short(split)).drop("line")
+    fields = parsing.project_fields(parsing.drop_short(split)).drop("line")
+    return fields.withColumns({name: F.replace(name, F.lit('"')) for name in LOAN_COLUMNS})
 
 
 def clean_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every token of `project_fields` that holds more than its closing quote and its value."""
+    """Every field of `project_fields` that cleaning changes, before and after."""
     cells = project_fields(spark, data_dir).unpivot(LINE_KEY, LOAN_COLUMNS, "column_name", "token")
     cleaned = parsing.clean_fields(cells.withColumn("value", F.col("token")), ["value"])
-    return cleaned.where(F.col("token") != F.concat("value", F.lit('"')))
+    return cleaned.where(F.col("token") != F.col("value"))
 
 
 def drop_unparsed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,30 @@
+"""Spark settings that some jobs need, applied without changing the caller's session for good."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
+
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """List many folders with one task per core. By default Spark starts one task per folder."""
+    chosen = spark.conf.get(_LISTING_TASKS, None)
+    return {_LISTING_TASKS: chosen or str(spark.sparkContext.defaultParallelism)}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block. A stream that starts in it keeps a copy."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

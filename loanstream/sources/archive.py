@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanstream.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, LOAN_COLUMNS, LOAN_SCHEMA, MESSAGE_KEY
-from loanstream.sources.folders import Folder, empty_table
+from loanstream.sources.folders import Folder
+from loanstream.sources.local_rows import empty_table
 from loanstream.sources.scratch import broadcast_if_small, cached
 
 _BATCH_FOLDERS = "batch_id=*"
@@ -92,7 +93,7 @@ class Archive:
             layouts = (self.batches(), self.numbered_batches("written_at" in columns))
             new, old = (rows.withColumnRenamed("batch_id", "batch_no") for rows in layouts)
             return new.select(*columns).unionByName(old.select(*columns))
-        if not (self.root.is_file() or self.root.has("[!_.]*")):
+        if not (self.root.is_file() or self.root.has("{[!_.]*,_SUCCESS}")):
             raise FileNotFoundError(f"no loan archive at {self.root}")
         table = self.root.read(ARCHIVE_SCHEMA)
         return table.withColumns({"load": F.lit(""), "position": _position()}).select(*columns)
@@ -102,7 +103,7 @@ class Archive:
         if not self.root.has(_BATCH_FOLDERS):
             return empty_table(self.spark, f"{_STORED_SCHEMA}, position bigint")
         reader = self.spark.read.schema(_STORED_SCHEMA).option("basePath", self.root.path)
-        return reader.parquet(f"{self.root}/{_BATCH_FOLDERS}").withColumns(
+        return (self.root / _BATCH_FOLDERS).load(reader).withColumns(
             {
                 "written_at": F.coalesce("written_at", "_metadata.file_modification_time"),
                 "load": F.coalesce("load", F.lit("")),
@@ -122,7 +123,7 @@ class Archive:
         """
         if not self.has_numbered_batches():
             return empty_table(self.spark, f"{_STORED_SCHEMA}, position bigint")
-        stored = self.spark.read.parquet(f"{self.root}/{_NUMBERED_FOLDERS}")
+        stored = (self.root / _NUMBERED_FOLDERS).load(self.spark.read)
         path = F.col("_metadata.file_path")
         number = F.substring_index(F.substring_index(path, "/batch_", -1), "/", 1)
         names = {_snake_case(name): name for name in stored.columns}

@@ -1,6 +1,11 @@
 """Looking at folders on any file system that Spark can reach."""
 
-from pyspark.sql import DataFrame, SparkSession
+import copy
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+from loanstream.settings import listing_settings, session_settings
+from loanstream.sources.local_rows import empty_table
 
 
 class Folder:
@@ -9,11 +14,15 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._file_system = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._file_system = self._location.getFileSystem(configuration)
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        child._location = self._location.suffix(f"/{name}")
+        return child
 
     def __str__(self) -> str:
         return self.path
@@ -42,7 +51,7 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Create an empty marker file in the folder."""
-        self._file_system.createNewFile(self._location.suffix(f"/{name}"))
+        self._file_system.createNewFile((self / name)._location)
 
     def rename(self, target: "Folder") -> None:
         if not self._file_system.rename(self._location, target._location):
@@ -60,12 +69,12 @@ class Folder:
         """The Parquet table in the folder; an empty one if nothing was written yet."""
         if not self.exists():
             return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.load(self.spark.read.schema(schema))
 
-    def _matches(self, pattern: str):
-        return self._file_system.globStatus(self._location.suffix(f"/{pattern}")) or []
+    def load(self, reader: DataFrameReader, file_format: str = "parquet") -> DataFrame:
+        """Open the path, which may be a pattern, with a reader that is set up for it."""
+        with session_settings(self.spark, listing_settings(self.spark)):
+            return reader.load(self.path, file_format)
 
-
-def empty_table(spark: SparkSession, schema: str) -> DataFrame:
-    """A table without rows that the optimiser knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    def _matches(self, pattern: str):
+        return self._file_system.globStatus((self / pattern)._location) or []

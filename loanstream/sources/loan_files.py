@@ -43,7 +43,7 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
     if path.rstrip("/").endswith(".parquet"):
         lines = spark.read.schema(LINE_SCHEMA).parquet(path)
         return lines if numbered else lines.drop("line_no")
-    text = spark.read.option("recursiveFileLookup", True).text(path)
+    text = Folder(spark, path).load(spark.read.option("recursiveFileLookup", True), "text")
     return _number_lines(text) if numbered else text.select(_file_id(), _line())
 
 

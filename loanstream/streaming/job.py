@@ -1,8 +1,7 @@
 """What all streaming jobs share: progress, triggers and a safe start."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanstream.errors import MissingProgressError
 from loanstream.schema import BATCH_SECONDS
+from loanstream.settings import listing_settings, session_settings
 from loanstream.sources.folders import Folder
 
+# A trigger's rows are cached for seconds, so compressing them would only cost time.
+_TRIGGER_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 class Source(Protocol):
     """Something to stream from, such as a topic or a landing folder."""
@@ -66,11 +69,12 @@ class StreamJob(ABC):
 
     def drain(self, source: Source) -> DataFrame:
         """Process everything that is waiting, stop, and return the `result`."""
-        query = self._start(source, availableNow=True)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        with session_settings(self.spark, listing_settings(self.spark)):
+            query = self._start(source, availableNow=True)
+            try:
+                query.awaitTermination()
+            finally:
+                query.stop()
         return self.result()
 
     def _start(self, source: Source, **trigger) -> StreamingQuery:
@@ -81,21 +85,5 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self.process)
         )
-        with _session_settings(self.spark, self.settings):
+        with session_settings(self.spark, {**_TRIGGER_SETTINGS, **self.settings}):
             return writer.start()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a moment. A query copies them when it starts."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanstream.sources.folders import Folder, empty_table
+from loanstream.sources.folders import Folder
+from loanstream.sources.local_rows import empty_table
 
 Merge = Callable[[DataFrame], DataFrame]
 
