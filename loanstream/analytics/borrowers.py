@@ -32,8 +32,9 @@ def income_deciles(loans: DataFrame) -> DataFrame:
 
 def income_limits(loans: DataFrame, share: Fraction = INCOME_LIMIT_SHARE) -> DataFrame:
     """Per state, the exact income that ``share`` of its valid incomes do not exceed."""
-    incomes = with_numbers(loans, income="annual_income").dropna(subset="income")
-    ranked = ranked_values(incomes.withColumn("state", category("address_state")), ["state"], "income")
+    by_state = loans.withColumn("state", category("address_state"))
+    incomes = with_numbers(by_state, income="annual_income").dropna(subset="income")
+    ranked = ranked_values(incomes, ["state"], "income")
     return ranked.groupBy("state").agg(quantile("income", share).alias("income_limit"))
 
 
@@ -43,12 +44,13 @@ def frequent_job_titles(loans: DataFrame, one_in: int = 100) -> DataFrame:
     The counts are exact. No more than ``one_in`` titles can qualify, so the report needs only that
     many of the largest counts, and the rollup's grand total, which is larger still.
     """
-    titled = computed_once(loans, job_title=ascii_lower(F.col("job_title"))).where("job_title != ''")
+    title = F.col("job_title")
+    titled = computed_once(loans, job_title=ascii_lower(title)).where(title != "")
     counts = titled.rollup("job_title").agg(F.count("*").alias("estimated_count"))
     count = F.col("estimated_count")
     return (
         counts.orderBy(count.desc())
         .limit(one_in + 1)
         .withColumn("titled_count", F.max(count).over(Window.partitionBy()))
-        .where(F.col("job_title").isNotNull() & (count * one_in >= F.col("titled_count")))
+        .where(title.isNotNull() & (count * one_in >= F.col("titled_count")))
     )

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from loanstream.functions.text import category
 from loanstream.operators.columns import with_numbers
+from loanstream.runtime.local_rows import local_table
+from loanstream.runtime.scratch import materialize_counted
 from loanstream.schema import AMOUNT
-from loanstream.sources.local_rows import local_table
-from loanstream.sources.scratch import materialize_counted
 
 DEVIATIONS = 3
 VALUES_PER_TASK = 2_000_000

@@ -7,8 +7,8 @@ from loanstream.functions.numbers import ratio, to_number, total
 from loanstream.functions.text import category
 from loanstream.operators.columns import computed_once, with_numbers
 from loanstream.operators.totals import totals_by_state
+from loanstream.runtime.local_rows import local_table
 from loanstream.schema import AMOUNT, GRAND_TOTAL, TOTAL
-from loanstream.sources.local_rows import local_table
 
 PERCENTILES = (25, 50, 75, 90, 99)
 TOP_PLACES = 10
@@ -20,7 +20,10 @@ _SKETCH_SIZE = 4_096
 
 
 def state_funding_totals(loans: DataFrame) -> DataFrame:
-    """Every state's count and funded total, with its share of all funding and its rank."""
+    """Every state's count and funded total, with its share of all funding and its rank.
+
+    The ranking sees one row per state, however many loans there are.
+    """
     funded = F.col("funded_total")
     by_funding = Window.orderBy(funded.desc())
     all_states = by_funding.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

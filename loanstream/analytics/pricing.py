@@ -1,5 +1,6 @@
 """Interest rates by grade and term, and the payments that follow from them."""
 
+from decimal import Decimal
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -9,14 +10,14 @@ from loanstream.functions.numbers import total
 from loanstream.functions.text import ascii_upper, is_graded
 from loanstream.operators.columns import with_numbers
 from loanstream.operators.quantiles import quantile, ranked_values
-from loanstream.schema import TERM_MONTHS
+from loanstream.schema import TERMS
 
 PRODUCT = ["grade", "term"]
 
 
 def standard_loans(loans: DataFrame, **numbers: str) -> DataFrame:
     """The loans with a grade from A to G, upper-cased, and a standard term, plus parsed numbers."""
-    standard = loans.where(is_graded() & F.col("term").isin(*TERM_MONTHS))
+    standard = loans.where(is_graded() & F.col("term").isin(*TERMS))
     return with_numbers(standard.withColumn("grade", ascii_upper(F.col("grade"))), **numbers)
 
 
@@ -38,15 +39,16 @@ def grade_term_pricing(loans: DataFrame) -> DataFrame:
 
 
 def rate_outliers(archive: DataFrame) -> DataFrame:
-    """The loans whose rate is more than 1.5 interquartile ranges outside their product's quartiles."""
+    """The loans whose rate is over 1.5 interquartile ranges outside their product's quartiles."""
     rated = standard_loans(archive, rate="int_rate").dropna(subset="rate")
     quartiles = (
         ranked_values(rated, PRODUCT, "rate")
         .groupBy(*PRODUCT)
-        .agg(quantile("rate", Fraction(1, 4)).alias("q1"), quantile("rate", Fraction(3, 4)).alias("q3"))
+        .agg(*(quantile("rate", Fraction(n, 4)).alias(f"q{n}") for n in (1, 3)))
     )
     rate, q1, q3 = F.col("rate"), F.col("q1"), F.col("q3")
-    side = F.when((q1 - rate) * 2 > (q3 - q1) * 3, "low").when((rate - q3) * 2 > (q3 - q1) * 3, "high")
+    reach = (q3 - q1) * Decimal("1.5")
+    side = F.when(rate < q1 - reach, "low").when(rate > q3 + reach, "high")
     stored = ["batch_no", "written_at", "address_state", "funded_amt"]
     # Seven grades and two terms make at most fourteen rows to broadcast.
     return (
@@ -68,7 +70,7 @@ def scheduled_cash_flow(loans: DataFrame) -> DataFrame:
         .groupBy(*PRODUCT, "rate")
         .agg(F.count("*").alias("loan_count"), F.sum("funded").cast("double").alias("lent"))
     )
-    months = F.create_map(*(F.lit(part) for pair in TERM_MONTHS.items() for part in pair))[F.col("term")]
+    months = F.substring_index("term", " ", 1).cast("int")
     monthly_rate = F.col("rate").cast("double") / 1200
     months_left = months - F.col("month_no") + 1
     payment = F.col("lent") / _annuity(monthly_rate, months)

@@ -17,20 +17,22 @@ def stratified_sample(archive: DataFrame, size: int = ROWS_PER_STATE, seed: int
     drawn, so the sample depends on neither row order nor partitioning. Copies of a row are separate
     candidates, but are counted and not expanded: only the first ``size`` of them could be drawn.
     """
-    columns, copies = archive.columns, F.col("copies")
+    columns, state = archive.columns, category("address_state").alias("state")
     row_hash = F.xxhash64(F.lit(seed), *columns, *(F.col(name).isNull() for name in columns))
     distinct = archive.groupBy(*columns).agg(F.count("*").alias("copies"))
-    candidates = distinct.withColumns({"state": category("address_state"), "row_hash": row_hash})
+    candidates = distinct.withColumns({"state": state, "row_hash": row_hash})
 
     # A row whose first copy is not among the first to finish has no copy among them.
     contenders = _first_to_finish(candidates.withColumn("wait", _gap(F.lit(0))), size)
-    expanded = contenders.withColumn("copy", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(size)) - 1)))
+    last_copy = F.least("copies", F.lit(size)) - 1
+    expanded = contenders.withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy)))
     so_far = Window.partitionBy("state", *columns).orderBy("copy")
-    drawn = _first_to_finish(expanded.withColumn("wait", F.sum(_gap(F.col("copy"))).over(so_far)), size)
+    wait = F.sum(_gap(F.col("copy"))).over(so_far)
+    drawn = _first_to_finish(expanded.withColumn("wait", wait), size)
 
-    states = archive.groupBy(category("address_state").alias("state")).agg(F.count("*").alias("state_rows"))
-    weight = F.col("state_rows") / F.least("state_rows", F.lit(size))
-    return drawn.join(states, "state").select("state", "state_rows", weight.alias("weight"), *columns)
+    states = archive.groupBy(state).agg(F.count("*").alias("state_rows"))
+    weight = (F.col("state_rows") / F.least("state_rows", F.lit(size))).alias("weight")
+    return drawn.join(states, "state").select("state", "state_rows", weight, *columns)
 
 
 def _gap(finished: Column) -> Column:
@@ -43,6 +45,6 @@ def _gap(finished: Column) -> Column:
 
 
 def _first_to_finish(rows: DataFrame, size: int) -> DataFrame:
-    """Each state's shortest waits. For up to 1,000, Spark picks them per task before the shuffle."""
+    """Each state's shortest waits. Spark picks up to 1,000 in each task, before the shuffle."""
     place = F.row_number().over(Window.partitionBy("state").orderBy("wait", "row_hash"))
     return rows.withColumn("place", place).where(F.col("place") <= size).drop("place")

@@ -14,12 +14,12 @@ from loanstream.jobs.reconcile import reconcile_stream_with_batch
 from loanstream.operators.parsing import PARSERS, LineFormat
 from loanstream.operators.totals import archive_report
 from loanstream.plans.catalog import named_queries
+from loanstream.runtime.folders import Folder
+from loanstream.runtime.local_rows import empty_table
+from loanstream.runtime.settings import listing_settings, session_settings
 from loanstream.schema import BATCH_SECONDS, COMMIT_SCHEMA, DEFAULT_STATE, RUN_SCHEMA
-from loanstream.settings import listing_settings, session_settings
 from loanstream.sources.archive import Archive
-from loanstream.sources.folders import Folder
 from loanstream.sources.loan_files import LandingFolder
-from loanstream.sources.local_rows import empty_table
 from loanstream.sources.topics import START_POSITIONS, FolderTopic, KafkaTopic, Topic
 from loanstream.streaming.alerts import IncomeAlerts, LateMessages, RepeatBorrowers
 from loanstream.streaming.files import FileIngest

@@ -12,10 +12,16 @@ from loanstream.functions.text import shorten
 from loanstream.functions.times import utc_date
 from loanstream.operators.archive_checks import checksum, typed_loans
 from loanstream.operators.totals import state_funding
-from loanstream.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, DEFAULT_STATE, LOAN_COLUMNS, WRITE_KEY
+from loanstream.runtime.local_rows import local_table
+from loanstream.runtime.versions import Versions
+from loanstream.schema import (
+    ARCHIVE_COLUMNS,
+    ARCHIVE_SCHEMA,
+    DEFAULT_STATE,
+    LOAN_COLUMNS,
+    WRITE_KEY,
+)
 from loanstream.sources.archive import Archive
-from loanstream.sources.local_rows import local_table
-from loanstream.sources.versions import Versions
 
 PREVIEW_ROWS = 20
 PREVIEW_WIDTH = 20
@@ -28,7 +34,7 @@ _MIGRATION_LOAD = "migrated"
 def preview(spark: SparkSession, archive_path: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """Print some of the archive's loans, with long values cut short, and return them."""
     loans = Archive(spark, archive_path).read(LOAN_COLUMNS)
-    cells = loans.select(*(shorten(F.col(name), PREVIEW_WIDTH).alias(name) for name in LOAN_COLUMNS))
+    cells = loans.withColumns({name: shorten(F.col(name), PREVIEW_WIDTH) for name in LOAN_COLUMNS})
     shown = spark.createDataFrame(cells.limit(rows).toArrow())
     shown.show(rows, truncate=False)
     return shown
@@ -42,7 +48,7 @@ def migrate(spark: SparkSession, old_path: str, new_path: str) -> DataFrame:
     copy has another number of rows than its source.
     """
     old, new = Archive(spark, old_path), Archive(spark, new_path)
-    if not old.root.exists() or (old.root.has("[!_.]*") and not old.has_numbered_batches()):
+    if not old.root.exists() or (old.root.has_data() and not old.has_numbered_batches()):
         raise FileNotFoundError(f"no batch_<n> folders in {old.root}")
     source = old.numbered_batches(timed=True).select("batch_id", "written_at", *LOAN_COLUMNS)
     new.write(source, _MIGRATION_LOAD)
@@ -77,7 +83,7 @@ def compact(spark: SparkSession, archive_path: str, output: str) -> DataFrame:
         .option("maxRecordsPerFile", 0)
         .parquet(draft.path, compression="snappy")
     )
-    copy = draft.read(f"{ARCHIVE_SCHEMA}, write_date date")
+    copy = draft.read(f"{ARCHIVE_SCHEMA}, write_date date", partitioned=True)
     if _days(copy) != expected:
         raise VerificationError(f"{draft} does not hold the rows of {archive_path}; not published")
     versions.publish(draft)
@@ -114,7 +120,7 @@ def validate(spark: SparkSession, archive_path: str, output: str) -> DataFrame:
     draft = versions.draft()
     checked.withColumn("status", status).write.partitionBy("status").parquet(draft.path)
     versions.publish(draft)
-    return draft.read(checked.schema.toDDL()).drop("status", "original")
+    return draft.read(checked.schema.toDDL()).drop("original")
 
 
 def _one_task_per_file(rows: DataFrame, day_sizes: dict[date, int]) -> DataFrame:

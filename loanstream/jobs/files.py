@@ -12,11 +12,11 @@ from loanstream.operators.parsing import (
     only_rejected,
 )
 from loanstream.operators.totals import FUNDING_FIELDS, format_totals, line_totals
+from loanstream.runtime.scratch import cached
+from loanstream.runtime.versions import Versions
 from loanstream.schema import DEFAULT_STATE, LINE_KEY, LOAN_SCHEMA
 from loanstream.sources.loan_files import read_lines
-from loanstream.sources.scratch import cached
 from loanstream.sources.topics import Topic
-from loanstream.sources.versions import Versions
 
 _KEY_SEPARATOR = ":"
 
@@ -41,7 +41,10 @@ def published_lines(messages: DataFrame) -> DataFrame:
 
 
 def file_totals(
-    spark: SparkSession, input_path: str, state: str = DEFAULT_STATE, line_format: LineFormat = SPLIT
+    spark: SparkSession,
+    input_path: str,
+    state: str = DEFAULT_STATE,
+    line_format: LineFormat = SPLIT,
 ) -> DataFrame:
     """Read the files once and give one row: their lines and records, and one state's funding."""
     lines = read_lines(spark, input_path, numbered=False)
@@ -58,7 +61,8 @@ def load_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
     versions = Versions(spark, output)
     draft = versions.draft()
     unused_text = F.when(F.col("reason").isNotNull(), F.col("line"))
-    with cached(read_by_header(read_lines(spark, input_path)).withColumn("line", unused_text)) as rows:
+    lines = read_by_header(read_lines(spark, input_path))
+    with cached(lines.withColumn("line", unused_text)) as rows:
         drop_unparsed(rows).drop("line").write.parquet(f"{draft}/loans")
         only_rejected(rows).select(*LINE_KEY, "line", "reason").write.parquet(f"{draft}/set_aside")
     versions.publish(draft)

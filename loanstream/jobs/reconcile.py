@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from loanstream.errors import VerificationError
 from loanstream.jobs.files import file_totals, publish_files
 from loanstream.operators.totals import Balance, balance_of
+from loanstream.runtime.folders import Folder
+from loanstream.runtime.local_rows import local_table
 from loanstream.schema import DEFAULT_STATE, TOTAL
-from loanstream.sources.folders import Folder
-from loanstream.sources.local_rows import local_table
 from loanstream.sources.topics import FolderTopic
 from loanstream.streaming.ingest import LoanIngest
 
@@ -20,15 +20,21 @@ _SCHEMA = (
 
 
 def reconcile_stream_with_batch(
-    spark: SparkSession, input_path: str, work_dir: str, state: str = DEFAULT_STATE, triggers: int = 2
+    spark: SparkSession,
+    input_path: str,
+    work_dir: str,
+    state: str = DEFAULT_STATE,
+    triggers: int = 2,
 ) -> DataFrame:
     """Total the files directly, then publish, stream and archive them and total the archive.
 
     The stream takes the messages in about ``triggers`` steps, in the empty folder ``work_dir``.
     Returns both sets of figures, or raises `VerificationError` if they differ.
     """
+    messages = Folder(spark, work_dir) / "topic"
+    if messages.exists():
+        raise FileExistsError(f"{work_dir} holds an earlier run, whose messages would count again")
     direct = file_totals(spark, input_path, state).first()
-    messages = Folder(spark, f"{work_dir}/topic")
     per_file = math.ceil(direct.line_count / triggers)
     publish_files(spark, input_path, FolderTopic(messages.path, max_messages_per_file=per_file))
 

@@ -14,16 +14,10 @@ from loanstream.operators.offsets import from_offsets, saved_offsets
 from loanstream.operators.parsing import classify_lines, drop_unparsed, parse_loans, rejected_lines
 from loanstream.operators.runs import missed_messages
 from loanstream.operators.totals import micro_batches, state_funding
-from loanstream.schema import (
-    COMMIT_SCHEMA,
-    DEFAULT_STATE,
-    LOAN_COLUMNS,
-    MESSAGE_KEY,
-    REJECT_SCHEMA,
-)
+from loanstream.runtime.folders import Folder
+from loanstream.runtime.scratch import broadcast_if_small, materialize
+from loanstream.schema import COMMIT_SCHEMA, DEFAULT_STATE, LOAN_COLUMNS, MESSAGE_KEY, REJECT_SCHEMA
 from loanstream.sources.archive import Archive
-from loanstream.sources.folders import Folder
-from loanstream.sources.scratch import broadcast_if_small, materialize
 
 INGEST_GROUP = "loan-ingest"
 
@@ -38,7 +32,7 @@ def quarantine_rejects(messages: DataFrame, quarantine: Folder) -> DataFrame:
 
 def read_quarantine(quarantine: Folder) -> DataFrame:
     """The rejects in a folder that one of these jobs, or the ingest, has written."""
-    return quarantine.read(REJECT_SCHEMA).select(*_REJECT_COLUMNS)
+    return quarantine.read(REJECT_SCHEMA)
 
 
 def recover_rejects(rejects: DataFrame, archive: Archive, quarantine: Folder) -> DataFrame:
@@ -74,8 +68,9 @@ def replay(
     The saved offsets are the latest among ``commits`` and those that earlier replays added to
     ``commit_log``. Returns one row per partition: where it started, what it held and where it ends.
     """
-    known = commits.unionByName(_stored_commits(commit_log)).where(F.col("group_name") == group)
-    saved = broadcast_if_small(saved_offsets(known).drop("group_name"))
+    known = commits.unionByName(commit_log.read(COMMIT_SCHEMA))
+    own = known.where(F.col("group_name") == group)
+    saved = broadcast_if_small(saved_offsets(own).drop("group_name"))
     classified = classify_lines(micro_batches(from_offsets(messages, saved)), "msg_value")
     replayed = materialize(classified.select("batch_id", *MESSAGE_KEY, "reason", *LOAN_COLUMNS))
     archive.add_missing(drop_unparsed(replayed), "replay")
@@ -101,24 +96,21 @@ def _replay_summary(replayed: DataFrame, partitions: DataFrame, state: str) -> D
         state_funding(state),
         (F.max("msg_offset") + 1).alias("end_offset"),
     )
+    sums = ("message_count", "record_count", "funded_total")
     return partitions.join(figures, "partition_id", "left").select(
         "partition_id",
         F.col("next_offset").alias("start_offset"),
-        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("message_count", "record_count", "funded_total")),
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in sums),
         F.coalesce("end_offset", "next_offset").alias("next_offset"),
         "committed_at",
     )
 
 
-def _stored_commits(commit_log: Folder) -> DataFrame:
-    return commit_log.read(COMMIT_SCHEMA).drop("load")
-
-
 def _add_rejects(rejects: DataFrame, quarantine: Folder) -> None:
     new = rejects.join(read_quarantine(quarantine), list(MESSAGE_KEY), "left_anti")
     _append(new.select(*_REJECT_COLUMNS), quarantine)
 
 
 def _append(rows: DataFrame, table: Folder) -> None:
-    """Add rows in a subfolder of their own, where leftovers of a failed job cannot mix with them."""
-    rows.write.parquet(f"{table}/load=added-{uuid.uuid4().hex}")
+    """Add rows in a subfolder of their own, so that a failed job's leftovers never join them."""
+    rows.write.parquet(f"{table}/added-{uuid.uuid4().hex}")

@@ -10,11 +10,19 @@ from pyspark.sql import functions as F
 
 from loanstream.functions.numbers import to_number
 from loanstream.functions.text import category
-from loanstream.models.features import clipped, feature_vector, indicators, linear_score
+from loanstream.models.features import (
+    TYPICAL_INCOME,
+    TYPICAL_LOAN,
+    clipped,
+    feature_vector,
+    indicators,
+    linear_score,
+)
 from loanstream.operators.columns import computed_once
 from loanstream.operators.parsing import parse_loans
+from loanstream.runtime.local_rows import local_table
+from loanstream.runtime.scratch import materialize_counted
 from loanstream.schema import GRADES, LINE_KEY
-from loanstream.sources.scratch import materialize_counted
 
 CHARGED_OFF, FULLY_PAID = "Charged Off", "Fully Paid"
 HELD_OUT_ID = r"[05]\z"
@@ -72,25 +80,22 @@ def fit_risk_model(loans: DataFrame, size: int) -> RiskModel:
 
     Half an imaginary loan of each outcome keeps the fit defined when an outcome is missing.
     """
-    width = len(_inputs())
-    imagined = loans.sparkSession.range(2, numPartitions=1).select(
-        (F.col("id") == 1).alias("charged_off"),
-        F.lit([0.0] * width).alias("inputs"),
-        F.lit(0.5).alias("weight"),
+    imagined = local_table(
+        loans.sparkSession,
+        [(outcome, [0.0] * len(_inputs()), 0.5) for outcome in (False, True)],
+        "charged_off boolean, inputs array<double>, weight double",
     )
     observed = loans.select("charged_off", "inputs", F.lit(1.0).alias("weight"))
-    training = observed.unionByName(imagined).select(
-        feature_vector([F.col("inputs")[index] for index in range(width)]),
-        F.col("charged_off").cast("double").alias("label"),
-        "weight",
-    )
+    label = F.col("charged_off").cast("double").alias("label")
+    features = feature_vector(F.col("inputs"))
+    training = observed.unionByName(imagined).select(features, label, "weight")
     penalty = _PRIOR_LOANS / (size + 1)
     fitted = LogisticRegression(weightCol="weight", regParam=penalty, tol=1e-4).fit(training)
     return RiskModel(fitted.coefficients.toArray(), fitted.intercept)
 
 
 def score_held_out(lines: DataFrame) -> DataFrame:
-    """Learn from the closed loans that are not held out, and give the ``risk`` of those that are."""
+    """Learn from the closed loans that are not held out, and give the others their ``risk``."""
     loans, size = materialize_counted(closed_loans(lines))
     model = fit_risk_model(loans.where(~F.col("held_out")), size)
     return loans.where("held_out").select(*LINE_KEY, "charged_off", model.risk().alias("risk"))
@@ -102,8 +107,8 @@ def _inputs() -> list[Column]:
     return [
         _offset(grade, 1, len(GRADES), 3),
         _offset(to_number("int_rate"), 0, 40, 13),
-        _offset(F.log(to_number("loan_amt")), 6, 12, math.log(12_000)),
-        _offset(F.log(to_number("annual_income")), 9, 14, math.log(65_000)),
+        _offset(F.log(to_number("loan_amt")), 6, 12, math.log(TYPICAL_LOAN)),
+        _offset(F.log(to_number("annual_income")), 9, 14, math.log(TYPICAL_INCOME)),
         _offset(to_number("debt_ratio"), 0, 60, 18),
         _offset(to_number("revolving_use"), 0, 120, 50),
         _offset(to_number("late_2y"), 0, 5, 0),

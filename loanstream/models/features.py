@@ -6,10 +6,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TYPICAL_LOAN = 12_000
+TYPICAL_INCOME = 65_000
+
 
 def clipped(value: Column, low: float, high: float, typical: float) -> Column:
     """The value as a double held between two bounds, or ``typical`` if it is null."""
-    return F.least(F.greatest(F.coalesce(value.cast("double"), F.lit(typical)), F.lit(low)), F.lit(high))
+    filled = F.coalesce(value.cast("double"), F.lit(typical))
+    return F.least(F.greatest(filled, F.lit(low)), F.lit(high))
 
 
 def indicators(value: Column, levels: Sequence[str]) -> list[Column]:
@@ -17,9 +21,9 @@ def indicators(value: Column, levels: Sequence[str]) -> list[Column]:
     return [value.eqNullSafe(level).cast("double") for level in levels]
 
 
-def feature_vector(inputs: Sequence[Column]) -> Column:
-    """The inputs as the ``features`` vector of Spark's estimators."""
-    return array_to_vector(F.array(*inputs)).alias("features")
+def feature_vector(inputs: Column) -> Column:
+    """An array of inputs as the ``features`` vector of Spark's estimators."""
+    return array_to_vector(inputs).alias("features")
 
 
 def linear_score(inputs: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:

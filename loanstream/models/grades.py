@@ -11,15 +11,23 @@ from pyspark.sql import functions as F
 from loanstream.functions.numbers import to_number
 from loanstream.functions.text import ascii_upper, category, is_graded
 from loanstream.functions.times import SECONDS_PER_DAY, interval_of, interval_start
-from loanstream.models.features import clipped, feature_vector, indicators, linear_score
+from loanstream.models.features import (
+    TYPICAL_INCOME,
+    TYPICAL_LOAN,
+    clipped,
+    feature_vector,
+    indicators,
+    linear_score,
+)
 from loanstream.operators.columns import computed_once
+from loanstream.runtime.local_rows import local_values
+from loanstream.runtime.scratch import materialize
 from loanstream.schema import GRADES
-from loanstream.sources.scratch import materialize
 
 APPLICATION_COLUMNS = ("address_state", "annual_income", "home_ownership", "loan_amt", "term")
 
 _OWNERSHIPS = ("MORTGAGE", "OWN", "RENT")
-_TYPICAL_LOAN, _TYPICAL_INCOME = 12_000, 65_000
+_PROFILE_COLUMNS = ("loan_size", "income_size", "long_term", "ownership")
 _LOG_STEP, _LOG_RANGE = 0.1, 3.0
 # The share of every prediction that is spread evenly, so that no grade is ever ruled out.
 _FLOOR = 1e-4
@@ -58,13 +66,11 @@ def fit_grade_model(graded: DataFrame) -> GradeModel:
     weighted profiles in one pass and the optimiser's passes cost the same for any amount of data.
     One imaginary loan of each grade keeps the fit defined when a grade, or all data, is missing.
     """
-    imagined = graded.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(GRADES))).alias("grade")
-    )
+    imagined = local_values(graded.sparkSession, "grade", GRADES)
     loans = _with_profile(graded.unionByName(imagined, allowMissingColumns=True))
     label = F.array_position(F.lit(list(GRADES)), F.col("grade")) - 1
-    profiles = materialize(loans.groupBy("grade", *_profile()).count())
-    training = profiles.select(feature_vector(_inputs()), label.alias("label"), "count")
+    profiles = materialize(loans.groupBy("grade", *_PROFILE_COLUMNS).count())
+    training = profiles.select(feature_vector(F.array(*_inputs())), label.alias("label"), "count")
     learner = LogisticRegression(family="multinomial", weightCol="count", regParam=1e-3, tol=1e-4)
     fitted = learner.fit(training)
     return GradeModel(fitted.coefficientMatrix.toArray(), fitted.interceptVector.toArray())
@@ -80,18 +86,15 @@ def score_latest_day(archive: DataFrame) -> DataFrame:
     return model.score(graded.where(is_latest).select(columns))
 
 
-def _profile() -> dict[str, Column]:
-    ownership = category("home_ownership")
-    return {
-        "loan_size": _log_step("loan_amt", _TYPICAL_LOAN),
-        "income_size": _log_step("annual_income", _TYPICAL_INCOME),
-        "long_term": F.coalesce(F.col("term").startswith("60"), F.lit(False)),
-        "ownership": F.when(ownership.isin(*_OWNERSHIPS), ownership),
-    }
-
-
 def _with_profile(applications: DataFrame) -> DataFrame:
-    return computed_once(applications, **_profile())
+    ownership = category("home_ownership")
+    return computed_once(
+        applications,
+        loan_size=_log_step("loan_amt", TYPICAL_LOAN),
+        income_size=_log_step("annual_income", TYPICAL_INCOME),
+        long_term=F.coalesce(F.col("term").startswith("60"), F.lit(False)),
+        ownership=F.when(ownership.isin(*_OWNERSHIPS), ownership),
+    )
 
 
 def _log_step(column: str, typical: float) -> Column:

@@ -7,15 +7,15 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanstream.analytics.pricing import PRODUCT, standard_loans
-from loanstream.schema import TERM_MONTHS
-from loanstream.sources.local_rows import local_table
+from loanstream.runtime.local_rows import local_table
+from loanstream.schema import LONG_TERM
 
 _SCHEMA = "feature string, coefficient double, training_rows bigint, rmse double"
 _NUMERIC_FEATURES = ("ln_loan_amt", "ln_annual_income")
 _VARIABLES = (*_NUMERIC_FEATURES, "rate")
 _PAIRS = list(combinations_with_replacement(range(len(_VARIABLES)), 2))
 # Directions weaker than this are rounding noise from features that depend on each other.
-_RANK_TOLERANCE = 1e-8
+_RANK_TOLERANCE = 1e-7
 
 
 def fit_rate_model(loans: DataFrame) -> DataFrame:
@@ -31,10 +31,11 @@ def fit_rate_model(loans: DataFrame) -> DataFrame:
         F.log("income").alias("ln_annual_income"),
         F.col("rate").cast("double"),
     )
+    covariances = (F.covar_pop(_VARIABLES[i], _VARIABLES[j]) for i, j in _PAIRS)
     products = points.groupBy(*PRODUCT).agg(
         F.count("*").alias("size"),
         F.array(*map(F.avg, _VARIABLES)).alias("means"),
-        F.array(*(F.covar_pop(_VARIABLES[i], _VARIABLES[j]) for i, j in _PAIRS)).alias("covariances"),
+        F.array(*covariances).alias("covariances"),
     )
     return local_table(loans.sparkSession, _solve(products.collect()), _SCHEMA)
 
@@ -54,7 +55,7 @@ def _solve(products: list[Row]) -> list[tuple]:
 
 def _equivalent_rows(product: Row, grades: list[str]) -> np.ndarray:
     """Four weighted rows that have, for any coefficients, the squared error of all its loans."""
-    indicators = [*(grade == product.grade for grade in grades), TERM_MONTHS[product.term] == 60]
+    indicators = [*(grade == product.grade for grade in grades), product.term == LONG_TERM]
     covariance = np.zeros((len(_VARIABLES), len(_VARIABLES)))
     for (i, j), value in zip(_PAIRS, product.covariances):
         covariance[i, j] = covariance[j, i] = value

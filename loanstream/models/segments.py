@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstream.operators.columns import with_numbers
-from loanstream.sources.local_rows import local_table
-from loanstream.sources.scratch import materialize_counted
+from loanstream.runtime.local_rows import local_table
+from loanstream.runtime.scratch import materialize_counted
 
 SEGMENTS = 5
 MAX_CELLS = 30_000
@@ -22,7 +22,7 @@ _SCHEMA = (
     "squared_error double"
 )
 _FIRST_CELL_WIDTH = 0.25
-_FINEST_CELL_WIDTH = 1e-12
+_ROUNDING_ERROR = 1e-24
 # A grid is fine enough when the error inside its cells is this small a part of the total.
 _GRID_ERROR_SHARE = 0.03
 _STARTS = 16
@@ -50,10 +50,11 @@ def segment_borrowers(
 
 
 def _standardised(points: DataFrame) -> DataFrame:
-    moments = points.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in _AXES)).first()
+    # The deviation of a constant can come out as rounding noise instead of 0.
+    summaries = (F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in _AXES)
     scaled = {
-        axis: (F.col(axis) - mean) / deviation if deviation else F.lit(0.0)
-        for axis, (mean, deviation) in zip(_AXES, moments)
+        axis: (F.col(axis) - mean) / deviation if varies else F.lit(0.0)
+        for axis, (mean, deviation, varies) in zip(_AXES, points.agg(*summaries).first())
     }
     return points.withColumns(scaled)
 
@@ -70,7 +71,7 @@ def _starting_centres(
         starts = (_k_means(means, weights, segments, random) for _ in range(_STARTS))
         error, centres = min(starts, key=lambda start: start[0])
         width /= 4
-        if inner_error <= _GRID_ERROR_SHARE * error or width < _FINEST_CELL_WIDTH:
+        if inner_error <= _GRID_ERROR_SHARE * error + _ROUNDING_ERROR * weights.sum():
             return centres
         if (cells := _grid(points, width, max_cells)) is None:
             return centres

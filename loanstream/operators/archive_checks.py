@@ -9,8 +9,9 @@ from loanstream.functions.numbers import count_total, to_number
 from loanstream.functions.text import ascii_upper, is_graded, names_where
 from loanstream.operators.columns import computed_once
 from loanstream.operators.totals import state_funding
+from loanstream.runtime.local_rows import local_values
+from loanstream.runtime.scratch import broadcast_if_small, materialize, materialize_counted
 from loanstream.schema import DEFAULT_STATE, LOAN_COLUMNS, WRITE_KEY
-from loanstream.sources.scratch import broadcast_if_small, materialize, materialize_counted
 
 _NUMERIC_COLUMNS = ("annual_income", "funded_amt", "int_rate", "loan_amt")
 _STATE_CODE = r"\A[A-Za-z]{2}\z"
@@ -19,11 +20,9 @@ _ORIGINAL_KEY = ("original_written_at", "original_batch_no")
 
 
 def field_profile(archive: DataFrame) -> DataFrame:
-    """Per loan column: its nulls, blanks, distinct and numeric values, longest and commonest value."""
+    """Per loan column: nulls, blanks, distinct and numeric values, the longest and commonest."""
     cells = archive.unpivot([], list(LOAN_COLUMNS), "column_name", "value")
-    every_column = archive.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(LOAN_COLUMNS))).alias("column_name")
-    )
+    every_column = local_values(archive.sparkSession, "column_name", LOAN_COLUMNS)
     counts = cells.groupBy("column_name", "value").count()
     value, count = F.col("value"), F.col("count")
     commonest = F.min(F.when(value.isNotNull(), F.struct(-count, value)))
@@ -115,10 +114,11 @@ def _differing(archive: DataFrame, suspects: DataFrame) -> DataFrame:
         .groupBy(*WRITE_KEY, F.struct(*LOAN_COLUMNS).alias("row"))
         .count()
     )
+    in_original = contents.withColumnsRenamed(as_original)
     # The two writes are equally long, so it is enough to look for the suspect's rows in the other.
     return (
         contents.join(suspects.select(*WRITE_KEY, *_ORIGINAL_KEY), list(WRITE_KEY))
-        .join(contents.withColumnsRenamed(as_original), [*_ORIGINAL_KEY, "row", "count"], "left_anti")
+        .join(in_original, [*_ORIGINAL_KEY, "row", "count"], "left_anti")
         .select(*WRITE_KEY)
         .distinct()
     )

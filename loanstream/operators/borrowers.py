@@ -58,6 +58,11 @@ def repeat_borrowers(
 
 
 def _moments_with_others(moments: DataFrame, scan: Scan, span: int) -> DataFrame:
+    """Count the loans in each moment's look-back, and find the oldest that is not its own.
+
+    That is the first sighting in the look-back or, if this is of the moment's own loan, the first
+    switch to another loan after it.
+    """
     at, loan = F.col("at"), F.col("loan_id")
     neighbours = scan(
         moments.distinct(),
@@ -78,13 +83,14 @@ def _moments_with_others(moments: DataFrame, scan: Scan, span: int) -> DataFrame
         switch_at=first_after(F.col("next_loan_at")),
     )
     other_loans = F.col("loans_in_view") - F.col("own_in_view").cast("long")
-    oldest_is_other = F.col("oldest.loan_id") != loan
+    oldest = F.col("oldest")
+    first_other_at = F.when(oldest.loan_id != loan, oldest.at).otherwise(F.col("switch_at"))
     return answers.where((F.col("kind") == _QUESTION) & (other_loans > 0)).select(
         "member",
         "loan_id",
         (F.col("time") + span).alias("at"),
         other_loans.alias("other_loans"),
-        F.when(oldest_is_other, F.col("oldest.at")).otherwise(F.col("switch_at")).alias("first_other_at"),
+        first_other_at.alias("first_other_at"),
     )
 
 

@@ -11,6 +11,7 @@ from loanstream.functions.numbers import count_total, total
 from loanstream.functions.text import ascii_upper, category, is_graded
 from loanstream.operators.parsing import parse_loans
 from loanstream.operators.totals import FUNDING_FIELDS, funded_amounts
+from loanstream.runtime.local_rows import local_values
 from loanstream.schema import GRADES, GRAND_TOTAL
 
 
@@ -19,11 +20,11 @@ def publish_audit(lines: DataFrame, messages: DataFrame) -> DataFrame:
     delivered = messages.select(F.col("msg_value").alias("line")).dropna()
     stacked = lines.select("line", "file_id").unionByName(delivered, allowMissingColumns=True)
     in_files, in_topic = F.count("file_id"), F.count("*") - F.count("file_id")
-    status = F.when(in_files == 0, "unknown").when(in_topic < in_files, "lost").otherwise("repeated")
+    lost_or_repeated = F.when(in_topic < in_files, "lost").otherwise("repeated")
     counts = stacked.groupBy("line").agg(
         in_files.alias("line_count"),
         in_topic.alias("message_count"),
-        status.alias("status"),
+        F.when(in_files == 0, "unknown").otherwise(lost_or_repeated).alias("status"),
         F.min("file_id").alias("first_file_id"),
     )
     return counts.where(F.col("line_count") != F.col("message_count"))
@@ -52,9 +53,7 @@ def grade_mix_drift(archive: DataFrame, messages: DataFrame) -> DataFrame:
     """
     incoming = parse_loans(messages, "msg_value", ("grade",)).select("grade")
     counts = _stack(archive.select("grade"), incoming).groupBy("grade", "in_topic").count()
-    every_grade = archive.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(GRADES))).alias("grade")
-    )
+    every_grade = local_values(archive.sparkSession, "grade", GRADES)
     in_topic, count = F.col("in_topic"), F.col("count")
     grades = (
         counts.unionByName(every_grade, allowMissingColumns=True)
@@ -72,7 +71,8 @@ def grade_mix_drift(archive: DataFrame, messages: DataFrame) -> DataFrame:
 
     before, now = F.col("archive_share"), F.col("topic_share")
     return (
-        grades.withColumns({"archive_share": share("archive_count"), "topic_share": share("topic_count")})
+        grades.withColumn("archive_share", share("archive_count"))
+        .withColumn("topic_share", share("topic_count"))
         .withColumn("drift", F.abs((now - before) * F.log(now / before)))
         .withColumn("total_drift", F.sum("drift").over(seven_grades))
     )

@@ -32,12 +32,15 @@ def comma_repair_audit(lines: DataFrame) -> DataFrame:
     line, masked, repaired = F.col("line"), F.col("masked"), F.col("repaired")
     suspects = lines.where(tokens.has_stray_comma(line))
     steps = suspects.withColumn("masked", tokens.mask_comma_space(line))
-    changed = computed_once(steps, repaired=tokens.strip_letter_comma(masked)).where(repaired != line)
-    return changed.select(
+    steps = computed_once(steps, repaired=tokens.strip_letter_comma(masked))
+    # Masking shortens a line by one byte each time, and deleting by two.
+    masked_count = F.octet_length(line) - F.octet_length(masked)
+    deleted_count = (F.octet_length(masked) - F.octet_length(repaired)) / 2
+    return steps.where(repaired != line).select(
         *LINE_KEY,
         repaired,
-        (F.octet_length(line) - F.octet_length(masked)).cast("long").alias("masked_count"),
-        ((F.octet_length(masked) - F.octet_length(repaired)) / 2).cast("long").alias("deleted_count"),
+        masked_count.cast("long").alias("masked_count"),
+        deleted_count.cast("long").alias("deleted_count"),
         tokens.token_count(line).alias("tokens_before"),
         tokens.token_count(repaired).alias("tokens_after"),
     )
@@ -48,9 +51,9 @@ def parser_disagreements(lines: DataFrame) -> DataFrame:
     split_names = {name: f"split_{name}" for name in LOAN_COLUMNS}
     split = parse_loans(lines, "line").withColumnsRenamed(split_names)
     both = parse_loans(split, "line", line_format=CSV)
-    differing = names_where({name: F.col(name) != F.col(split_names[name]) for name in LOAN_COLUMNS})
+    differs = {name: F.col(name) != F.col(split_names[name]) for name in LOAN_COLUMNS}
     return (
-        computed_once(both, differing_columns=differing)
+        computed_once(both, differing_columns=names_where(differs))
         .where(F.col("differing_columns") != "")
         .select(
             *LINE_KEY,
@@ -62,7 +65,7 @@ def parser_disagreements(lines: DataFrame) -> DataFrame:
 
 
 def footer_control_totals(lines: DataFrame) -> DataFrame:
-    """Per file and policy code, the total that the last footer states and the one the records give."""
+    """Per file and policy code, the total in the last footer against that of the records."""
     is_record = F.col("reason").isNull()
     is_footer = F.col("reason").isNotNull() & F.col("line").rlike(_FOOTER)
     classified = classify_lines(lines, "line", ("policy_code", "funded_amt"))

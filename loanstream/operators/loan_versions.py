@@ -13,8 +13,8 @@ from loanstream.operators.scans import (
     scan_per_key,
     sum_before,
 )
+from loanstream.runtime.scratch import materialize
 from loanstream.schema import LOAN_COLUMNS, MESSAGE_KEY
-from loanstream.sources.scratch import materialize
 
 VERSION_ORDER = ("version_at", "arrived_at", *MESSAGE_KEY)
 TRACKED_FIELDS = ("address_state", "funded_amt", "int_rate")

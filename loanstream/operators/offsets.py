@@ -12,6 +12,7 @@ from loanstream.operators.scans import (
     max_before,
     position_block,
 )
+from loanstream.runtime.scratch import broadcast_if_small
 from loanstream.schema import MESSAGE_KEY
 
 POSITION_SCHEMA = "partition_id bigint, next_offset bigint"
@@ -47,7 +48,7 @@ def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     cuts = saved.groupBy("partition_id").agg(F.collect_set("next_offset").alias("cuts"))
     stretch = F.array_max(F.filter("cuts", lambda cut: cut <= F.col("msg_offset")))
     stretches = (
-        messages.join(cuts, "partition_id", "left")
+        messages.join(broadcast_if_small(cuts), "partition_id", "left")
         .groupBy("partition_id", stretch.alias("stretch_start"))
         .agg(
             F.count("*").alias("message_count"),

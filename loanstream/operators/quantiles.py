@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstream.operators.scans import block_scan, sum_after, sum_before
-from loanstream.sources.scratch import materialize
+from loanstream.runtime.scratch import materialize
 
 # Values have two decimals, so a block of this width holds at most 500,000 distinct ones.
 _BLOCK_WIDTH = 5_000

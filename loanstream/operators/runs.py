@@ -1,19 +1,20 @@
 """Matching rows to the periods in which the consumer was up or down.
 
 Runs may overlap, so they are first turned into periods that do not. A row then meets at most one
-period, through an equi-join on the hour.
+period, through an equi-join on the day.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanstream.functions.times import MICROS_PER_SECOND
+from loanstream.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 from loanstream.operators.scans import max_before, window_scan
 from loanstream.operators.totals import funding_totals
+from loanstream.runtime.local_rows import local_table
+from loanstream.runtime.scratch import broadcast_if_small, materialize
 from loanstream.schema import DEFAULT_STATE, TOTAL, WRITE_KEY
-from loanstream.sources.scratch import broadcast_if_small, materialize
 
-_HOUR_MICROS = 3_600 * MICROS_PER_SECOND
+_DAY_MICROS = SECONDS_PER_DAY * MICROS_PER_SECOND
 _ALWAYS, _FOREVER = -(2**63), 2**63 - 1
 
 
@@ -25,7 +26,7 @@ def uptime(runs: DataFrame) -> DataFrame:
 
 def downtime(runs: DataFrame) -> DataFrame:
     """The periods no run covers, each with the start that ends it as ``resumed_at``, if any."""
-    never = runs.sparkSession.range(1, numPartitions=1).select(F.lit(_FOREVER).alias("start"))
+    never = local_table(runs.sparkSession, [(_FOREVER,)], "start bigint")
     spans = _in_start_order(_spans(runs).unionByName(never, allowMissingColumns=True))
     start = F.coalesce("covered_until", F.lit(_ALWAYS))
     return _periods(spans, start, F.col("start"), F.col("started_at").alias("resumed_at"))
@@ -37,14 +38,14 @@ def match_periods(rows: DataFrame, instant: str, periods: DataFrame, how: str) -
     first, last = rows.agg(F.min(micros), F.max(micros)).first()
     start = F.greatest("period_start", F.lit(first or 0))
     end = F.least(F.col("period_end") - 1, F.lit(last or 0))
-    hours = F.when(start <= end, F.sequence(_hour(start), _hour(end)))
-    by_hour = broadcast_if_small(periods.withColumn("period_hour", F.explode(hours)))
+    days = F.when(start <= end, F.sequence(_day(start), _day(end)))
+    by_day = broadcast_if_small(periods.withColumn("period_day", F.explode(days)))
     inside = (
-        (_hour(micros) == F.col("period_hour"))
+        (_day(micros) == F.col("period_day"))
         & (micros >= F.col("period_start"))
         & (micros < F.col("period_end"))
     )
-    return rows.join(by_hour, inside, how).drop("period_hour", "period_start", "period_end")
+    return rows.join(by_day, inside, how).drop("period_day", "period_start", "period_end")
 
 
 def missed_messages(messages: DataFrame, runs: DataFrame) -> DataFrame:
@@ -84,5 +85,5 @@ def _periods(spans: DataFrame, start: Column, end: Column, label: Column | str)
     )
 
 
-def _hour(micros: Column) -> Column:
-    return F.call_function("div", micros, F.lit(_HOUR_MICROS))
+def _day(micros: Column) -> Column:
+    return F.call_function("div", micros, F.lit(_DAY_MICROS))

@@ -15,7 +15,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanstream.sources.scratch import materialize, materialize_counted
+from loanstream.runtime.scratch import materialize, materialize_counted
 
 BLOCK_POSITIONS = 1 << 18
 HOT_KEY_ROWS = 250_000
@@ -25,7 +25,11 @@ _BLOCK = "scan_block"
 
 @dataclass(frozen=True)
 class Measure:
-    """A value computed from the rows strictly before, or strictly after, each row of a group."""
+    """A value computed from the rows strictly before, or strictly after, each row of a group.
+
+    ``fold`` is the window function, ``summarise`` the aggregate of a block's values and positions,
+    and ``combine`` joins the result within a block to the one carried in from the others.
+    """
 
     value: Column
     fold: Callable[[Column], Column]
@@ -130,8 +134,8 @@ def scan_per_key(
     Keys with up to ``hot_key_rows`` rows are handed over with `window_scan`, which needs a single
     shuffle, and the others with `range_scan`. ``rows`` should be a stored table.
     """
-    sizes = rows.groupBy(key).count()
-    hot_keys, hot_count = materialize_counted(sizes.where(F.col("count") > hot_key_rows).select(key))
+    large_groups = rows.groupBy(key).count().where(F.col("count") > hot_key_rows)
+    hot_keys, hot_count = materialize_counted(large_groups.select(key))
     if hot_count == 0:
         return work(rows.repartition(key), window_scan)
     ordinary = work(rows.join(hot_keys, key, "left_anti").repartition(key), window_scan)

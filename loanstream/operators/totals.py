@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanstream.functions.numbers import count_total, dollars, to_number, total
@@ -59,27 +59,18 @@ def funding_totals(
     loans: DataFrame, keys: Sequence[str] = (), state: str = DEFAULT_STATE
 ) -> DataFrame:
     """Per group, the records of all states and the count, funding and bad amounts of one state."""
-    state_count = F.count_if(is_state(state))
-    return loans.groupBy(*keys).agg(
-        F.count("*").alias("record_count"),
-        state_count.alias("state_count"),
-        state_funding(state),
-        (state_count - F.count(_state_amount(state))).alias("bad_amount_count"),
-    )
+    return loans.groupBy(*keys).agg(F.count("*").alias("record_count"), *_state_measures(state))
 
 
 def line_totals(
     classified: DataFrame, keys: Sequence[str] = (), state: str = DEFAULT_STATE
 ) -> DataFrame:
     """`funding_totals` over classified lines, with the number of lines and of rejects."""
-    state_count = F.count_if(is_state(state))
     return classified.groupBy(*keys).agg(
         F.count("*").alias("line_count"),
         (F.count("*") - F.count("reason")).alias("record_count"),
         F.count("reason").alias("rejected_count"),
-        state_count.alias("state_count"),
-        state_funding(state),
-        (state_count - F.count(_state_amount(state))).alias("bad_amount_count"),
+        *_state_measures(state),
     )
 
 
@@ -166,10 +157,19 @@ def archive_report(archive: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
     return running_report(writes, WRITE_KEY).select(*WRITE_KEY, *REPORT_COLUMNS)
 
 
+def _state_measures(state: str) -> list[Column]:
+    amount, state_count = _state_amount(state), F.count_if(is_state(state))
+    return [
+        state_count.alias("state_count"),
+        total(amount).alias("funded_total"),
+        (state_count - F.count(amount)).alias("bad_amount_count"),
+    ]
+
+
 def _state_amount(state: str) -> Column:
     return F.when(is_state(state), to_number("funded_amt"))
 
 
-def _batches_so_far(order: Sequence[str], per: Sequence[str] = ()):
+def _batches_so_far(order: Sequence[str], per: Sequence[str] = ()) -> WindowSpec:
     """A running frame over one row per batch: 4,320 rows a day, however many loans arrive."""
     return Window.partitionBy(*per).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanstream.jobs import archive as jobs
 from loanstream.operators import archive_checks, runs, totals
+from loanstream.runtime.scratch import new_scratch
 from loanstream.schema import DEFAULT_STATE
-from loanstream.sources.scratch import new_scratch
 from loanstream.sources.tables import read_table, table_path
 
 

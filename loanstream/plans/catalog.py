@@ -1,9 +1,7 @@
-"""Finding the named queries, and the DuckDB SQL that states what they return."""
+"""Finding the named queries."""
 
 import inspect
-import re
 from collections.abc import Callable
-from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,24 +9,6 @@ from loanstream.plans import archive, loan_files, models, portfolio, steps, stre
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_SQL_FOLDER = files("loanstream.plans") / "sql"
-_SHARED = "_shared"
-# Shorthands that the SQL files use like functions of one argument.
-_SHORTHANDS = {
-    "as_number": (
-        r"CASE WHEN regexp_full_match({0}, "
-        r"'[\x00-\x20]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*') "
-        r"THEN TRY_CAST(regexp_replace({0}, '[\x00-\x20]', '', 'g') AS DECIMAL(18, 2)) END"
-    ),
-    "cleaned": r"""regexp_replace(translate({0}, '"%', ''), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')""",
-    "ascii_upper": "translate({0}, 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')",
-    "ascii_lower": "translate({0}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')",
-    "repaired_text": "regexp_replace(replace({0}, ', ', '|'), '[a-z],', '', 'g')",
-    "tokens_of": """string_split(regexp_replace({0}, '(,")+$', ''), ',"')""",
-    "batch_start_of": "to_timestamp(epoch_us({0}) // 20000000 * 20)",
-}
-_SHORTHAND_CALL = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([^()]*)\)")
-
 
 def named_queries() -> dict[str, Query]:
     """Every query by its name."""
@@ -38,19 +18,3 @@ def named_queries() -> dict[str, Query]:
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith("_")
     }
-
-
-def sql_statements() -> dict[str, str]:
-    """A complete DuckDB statement for each query whose result SQL can state."""
-    texts = {
-        entry.name.removesuffix(".sql"): entry.read_text(encoding="utf-8")
-        for entry in _SQL_FOLDER.iterdir()
-    }
-    return {name: complete_sql(text) for name, text in sorted(texts.items()) if name != _SHARED}
-
-
-def complete_sql(select: str) -> str:
-    """Make one statement of a SELECT that uses the shared tables and the shorthands."""
-    shared = (_SQL_FOLDER / f"{_SHARED}.sql").read_text(encoding="utf-8")
-    statement = f"{shared}SELECT * FROM (\n{select})"
-    return _SHORTHAND_CALL.sub(lambda call: _SHORTHANDS[call[1]].format(call[2]), statement)

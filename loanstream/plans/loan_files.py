@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanstream.jobs import files, reconcile
 from loanstream.operators import delivery, file_checks, file_repair, parsing
-from loanstream.sources.scratch import new_scratch
+from loanstream.runtime.scratch import new_scratch
 from loanstream.sources.tables import read_table, table_path
 from loanstream.sources.topics import FolderTopic
 
@@ -34,7 +34,8 @@ def parse_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_loans_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine-column loan table, read as strict CSV so that commas and quotes shift nothing."""
-    return parsing.parse_loans(_lines(spark, data_dir), "line", line_format=parsing.CSV).drop("line")
+    lines = _lines(spark, data_dir)
+    return parsing.parse_loans(lines, "line", line_format=parsing.CSV).drop("line")
 
 
 def load_by_header(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def approx_funding_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_state_funding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each state's funding by month of issue, with the month before and a running total."""
     lines = read_table(spark, data_dir, "loan_file_lines")
-    return funding.monthly_state_funding(parse_loans(lines, "line", ("issue_month", *FUNDING_FIELDS)))
+    loans = parse_loans(lines, "line", ("issue_month", *FUNDING_FIELDS))
+    return funding.monthly_state_funding(loans)
 
 
 def grade_term_pricing(spark: SparkSession, data_dir: str) -> DataFrame:

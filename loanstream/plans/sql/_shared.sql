@@ -17,7 +17,7 @@ classified AS NOT MATERIALIZED (
                 WHEN contains(line, 'Total amount funded in policy code') THEN 'footer'
                 WHEN len(tokens) < 52 THEN 'short' END AS reason,
            epoch_us(arrived_at) // 20000000 AS batch_id,
-           batch_start_of(arrived_at) AS batch_start
+           to_timestamp(batch_id * 20) AS batch_start
     FROM repaired_lines
 ),
 records AS NOT MATERIALIZED (

@@ -4,7 +4,8 @@ WITH headers AS (
     WHERE list_contains(names, 'member_id')
 ),
 first_headers AS (
-    SELECT file_id, count(*) AS size, min(line_no) AS header_line_no, arg_min(names, line_no) AS names
+    SELECT file_id, count(*) AS size, min(line_no) AS header_line_no,
+           arg_min(names, line_no) AS names
     FROM headers
     GROUP BY file_id
 )

@@ -7,7 +7,8 @@ WITH RECURSIVE loans AS (
 ),
 schedule AS (
     SELECT grade, months, r, size, 1 AS month_no, lent AS balance,
-           CASE WHEN r = 0 THEN lent / months ELSE lent * r / (1 - pow(1 + r, -months)) END AS payment
+           CASE WHEN r = 0 THEN lent / months ELSE lent * r / (1 - pow(1 + r, -months)) END
+               AS payment
     FROM loans
     UNION ALL
     SELECT grade, months, r, size, month_no + 1, balance * (1 + r) - payment, payment

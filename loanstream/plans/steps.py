@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from loanstream.functions import tokens
 from loanstream.functions.times import batch_start
 from loanstream.operators import parsing, totals
+from loanstream.runtime.scratch import cached, new_scratch
 from loanstream.schema import LINE_KEY, LOAN_COLUMNS, MESSAGE_KEY
 from loanstream.sources.archive import Archive
-from loanstream.sources.scratch import cached, new_scratch
 from loanstream.sources.tables import read_table
 
 
@@ -146,7 +146,8 @@ def _batched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _batch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    classified = parsing.classify_lines(_batched(spark, data_dir), "msg_value", totals.FUNDING_FIELDS)
+    messages = _batched(spark, data_dir)
+    classified = parsing.classify_lines(messages, "msg_value", totals.FUNDING_FIELDS)
     return totals.line_totals(classified, ["batch_id"])
 
 

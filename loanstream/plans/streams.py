@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from loanstream.analytics.borrowers import income_limits
-from loanstream.sources.scratch import new_scratch
+from loanstream.runtime.scratch import new_scratch
 from loanstream.sources.tables import read_table, table_path
 from loanstream.sources.topics import FolderTopic
 from loanstream.streaming.alerts import IncomeAlerts, LateMessages, RepeatBorrowers
@@ -21,7 +21,7 @@ from loanstream.streaming.upsert import LatestLoans
 
 
 def loan_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive every 20-second batch, and report its records and Illinois funding, also cumulated."""
+    """Archive every 20-second batch; report its records and Illinois funding, and running sums."""
     return LoanIngest(spark, new_scratch(spark, "ingest")).drain(_topic(data_dir))
 
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanstream.jobs import recovery
 from loanstream.operators import decoding, loan_versions, offsets, parsing
+from loanstream.runtime.folders import Folder
+from loanstream.runtime.scratch import new_scratch
 from loanstream.sources.archive import Archive
-from loanstream.sources.folders import Folder
-from loanstream.sources.scratch import new_scratch
 from loanstream.sources.tables import read_table
 
 
@@ -26,7 +26,8 @@ def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the rejects again as strict CSV, and archive the real loans among them."""
     output = Folder(spark, new_scratch(spark, "recover"))
     rejects = parsing.rejected_lines(_messages(spark, data_dir), "msg_value")
-    return recovery.recover_rejects(rejects, Archive(spark, f"{output}/loans"), output / "quarantine")
+    archive = Archive(spark, f"{output}/loans")
+    return recovery.recover_rejects(rejects, archive, output / "quarantine")
 
 
 def downtime_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

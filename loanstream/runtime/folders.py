@@ -4,8 +4,8 @@ import copy
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from loanstream.settings import listing_settings, session_settings
-from loanstream.sources.local_rows import empty_table
+from loanstream.runtime.local_rows import empty_table
+from loanstream.runtime.settings import listing_settings, session_settings
 
 
 class Folder:
@@ -37,6 +37,14 @@ class Folder:
         """Whether anything in the folder matches a glob pattern."""
         return len(self._matches(pattern)) > 0
 
+    def has_data(self) -> bool:
+        """Whether the folder holds anything besides hidden files and markers."""
+        return self.has("[!_.]*")
+
+    def is_complete(self) -> bool:
+        """Whether a Spark job has finished writing the folder."""
+        return self.has("_SUCCESS")
+
     def names(self, pattern: str = "*") -> list[str]:
         """The names of the entries that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
@@ -65,11 +73,20 @@ class Folder:
         """`discard` the folder when the application ends."""
         self._file_system.deleteOnExit(self._location)
 
-    def read(self, schema: str) -> DataFrame:
-        """The Parquet table in the folder; an empty one if nothing was written yet."""
+    def replace(self, rows: DataFrame) -> None:
+        """Write rows as Parquet, over any earlier attempt, and mark the folder complete."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.mode("overwrite").parquet(self.path)
+
+    def read(self, schema: str, partitioned: bool = False) -> DataFrame:
+        """The Parquet files under the folder as a table; an empty one if nothing was written yet.
+
+        The names of subfolders become columns only if the table is ``partitioned``.
+        """
         if not self.exists():
             return empty_table(self.spark, schema)
-        return self.load(self.spark.read.schema(schema))
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", not partitioned)
+        return self.load(reader)
 
     def load(self, reader: DataFrameReader, file_format: str = "parquet") -> DataFrame:
         """Open the path, which may be a pattern, with a reader that is set up for it."""

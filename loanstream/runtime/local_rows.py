@@ -1,6 +1,6 @@
-"""Handing a few computed rows back to Spark."""
+"""Handing a few rows to Spark."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +8,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def local_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A small table of the given rows. It goes through Arrow, so reading it starts no Python."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def local_values(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
+    """A table of one text column, for the groups that a report must show even without data."""
+    return local_table(spark, ((value,) for value in values), f"{column} string")
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimiser knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

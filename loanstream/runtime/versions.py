@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from loanstream.sources.folders import Folder
+from loanstream.runtime.folders import Folder
 
 _PREFIX = "version="
 _MARKER = "_PUBLISHED"

@@ -37,7 +37,7 @@ BATCH_SECONDS = 20
 DEFAULT_STATE = "IL"
 
 GRADES = ("A", "B", "C", "D", "E", "F", "G")
-TERM_MONTHS = {"36 months": 36, "60 months": 60}
+SHORT_TERM, LONG_TERM = TERMS = ("36 months", "60 months")
 
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"

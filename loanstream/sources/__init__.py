@@ -1 +1 @@
-"""Where data is read from and written to: topics, text files, the archive and scratch space."""
+"""Where loans are read from and written to: topics, text files, stored tables and the archive."""

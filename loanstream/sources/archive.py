@@ -15,10 +15,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanstream.schema import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, LOAN_COLUMNS, LOAN_SCHEMA, MESSAGE_KEY
-from loanstream.sources.folders import Folder
-from loanstream.sources.local_rows import empty_table
-from loanstream.sources.scratch import broadcast_if_small, cached
+from loanstream.runtime.folders import Folder
+from loanstream.runtime.local_rows import empty_table
+from loanstream.runtime.scratch import broadcast_if_small, cached
+from loanstream.schema import (
+    ARCHIVE_COLUMNS,
+    ARCHIVE_SCHEMA,
+    LOAN_COLUMNS,
+    LOAN_SCHEMA,
+    MESSAGE_KEY,
+)
 
 _BATCH_FOLDERS = "batch_id=*"
 _NUMBERED_FOLDERS = "batch_[0-9]*"
@@ -72,7 +78,13 @@ class Archive:
         if not self.root.has(_BATCH_FOLDERS):
             self.write_messages(loans, load)
             return
-        with cached(loans.join(self.batches(), list(MESSAGE_KEY), "left_anti")) as missing:
+        # Only the archived messages within the offsets at hand need to be shuffled.
+        spans = loans.groupBy("partition_id").agg(
+            F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")
+        )
+        nearby = self.batches().join(broadcast_if_small(spans), "partition_id")
+        known = nearby.where("msg_offset BETWEEN first_offset AND last_offset")
+        with cached(loans.join(known, list(MESSAGE_KEY), "left_anti")) as missing:
             self.write_messages(missing, load)
 
     def has_load(self, prefix: str) -> bool:
@@ -86,14 +98,14 @@ class Archive:
     def read(self, columns: Sequence[str] = ARCHIVE_COLUMNS) -> DataFrame:
         """Every stored loan, repeats included, whatever the layout.
 
-        Besides `ARCHIVE_COLUMNS`, ``columns`` may name ``load``, which is empty where there is none,
-        and ``position``, a row's place in its file. Raises `FileNotFoundError` without an archive.
+        Besides `ARCHIVE_COLUMNS`, ``columns`` may name ``load``, which is empty where there is
+        none, and ``position``, a row's place in its file. A missing archive is an error.
         """
         if self.has_batches():
             layouts = (self.batches(), self.numbered_batches("written_at" in columns))
             new, old = (rows.withColumnRenamed("batch_id", "batch_no") for rows in layouts)
             return new.select(*columns).unionByName(old.select(*columns))
-        if not (self.root.is_file() or self.root.has("{[!_.]*,_SUCCESS}")):
+        if not (self.root.is_file() or self.root.has_data() or self.root.is_complete()):
             raise FileNotFoundError(f"no loan archive at {self.root}")
         table = self.root.read(ARCHIVE_SCHEMA)
         return table.withColumns({"load": F.lit(""), "position": _position()}).select(*columns)

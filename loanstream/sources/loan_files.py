@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstream.operators.scans import sum_before, window_scan
+from loanstream.runtime.folders import Folder
+from loanstream.runtime.scratch import broadcast_if_small
 from loanstream.schema import LINE_SCHEMA
-from loanstream.sources.folders import Folder
-from loanstream.sources.scratch import broadcast_if_small
 
 
 @dataclass(frozen=True)

@@ -5,13 +5,15 @@ Both give the columns of `MESSAGE_SCHEMA`, so every job runs on either.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstream.operators.decoding import utf8_text
 from loanstream.operators.offsets import POSITION_SCHEMA, end_offsets, from_offsets
+from loanstream.runtime.folders import Folder
+from loanstream.runtime.local_rows import empty_table
+from loanstream.runtime.scratch import broadcast_if_small
 from loanstream.schema import MESSAGE_SCHEMA
-from loanstream.sources.folders import Folder
 
 START_POSITIONS = ("earliest", "latest")
 
@@ -47,12 +49,15 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, progress: Folder) -> DataFrame:
         """Subscribe to the topic."""
-        return from_kafka(spark.readStream.format("kafka").options(**self.stream_options()).load())
+        records = spark.readStream.format("kafka").options(**self.stream_options()).load()
+        # Spark saves the time of each trigger, so a repeated trigger forms the same batches.
+        return from_kafka(records, default_arrival=F.current_timestamp())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything that the topic still retains."""
         reader = spark.read.format("kafka").option("kafka.bootstrap.servers", self.brokers)
-        return from_kafka(reader.option("subscribe", self.topic).load())
+        records = reader.option("subscribe", self.topic).load()
+        return from_kafka(records, default_arrival=F.col("timestamp"))
 
     def publish(self, messages: DataFrame) -> None:
         """Send each ``msg_key`` and ``msg_value``, at least once."""
@@ -90,8 +95,8 @@ class FolderTopic:
         if self.start_at == "earliest":
             return messages
         start = progress / "start_offsets"
-        if not start.has("_SUCCESS"):
-            end_offsets(self.read(spark)).write.mode("append").parquet(start.path)
+        if not start.is_complete():
+            start.replace(end_offsets(self.read(spark)))
         return from_offsets(messages, start.read(POSITION_SCHEMA))
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -109,7 +114,10 @@ class FolderTopic:
             "msg_key",
             "msg_value",
         )
-        ends = end_offsets(self.read(messages.sparkSession))
+        folder = Folder(messages.sparkSession, self.path)
+        ends = empty_table(folder.spark, POSITION_SCHEMA)
+        if folder.has_data():
+            ends = broadcast_if_small(end_offsets(self.read(folder.spark)))
         stamped = placed.join(ends, "partition_id", "left").select(
             "partition_id",
             (F.coalesce("next_offset", F.lit(0)) + F.col("position")).alias("msg_offset"),
@@ -131,11 +139,11 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def from_kafka(records: DataFrame) -> DataFrame:
+def from_kafka(records: DataFrame, default_arrival: Column) -> DataFrame:
     """Map Spark's Kafka columns to messages.
 
-    A record carries the publisher's clock or the broker's, not both. Without the broker's, the
-    time of the trigger is the arrival; Spark saves that time, so a retried trigger repeats it.
+    A record carries the publisher's clock or the broker's, not both. Without the broker's,
+    ``default_arrival`` stands in for it.
     """
     stamp, kind = F.col("timestamp"), F.col("timestampType")
     return records.select(
@@ -144,7 +152,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
         utf8_text(F.col("key")).alias("msg_key"),
         utf8_text(F.col("value")).alias("msg_value"),
         F.when(kind == _CREATE_TIME, stamp).alias("created_at"),
-        F.when(kind == _LOG_APPEND_TIME, stamp).otherwise(F.current_timestamp()).alias("arrived_at"),
+        F.when(kind == _LOG_APPEND_TIME, stamp).otherwise(default_arrival).alias("arrived_at"),
     )
 
 

@@ -14,10 +14,10 @@ from loanstream.operators.borrowers import (
 from loanstream.operators.columns import with_numbers
 from loanstream.operators.offsets import LATE_SECONDS, high_marks, late_messages
 from loanstream.operators.parsing import parse_loans
+from loanstream.runtime.scratch import broadcast_if_small, cached
 from loanstream.schema import AMOUNT, MESSAGE_KEY
-from loanstream.sources.scratch import broadcast_if_small, cached
 from loanstream.streaming.job import StreamJob
-from loanstream.streaming.tables import MergedTable, TriggerLog, summed_by
+from loanstream.streaming.tables import MergedTable, TriggerLog, aggregated_by
 
 
 class LateMessages(StreamJob):
@@ -33,7 +33,7 @@ class LateMessages(StreamJob):
         self.marks = MergedTable(
             self.output / "marks",
             "partition_id bigint, high_mark timestamp, last_offset bigint",
-            summed_by("partition_id", high_mark=F.max, last_offset=F.max),
+            aggregated_by("partition_id", high_mark=F.max, last_offset=F.max),
         )
         self.late = TriggerLog(
             self.output / "late",
@@ -107,7 +107,9 @@ class RepeatBorrowers(StreamJob):
             self.output / "alerts",
             "partition_id bigint, msg_offset bigint, member string, loan_id string, "
             "other_loans bigint, first_other_at timestamp",
-            summed_by(*MESSAGE_KEY, "member", "loan_id", other_loans=F.max, first_other_at=F.min),
+            aggregated_by(
+                *MESSAGE_KEY, "member", "loan_id", other_loans=F.max, first_other_at=F.min
+            ),
         )
 
     def has_output(self) -> bool:
@@ -120,9 +122,12 @@ class RepeatBorrowers(StreamJob):
     def process(self, rows: DataFrame, trigger_id: int) -> None:
         with cached(rows):
             slots = [row.slot for row in rows.select("slot").distinct().collect()]
-            writer = rows.withColumn("trigger_id", F.lit(trigger_id)).write.mode("overwrite")
-            writer.partitionBy("slot", "trigger_id").option("partitionOverwriteMode", "dynamic").parquet(
-                self.sightings.path
+            (
+                rows.withColumn("trigger_id", F.lit(trigger_id))
+                .write.partitionBy("slot", "trigger_id")
+                .mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .parquet(self.sightings.path)
             )
             seen = self._sightings_around(slots)
             if trigger_id > 0:

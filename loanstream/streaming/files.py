@@ -11,16 +11,17 @@ from loanstream.operators.parsing import (
     only_rejected,
 )
 from loanstream.operators.totals import line_totals, micro_batches
+from loanstream.runtime.scratch import cached
 from loanstream.schema import DEFAULT_STATE, LOAN_COLUMNS, TOTAL
 from loanstream.sources.archive import Archive
-from loanstream.sources.scratch import cached
 from loanstream.streaming.job import StreamJob
-from loanstream.streaming.tables import MergedTable, TriggerLog, summed_by
+from loanstream.streaming.tables import MergedTable, TriggerLog, aggregated_by
 
 _LOAD_PREFIX = "files-"
 _REJECT_SCHEMA = "file_id bigint, line string, reason string"
 _FIGURES_SCHEMA = (
-    f"file_id bigint, line_count bigint, record_count bigint, state_count bigint, funded_total {TOTAL}"
+    "file_id bigint, line_count bigint, record_count bigint, state_count bigint, "
+    f"funded_total {TOTAL}"
 )
 
 
@@ -44,7 +45,9 @@ class FileIngest(StreamJob):
         self.line_format = line_format
         self.archive = Archive(spark, archive or f"{self.output}/loans")
         self.rejects = TriggerLog(self.output / "rejects", _REJECT_SCHEMA)
-        self.figures = MergedTable(self.output / "file_stats", _FIGURES_SCHEMA, summed_by("file_id"))
+        self.figures = MergedTable(
+            self.output / "file_stats", _FIGURES_SCHEMA, aggregated_by("file_id")
+        )
 
     def has_output(self) -> bool:
         return super().has_output() or self.archive.has_load(_LOAD_PREFIX)

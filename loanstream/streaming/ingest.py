@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstream.errors import VerificationError
-from loanstream.functions.times import batch_start
+from loanstream.functions.times import batch_of
 from loanstream.operators.parsing import (
     SPLIT,
     LineFormat,
@@ -25,11 +25,11 @@ from loanstream.operators.totals import (
     micro_batches,
     totals_by_state,
 )
+from loanstream.runtime.scratch import cached
 from loanstream.schema import DEFAULT_STATE, LOAN_COLUMNS, MESSAGE_KEY, REJECT_SCHEMA
 from loanstream.sources.archive import Archive
-from loanstream.sources.scratch import cached
 from loanstream.streaming.job import StreamJob
-from loanstream.streaming.tables import MergedTable, TriggerLog, summed_by
+from loanstream.streaming.tables import MergedTable, TriggerLog, aggregated_by
 
 logger = logging.getLogger(__name__)
 
@@ -40,8 +40,9 @@ def log_report(report: DataFrame) -> None:
     """Log one line per batch."""
     for batch in report.toLocalIterator():
         logger.info(
-            "batch %d: %d records, $%s funded in the state; in all %d records, %s",
+            "batch %d of %s: %d records, $%s funded in the state; in all %d records, %s",
             batch.batch_number,
+            batch.batch_start,
             batch.record_count,
             batch.funded_total,
             batch.cumulative_count,
@@ -77,7 +78,7 @@ class LoanIngest(StreamJob):
         self._started_empty = not self.archive.has_batches()
         self.rejects = TriggerLog(self.output / "rejects", REJECT_SCHEMA)
         self.stats = MergedTable(
-            self.output / "batch_stats", BATCH_STATS_SCHEMA, summed_by("batch_id", "state")
+            self.output / "batch_stats", BATCH_STATS_SCHEMA, aggregated_by("batch_id", "state")
         )
 
     @cached_property
@@ -92,7 +93,8 @@ class LoanIngest(StreamJob):
         return super().has_output() or self.archive.has_load(_LOAD_PREFIX)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        classified = classify_lines(micro_batches(messages), "msg_value", line_format=self.line_format)
+        batched = micro_batches(messages)
+        classified = classify_lines(batched, "msg_value", line_format=self.line_format)
         rejected_text = F.when(F.col("reason").isNotNull(), F.col("msg_value")).alias("msg_value")
         return classified.select(
             "batch_id", *MESSAGE_KEY, "arrived_at", "reason", rejected_text, *LOAN_COLUMNS
@@ -123,10 +125,10 @@ class LoanIngest(StreamJob):
         if self.archive.has_batches():
             stored = balance_of(self.archive.read(FUNDING_FIELDS), self.state)
         if stored != reported:
-            raise VerificationError(f"the archive holds {stored}, but the report ends at {reported}")
+            raise VerificationError(f"the archive holds {stored}, but the report {reported}")
 
     def _report(self, trigger_id: int, first_batch: int, last_batch: int) -> None:
-        touched = F.col("batch_start").between(*(batch_start(F.lit(n)) for n in (first_batch, last_batch)))
+        touched = batch_of("batch_start").between(first_batch, last_batch)
         try:
             report = batch_report(self.stats.read(trigger_id), self.state, self.opening)
             self.reporter(report.where(touched))

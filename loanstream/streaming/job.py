@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loanstream.errors import MissingProgressError
+from loanstream.runtime.folders import Folder
+from loanstream.runtime.settings import listing_settings, session_settings
 from loanstream.schema import BATCH_SECONDS
-from loanstream.settings import listing_settings, session_settings
-from loanstream.sources.folders import Folder
 
 # A trigger's rows are cached for seconds, so compressing them would only cost time.
 _TRIGGER_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}

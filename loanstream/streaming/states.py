@@ -9,7 +9,7 @@ from loanstream.operators.parsing import parse_loans
 from loanstream.operators.totals import FUNDING_FIELDS, funded_amounts, totals_by_state
 from loanstream.schema import TOTAL
 from loanstream.streaming.job import StreamJob
-from loanstream.streaming.tables import MergedTable, replaced_by_greatest, summed_by
+from loanstream.streaming.tables import MergedTable, aggregated_by, replaced_by_greatest
 
 # 2**14 registers give a standard error of 0.8%, in 8 KiB per sketch.
 _SKETCH_BITS = 14
@@ -104,54 +104,46 @@ class DedupTotals(StreamJob):
         super().__init__(spark, output)
         self.totals = MergedTable(
             self.output / "totals",
-            f"state string, distinct_count bigint, funded_total {TOTAL}, running struct<"
-            f"record_count bigint, funded_total {TOTAL}>",
-            summed_by("state", running=F.max),
+            f"state string, distinct_count bigint, funded_total {TOTAL}, "
+            f"with_repeats struct<record_count bigint, funded {TOTAL}>",
+            aggregated_by("state", with_repeats=F.max),
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         # In a stream, the current time is that of the trigger, and is the same when it is repeated.
-        now = F.current_timestamp()
         loans = funded_amounts(parse_loans(messages, "msg_value", FUNDING_FIELDS)).select(
             category("address_state").alias("state"),
             F.unhex(F.sha2("msg_value", 256)).alias("digest"),
             "funded_amount",
-            now.alias("seen_at"),
+            F.current_timestamp().alias("trigger_time"),
         )
-        running = loans.groupingSets([["state"], ["state", "digest"]], "state", "digest").agg(
+        return loans.groupingSets([["state"], ["state", "digest"]], "state", "digest").agg(
             F.count("*").alias("record_count"),
-            total("funded_amount").alias("funded_total"),
+            total("funded_amount").alias("funded"),
             F.max("funded_amount").alias("line_amount"),
-            F.min("seen_at").alias("first_seen"),
+            (F.min("trigger_time") == F.max("trigger_time")).alias("first_seen_now"),
         )
-        return running.withColumn("is_new", F.col("first_seen") == now)
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
-        is_line = F.col("digest").isNotNull()
-        is_new_line = is_line & F.col("is_new")
+        is_state_row = F.col("digest").isNull()
+        is_new_line = ~is_state_row & F.col("first_seen_now")
+        with_repeats = F.struct(
+            *(F.max(F.when(is_state_row, F.col(name))) for name in ("record_count", "funded"))
+        )
         changes = rows.groupBy("state").agg(
             F.count_if(is_new_line).alias("distinct_count"),
-            total(F.when(is_new_line, F.col("line_amount"))).alias("new_funded"),
-            F.max(F.when(~is_line, F.col("record_count"))).alias("record_count"),
-            F.max(F.when(~is_line, F.col("funded_total"))).alias("funded_total"),
-        )
-        self.totals.add(
-            changes.select(
-                "state",
-                "distinct_count",
-                F.col("new_funded").alias("funded_total"),
-                F.struct("record_count", "funded_total").alias("running"),
-            ),
-            trigger_id,
+            total(F.when(is_new_line, F.col("line_amount"))).alias("funded_total"),
+            with_repeats.alias("with_repeats"),
         )
+        self.totals.add(changes, trigger_id)
 
     def result(self) -> DataFrame:
         """One row per state: its distinct lines and their funding, and what the repeats add."""
-        repeated = F.col("running.funded_total") - F.col("funded_total")
+        with_repeats = F.col("with_repeats")
         return self.totals.read().select(
             "state",
             "distinct_count",
-            (F.col("running.record_count") - F.col("distinct_count")).alias("repeat_count"),
+            (with_repeats.record_count - F.col("distinct_count")).alias("repeat_count"),
             "funded_total",
-            repeated.cast(TOTAL).alias("repeated_funded"),
+            (with_repeats.funded - F.col("funded_total")).cast(TOTAL).alias("repeated_funded"),
         )

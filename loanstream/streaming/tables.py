@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loanstream.sources.folders import Folder
-from loanstream.sources.local_rows import empty_table
+from loanstream.runtime.folders import Folder
+from loanstream.runtime.local_rows import empty_table
 
 Merge = Callable[[DataFrame], DataFrame]
 
@@ -25,11 +25,11 @@ class TriggerLog:
 
     def write(self, rows: DataFrame, trigger_id: int) -> None:
         """Store one trigger's rows."""
-        _store(rows, self.schema, self.folder / f"{_PREFIX}{trigger_id}")
+        (self.folder / f"{_PREFIX}{trigger_id}").replace(_conform(rows, self.schema))
 
     def read(self) -> DataFrame:
         """The rows of all triggers."""
-        return self.folder.read(self.schema).drop("trigger_id")
+        return self.folder.read(self.schema)
 
 
 class MergedTable:
@@ -55,7 +55,7 @@ class MergedTable:
         """Merge in one trigger's rows, which must already be one per key."""
         if absorbed := _absorbed_by(trigger_id):
             rows = self.merge(self._scan(absorbed).unionByName(_conform(rows, self.schema)))
-        _store(rows, self.schema, self._part(trigger_id))
+        self._part(trigger_id).replace(_conform(rows, self.schema))
         self._written.add(trigger_id)
         for stale in self._written.intersection(_absorbed_by(trigger_id - _GRACE_TRIGGERS)):
             self._part(stale).discard()
@@ -69,7 +69,7 @@ class MergedTable:
 
     def _last_written(self) -> int:
         newest_first = reversed(self.folder.numbers(_PREFIX))
-        return next((part for part in newest_first if self._part(part).has("_SUCCESS")), -1)
+        return next((part for part in newest_first if self._part(part).is_complete()), -1)
 
     def _scan(self, parts: list[int]) -> DataFrame:
         spark = self.folder.spark
@@ -81,12 +81,12 @@ class MergedTable:
         return self.folder / f"{_PREFIX}{trigger_id}"
 
 
-def summed_by(*keys: str, **others: Callable[[str], Column]) -> Merge:
+def aggregated_by(*keys: str, **others: Callable[[str], Column]) -> Merge:
     """A merge that adds up each column, or applies the aggregate that ``others`` names for it."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        values = (name for name in rows.columns if name not in keys)
-        return rows.groupBy(*keys).agg(*(others.get(name, F.sum)(name).alias(name) for name in values))
+        aggregates = {name: others.get(name, F.sum) for name in rows.columns if name not in keys}
+        return rows.groupBy(*keys).agg(*(how(name).alias(name) for name, how in aggregates.items()))
 
     return merge
 
@@ -121,8 +121,3 @@ def _absorbed_by(trigger_id: int) -> list[int]:
 
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)))
-
-
-def _store(rows: DataFrame, schema: str, folder: Folder) -> None:
-    writer = _conform(rows, schema).write.mode("overwrite")
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder.path)

@@ -26,10 +26,10 @@ from loanstream.operators.totals import (
     totals_by_state,
     with_cumulative,
 )
+from loanstream.runtime.scratch import cached
 from loanstream.schema import BATCH_SECONDS, FOOTER_MARKER, HEADER_MARKER, MESSAGE_KEY, TOTAL
-from loanstream.sources.scratch import cached
 from loanstream.streaming.job import StreamJob
-from loanstream.streaming.tables import MergedTable, TriggerLog, summed_by
+from loanstream.streaming.tables import MergedTable, TriggerLog, aggregated_by
 
 _LEDGER_CLASSES = {
     "record_count": None,
@@ -47,7 +47,7 @@ class BatchLedger(StreamJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         schema = ", ".join(f"{name} bigint" for name in ("batch_id", *_LEDGER_CLASSES))
-        self.ledger = MergedTable(self.output / "ledger", schema, summed_by("batch_id"))
+        self.ledger = MergedTable(self.output / "ledger", schema, aggregated_by("batch_id"))
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return classify_lines(micro_batches(messages), "msg_value", ()).select("batch_id", "reason")
@@ -75,7 +75,7 @@ class BatchStateStats(StreamJob):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.stats = MergedTable(
-            self.output / "batch_stats", BATCH_STATS_SCHEMA, summed_by("batch_id", "state")
+            self.output / "batch_stats", BATCH_STATS_SCHEMA, aggregated_by("batch_id", "state")
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ class SlidingFunding(StreamJob):
         self.slides = MergedTable(
             self.output / "slides",
             f"slide_start timestamp, state string, record_count bigint, funded_total {TOTAL}",
-            summed_by("slide_start", "state"),
+            aggregated_by("slide_start", "state"),
         )
         self.too_late = TriggerLog(
             self.output / "too_late",
@@ -124,7 +124,8 @@ class SlidingFunding(StreamJob):
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        late = micros_between(event_time(), "arrived_at") > self.lateness_seconds * MICROS_PER_SECOND
+        delay = micros_between(event_time(), "arrived_at")
+        late = delay > self.lateness_seconds * MICROS_PER_SECOND
         return parse_loans(messages, "msg_value", FUNDING_FIELDS).select(
             *MESSAGE_KEY,
             "created_at",
@@ -174,12 +175,13 @@ class PublisherSessions(StreamJob):
             self.output / "activity",
             "msg_key string, batch_id bigint, first_at timestamp, last_at timestamp, "
             "message_count bigint, header_count bigint, footer_count bigint",
-            summed_by("msg_key", "batch_id", first_at=F.min, last_at=F.max),
+            aggregated_by("msg_key", "batch_id", first_at=F.min, last_at=F.max),
         )
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         value = F.col("msg_value")
-        kind = F.when(value.contains(HEADER_MARKER), "header").when(value.contains(FOOTER_MARKER), "footer")
+        is_header, is_footer = value.contains(HEADER_MARKER), value.contains(FOOTER_MARKER)
+        kind = F.when(is_header, "header").when(is_footer, "footer")
         keyed = micro_batches(messages).dropna(subset="msg_key")
         return keyed.select("msg_key", "batch_id", "arrived_at", kind.alias("kind"))
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstream.operators.loan_versions import latest_versions, loan_versions
+from loanstream.runtime.scratch import cached
 from loanstream.schema import LOAN_COLUMNS, LOAN_SCHEMA
-from loanstream.sources.scratch import cached
 from loanstream.streaming.job import StreamJob
 from loanstream.streaming.tables import MergedTable, TriggerLog
 

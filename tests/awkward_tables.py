@@ -15,11 +15,11 @@ NUMBERS = [
     "9999999999999999.995",
 ]
 RATES = ["12.62", "12.62", "11", "13.5", "12.9", "0", "100", "100.01", "-3", "35", "12,5", ""]
-STATES = ["IL", "IL", "IL", "il", "iL", "CA", "ca", "", "IL\xa0", "ıl", "Illinois", "ß"]
+STATES = ["IL", "IL", "IL", "il", "iL", "CA", "ca", "NY", "", "IL\xa0", "ıl", "Illinois", "ß"]
 GRADES = ["A", "A", "a", "B", "C", "G", "H", "", "AB"]
 TERMS = ["36 months", "36 months", "60 months", "60 Months", "36", "1000 months", "7 monthſ", ""]
 MONTHS = ["Mar-2023", "Apr-2023", "Jun-2023", "Dec-2022", "Jan-2023", "mar-2023", "Feb-1899", ""]
-TITLES = ["Teacher", "TEACHER", "Director, Sales", "manager,", "CEO,", 'A,"B"', "É", "", "member_id"]
+TITLES = ["Cook", "COOK", "Director, Sales", "manager,", "CEO,", 'A,"B"', "É", "", "member_id"]
 SPLINTERS = ['"', ",", ", ", ',"', "a,", "%", "\t", '""', '","', "\\", " ", "\U0001f600"]
 NOISE = [
     "", " ", '"', ',"', "Loan extract", 'torn end","x"', '"torn","start', 'a,b, c',
@@ -81,7 +81,8 @@ def awkward_lines(seed=1):
         texts = [awkward_line(rng) for _ in range(size)]
         for _ in range(size // 25):
             place = rng.randrange(size)
-            texts[place:place] = ['"9","torn', *rng.choices(["", "note"], k=rng.randint(0, 3)), 'end"']
+            middle = rng.choices(["", "note"], k=rng.randint(0, 3))
+            texts[place:place] = ['"9","torn', *middle, 'end"']
         for text in texts:
             line_no += rng.choice([1] * 20 + [3])
             rows.append({"file_id": file_id, "line_no": line_no, "line": text})
@@ -99,11 +100,14 @@ def awkward_archive(seed=1):
         else:
             loans = [_awkward_loan(rng) for _ in range(rng.choice([1, 5, 60]))]
             writes.append(loans + loans[:2])
-    return [
+    rows = [
         archived(number % 7, number // 2 * 100 - 500, **loan)
         for number, loans in enumerate(writes)
         for loan in loans
     ]
+    # One state gets modest incomes only, so that incoming loans can exceed its limit.
+    modest = [archived(1, 0, address_state="ny", annual_income=str(n * 100)) for n in range(250)]
+    return [row for row in rows if row["address_state"] != "NY"] + modest
 
 
 def write_awkward_tables(folder, seed=1):

@@ -31,7 +31,10 @@ def assert_same_table(result, expected):
 
 
 def column_types(table):
-    return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type)
+        for field in table.schema
+    ]
 
 
 def sorted_rows(table):

@@ -1,6 +1,7 @@
 """Reports that SQL cannot state, against brute force and their promised error bounds."""
 
 import random
+import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -34,12 +35,16 @@ def test_clipping_matches_brute_force(spark, values_per_task):
     rng = random.Random(0)
     incomes = {
         "CA": [f"{rng.lognormvariate(11, 0.6):.2f}" for _ in range(800)],
-        "exactly on the limit".upper(): ["0.1"] * 9 + ["70000.3"],
+        "ON THE LIMIT": ["0.1"] * 9 + ["70000.3"],
         "LOW": ["5000"] * 40 + ["5001"] * 40 + ["0.01"],
         "HUGE": [LARGEST, "1234567890123456.78", *["30000"] * 30, "30001"],
         "": ["42"],
     }
-    rows = [archived(address_state=s.lower() or None, annual_income=v) for s in incomes for v in incomes[s]]
+    rows = [
+        archived(address_state=state.lower() or None, annual_income=income)
+        for state in incomes
+        for income in incomes[state]
+    ]
     rows += [archived(address_state="XX", annual_income=text) for text in ("0", "-1", "n/a", None)]
     found = tuples(clipped_incomes(archive_frame(spark, rows), values_per_task))
     assert found == [(state, *clip_by_hand(incomes[state])) for state in sorted(incomes)]
@@ -80,7 +85,8 @@ def test_the_sample_covers_every_state_with_stored_rows(spark):
 def test_the_sample_depends_on_the_seed_and_not_on_row_order(spark):
     rows = awkward_archive()
     first = tuples(stratified_sample(archive_frame(spark, rows), size=20))
-    assert tuples(stratified_sample(archive_frame(spark, rows[::-1]).repartition(5), size=20)) == first
+    rearranged = archive_frame(spark, rows[::-1]).repartition(5)
+    assert tuples(stratified_sample(rearranged, size=20)) == first
     assert tuples(stratified_sample(archive_frame(spark, rows), size=20, seed=1)) != first
 
 
@@ -89,14 +95,14 @@ def test_copies_of_a_row_are_drawn_as_often_as_distinct_rows(spark):
     for state in map(str, range(300)):
         rows += [archived(address_state=state, grade="copy")] * 20
         rows += [archived(n, address_state=state, grade="single") for n in range(40)]
+    sample = stratified_sample(archive_frame(spark, rows), size=15)
     drawn = defaultdict(Counter)
-    for state, grade in tuples(stratified_sample(archive_frame(spark, rows), size=15), "state", "grade"):
+    for state, grade in tuples(sample, "state", "grade"):
         drawn[state][grade] += 1
     copies = [counts["copy"] for counts in drawn.values()]
-    mean = sum(copies) / len(copies)
     # Drawing 15 of 60 with 20 marked has a mean of 5 and a variance of 2.54.
-    assert mean == pytest.approx(5, abs=0.3)
-    assert sum((count - mean) ** 2 for count in copies) / len(copies) == pytest.approx(2.54, abs=0.7)
+    assert statistics.mean(copies) == pytest.approx(5, abs=0.3)
+    assert statistics.pvariance(copies) == pytest.approx(2.54, abs=0.7)
 
 
 def test_an_empty_archive_still_has_a_grand_total(spark):

@@ -13,7 +13,8 @@ def run(spark, capsys, tmp_path):
         main(command.format(tmp_path).split())
         return capsys.readouterr().out
 
-    lines = [header_line(), loan_line(), loan_line(address_state="CA"), ", ".join(loan_fields()), FOOTER]
+    spaced = ", ".join(loan_fields())
+    lines = [header_line(), loan_line(), loan_line(address_state="CA"), spaced, FOOTER]
     (tmp_path / "files").mkdir()
     (tmp_path / "files" / "loans.csv").write_text("\n".join(lines))
     return run_command
@@ -32,7 +33,8 @@ def test_a_file_goes_from_publisher_to_archive(run, tmp_path):
     assert "$19000.00" in run("report {0}/out/loans").splitlines()[-3]
     assert "19000.00" in run("compact {0}/out/loans {0}/compacted")
     assert "failed_columns" in run("validate {0}/out/loans {0}/typed")
-    assert "income_limit" in run("watch-incomes {0}/out/loans {0}/alerts --folder {0}/topic --drain")
+    alerts = run("watch-incomes {0}/out/loans {0}/alerts --folder {0}/topic --drain")
+    assert "income_limit" in alerts
     assert "CA" in run("watch state-totals {0}/totals --folder {0}/topic --drain")
 
 

@@ -140,7 +140,7 @@ def test_the_state_and_the_parser_can_be_chosen(spark, output, tmp_path):
     assert tuples(job.drain(FolderTopic(str(tmp_path / "topic"))), "funded_text") == [("$9500.00",)]
 
 
-def test_a_live_job_starts_at_the_latest_offset_and_resumes_where_it_stopped(spark, output, tmp_path):
+def test_a_live_job_starts_at_the_latest_offset_and_then_resumes(spark, output, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"), start_at="latest")
 
     def publish(amount):

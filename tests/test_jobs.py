@@ -1,6 +1,5 @@
 """Batch jobs: what they store, what they refuse, and that running them again changes nothing."""
 
-from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -12,6 +11,8 @@ from loanstream.jobs import files, recovery
 from loanstream.jobs.reconcile import compare_totals, reconcile_stream_with_batch
 from loanstream.operators.parsing import rejected_lines
 from loanstream.operators.totals import Balance
+from loanstream.runtime.folders import Folder
+from loanstream.runtime.versions import Versions
 from loanstream.schema import (
     ARCHIVE_COLUMNS,
     ARCHIVE_SCHEMA,
@@ -21,9 +22,7 @@ from loanstream.schema import (
     RUN_SCHEMA,
 )
 from loanstream.sources.archive import Archive
-from loanstream.sources.folders import Folder
 from loanstream.sources.topics import FolderTopic
-from loanstream.sources.versions import Versions
 from tests.awkward_tables import awkward_archive
 from tests.builders import (
     BASE_LOAN,
@@ -130,7 +129,8 @@ def test_migration_keeps_every_row_also_when_repeated(spark, numbered_folders, t
     before = {path: path.read_bytes() for path in tmp_path.glob("old/*/*")}
     expected = tuples(archive_frame(spark, awkward_archive()), "batch_no", *LOAN_COLUMNS)
     for _ in range(2):
-        assert tuples(archive_jobs.migrate(spark, numbered_folders, str(tmp_path / "new"))) == expected
+        copy = archive_jobs.migrate(spark, numbered_folders, str(tmp_path / "new"))
+        assert tuples(copy) == expected
     assert {path: path.read_bytes() for path in tmp_path.glob("old/*/*")} == before
     old, new = (Archive(spark, str(tmp_path / name)).read() for name in ("old", "new"))
     assert tuples(new) == tuples(old)
@@ -200,8 +200,9 @@ def test_recovered_loans_are_archived_once(spark, archive, tmp_path):
     values = [loan_line(job_title="member_id"), ", ".join(loan_fields()), header_line(), None, '"x']
     messages = messages_frame(spark, [message(n, value) for n, value in enumerate(values)])
     quarantine = Folder(spark, str(tmp_path / "quarantine"))
+    rejects = rejected_lines(messages, "msg_value")
     for _ in range(2):
-        recovered = recovery.recover_rejects(rejected_lines(messages, "msg_value"), archive, quarantine)
+        recovered = recovery.recover_rejects(rejects, archive, quarantine)
         assert tuples(recovered, "msg_offset", "reason") == [(0, "header"), (1, "short")]
     assert tuples(archive.batches(), "msg_offset", "address_state") == [(0, "IL"), (1, "IL")]
     assert tuples(recovery.read_quarantine(quarantine), "msg_offset") == [(2,), (3,), (4,)]
@@ -234,4 +235,4 @@ def test_a_replay_saves_offsets_only_after_the_records(spark, archive, tmp_path,
             replay()
     assert replay() == [(0, 1, 1, 3), (1, None, 2, 4)]
     assert replay() == [(0, 3, 0, 3), (1, 4, 0, 4)]
-    assert Counter(tuples(archive.batches(), "msg_offset")) == Counter([(1,), (2,), (3,)])
+    assert tuples(archive.batches(), "msg_offset") == [(1,), (2,), (3,)]

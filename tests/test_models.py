@@ -14,7 +14,7 @@ from loanstream.models.grades import score_latest_day
 from loanstream.models.rates import fit_rate_model
 from loanstream.models.segments import segment_borrowers
 from loanstream.plans import models
-from loanstream.plans.catalog import complete_sql
+from loanstream.plans.expected import complete_sql
 from loanstream.schema import GRADES
 from tests.builders import archive_frame, archived, dicts, lines_frame, loan_line, tuples
 from tests.comparing import run_sql
@@ -29,8 +29,8 @@ def selected(folder, select):
 def standardised(points):
     points = np.array(points, dtype=float)
     points[:, :2] = np.log(points[:, :2])
-    constant = np.ptp(points, axis=0) == 0
-    return np.where(constant, 0, points - points.mean(axis=0)) / np.where(constant, 1, points.std(axis=0))
+    deviations = np.where(np.ptp(points, axis=0) > 0, points.std(axis=0), np.inf)
+    return (points - points.mean(axis=0)) / deviations
 
 
 def assert_consistent(segments, points):
@@ -48,10 +48,18 @@ def assert_consistent(segments, points):
 
 
 def loans_at(spark, points):
-    rows = [archived(funded_amt=str(a), annual_income=str(i), int_rate=str(r)) for a, i, r in points]
+    rows = [
+        archived(funded_amt=str(amount), annual_income=str(income), int_rate=str(rate))
+        for amount, income, rate in points
+    ]
     return archive_frame(spark, [*rows, archived(funded_amt="0"), archived(int_rate=None)])
 
 
+def squared_error(points, labels):
+    groups = (points[np.equal(labels, label)] for label in set(labels))
+    return sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups)
+
+
 def area_under_curve(outcomes, risks):
     bad, good = risks[outcomes], np.sort(risks[~outcomes])
     ranks = (np.searchsorted(good, bad, "left") + np.searchsorted(good, bad, "right")) / 2
@@ -63,8 +71,9 @@ def test_the_rate_model_is_the_least_squares_fit(spark, request, tables):
     folder = request.getfixturevalue(tables)
     loans = selected(
         folder,
-        "SELECT upper_grade, term, ln(requested) AS size, ln(income) AS income, rate::DOUBLE AS rate "
-        "FROM archived WHERE standard AND rate > 0 AND requested > 0 AND income > 0",
+        "SELECT upper_grade, term, ln(requested) AS size, ln(income) AS income, "
+        "rate::DOUBLE AS rate FROM archived "
+        "WHERE standard AND rate > 0 AND requested > 0 AND income > 0",
     )
     features = {f"grade_{grade}": loans.upper_grade == grade for grade in set(loans.upper_grade)}
     features |= {
@@ -75,8 +84,10 @@ def test_the_rate_model_is_the_least_squares_fit(spark, request, tables):
     design = np.column_stack(list(features.values())).astype(float)
     best, (squares,), *_ = np.linalg.lstsq(design, loans.rate)
     rmse = pytest.approx(math.sqrt(squares / len(loans)))
-    expected = [(name, pytest.approx(value), len(loans), rmse) for name, value in zip(features, best)]
-    assert tuples(models.interest_rate_model(spark, folder)) == sorted(expected, key=lambda row: row[0])
+    assert tuples(models.interest_rate_model(spark, folder)) == [
+        (name, pytest.approx(value), len(loans), rmse)
+        for name, value in sorted(zip(features, best))
+    ]
 
 
 def test_the_rate_model_copes_with_features_that_depend_on_each_other(spark):
@@ -87,13 +98,16 @@ def test_the_rate_model_copes_with_features_that_depend_on_each_other(spark):
     logs = np.log(np.array(amounts, dtype=float))
     slope, intercept = np.polyfit(logs, rates, 1)
     assert fit["grade_C"]["coefficient"] == pytest.approx(intercept)
-    assert fit["ln_loan_amt"]["coefficient"] + fit["ln_annual_income"]["coefficient"] == pytest.approx(slope)
+    joint_slope = fit["ln_loan_amt"]["coefficient"] + fit["ln_annual_income"]["coefficient"]
+    assert joint_slope == pytest.approx(slope)
     assert fit["term_60"]["rmse"] == pytest.approx(np.std(rates - slope * logs))
     assert fit_rate_model(archive_frame(spark, [archived(grade="H")])).isEmpty()
 
 
 def test_the_grade_model_beats_grade_frequencies_on_the_latest_day(spark, data_dir):
-    days = selected(data_dir, "SELECT upper_grade, written_at::DATE AS day FROM archived WHERE graded")
+    days = selected(
+        data_dir, "SELECT upper_grade, written_at::DATE AS day FROM archived WHERE graded"
+    )
     is_latest = days.day == days.day.max()
     earlier = Counter(days.upper_grade[~is_latest]) + Counter(GRADES)
     scored = dicts(models.grade_classifier(spark, data_dir))
@@ -106,8 +120,10 @@ def test_the_grade_model_beats_grade_frequencies_on_the_latest_day(spark, data_d
 @pytest.mark.parametrize("training", [[], [archived(grade="a")] * 50])
 def test_the_grade_model_scores_junk_even_without_training_data(spark, training):
     junk = dict.fromkeys(["address_state", "annual_income", "home_ownership", "loan_amt", "term"])
-    latest = [archived(written=60, **junk)] * 2 + [archived(written=61, loan_amt="1e15", annual_income="-1")]
-    scored = dicts(score_latest_day(archive_frame(spark, [*training, *latest, archived(0, 1e6, grade="H")])))
+    extreme = archived(written=61, loan_amt="1e15", annual_income="-1")
+    ungraded_later = archived(written=1e6, grade="H")
+    rows = [*training, *[archived(written=60, **junk)] * 2, extreme, ungraded_later]
+    scored = dicts(score_latest_day(archive_frame(spark, rows)))
     assert len(scored) == 3
     for row in scored:
         assert min(row["probabilities"]) > 0
@@ -120,7 +136,8 @@ def test_the_risk_model_ranks_held_out_loans(spark, data_dir):
     held_out = selected(
         folder,
         "SELECT file_id, line_no, cleaned(tokens[17]) = 'Charged Off' FROM file_records "
-        "WHERE cleaned(tokens[17]) IN ('Charged Off', 'Fully Paid') AND right(loan_id, 1) IN ('0', '5')",
+        "WHERE cleaned(tokens[17]) IN ('Charged Off', 'Fully Paid') "
+        "AND right(loan_id, 1) IN ('0', '5')",
     )
     scored = tuples(models.default_risk_model(spark, folder))
     assert [row[:3] for row in scored] == sorted(held_out.itertuples(index=False, name=None))
@@ -141,28 +158,28 @@ def test_the_risk_model_learns_nothing_from_held_out_loans(spark):
 
 
 def test_segments_of_the_archive_are_as_tight_as_many_full_runs(spark, data_dir):
-    points = standardised(
-        selected(data_dir, "SELECT funded, income, rate FROM archived WHERE least(funded, income, rate) > 0").dropna()
-    )
+    used = "SELECT funded, income, rate FROM archived WHERE funded > 0 AND income > 0 AND rate > 0"
+    points = standardised(selected(data_dir, used))
     rng, best = np.random.default_rng(0), math.inf
     for _ in range(10):
         centres = points[rng.choice(len(points), 5, replace=False)]
         for _ in range(40):
-            distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-            centres = np.array([points[distances.argmin(axis=1) == k].mean(axis=0) for k in range(5)])
-        best = min(best, distances.min(axis=1).sum())
+            labels = ((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            centres = np.array([points[labels == label].mean(axis=0) for label in range(5)])
+        best = min(best, squared_error(points, labels))
     assert assert_consistent(models.borrower_segments(spark, data_dir), points) < 1.01 * best
 
 
 def test_segments_of_a_few_loans_are_the_best_possible(spark):
     rng = random.Random(0)
-    raw = [(rng.choice([1_000, 30_000]) + rng.randrange(90), 50_000 + rng.randrange(9), 12) for _ in range(7)]
+    raw = [
+        (rng.choice([1_000, 30_000]) + rng.randrange(90), 50_000 + rng.randrange(9), 12)
+        for _ in range(7)
+    ]
     raw[0] = (1_000, 10**12, 12)
     points = standardised(raw)
-    best = min(
-        sum(((own - own.mean(axis=0)) ** 2).sum() for k in set(labels) for own in [points[np.equal(labels, k)]])
-        for labels in itertools.product([0], [0, 1], range(3), range(4), *[range(5)] * 3)
-    )
+    groupings = itertools.product(*(range(min(index + 1, 5)) for index in range(len(raw))))
+    best = min(squared_error(points, labels) for labels in groupings)
     assert assert_consistent(segment_borrowers(loans_at(spark, raw)), points) < 1.05 * best
 
 

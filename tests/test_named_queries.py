@@ -2,7 +2,8 @@
 
 import pytest
 
-from loanstream.plans.catalog import named_queries, sql_statements
+from loanstream.plans.catalog import named_queries
+from loanstream.plans.expected import sql_statements
 from tests.comparing import assert_same_table, run_sql
 
 QUERIES = named_queries()

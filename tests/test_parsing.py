@@ -12,7 +12,7 @@ from loanstream.functions.numbers import dollars, to_number
 from loanstream.functions.text import is_state
 from loanstream.operators.decoding import decode_payloads
 from loanstream.operators.parsing import CSV, SPLIT, LineFormat, classify_lines, parse_loans
-from loanstream.schema import LOAN_COLUMNS, LOAN_POSITIONS
+from loanstream.schema import LOAN_COLUMNS
 from tests.builders import BASE_LOAN, FOOTER, dicts, frame, loan_fields, loan_line, tuples
 
 FIELDS = loan_fields()
@@ -142,7 +142,8 @@ def test_split_reading_follows_the_rules_on_random_text(spark):
     texts = random_texts(['","'] * 4 + [',"', '"', ",", " ", "a", "Z", "%", "\t", "é"], 20_000, 9)
     three = LineFormat(min_fields=3, positions={"first": 0, "second": 1, "third": 2})
     parsed = parse_loans(texts_frame(spark, texts), "text", tuple(three.positions), three)
-    expected = [(n, *tokens[:3]) for n, tokens in enumerate(map(split_by_hand, texts)) if tokens[2:]]
+    by_hand = enumerate(map(split_by_hand, texts))
+    expected = [(number, *tokens[:3]) for number, tokens in by_hand if len(tokens) >= 3]
     assert tuples(parsed, "id", *three.positions) == expected
 
 
@@ -153,12 +154,12 @@ def test_csv_reading_follows_the_grammar_on_random_text(spark):
 
 
 def test_markers_are_parameters(spark):
-    lines = texts_frame(spark, [loan_line(job_title="member_id clerk"), loan_line(job_title="HEAD")])
+    lines = texts_frame(spark, [loan_line(job_title=title) for title in ("member_id", "HEAD")])
     loans = parse_loans(lines, "text", line_format=LineFormat(header_marker="HEAD"))
     assert tuples(loans, "id") == [(0,)]
 
 
-@pytest.mark.parametrize("options", [{"parser": "tsv"}, {"positions": LOAN_POSITIONS, "min_fields": 9}])
+@pytest.mark.parametrize("options", [{"parser": "tsv"}, {"min_fields": 9}])
 def test_impossible_formats_are_refused(options):
     with pytest.raises(ValueError):
         LineFormat(**options)

@@ -13,9 +13,9 @@ from loanstream.operators.file_repair import read_by_header, rejoin_broken_lines
 from loanstream.operators.loan_versions import change_history
 from loanstream.operators.offsets import high_marks, late_messages, offset_gaps
 from loanstream.operators.parsing import drop_unparsed
-from loanstream.plans.catalog import sql_statements
-from loanstream.settings import session_settings
-from loanstream.sources.scratch import materialize
+from loanstream.plans.expected import sql_statements
+from loanstream.runtime.scratch import materialize
+from loanstream.runtime.settings import session_settings
 from loanstream.sources.tables import read_table
 from tests.builders import frame, tuples
 from tests.comparing import assert_same_table, run_sql

@@ -5,15 +5,18 @@ import os
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from loanstream.schema import LOAN_COLUMNS, LOAN_SCHEMA
-from loanstream.settings import session_settings
+from loanstream.runtime.scratch import CHECKPOINT_SETTING, broadcast_if_small, new_scratch
+from loanstream.runtime.settings import session_settings
+from loanstream.schema import LOAN_COLUMNS
 from loanstream.sources.archive import Archive
 from loanstream.sources.loan_files import read_lines
-from loanstream.sources.scratch import CHECKPOINT_SETTING, broadcast_if_small, new_scratch
 from loanstream.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from tests.builders import (
     BASE_LOAN,
+    archive_frame,
+    archived,
     at,
     dicts,
     frame,
@@ -28,15 +31,16 @@ KAFKA_SCHEMA = (
     "timestampType int"
 )
 CAMEL_CASE_NAMES = (
-    "addressState annualIncome fundedAmt grade homeOwnership intRate loanAmt policyCode term".split()
-)
+    "addressState annualIncome fundedAmt grade homeOwnership intRate loanAmt policyCode term"
+).split()
 
 
 def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path):
     lines = [f"é {number}" * (number % 4) for number in range(900)]
+    folder = tmp_path / "file_id=7"
+    folder.mkdir()
     for name, part in [("a.txt", lines[:700]), ("b.txt", lines[700:])]:
-        (tmp_path / "file_id=7").mkdir(exist_ok=True)
-        (tmp_path / "file_id=7" / name).write_bytes("".join(f"{line}\r\n" for line in part).encode())
+        (folder / name).write_bytes("".join(f"{line}\r\n" for line in part).encode())
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         found = tuples(read_lines(spark, str(tmp_path)))
     assert found == [(7, number, line) for number, line in enumerate(lines, 1)]
@@ -74,10 +78,10 @@ def test_kafka_records_become_messages(spark):
         record | {"offset": 0, "key": b"desk", "value": b"caf\xc3\xa9\xff", "timestampType": 1},
         record | {"offset": 1, "timestampType": 0},
     ]
-    stamped, unstamped = dicts(from_kafka(frame(spark, records, KAFKA_SCHEMA)).orderBy("msg_offset"))
+    messages = from_kafka(frame(spark, records, KAFKA_SCHEMA), default_arrival=F.lit(at(8)))
+    stamped, unstamped = dicts(messages.orderBy("msg_offset"))
     assert stamped == message(0, "café\ufffd", arrived=5, partition=3, key="desk")
-    assert (unstamped["msg_value"], unstamped["created_at"]) == (None, at(5))
-    assert unstamped["arrived_at"] > at(5)
+    assert unstamped == message(1, None, arrived=8, partition=3, created=5)
 
 
 def test_messages_become_kafka_records(spark):
@@ -94,9 +98,9 @@ def test_both_archive_layouts_read_as_one_table(spark, tmp_path):
         write_parquet(path, [camel_case], schema)
         os.utime(path, (at(task).timestamp(),) * 2)
     archive = Archive(spark, str(tmp_path))
-    newer = [BASE_LOAN | {"batch_id": 2**33, "written_at": at(9)}]
+    newer = archive_frame(spark, [archived(2**33, 9)]).withColumnRenamed("batch_no", "batch_id")
     for _ in range(2):
-        archive.write(frame(spark, newer, f"{LOAN_SCHEMA}, batch_id bigint, written_at timestamp"), "x")
+        archive.write(newer, "test")
     loan = tuple(BASE_LOAN[name] for name in LOAN_COLUMNS)
     assert tuples(archive.read()) == [(12, at(0), *loan), (12, at(0), *loan), (2**33, at(9), *loan)]
 

@@ -4,9 +4,9 @@ from collections import Counter
 
 import pytest
 
-from loanstream.sources.folders import Folder
+from loanstream.runtime.folders import Folder
 from loanstream.streaming import tables
-from loanstream.streaming.tables import MergedTable, TriggerLog, summed_by
+from loanstream.streaming.tables import MergedTable, TriggerLog, aggregated_by
 from tests.builders import frame, tuples
 
 SCHEMA = "key bigint, amount bigint"
@@ -14,7 +14,7 @@ SCHEMA = "key bigint, amount bigint"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return MergedTable(Folder(spark, str(tmp_path / "table")), SCHEMA, summed_by("key"))
+    return MergedTable(Folder(spark, str(tmp_path / "table")), SCHEMA, aggregated_by("key"))
 
 
 def one_row(spark, key, amount):

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from loanstream.analytics.borrowers import income_limits
 from loanstream.errors import MissingProgressError
 from loanstream.plans import streams
-from loanstream.plans.catalog import complete_sql, sql_statements
+from loanstream.plans.expected import complete_sql, sql_statements
 from loanstream.sources.tables import read_table
 from loanstream.sources.topics import FolderTopic
 from loanstream.streaming.alerts import IncomeAlerts, LateMessages, RepeatBorrowers
@@ -43,7 +43,7 @@ JOBS = {
 
 
 def run_with_a_crash(new_job, folder, messages):
-    """Deliver in three parts. The job dies in the second, and the third arrives while it is down."""
+    """Deliver in three parts. The job dies in the second; the third arrives while it is down."""
     topic = FolderTopic(str(folder), max_files_per_trigger=1)
     third = len(messages) // 3
     deliver(folder, messages[:third])
@@ -101,7 +101,8 @@ def test_distinct_estimates_on_the_stored_topic(spark, data_dir):
             "count(DISTINCT nullif(member, '')) FROM topic_records GROUP BY ROLLUP (state)"
         ),
     )
-    estimates = {row[0]: row[1:] for row in streams.approx_distinct_borrowers(spark, data_dir).collect()}
+    rows = tuples(streams.approx_distinct_borrowers(spark, data_dir))
+    estimates = {row[0]: row[1:] for row in rows}
     assert len(estimates) == exact.num_rows
     for state, records, *distinct in (row.values() for row in exact.to_pylist()):
         assert estimates[state] == (records, *(pytest.approx(n, rel=0.03) for n in distinct))
@@ -123,7 +124,8 @@ def test_late_records_go_to_a_side_table(spark, tmp_path):
 
 
 def test_records_without_a_loan_id_are_set_aside(spark, tmp_path):
-    deliver(tmp_path / "topic", [message(0, loan_line(loan_id=" ")), message(1, loan_line(loan_id="7"))])
+    messages = [message(0, loan_line(loan_id=" ")), message(1, loan_line(loan_id="7"))]
+    deliver(tmp_path / "topic", messages)
     job = LatestLoans(spark, str(tmp_path / "out"))
     assert tuples(job.drain(FolderTopic(str(tmp_path / "topic"))), "loan_id") == [("7",)]
     assert tuples(job.without_id.read(), "msg_offset") == [(0,)]
@@ -150,5 +152,6 @@ def test_a_job_refuses_its_output_without_its_progress(spark, tmp_path):
 def test_a_job_leaves_the_session_settings_as_they_were(spark, tmp_path):
     (tmp_path / "topic").mkdir()
     before = spark.conf.getAll
-    assert DedupTotals(spark, str(tmp_path / "out")).drain(FolderTopic(str(tmp_path / "topic"))).isEmpty()
+    job = DedupTotals(spark, str(tmp_path / "out"))
+    assert job.drain(FolderTopic(str(tmp_path / "topic"))).isEmpty()
     assert spark.conf.getAll == before
