@@ -1,9 +1,12 @@
 """A repeatable sample of the archive that covers every state."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstream.functions.text import category
+from loanstream.runtime.scratch import broadcast_if_small
 
 ROWS_PER_STATE = 500
 
@@ -18,21 +21,23 @@ def stratified_sample(archive: DataFrame, size: int = ROWS_PER_STATE, seed: int
     candidates, but are counted and not expanded: only the first ``size`` of them could be drawn.
     """
     columns, state = archive.columns, category("address_state").alias("state")
+    states = broadcast_if_small(archive.groupBy(state).agg(F.count("*").alias("state_rows")))
     row_hash = F.xxhash64(F.lit(seed), *columns, *(F.col(name).isNull() for name in columns))
     distinct = archive.groupBy(*columns).agg(F.count("*").alias("copies"))
-    candidates = distinct.withColumns({"state": state, "row_hash": row_hash})
+    candidates = distinct.withColumns({"state": state, "row_hash": row_hash}).join(states, "state")
 
-    # A row whose first copy is not among the first to finish has no copy among them.
-    contenders = _first_to_finish(candidates.withColumn("wait", _gap(F.lit(0))), size)
     last_copy = F.least("copies", F.lit(size)) - 1
-    expanded = contenders.withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy)))
     so_far = Window.partitionBy("state", *columns).orderBy("copy")
-    wait = F.sum(_gap(F.col("copy"))).over(so_far)
-    drawn = _first_to_finish(expanded.withColumn("wait", wait), size)
-
-    states = archive.groupBy(state).agg(F.count("*").alias("state_rows"))
+    by_wait = Window.partitionBy("state").orderBy("wait", "row_hash")
     weight = (F.col("state_rows") / F.least("state_rows", F.lit(size))).alias("weight")
-    return drawn.join(states, "state").select("state", "state_rows", weight, *columns)
+    return (
+        candidates.where(_may_be_drawn(_gap(F.lit(0)), size))
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy)))
+        .withColumn("wait", F.sum(_gap(F.col("copy"))).over(so_far))
+        .withColumn("place", F.row_number().over(by_wait))
+        .where(F.col("place") <= size)
+        .select("state", "state_rows", weight, *columns)
+    )
 
 
 def _gap(finished: Column) -> Column:
@@ -44,7 +49,10 @@ def _gap(finished: Column) -> Column:
     return -F.log((bits + 0.5) / 2**_HASH_BITS) / (F.col("copies") - finished)
 
 
-def _first_to_finish(rows: DataFrame, size: int) -> DataFrame:
-    """Each state's shortest waits. Spark picks up to 1,000 in each task, before the shuffle."""
-    place = F.row_number().over(Window.partitionBy("state").orderBy("wait", "row_hash"))
-    return rows.withColumn("place", place).where(F.col("place") <= size).drop("place")
+def _may_be_drawn(wait: Column, size: int) -> Column:
+    """Whether a wait is short enough to be worth sorting, as in Meng's scalable random sampling.
+
+    By the Chernoff bound, the chance that fewer than ``size`` rows pass is below e**-100.
+    """
+    expected_rows = size + 100 + math.sqrt(100**2 + 200 * size)
+    return -F.expm1(-wait) * F.col("state_rows") <= expected_rows

@@ -105,6 +105,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     add(ingest, "output", "--archive", "--state", "--parser", *_STREAMING, topic=True)
+    add(verify, "output", "--archive", "--state")
     add(ingest_files, "landing", "output", "--archive", "--state", "--parser", *_STREAMING[1:])
     add(publish, "input", topic=True)
     add(totals, "input", "--state", "--parser")
@@ -131,6 +132,11 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return _run_stream(job, _topic(args), args)
 
 
+def verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fail unless a stopped ingest's archive adds up to its last report."""
+    LoanIngest(spark, args.output, args.state, args.archive).verify()
+
+
 def ingest_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Archive loan files as they land in a folder."""
     job = FileIngest(spark, args.output, args.state, args.archive, LineFormat(args.parser))

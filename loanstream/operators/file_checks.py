@@ -24,7 +24,10 @@ _FOOTER = rf"(?s)\A{FOOTER_MARKER} ([0-9]+):(.*)\z"
 
 def may_be_header(line: Column) -> Column:
     """Whether the header marker is in the line once quotes and percent signs are ignored."""
-    return line.rlike('["%]*+'.join(map(re.escape, HEADER_MARKER)))
+    # The marker's underscore is followed by its next letter or by an ignored character. Looking
+    # for those pairs first spares most lines the regex.
+    likely = line.contains("_i") | line.contains('_"') | line.contains("_%")
+    return likely & line.rlike('["%]*+'.join(map(re.escape, HEADER_MARKER)))
 
 
 def comma_repair_audit(lines: DataFrame) -> DataFrame:

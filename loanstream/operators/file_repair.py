@@ -1,6 +1,6 @@
 """Reading the loans that fixed positions and one-line-at-a-time parsing lose."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstream.functions.csv_fields import csv_fields
@@ -15,8 +15,11 @@ from loanstream.operators.scans import (
     last_before,
     position_block,
 )
+from loanstream.runtime.scratch import broadcast_if_small
 from loanstream.schema import HEADER_MARKER, LINE_KEY, LOAN_COLUMNS, LOAN_POSITIONS
 
+_BROADCAST_FILE_IDS = 2_000_000
+
 
 def rejoin_broken_lines(lines: DataFrame, block_size: int = BLOCK_POSITIONS) -> DataFrame:
     """Put together the records that a line break inside a quoted field tore apart.
@@ -64,19 +67,7 @@ def read_by_header(lines: DataFrame, block_size: int = BLOCK_POSITIONS) -> DataF
     Lines with no header above use the fixed positions. Every line is kept: it has either the nine
     columns, or a ``reason`` out of ``malformed``, ``header``, ``incomplete_header`` and ``short``.
     """
-    line, fields = F.col("line"), F.col("fields")
-    names = F.when(may_be_header(line), F.transform(csv_fields(line), clean_field))
-    marked = computed_once(lines, names=names).select(
-        *LINE_KEY, line, _positions_in(F.col("names")).alias("own_positions")
-    )
-    followed = block_scan(
-        marked,
-        ["file_id"],
-        ["line_no"],
-        position_block("line_no", block_size),
-        header_positions=last_before(F.col("own_positions")),
-    )
-    positions = F.coalesce("header_positions", F.lit(list(LOAN_POSITIONS.values())))
+    line, fields, positions = F.col("line"), F.col("fields"), F.col("positions")
     reason = (
         F.when(fields.isNull(), "malformed")
         .when(F.col("own_positions").isNotNull(), "header")
@@ -87,7 +78,8 @@ def read_by_header(lines: DataFrame, block_size: int = BLOCK_POSITIONS) -> DataF
         name: F.when(F.col("reason").isNull(), clean_field(F.get(fields, positions[index])))
         for index, name in enumerate(LOAN_COLUMNS)
     }
-    tagged = computed_once(followed, fields=csv_fields(line)).withColumn("reason", reason)
+    split = computed_once(_with_positions(lines, block_size), fields=csv_fields(line))
+    tagged = split.withColumn("reason", reason)
     return tagged.withColumns(values).select(*LINE_KEY, line, "reason", *LOAN_COLUMNS)
 
 
@@ -104,7 +96,34 @@ def reread_as_csv(rejects: DataFrame, column: str = "msg_value") -> DataFrame:
     return clean_fields(project_fields(judged, line_format=CSV))
 
 
-def _positions_in(names: Column) -> Column:
-    """Where a header has each loan column, with -1 for a missing one; null for other lines."""
+def _with_positions(lines: DataFrame, block_size: int) -> DataFrame:
+    """Add the ``positions`` that apply to each line and, for a header, its ``own_positions``.
+
+    Only files with a header that departs from the fixed positions need their lines in order. The
+    lines of all other files stay where they are.
+    """
+    fixed, own = F.lit(list(LOAN_POSITIONS.values())), F.col("own_positions")
+    departing = _mark_headers(lines).where(own != fixed).select("file_id").distinct()
+    drifted = broadcast_if_small(departing, _BROADCAST_FILE_IDS)
+    followed = block_scan(
+        _mark_headers(lines.join(drifted, "file_id", "left_semi")),
+        ["file_id"],
+        ["line_no"],
+        position_block("line_no", block_size),
+        positions=last_before(own),
+    )
+    regular = _mark_headers(lines.join(drifted, "file_id", "left_anti"))
+    return regular.withColumn("positions", fixed).unionByName(
+        followed.withColumn("positions", F.coalesce("positions", fixed))
+    )
+
+
+def _mark_headers(lines: DataFrame) -> DataFrame:
+    """Add ``own_positions``: where a header has each loan column, or -1; null for other lines."""
+    line, names = F.col("line"), F.col("names")
+    cleaned = F.when(may_be_header(line), F.transform(csv_fields(line), clean_field))
     found = [(F.array_position(names, name) - 1).cast("int") for name in LOAN_COLUMNS]
-    return F.when(F.array_contains(names, HEADER_MARKER), F.array(*found))
+    positions = F.when(F.array_contains(names, HEADER_MARKER), F.array(*found))
+    return computed_once(lines, names=cleaned).select(
+        *LINE_KEY, line, positions.alias("own_positions")
+    )

@@ -61,10 +61,6 @@ class Folder:
         """Create an empty marker file in the folder."""
         self._file_system.createNewFile((self / name)._location)
 
-    def rename(self, target: "Folder") -> None:
-        if not self._file_system.rename(self._location, target._location):
-            raise OSError(f"could not rename {self} to {target}")
-
     def discard(self) -> None:
         """Remove the folder. Only for folders that the caller itself wrote in this run."""
         self._file_system.delete(self._location, True)

@@ -4,7 +4,8 @@ Batches are written to ``batch_id=<n>/load=<name>``. The load names the writer (
 stream, a backfill, a migration), so a writer that runs again replaces its own files and no others.
 
 Two other forms are read as well: folders named ``batch_<n>`` that hold only the nine loan columns,
-and a plain table with ``batch_no`` and ``written_at`` columns, such as a compacted copy.
+and a plain table with ``batch_no`` and ``written_at`` columns, such as a compacted copy. Batch
+folders are read with the schema they were stored with.
 """
 
 import math
@@ -28,10 +29,15 @@ from loanstream.schema import (
 
 _BATCH_FOLDERS = "batch_id=*"
 _NUMBERED_FOLDERS = "batch_[0-9]*"
-_STORED_SCHEMA = (
-    f"{LOAN_SCHEMA}, written_at timestamp, partition_id bigint, msg_offset bigint, file_id bigint, "
-    "batch_id bigint, load string"
-)
+# Stored beside the loan columns, and null where a writer has no value for them.
+_ORIGIN_TYPES = {
+    "written_at": "timestamp",
+    "partition_id": "bigint",
+    "msg_offset": "bigint",
+    "file_id": "bigint",
+}
+_ORIGIN_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _ORIGIN_TYPES.items())
+_BATCH_SCHEMA = f"batch_id bigint, load string, position bigint, {LOAN_SCHEMA}, {_ORIGIN_SCHEMA}"
 _ROWS_PER_TASK = 4_000_000
 _FEW_BATCHES = 3
 
@@ -45,10 +51,9 @@ class Archive:
 
     def write(self, loans: DataFrame, load: str) -> None:
         """Store loans in the folders of their ``batch_id``, replacing what ``load`` put there."""
-        if "written_at" not in loans.columns:
-            loans = loans.withColumn("written_at", F.current_timestamp())
+        origin = _origin_columns(loans, F.current_timestamp())
         (
-            loans.withColumn("load", F.lit(load))
+            loans.select(*LOAN_COLUMNS, *origin, "batch_id", F.lit(load).alias("load"))
             .write.partitionBy("batch_id", "load")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -95,6 +100,10 @@ class Archive:
         """Whether there is a batch folder of either kind."""
         return self.root.has("batch_*")
 
+    def has_numbered_batches(self) -> bool:
+        """Whether there is a ``batch_<n>`` folder."""
+        return self.root.has(_NUMBERED_FOLDERS)
+
     def read(self, columns: Sequence[str] = ARCHIVE_COLUMNS) -> DataFrame:
         """Every stored loan, repeats included, whatever the layout.
 
@@ -113,44 +122,50 @@ class Archive:
     def batches(self) -> DataFrame:
         """The ``batch_id=<n>`` folders, with the message or file that each loan came from."""
         if not self.root.has(_BATCH_FOLDERS):
-            return empty_table(self.spark, f"{_STORED_SCHEMA}, position bigint")
-        reader = self.spark.read.schema(_STORED_SCHEMA).option("basePath", self.root.path)
-        return (self.root / _BATCH_FOLDERS).load(reader).withColumns(
-            {
-                "written_at": F.coalesce("written_at", "_metadata.file_modification_time"),
-                "load": F.coalesce("load", F.lit("")),
-                "position": _position(),
-            }
+            return empty_table(self.spark, _BATCH_SCHEMA)
+        reader = self.spark.read.option("basePath", self.root.path)
+        stored = (self.root / _BATCH_FOLDERS).load(reader)
+        return stored.select(
+            F.col("batch_id").cast("long"),
+            (F.col("load") if "load" in stored.columns else F.lit("")).alias("load"),
+            _position().alias("position"),
+            *_loan_columns(stored),
+            *_origin_columns(stored, F.col("_metadata.file_modification_time")),
         )
 
-    def has_numbered_batches(self) -> bool:
-        """Whether there is a ``batch_<n>`` folder."""
-        return self.root.has(_NUMBERED_FOLDERS)
-
     def numbered_batches(self, timed: bool = False) -> DataFrame:
-        """The ``batch_<n>`` folders, with n as ``batch_id`` and, if ``timed``, ``written_at``.
-
-        The files are read with the schema they were stored with; camel-case names such as
-        ``fundedAmt`` become ``funded_amt``.
-        """
+        """The ``batch_<n>`` folders, with n as ``batch_id`` and, if ``timed``, ``written_at``."""
         if not self.has_numbered_batches():
-            return empty_table(self.spark, f"{_STORED_SCHEMA}, position bigint")
+            return empty_table(self.spark, _BATCH_SCHEMA)
         stored = (self.root / _NUMBERED_FOLDERS).load(self.spark.read)
         path = F.col("_metadata.file_path")
         number = F.substring_index(F.substring_index(path, "/batch_", -1), "/", 1)
-        names = {_snake_case(name): name for name in stored.columns}
         rows = stored.select(
             path.alias("path"),
             number.cast("long").alias("batch_id"),
             F.lit("").alias("load"),
             _position().alias("position"),
-            *(F.col(names.get(name, name)).alias(name) for name in LOAN_COLUMNS),
+            *_loan_columns(stored),
         )
         if timed:
             rows = rows.join(broadcast_if_small(_write_times(stored)), "path")
         return rows.drop("path")
 
 
+def _loan_columns(stored: DataFrame) -> list[Column]:
+    """The nine columns of a stored schema, which may spell ``funded_amt`` as ``fundedAmt``."""
+    names = {re.sub("(?<=[a-z])(?=[A-Z])", "_", name).lower(): name for name in stored.columns}
+    return [F.col(names.get(name, name)).alias(name) for name in LOAN_COLUMNS]
+
+
+def _origin_columns(rows: DataFrame, default_time: Column) -> list[Column]:
+    present = {name: F.col(name) for name in rows.columns}
+    values = {"written_at": default_time} | present
+    return [
+        values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _ORIGIN_TYPES.items()
+    ]
+
+
 def _position() -> Column:
     return F.col("_metadata.row_index")
 
@@ -167,7 +182,3 @@ def _write_times(stored: DataFrame) -> DataFrame:
     write = F.regexp_replace("path", r"/part-[0-9]+-([0-9a-f-]{36})[^/]*\z", "/$1")
     earliest = F.min("modified_at").over(Window.partitionBy(write))
     return files.select("path", earliest.alias("written_at"))
-
-
-def _snake_case(name: str) -> str:
-    return re.sub("(?<=[a-z])(?=[A-Z])", "_", name).lower()

@@ -59,7 +59,7 @@ class FileIngest(StreamJob):
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
         with cached(rows):
-            self.archive.write(drop_unparsed(rows).drop("line"), f"{_LOAD_PREFIX}{trigger_id}")
+            self.archive.write(drop_unparsed(rows), f"{_LOAD_PREFIX}{trigger_id}")
             self.rejects.write(only_rejected(rows), trigger_id)
             self.figures.add(line_totals(rows, ["file_id"], self.state), trigger_id)
 
