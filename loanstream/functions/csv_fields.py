@@ -16,12 +16,12 @@ _LINE = rf"\A(?:,(?>{_FIELD}))*+\z"
 def csv_fields(line: Column) -> Column:
     """The fields of a line, still with their quotes; null if the quoting is malformed."""
     marked = F.concat(F.lit(","), line)
-    return F.when(_is_simply_quoted(line), F.split(line, ",")).when(
+    return F.when(is_simply_quoted(line), F.split(line, ",")).when(
         marked.rlike(_LINE), F.regexp_extract_all(marked, F.lit(f",({_FIELD})"), 1)
     )
 
 
-def _is_simply_quoted(line: Column) -> Column:
+def is_simply_quoted(line: Column) -> Column:
     """Whether every field is quoted and holds neither quotes nor commas, as most lines do."""
     inside = F.substring(line, 2, F.length(line) - 2)
     contents = F.replace(inside, F.lit('","'))

@@ -1,7 +1,7 @@
 """Getting loans into the archive that the stream missed, skipped or rejected.
 
 Every job here identifies a loan by its message's partition and offset and adds only those that
-the archive lacks, so the jobs can overlap each other and be repeated.
+the archive lacks, so the jobs may cover the same messages and may be repeated.
 """
 
 import uuid

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstream.functions import tokens
+from loanstream.functions.csv_fields import is_simply_quoted
 from loanstream.functions.numbers import to_number, total
 from loanstream.functions.text import clean_field, names_where
 from loanstream.operators.columns import computed_once
@@ -52,7 +53,9 @@ def comma_repair_audit(lines: DataFrame) -> DataFrame:
 def parser_disagreements(lines: DataFrame) -> DataFrame:
     """The records whose archived fields differ between the split reading and strict CSV."""
     split_names = {name: f"split_{name}" for name in LOAN_COLUMNS}
-    split = parse_loans(lines, "line").withColumnsRenamed(split_names)
+    # Both readings cut a simply quoted line at the same commas, so only the others are parsed.
+    irregular = computed_once(lines, simple=is_simply_quoted(F.col("line"))).where(~F.col("simple"))
+    split = parse_loans(irregular, "line").withColumnsRenamed(split_names)
     both = parse_loans(split, "line", line_format=CSV)
     differs = {name: F.col(name) != F.col(split_names[name]) for name in LOAN_COLUMNS}
     return (

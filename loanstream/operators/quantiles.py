@@ -6,11 +6,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstream.operators.scans import block_scan, sum_after, sum_before
-from loanstream.runtime.scratch import materialize
+from loanstream.operators.scans import block_scan, sum_after, sum_before, window_scan
+from loanstream.runtime.scratch import materialize_counted
 
-# Values have two decimals, so a block of this width holds at most 500,000 distinct ones.
-_BLOCK_WIDTH = 5_000
+VALUES_PER_TASK = 500_000
 
 
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, *extra: Column) -> DataFrame:
@@ -19,10 +18,17 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, *extra: Colu
     ``value_count`` is the number of rows with the value, ``below`` the number with a smaller one
     and ``group_count`` the size of the group. ``extra`` aggregates are computed per value.
     """
-    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("value_count"), *extra))
+    counts, distinct_values = materialize_counted(
+        rows.groupBy(*keys, value).agg(F.count("*").alias("value_count"), *extra)
+    )
     size = F.col("value_count")
-    block = F.floor(F.col(value) / _BLOCK_WIDTH)
-    ranked = block_scan(counts, keys, [value], block, below=sum_before(size), above=sum_after(size))
+    measures = {"below": sum_before(size), "above": sum_after(size)}
+    if distinct_values <= VALUES_PER_TASK:
+        ranked = window_scan(counts, keys, [value], **measures)
+    else:
+        # Values are whole cents, which bounds how many distinct ones a block can hold.
+        block = F.floor(F.col(value) * 100 / VALUES_PER_TASK)
+        ranked = block_scan(counts, keys, [value], block, **measures)
     return ranked.withColumn("group_count", F.col("below") + size + F.col("above")).drop("above")
 
 

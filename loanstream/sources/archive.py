@@ -4,8 +4,8 @@ Batches are written to ``batch_id=<n>/load=<name>``. The load names the writer (
 stream, a backfill, a migration), so a writer that runs again replaces its own files and no others.
 
 Two other forms are read as well: folders named ``batch_<n>`` that hold only the nine loan columns,
-and a plain table with ``batch_no`` and ``written_at`` columns, such as a compacted copy. Batch
-folders are read with the schema they were stored with.
+and a plain table with ``batch_no`` and ``written_at`` columns, such as a compacted copy. Files
+are read with the schema they were stored with.
 """
 
 import math
@@ -19,13 +19,7 @@ from pyspark.sql import functions as F
 from loanstream.runtime.folders import Folder
 from loanstream.runtime.local_rows import empty_table
 from loanstream.runtime.scratch import broadcast_if_small, cached
-from loanstream.schema import (
-    ARCHIVE_COLUMNS,
-    ARCHIVE_SCHEMA,
-    LOAN_COLUMNS,
-    LOAN_SCHEMA,
-    MESSAGE_KEY,
-)
+from loanstream.schema import ARCHIVE_COLUMNS, LOAN_COLUMNS, LOAN_SCHEMA, MESSAGE_KEY
 
 _BATCH_FOLDERS = "batch_id=*"
 _NUMBERED_FOLDERS = "batch_[0-9]*"
@@ -98,7 +92,7 @@ class Archive:
 
     def has_batches(self) -> bool:
         """Whether there is a batch folder of either kind."""
-        return self.root.has("batch_*")
+        return self.root.has(_BATCH_FOLDERS) or self.has_numbered_batches()
 
     def has_numbered_batches(self) -> bool:
         """Whether there is a ``batch_<n>`` folder."""
@@ -114,10 +108,12 @@ class Archive:
             layouts = (self.batches(), self.numbered_batches("written_at" in columns))
             new, old = (rows.withColumnRenamed("batch_id", "batch_no") for rows in layouts)
             return new.select(*columns).unionByName(old.select(*columns))
-        if not (self.root.is_file() or self.root.has_data() or self.root.is_complete()):
+        if self.root.is_file() or self.root.has_data():
+            table = self.root.load(self.spark.read)
+            return table.withColumns({"load": F.lit(""), "position": _position()}).select(*columns)
+        if not self.root.is_complete():
             raise FileNotFoundError(f"no loan archive at {self.root}")
-        table = self.root.read(ARCHIVE_SCHEMA)
-        return table.withColumns({"load": F.lit(""), "position": _position()}).select(*columns)
+        return empty_table(self.spark, f"batch_no bigint, {_BATCH_SCHEMA}").select(*columns)
 
     def batches(self) -> DataFrame:
         """The ``batch_id=<n>`` folders, with the message or file that each loan came from."""
@@ -159,8 +155,8 @@ def _loan_columns(stored: DataFrame) -> list[Column]:
 
 
 def _origin_columns(rows: DataFrame, default_time: Column) -> list[Column]:
-    present = {name: F.col(name) for name in rows.columns}
-    values = {"written_at": default_time} | present
+    """The origin columns of the rows, with ``default_time`` or null for those they lack."""
+    values = {"written_at": default_time} | {name: F.col(name) for name in rows.columns}
     return [
         values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _ORIGIN_TYPES.items()
     ]

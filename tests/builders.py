@@ -20,6 +20,10 @@ from loanstream.schema import (
 START = datetime(2024, 3, 1, 23, 59, tzinfo=UTC)
 POSITIONS = LOAN_POSITIONS | DETAIL_POSITIONS
 FOOTER = "Total amount funded in policy code 1: 0"
+KAFKA_SCHEMA = (
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+    "timestampType int"
+)
 
 BASE_LOAN = {
     "address_state": "IL",

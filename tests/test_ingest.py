@@ -7,17 +7,20 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamReader
 
 from loanstream.errors import MissingProgressError, VerificationError
+from loanstream.functions import times
 from loanstream.operators.parsing import CSV
 from loanstream.schema import LOAN_COLUMNS, LOAN_SCHEMA
 from loanstream.sources.loan_files import LandingFolder
-from loanstream.sources.topics import FolderTopic
+from loanstream.sources.topics import FolderTopic, KafkaTopic
 from loanstream.streaming.files import FileIngest
 from loanstream.streaming.ingest import LoanIngest
 from tests.builders import (
     BASE_LOAN,
     FOOTER,
+    KAFKA_SCHEMA,
     START,
     at,
     deliver,
@@ -161,6 +164,25 @@ def test_a_live_job_starts_at_the_latest_offset_and_then_resumes(spark, output,
     assert last_start.timestamp() == pytest.approx(time.time(), abs=600)
 
 
+def test_kafka_records_keep_their_batch_when_a_trigger_is_repeated(
+    spark, output, tmp_path, monkeypatch
+):
+    # A folder of records with Kafka's columns stands in for the connector.
+    record = {"value": loan_line().encode(), "partition": 0, "offset": 0, "timestampType": 0}
+    write_parquet(tmp_path / "kafka" / "records.parquet", [record], KAFKA_SCHEMA)
+    records = spark.readStream.schema(KAFKA_SCHEMA).parquet(str(tmp_path / "kafka"))
+    monkeypatch.setattr(DataStreamReader, "load", lambda _: records)
+    monkeypatch.setattr(times, "BATCH_SECONDS", 1)
+    topic = KafkaTopic("broker:9092", "loans")
+
+    job = LoanIngest(spark, output)
+    crash_after_trigger(job, topic, 0)
+    first_attempt = tuples(job.archive.batches(), "batch_id", "msg_offset")
+    time.sleep(1)
+    assert tuples(LoanIngest(spark, output).drain(topic), "funded_text") == [("$9500.00",)]
+    assert tuples(job.archive.batches(), "batch_id", "msg_offset") == first_attempt
+
+
 def test_landed_files_are_ingested_once(spark, output, tmp_path):
     landing = tmp_path / "landing"
 

@@ -136,6 +136,11 @@ def test_migration_keeps_every_row_also_when_repeated(spark, numbered_folders, t
     assert tuples(new) == tuples(old)
 
 
+def test_migration_refuses_to_copy_an_archive_into_itself(spark, numbered_folders):
+    with pytest.raises(ValueError):
+        archive_jobs.migrate(spark, numbered_folders, numbered_folders)
+
+
 def test_a_copy_with_a_row_in_the_wrong_batch_fails_verification(spark):
     source = archive_frame(spark, [archived(0), archived(1)])
     with pytest.raises(VerificationError):

@@ -6,13 +6,14 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from loanstream.operators import scans
+from loanstream.operators import quantiles, scans
 from loanstream.operators.archive_checks import replayed_writes
 from loanstream.operators.borrowers import repeat_borrowers, sightings
 from loanstream.operators.file_repair import read_by_header, rejoin_broken_lines
 from loanstream.operators.loan_versions import change_history
 from loanstream.operators.offsets import high_marks, late_messages, offset_gaps
 from loanstream.operators.parsing import drop_unparsed
+from loanstream.plans.catalog import named_queries
 from loanstream.plans.expected import sql_statements
 from loanstream.runtime.scratch import materialize
 from loanstream.runtime.settings import session_settings
@@ -91,3 +92,10 @@ def test_operator_is_exact_on_its_path_for_skewed_data(spark, many_ranges, awkwa
     table, operator = FORCED[name]
     result = operator(read_table(spark, awkward_dir, table))
     assert_same_table(result, run_sql(awkward_dir, sql_statements()[name]))
+
+
+@pytest.mark.parametrize("name", ["grade_term_pricing", "income_deciles"])
+def test_quantiles_are_exact_over_many_blocks_of_values(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(quantiles, "VALUES_PER_TASK", 7)
+    result = named_queries()[name](spark, awkward_dir)
+    assert_same_table(result, run_sql(awkward_dir, sql_statements()[name]))

@@ -15,6 +15,7 @@ from loanstream.sources.loan_files import read_lines
 from loanstream.sources.topics import FolderTopic, KafkaTopic, from_kafka, to_kafka
 from tests.builders import (
     BASE_LOAN,
+    KAFKA_SCHEMA,
     archive_frame,
     archived,
     at,
@@ -26,10 +27,6 @@ from tests.builders import (
     write_parquet,
 )
 
-KAFKA_SCHEMA = (
-    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
-    "timestampType int"
-)
 CAMEL_CASE_NAMES = (
     "addressState annualIncome fundedAmt grade homeOwnership intRate loanAmt policyCode term"
 ).split()
