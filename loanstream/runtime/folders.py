@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from loanstream.runtime.local_rows import empty_table
 from loanstream.runtime.settings import listing_settings, session_settings
 
+_IGNORE_SINK_LOG = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
+
 
 class Folder:
     """A path, inspected through the session's Hadoop configuration."""
@@ -85,9 +87,15 @@ class Folder:
         return self.load(reader)
 
     def load(self, reader: DataFrameReader, file_format: str = "parquet") -> DataFrame:
-        """Open the path, which may be a pattern, with a reader that is set up for it."""
+        """Open the path with a reader that is set up for it."""
         with session_settings(self.spark, listing_settings(self.spark)):
             return reader.load(self.path, file_format)
 
+    def load_matching(self, pattern: str, reader: DataFrameReader) -> DataFrame:
+        """Open the Parquet folders that match a glob pattern, as one table."""
+        # Spark would take the pattern for a folder, look for a sink's log in it and log a failure.
+        with session_settings(self.spark, {_IGNORE_SINK_LOG: "true"}):
+            return (self / pattern).load(reader)
+
     def _matches(self, pattern: str):
         return self._file_system.globStatus((self / pattern)._location) or []

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -13,15 +14,37 @@ from loanstream.runtime.folders import Folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 200_000
 
+_scoped_folders: ContextVar[list[Folder] | None] = ContextVar("scoped_folders", default=None)
+
 
 def new_scratch(spark: SparkSession, label: str) -> str:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    """Make a new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the application ends or, if made inside a `scratch_scope`, until that does.
+    """
     folder = Folder(spark, f"{_shared_root(spark)}/loanstream-{label}-{uuid.uuid4().hex}")
     folder.create()
-    folder.discard_on_exit()
+    scope = _scoped_folders.get()
+    if scope is None:
+        folder.discard_on_exit()
+    else:
+        scope.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block made when it ends, so a stream leaves none behind."""
+    made: list[Folder] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table."""
     spark = rows.sparkSession

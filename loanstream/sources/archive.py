@@ -120,7 +120,7 @@ class Archive:
         if not self.root.has(_BATCH_FOLDERS):
             return empty_table(self.spark, _BATCH_SCHEMA)
         reader = self.spark.read.option("basePath", self.root.path)
-        stored = (self.root / _BATCH_FOLDERS).load(reader)
+        stored = self.root.load_matching(_BATCH_FOLDERS, reader)
         return stored.select(
             F.col("batch_id").cast("long"),
             (F.col("load") if "load" in stored.columns else F.lit("")).alias("load"),
@@ -133,7 +133,7 @@ class Archive:
         """The ``batch_<n>`` folders, with n as ``batch_id`` and, if ``timed``, ``written_at``."""
         if not self.has_numbered_batches():
             return empty_table(self.spark, _BATCH_SCHEMA)
-        stored = (self.root / _NUMBERED_FOLDERS).load(self.spark.read)
+        stored = self.root.load_matching(_NUMBERED_FOLDERS, self.spark.read)
         path = F.col("_metadata.file_path")
         number = F.substring_index(F.substring_index(path, "/batch_", -1), "/", 1)
         rows = stored.select(

@@ -14,7 +14,7 @@ from loanstream.operators.borrowers import (
 from loanstream.operators.columns import with_numbers
 from loanstream.operators.offsets import LATE_SECONDS, high_marks, late_messages
 from loanstream.operators.parsing import parse_loans
-from loanstream.runtime.scratch import broadcast_if_small, cached
+from loanstream.runtime.scratch import broadcast_if_small, cached, materialize
 from loanstream.schema import AMOUNT, MESSAGE_KEY
 from loanstream.streaming.job import StreamJob
 from loanstream.streaming.tables import MergedTable, TriggerLog, aggregated_by
@@ -131,7 +131,9 @@ class RepeatBorrowers(StreamJob):
             )
             seen = self._sightings_around(slots)
             if trigger_id > 0:
-                seen = seen.join(rows.select("member").distinct(), "member", "left_semi")
+                # Nothing has changed for the members that this trigger does not name.
+                members = rows.select("member").distinct()
+                seen = materialize(seen.join(members, "member", "left_semi"))
             self.alerts.add(repeat_borrowers(seen, self.look_back_seconds), trigger_id)
 
     def result(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loanstream.errors import MissingProgressError
 from loanstream.runtime.folders import Folder
+from loanstream.runtime.scratch import scratch_scope
 from loanstream.runtime.settings import listing_settings, session_settings
 from loanstream.schema import BATCH_SECONDS
 
@@ -77,13 +78,17 @@ class StreamJob(ABC):
                 query.stop()
         return self.result()
 
+    def _run_trigger(self, rows: DataFrame, trigger_id: int) -> None:
+        with scratch_scope():
+            self.process(rows, trigger_id)
+
     def _start(self, source: Source, **trigger) -> StreamingQuery:
         writer = (
             self.prepare(self.subscribe(source))
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.progress}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.process)
+            .foreachBatch(self._run_trigger)
         )
         with session_settings(self.spark, {**_TRIGGER_SETTINGS, **self.settings}):
             return writer.start()

@@ -7,7 +7,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from loanstream.runtime.scratch import CHECKPOINT_SETTING, broadcast_if_small, new_scratch
+from loanstream.runtime.folders import Folder
+from loanstream.runtime.scratch import (
+    CHECKPOINT_SETTING,
+    broadcast_if_small,
+    new_scratch,
+    scratch_scope,
+)
 from loanstream.runtime.settings import session_settings
 from loanstream.schema import LOAN_COLUMNS
 from loanstream.sources.archive import Archive
@@ -115,6 +121,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert first.startswith(shared or spark.sparkContext.getCheckpointDir())
 
 
+def test_a_scope_removes_only_the_scratch_space_made_in_it(spark):
+    lasting = Folder(spark, new_scratch(spark, "test"))
+    with scratch_scope():
+        passing = Folder(spark, new_scratch(spark, "test"))
+        assert passing.exists()
+    assert (lasting.exists(), passing.exists()) == (True, False)
+
+
 def test_a_cluster_gets_no_machine_local_scratch_space():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
