@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loanstream.runtime.scratch import materialize, materialize_counted
 
-BLOCK_POSITIONS = 1 << 18
+BLOCK_POSITIONS = 1 << 16
 HOT_KEY_ROWS = 250_000
 
 _BLOCK = "scan_block"

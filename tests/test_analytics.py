@@ -5,7 +5,6 @@ import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from decimal import Decimal
-from fractions import Fraction
 
 import pytest
 
@@ -15,21 +14,11 @@ from loanstream.analytics.sampling import stratified_sample
 from loanstream.schema import ARCHIVE_COLUMNS
 from tests.awkward_tables import awkward_archive
 from tests.builders import archive_frame, archived, dicts, tuples
+from tests.by_hand import clip_by_hand
 
 LARGEST = "9999999999999999.99"
 
 
-def clip_by_hand(incomes):
-    kept, steps = list(map(Fraction, incomes)), 0
-    while True:
-        mean = sum(kept) / len(kept)
-        variance = sum((income - mean) ** 2 for income in kept) / len(kept)
-        survivors = [income for income in kept if (income - mean) ** 2 <= 9 * variance]
-        if len(survivors) == len(kept):
-            return len(incomes), len(kept), steps, pytest.approx(float(mean)), max(kept)
-        kept, steps = survivors, steps + 1
-
-
 @pytest.mark.parametrize("values_per_task", [1_000_000, 1])
 def test_clipping_matches_brute_force(spark, values_per_task):
     rng = random.Random(0)

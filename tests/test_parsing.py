@@ -1,7 +1,6 @@
 """Reading lines, numbers and payloads. The damaged text here is made up for the tests."""
 
 import random
-import re
 from decimal import Decimal
 
 import pytest
@@ -14,6 +13,7 @@ from loanstream.operators.decoding import decode_payloads
 from loanstream.operators.parsing import CSV, SPLIT, LineFormat, classify_lines, parse_loans
 from loanstream.schema import LOAN_COLUMNS
 from tests.builders import BASE_LOAN, FOOTER, dicts, frame, loan_fields, loan_line, tuples
+from tests.by_hand import csv_by_hand, split_by_hand
 
 FIELDS = loan_fields()
 SHIFTED_LEFT = {
@@ -100,27 +100,6 @@ def random_texts(pieces, count, longest, seed=0):
     return ["".join(rng.choices(pieces, k=rng.randint(0, longest))) for _ in range(count)]
 
 
-def split_by_hand(line):
-    tokens = re.sub("[a-z],", "", line.replace(", ", "|")).split(',"')
-    while tokens and not tokens[-1]:
-        tokens.pop()
-    return [re.sub('["%]', "", token).strip("".join(map(chr, range(33)))) for token in tokens]
-
-
-def csv_by_hand(line):
-    fields, start, quoted = [], 0, False
-    for place, char in enumerate(f"{line},"):
-        opens_with_quote = line[start : start + 1] == '"'
-        if opens_with_quote and char == '"':
-            quoted = not quoted
-        elif char == "," and not quoted:
-            fields.append(line[start:place])
-            start = place + 1
-        elif opens_with_quote and not quoted:
-            return None
-    return None if quoted else fields
-
-
 @pytest.fixture(scope="module")
 def readings(spark):
     lines = texts_frame(spark, [case[0] for case in LINE_CASES.values()])
