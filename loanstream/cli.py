@@ -68,10 +68,13 @@ _OPTIONS = {
     "--parser": {"choices": PARSERS, "default": PARSERS[0], "help": "how lines are read"},
     "--start-at": {"choices": START_POSITIONS, "help": "default: latest on Kafka, else earliest"},
     "--interval": {"type": float, "default": BATCH_SECONDS, "help": "seconds between triggers"},
+    "--max-messages": {"type": int, "help": "the most Kafka messages that a trigger takes"},
+    "--max-files": {"type": int, "help": "the most files of a folder that a trigger takes"},
     "--drain": {"action": "store_true", "help": "process what is waiting, then stop"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
 }
-_STREAMING = ("--start-at", "--interval", "--drain")
+_FILE_STREAM = ("--interval", "--max-files", "--drain")
+_TOPIC_STREAM = ("--start-at", "--max-messages", *_FILE_STREAM)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -104,9 +107,9 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
         return command
 
-    add(ingest, "output", "--archive", "--state", "--parser", *_STREAMING, topic=True)
+    add(ingest, "output", "--archive", "--state", "--parser", *_TOPIC_STREAM, topic=True)
     add(verify, "output", "--archive", "--state")
-    add(ingest_files, "landing", "output", "--archive", "--state", "--parser", *_STREAMING[1:])
+    add(ingest_files, "landing", "output", "--archive", "--state", "--parser", *_FILE_STREAM)
     add(publish, "input", topic=True)
     add(totals, "input", "--state", "--parser")
     add(reconcile, "input", "output", "--state")
@@ -119,8 +122,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(backfill, "runs", "archive", topic=True)
     add(replay, "commit_log", "archive", "--commits", "--group", "--state", topic=True)
     add(recover, "rejects", "archive", "quarantine")
-    add(watch, "monitor", "output", *_STREAMING, topic=True)
-    add(watch_incomes, "archive", "output", *_STREAMING, topic=True)
+    add(watch, "monitor", "output", *_TOPIC_STREAM, topic=True)
+    add(watch_incomes, "archive", "output", *_TOPIC_STREAM, topic=True)
     named = add(query, "data_dir")
     named.add_argument("name", choices=named_queries(), metavar="name")
     return parser
@@ -129,7 +132,7 @@ def build_parser() -> argparse.ArgumentParser:
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Archive the topic's loans batch by batch, and report the figures."""
     job = LoanIngest(spark, args.output, args.state, args.archive, LineFormat(args.parser))
-    return _run_stream(job, _topic(args), args)
+    return _run_stream(job, _subscription(args), args)
 
 
 def verify(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -140,7 +143,7 @@ def verify(spark: SparkSession, args: argparse.Namespace) -> None:
 def ingest_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Archive loan files as they land in a folder."""
     job = FileIngest(spark, args.output, args.state, args.archive, LineFormat(args.parser))
-    return _run_stream(job, LandingFolder(args.landing), args)
+    return _run_stream(job, LandingFolder(args.landing, args.max_files), args)
 
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -206,20 +209,20 @@ def replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def recover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Archive the rejects that are loans when read as strict CSV."""
-    rejects = recovery.read_quarantine(Folder(spark, args.rejects))
+    rejects = recovery.read_quarantine(Folder(spark, args.rejects).required())
     archive, quarantine = Archive(spark, args.archive), Folder(spark, args.quarantine)
     return recovery.recover_rejects(rejects, archive, quarantine)
 
 
 def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Run one of the monitoring streams on the topic."""
-    return _run_stream(MONITORS[args.monitor](spark, args.output), _topic(args), args)
+    return _run_stream(MONITORS[args.monitor](spark, args.output), _subscription(args), args)
 
 
 def watch_incomes(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Alert on incomes above the 99th percentile archived for their state."""
     limits = income_limits(Archive(spark, args.archive).read(["address_state", "annual_income"]))
-    return _run_stream(IncomeAlerts(spark, args.output, limits), _topic(args), args)
+    return _run_stream(IncomeAlerts(spark, args.output, limits), _subscription(args), args)
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -228,8 +231,13 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _topic(args: argparse.Namespace) -> Topic:
-    start = {"start_at": args.start_at} if getattr(args, "start_at", None) else {}
-    return KafkaTopic(*args.kafka, **start) if args.kafka else FolderTopic(args.folder, **start)
+    return KafkaTopic(*args.kafka) if args.kafka else FolderTopic(args.folder)
+
+
+def _subscription(args: argparse.Namespace) -> Topic:
+    if args.kafka:
+        return KafkaTopic(*args.kafka, args.start_at or "latest", args.max_messages)
+    return FolderTopic(args.folder, args.start_at or "earliest", args.max_files)
 
 
 def _run_stream(job: StreamJob, source: Source, args: argparse.Namespace) -> DataFrame | None:

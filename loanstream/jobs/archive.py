@@ -50,7 +50,7 @@ def migrate(spark: SparkSession, old_path: str, new_path: str) -> DataFrame:
     old, new = Archive(spark, old_path), Archive(spark, new_path)
     if new.has_numbered_batches():
         raise ValueError(f"{new.root} holds batch_<n> folders, whose rows would then count twice")
-    if not old.root.exists() or (old.root.has_data() and not old.has_numbered_batches()):
+    if old.root.required().has_data() and not old.has_numbered_batches():
         raise FileNotFoundError(f"no batch_<n> folders in {old.root}")
     source = old.numbered_batches(timed=True).select("batch_id", "written_at", *LOAN_COLUMNS)
     new.write(source, _MIGRATION_LOAD)

@@ -38,7 +38,7 @@ def reconcile_stream_with_batch(
     per_file = math.ceil(direct.line_count / triggers)
     publish_files(spark, input_path, FolderTopic(messages.path, max_messages_per_file=per_file))
 
-    per_trigger = math.ceil(len(messages.names("part-*")) / triggers)
+    per_trigger = math.ceil(len(messages.names("*/part-*")) / triggers)
     ingest = LoanIngest(spark, f"{work_dir}/ingest", state)
     ingest.drain(FolderTopic(messages.path, max_files_per_trigger=per_trigger))
 

@@ -4,8 +4,6 @@ Every job here identifies a loan by its message's partition and offset and adds
 the archive lacks, so the jobs may cover the same messages and may be repeated.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,7 +83,7 @@ def replay(
         "next_offset",
         F.greatest(F.current_timestamp(), after_last).alias("committed_at"),
     )
-    _append(new_commits, commit_log)
+    commit_log.append(new_commits)
     return summary.drop("committed_at")
 
 
@@ -108,9 +106,4 @@ def _replay_summary(replayed: DataFrame, partitions: DataFrame, state: str) -> D
 
 def _add_rejects(rejects: DataFrame, quarantine: Folder) -> None:
     new = rejects.join(read_quarantine(quarantine), list(MESSAGE_KEY), "left_anti")
-    _append(new.select(*_REJECT_COLUMNS), quarantine)
-
-
-def _append(rows: DataFrame, table: Folder) -> None:
-    """Add rows in a subfolder of their own, so that a failed job's leftovers never join them."""
-    rows.write.parquet(f"{table}/added-{uuid.uuid4().hex}")
+    quarantine.append(new.select(*_REJECT_COLUMNS))

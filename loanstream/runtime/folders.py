@@ -1,8 +1,10 @@
 """Looking at folders on any file system that Spark can reach."""
 
 import copy
+import uuid
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from loanstream.runtime.local_rows import empty_table
 from loanstream.runtime.settings import listing_settings, session_settings
@@ -32,6 +34,12 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def required(self) -> "Folder":
+        """The folder itself. Raises `FileNotFoundError` if it is missing."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
+        return self
+
     def is_file(self) -> bool:
         return self._file_system.isFile(self._location)
 
@@ -71,6 +79,11 @@ class Folder:
         """`discard` the folder when the application ends."""
         self._file_system.deleteOnExit(self._location)
 
+    def append(self, rows: DataFrame, max_rows_per_file: int = 0) -> None:
+        """Add rows as Parquet in a new subfolder, where no failed job's leftovers can join them."""
+        writer = rows.write.option("maxRecordsPerFile", max_rows_per_file)
+        writer.parquet(f"{self.path}/added-{uuid.uuid4().hex}")
+
     def replace(self, rows: DataFrame) -> None:
         """Write rows as Parquet, over any earlier attempt, and mark the folder complete."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
@@ -99,3 +112,12 @@ class Folder:
 
     def _matches(self, pattern: str):
         return self._file_system.globStatus((self / pattern)._location) or []
+
+
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader for every new file under a folder.
+
+    By default Spark passes over a file that is a week older than the newest one it has seen, and
+    a file that is moved in keeps its age.
+    """
+    return spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")

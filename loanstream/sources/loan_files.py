@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstream.operators.scans import sum_before, window_scan
-from loanstream.runtime.folders import Folder
+from loanstream.runtime.folders import Folder, file_stream_reader
 from loanstream.runtime.scratch import broadcast_if_small
 from loanstream.schema import LINE_SCHEMA
 
@@ -25,11 +25,10 @@ class LandingFolder:
 
     def stream(self, spark: SparkSession, progress: Folder) -> DataFrame:
         """The lines of each new file, with ``file_id`` and the time it landed as ``arrived_at``."""
-        reader = spark.readStream.option("recursiveFileLookup", True)
+        reader = file_stream_reader(spark)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        # Spark would pass over a file that is much older than the newest one it has seen.
-        text = reader.option("maxFileAge", "36500d").text(self.path)
+        text = reader.text(self.path)
         landed_at = F.col("_metadata.file_modification_time")
         return text.select(_file_id(), _line(), landed_at.alias("arrived_at"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanstream.operators.decoding import utf8_text
 from loanstream.operators.offsets import POSITION_SCHEMA, end_offsets, from_offsets
-from loanstream.runtime.folders import Folder
+from loanstream.runtime.folders import Folder, file_stream_reader
 from loanstream.runtime.local_rows import empty_table
 from loanstream.runtime.scratch import broadcast_if_small
 from loanstream.schema import MESSAGE_SCHEMA
@@ -85,8 +85,7 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, progress: Folder) -> DataFrame:
         """Subscribe to the folder. A start at ``latest`` notes its offsets in ``progress``."""
-        # Spark would pass over a file that is much older than the newest one it has seen.
-        reader = spark.readStream.schema(MESSAGE_SCHEMA).option("maxFileAge", "36500d")
+        reader = file_stream_reader(spark).schema(MESSAGE_SCHEMA)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         elif self.max_bytes_per_trigger:
@@ -101,7 +100,7 @@ class FolderTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All the messages published so far."""
-        return Folder(spark, self.path).read(MESSAGE_SCHEMA)
+        return Folder(spark, self.path).required().read(MESSAGE_SCHEMA)
 
     def publish(self, messages: DataFrame) -> None:
         """Append each ``msg_key`` and ``msg_value``. One publisher at a time.
@@ -126,8 +125,7 @@ class FolderTopic:
             F.current_timestamp().alias("created_at"),
             F.current_timestamp().alias("arrived_at"),
         )
-        writer = stamped.write.option("maxRecordsPerFile", self.max_messages_per_file)
-        writer.mode("append").parquet(self.path)
+        folder.append(stamped, self.max_messages_per_file)
 
     def _stream_path(self, spark: SparkSession) -> str:
         """A file stream watches folders or patterns, so a lone file is given as a pattern."""

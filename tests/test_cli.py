@@ -23,7 +23,7 @@ def run(spark, capsys, tmp_path):
 def test_a_file_goes_from_publisher_to_archive(run, tmp_path):
     assert "$9500.00" in run("totals {0}/files --state ca")
     run("publish {0}/files --folder {0}/topic")
-    assert "$9500.00" in run("ingest {0}/out --folder {0}/topic --drain")
+    assert "$9500.00" in run("ingest {0}/out --folder {0}/topic --max-files 1 --drain")
     run("verify {0}/out")
     assert run("preview {0}/out/loans").count("36 months") == 2
 

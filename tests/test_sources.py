@@ -65,6 +65,11 @@ def test_a_folder_topic_continues_its_offsets(spark, tmp_path):
     assert found == [(0, 0, "a"), (0, 1, None), (0, 2, ""), (0, 3, "a")]
 
 
+def test_a_missing_folder_topic_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        FolderTopic(str(tmp_path / "absent")).read(spark)
+
+
 def test_a_kafka_subscription_starts_at_the_latest_offset():
     assert KafkaTopic("broker:9092", "loans", max_messages_per_trigger=500).stream_options() == {
         "kafka.bootstrap.servers": "broker:9092",
