@@ -18,7 +18,6 @@ from loanstream.operators.scans import (
 from loanstream.runtime.scratch import broadcast_if_small
 from loanstream.schema import HEADER_MARKER, LINE_KEY, LOAN_COLUMNS, LOAN_POSITIONS
 
-_BROADCAST_FILE_IDS = 2_000_000
 
 
 def rejoin_broken_lines(lines: DataFrame, block_size: int = BLOCK_POSITIONS) -> DataFrame:
@@ -104,7 +103,7 @@ def _with_positions(lines: DataFrame, block_size: int) -> DataFrame:
     """
     fixed, own = F.lit(list(LOAN_POSITIONS.values())), F.col("own_positions")
     departing = _mark_headers(lines).where(own != fixed).select("file_id").distinct()
-    drifted = broadcast_if_small(departing, _BROADCAST_FILE_IDS)
+    drifted = broadcast_if_small(departing)
     followed = block_scan(
         _mark_headers(lines.join(drifted, "file_id", "left_semi")),
         ["file_id"],

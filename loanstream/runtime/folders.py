@@ -2,6 +2,7 @@
 
 import copy
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -71,6 +72,15 @@ class Folder:
         """Create an empty marker file in the folder."""
         self._file_system.createNewFile((self / name)._location)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create the path as a file with that content."""
+        with closing(self._file_system.create(self._location, False)) as stream:
+            stream.write(content)
+
+    def size(self) -> int:
+        """The bytes of all files under the path."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
     def discard(self) -> None:
         """Remove the folder. Only for folders that the caller itself wrote in this run."""
         self._file_system.delete(self._location, True)

@@ -5,14 +5,18 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from loanstream.runtime.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 16 << 20
+
+_ROW_OVERHEAD_BYTES = 32
 
 _scoped_folders: ContextVar[list[Folder] | None] = ContextVar("scoped_folders", default=None)
 
@@ -22,13 +26,17 @@ def new_scratch(spark: SparkSession, label: str) -> str:
 
     It lasts until the application ends or, if made inside a `scratch_scope`, until that does.
     """
-    folder = Folder(spark, f"{_shared_root(spark)}/loanstream-{label}-{uuid.uuid4().hex}")
-    folder.create()
     scope = _scoped_folders.get()
     if scope is None:
-        folder.discard_on_exit()
-    else:
-        scope.append(folder)
+        return application_scratch(spark, label)
+    scope.append(_new_folder(spark, label))
+    return scope[-1].path
+
+
+def application_scratch(spark: SparkSession, label: str) -> str:
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    folder = _new_folder(spark, label)
+    folder.discard_on_exit()
     return folder.path
 
 
@@ -60,10 +68,11 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, written.get["row_count"]
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Prepare a lookup table for a join: broadcast up to ``max_rows`` rows, shuffled beyond."""
-    table, row_count = materialize_counted(rows)
-    return F.broadcast(table) if row_count <= max_rows else table
+def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Prepare a lookup table for a join: broadcast up to ``max_bytes`` in memory, else shuffled."""
+    written = Observation()
+    table = materialize(rows.observe(written, F.sum(_row_bytes(rows)).alias("bytes")))
+    return F.broadcast(table) if (written.get["bytes"] or 0) <= max_bytes else table
 
 
 @contextmanager
@@ -76,6 +85,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    size = F.lit(_ROW_OVERHEAD_BYTES + 8 * len(rows.columns)).cast("long")
+    for field in rows.schema:
+        if not isinstance(field.dataType, NumericType | BooleanType | TimestampType | DateType):
+            size += F.coalesce(F.octet_length(rows[field.name].cast("string")), F.lit(0))
+    return size
+
+
+def _new_folder(spark: SparkSession, label: str) -> Folder:
+    folder = Folder(spark, f"{_shared_root(spark)}/loanstream-{label}-{uuid.uuid4().hex}")
+    folder.create()
+    return folder
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -83,5 +106,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="loanstream-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="loanstream-")

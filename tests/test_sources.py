@@ -1,3 +1,4 @@
+import tempfile
 """Text files, topics, archive layouts and scratch space."""
 
 import gzip
@@ -123,7 +124,8 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING, None)
     first, second = new_scratch(spark, "test"), new_scratch(spark, "test")
     assert first != second
-    assert first.startswith(shared or spark.sparkContext.getCheckpointDir())
+    assert first.startswith(shared or tempfile.gettempdir())
+    assert spark.sparkContext.getCheckpointDir() == shared
 
 
 def test_a_scope_removes_only_the_scratch_space_made_in_it(spark):
@@ -142,8 +144,11 @@ def test_a_cluster_gets_no_machine_local_scratch_space():
         new_scratch(cluster, "test")
 
 
-@pytest.mark.parametrize(("max_rows", "broadcast"), [(10, True), (9, False)])
-def test_a_lookup_table_is_broadcast_only_when_small(spark, capsys, max_rows, broadcast):
+@pytest.mark.parametrize(
+    ("rows", "text_length", "broadcast"), [(10, 10, True), (1000, 0, False), (2, 5000, False)]
+)
+def test_a_lookup_table_is_broadcast_only_when_small(spark, capsys, rows, text_length, broadcast):
+    lookup = spark.range(rows).selectExpr("id", f"repeat('x', {text_length}) AS state")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id").explain()
+        spark.range(100).join(broadcast_if_small(lookup, 10_000), "id").explain()
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == broadcast
