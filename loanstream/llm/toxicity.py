@@ -2,8 +2,9 @@
 
 A word's vector is the sum of the embeddings of two hashes, of the word and of its first letters, so
 inflected forms share what is learnt. Filters of several widths slide over the whole text, and each
-passes on its strongest response: an insult counts the same in a long text as in a short one.
-The score depends on the text alone. The threshold that flags it is calibrated for each language.
+passes on its two strongest responses (k-max pooling). So abuse counts the same in a long text as in
+a short one, and can be told from a single stray word. The score depends on the text alone, and the
+threshold that flags it is calibrated for each language.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +32,7 @@ DEFAULT_THRESHOLD = 0.5
 
 _EDGE_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”‘’…"
 _STEM_LETTERS = 4
+_POOLED = 2
 _WINDOWS_AT_ONCE = 1 << 15
 _SCORE_BINS = 100
 
@@ -44,11 +45,11 @@ class Training:
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 6
     embeddings: int = 1 << 17
-    steps: int = 400
+    steps: int = 300
     batch_rows: int = 32
     rate: float = 0.01
     embedding_rate: float = 0.5
-    word_dropout: float = 0.3
+    word_dropout: float = 0.1
     sample: SampleBound = SampleBound()
     seed: int = 0
 
@@ -70,10 +71,10 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> np.ndarray:
         hashes, codes = _hashed_words(texts)
         vectors = self.embeddings[self.rows(hashes)].sum(axis=1)
-        pooled = np.zeros((len(texts), len(self.weights)))
+        pooled = np.zeros((len(texts), *self.weights.shape))
         for responses, text in zip(pooled, codes, strict=True):
             responses[:] = self.strongest(vectors, text)[0]
-        return sigmoid(np.maximum(pooled + self.filter_biases, 0) @ self.weights + self.bias)
+        return self.probabilities(pooled)
 
     def rows(self, hashes: np.ndarray) -> np.ndarray:
         """The embedding row of each hash."""
@@ -82,20 +83,29 @@ class ToxicityModel:
         return np.where(known, rows, len(self.keys)).astype(np.int32)
 
     def strongest(self, vectors: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's greatest response to ``vectors[codes]``, and where its window starts."""
+        """Each filter's greatest responses to ``vectors[codes]``, and where their windows start."""
         width, dimensions, count = self.filters.shape
-        best, places = np.full(count, -np.inf), np.zeros(count, np.int64)
+        each, found, places = np.arange(count), [], []
         for start in range(0, max(len(codes), 1), _WINDOWS_AT_ONCE):
             part = codes[start : start + _WINDOWS_AT_ONCE + width - 1]
-            starts = min(max(len(part), 1), _WINDOWS_AT_ONCE)
+            starts = min(max(len(part), _POOLED), _WINDOWS_AT_ONCE)
             padded = np.zeros((starts + width - 1, dimensions), np.float32)
-            padded[: len(part)] = vectors[part]
-            windows = sliding_window_view(padded.ravel(), width * dimensions)[::dimensions]
-            responses = self.filters.reshape(-1, count).T @ np.ascontiguousarray(windows).T
-            better = responses.max(axis=1) > best
-            best[better] = responses.max(axis=1)[better]
-            places[better] = start + responses.argmax(axis=1)[better]
-        return best, places
+            padded[: len(part)] = vectors.take(part, axis=0)
+            windows = np.hstack([padded[tap : tap + starts] for tap in range(width)])
+            responses = self.filters.reshape(-1, count).T @ windows.T
+            for _ in range(_POOLED):
+                best = responses.argmax(axis=1)
+                found.append(responses[each, best])
+                places.append(start + best)
+                responses[each, best] = -np.inf
+        order = np.argsort(-np.array(found), axis=0, kind="stable")[:_POOLED]
+        return np.array(found)[order, each], np.array(places)[order, each]
+
+    def hidden(self, pooled: np.ndarray) -> np.ndarray:
+        return np.maximum(pooled + self.filter_biases, 0)
+
+    def probabilities(self, pooled: np.ndarray) -> np.ndarray:
+        return sigmoid(np.einsum("bkf,kf->b", self.hidden(pooled), self.weights) + self.bias)
 
 
 def fit_toxicity(
@@ -165,7 +175,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, training: Training = Training
 
 
 def train(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityModel:
-    """Minimise the log loss by gradient descent through each filter's strongest window."""
+    """Minimise the log loss by gradient descent through each filter's strongest windows."""
     random = np.random.default_rng(training.seed)
     hashed = [
         hashes[text]
@@ -178,16 +188,16 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityMo
     for _ in range(training.steps if 0 < labels.sum() < len(labels) else 0):
         batch = random.integers(len(labels), size=training.batch_rows)
         rows = np.stack([_strongest_rows(model, examples[i], training, random) for i in batch])
-        windows = model.embeddings[rows].sum(axis=3)
-        responses = np.einsum("bfwd,wdf->bf", windows, model.filters) + model.filter_biases
-        hidden = np.maximum(responses, 0)
-        error = (sigmoid(hidden @ model.weights + model.bias) - labels[batch]) / len(batch)
-        blame = error[:, None] * model.weights * (responses > 0)
-        to_windows = np.einsum("bf,wdf->bfwd", blame, model.filters)[:, :, :, None, :]
+        windows = model.embeddings[rows].sum(axis=-2)
+        pooled = np.einsum("bkfwd,wdf->bkf", windows, model.filters)
+        error = (model.probabilities(pooled) - labels[batch]) / len(batch)
+        blame = error[:, None, None] * model.weights * (model.hidden(pooled) > 0)
+        to_windows = np.einsum("bkf,wdf->bkfwd", blame, model.filters)[..., None, :]
         np.subtract.at(model.embeddings, rows, training.embedding_rate * to_windows)
         model.embeddings[-1] = 0
-        to_filters = np.einsum("bf,bfwd->wdf", blame, windows) * live_taps
-        dense.step([to_filters, blame.sum(axis=0), error @ hidden, error.sum(keepdims=True)])
+        to_filters = np.einsum("bkf,bkfwd->wdf", blame, windows) * live_taps
+        to_weights = np.einsum("b,bkf->kf", error, model.hidden(pooled))
+        dense.step([to_filters, blame.sum(axis=(0, 1)), to_weights, error.sum(keepdims=True)])
     return model
 
 
@@ -224,7 +234,7 @@ def _initial_model(
         embeddings,
         (filters * live_taps).astype(np.float32),
         filter_biases=np.zeros(len(widths)),
-        weights=np.full(len(widths), 2 / len(widths)),
+        weights=np.full((_POOLED, len(widths)), 1 / len(widths)),
         bias=np.array([prior_logit(labels)]),
     )
     return model, live_taps
@@ -250,9 +260,10 @@ def _word_evidence(
 def _strongest_rows(
     model: ToxicityModel, rows: np.ndarray, training: Training, random: np.random.Generator
 ) -> np.ndarray:
-    """The embedding rows under each filter's strongest window, after dropping some words."""
+    """The embedding rows under each filter's strongest windows, after dropping some words."""
     width, unknown = len(model.filters), len(model.keys)
     rows = np.where(random.random(rows.shape) < training.word_dropout, unknown, rows)
-    vectors = model.embeddings[rows[:, 0]] + model.embeddings[rows[:, 1]]
+    vectors = np.add(*model.embeddings.take(rows.T, axis=0))
     _, places = model.strongest(vectors, np.arange(len(rows)))
-    return np.vstack([rows, np.full((width, 2), unknown)])[places[:, None] + np.arange(width)]
+    padded = np.vstack([rows, np.full((width + _POOLED, 2), unknown)])
+    return padded[places[..., None] + np.arange(width)]
