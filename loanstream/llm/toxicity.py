@@ -33,6 +33,7 @@ DEFAULT_THRESHOLD = 0.5
 _EDGE_PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»“”‘’…"
 _STEM_LETTERS = 4
 _POOLED = 2
+_PRIOR_TEXTS = 3
 _WINDOWS_AT_ONCE = 1 << 15
 _SCORE_BINS = 100
 
@@ -243,18 +244,33 @@ def _initial_model(
 def _word_evidence(
     hashed: list[np.ndarray], labels: np.ndarray, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest hashes of two or more texts, and how surely their texts are toxic, 0 to 1."""
+    """The commonest hashes of two or more texts, and how surely each marks label 1, from 0 to 1.
+
+    A toxic text counts less for a word if it holds another that is far more telling, since that
+    one explains the label and the first may be there by chance.
+    """
     present = [np.unique(hashes) for hashes in hashed]
     flat = np.concatenate([np.empty(0, np.uint64), *present])
     keys, holders = np.unique(flat, return_counts=True)
     chosen = np.sort(np.argsort(-holders, kind="stable")[: min(limit, (holders > 1).sum())])
-    keys, holders, toxic = keys[chosen], holders[chosen], np.zeros(len(chosen) + 1)
-    for hashes, label in zip(present, labels, strict=True):
-        if label:
-            toxic[np.searchsorted(keys, np.intersect1d(keys, hashes, assume_unique=True))] += label
-    base = sigmoid(prior_logit(labels))
-    share = (toxic[:-1] + 3 * base) / (holders + 3)
-    return keys, np.maximum((share - base) / (1 - base), 0) ** 2
+    keys, holders, base = keys[chosen], holders[chosen], sigmoid(prior_logit(labels))
+    toxic_texts = [
+        np.searchsorted(keys, np.intersect1d(keys, hashes, assume_unique=True))
+        for hashes, label in zip(present, labels, strict=True)
+        if label > 0.5
+    ]
+
+    def evidence(counts: np.ndarray) -> np.ndarray:
+        share = (counts + _PRIOR_TEXTS * base) / (holders + _PRIOR_TEXTS)
+        return np.maximum((share - base) / (1 - base), 0) ** 2
+
+    counts, credits = np.zeros((2, len(keys)))
+    for words in toxic_texts:
+        counts[words] += 1
+    strength = evidence(counts)
+    for words in toxic_texts:
+        credits[words] += np.minimum(1.2 * strength[words] / strength[words].max(initial=1e-9), 1)
+    return keys, evidence(credits)
 
 
 def _strongest_rows(
