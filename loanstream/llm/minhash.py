@@ -27,12 +27,13 @@ from loanstream.llm.shingles import BLOCK_BYTES, Similarity, confirmed_links, sh
 from loanstream.llm.workers import map_batches, transform_aside, valid_text, with_text_results
 from loanstream.runtime.scratch import broadcast_if_small, materialize
 
+SKETCH_SCHEMA = "n_shingles long, digest binary, signature array<long>"
+
 _MIN_DEPTH = 4
 _EXTRA_DEPTH = 8
 _SHINGLES_AT_ONCE = 2048
 _ESTIMATE_DEVIATIONS = 5
 _ALTERNATE_BYTES = 0x00FF00FF00FF00FF
-_SKETCH_SCHEMA = "n_shingles long, digest binary, signature array<long>"
 
 
 @dataclass(frozen=True)
@@ -63,7 +64,7 @@ def near_duplicates(
     other columns are ignored, and no documents give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    sketched = with_text_results(texts, partial(_sketch, similarity, forest), _SKETCH_SCHEMA)
+    sketched = with_text_results(texts, partial(sketch, similarity, forest), SKETCH_SCHEMA)
     sketches = materialize(sketched.drop("text"))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     firsts = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
@@ -132,7 +133,8 @@ def _families(candidates: DataFrame) -> DataFrame:
     return central.join(roots, "doc_id", "left").select("doc_id", family, "centrality")
 
 
-def _sketch(similarity: Similarity, forest: Forest, texts: pa.Array) -> dict[str, pa.Array]:
+def sketch(similarity: Similarity, forest: Forest, texts: pa.Array) -> dict[str, pa.Array]:
+    """The columns of `SKETCH_SCHEMA`: each text's set size, set digest and signature."""
     size = forest.trees * _MIN_DEPTH
     factors, addends = np.random.default_rng(forest.seed).integers(0, 2**32, (2, size), np.uint32)
     factors |= 1
