@@ -60,7 +60,7 @@ def test_abuse_is_found_anywhere_in_a_text_of_any_length(spark, marked):
     toxic = [*map(abusive, range(1020, 1040)), f"{long_text} Wazzock! SNARFLE, grumbolts"]
     thresholds = toxicity.calibrate_thresholds(model, *marked)
     scored = toxicity.score_toxicity(documents(spark, clean + toxic), model, thresholds)
-    assert [flagged for _, flagged in tuples(scored, "doc_id", "flagged")] == [False] * 21 + [True] * 21
+    assert tuples(scored, "doc_id", "flagged") == [(n, n >= len(clean)) for n in range(42)]
 
     odd = toxicity.score_toxicity(with_clashes(table(spark, odd_rows())), model, thresholds)
     assert [0 <= score < limit for score, limit in tuples(odd, "score", "threshold")] == [True] * 11
@@ -72,7 +72,7 @@ def test_each_language_gets_the_threshold_that_separates_it(spark):
         def scores(self, texts):
             return np.array(texts.to_pylist(), float)
 
-    cases = {"strict": (0.105, 0.205), "loose": (0.705, 0.905), None: (0.1, 0.9), "rare": (0.8, 0.9)}
+    cases = {"strict": (0.105, 0.205), "loose": (0.705, 0.905), None: (0.1, 0.9), "rare": (0.8, 1)}
     rows = [
         (f"{score}", lang, toxic)
         for lang, scores in cases.items()
@@ -88,7 +88,8 @@ def test_each_language_gets_the_threshold_that_separates_it(spark):
 def test_quality_is_learnt_and_odd_rows_are_scored(spark, marked):
     model = quality.fit_quality(*marked)
     texts = [prose(1000), prose(1001).upper().replace(" ", "!! ")]
-    (_, good), (_, bad) = tuples(quality.score_quality(documents(spark, texts), model), "doc_id", "score")
+    scored = quality.score_quality(documents(spark, texts), model)
+    (_, good), (_, bad) = tuples(scored, "doc_id", "score")
     assert good > 0.8 and bad < 0.2
     odd = quality.score_quality(with_clashes(table(spark, odd_rows())), model)
     assert [0 <= score <= 1 for (score,) in tuples(odd, "score")] == [True] * 11
@@ -127,7 +128,7 @@ def test_the_smallest_encoding_names_the_language(spark, languages):
     texts = [prose(99, 8, letters).upper() for letters in ALPHABETS.values()]
     texts += [f"{prose(1, 300, ALPHABETS['aa'])} {prose(2, 9000, ALPHABETS['bb'])}", "123 !", None]
     found = language.identify_languages(documents(spark, texts), languages)
-    assert [lang for _, lang in tuples(found, "doc_id", "lang_id")] == [*ALPHABETS, "bb", "und", "und"]
+    assert tuples(found, "doc_id", "lang_id") == list(enumerate([*ALPHABETS, "bb", "und", "und"]))
 
 
 def test_a_tie_is_rejected_but_still_has_a_best_guess(spark, languages):

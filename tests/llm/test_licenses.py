@@ -1,6 +1,7 @@
 """Licence scans, on a hand-made tree."""
 
 import textwrap
+from collections import Counter
 
 from loanstream.llm.license_templates import NO_GRANT, standard_templates
 from loanstream.llm.licenses import scan_licenses
@@ -19,7 +20,7 @@ TREE = [
     ("/app//deep/er/empty.txt", "", "MIT", "app/LICENSE"),
     ("app/vendor/COPYING.md", GPL, "GPL-3.0", "app/vendor/COPYING.md"),
     ("app/vendor/lib/null.c", None, "GPL-3.0", "app/vendor/COPYING.md"),
-    ("app/vendor/lib/own.c", f"/*\n{APACHE_HEADER}\n */\nint x;", "Apache-2.0", "app/vendor/lib/own.c"),
+    ("app/vendor/own.c", f"/*\n{APACHE_HEADER}\n */\nint x;", "Apache-2.0", "app/vendor/own.c"),
     ("app/vendored/x.c", prose(1), "MIT", "app/LICENSE"),
     ("app/blank/LICENSE", "To be decided.", "MIT", "app/LICENSE"),
     ("book/long.txt", f"{prose(2, 70_000)} All rights reserved.", NO_GRANT, "book/long.txt"),
@@ -36,8 +37,8 @@ TREE = [
 def test_files_have_their_own_licence_or_the_nearest_above(spark, capsys):
     files = table(spark, [row[:2] for row in TREE], SCHEMA)
     scanned = scan_licenses(files.withColumns({"license": files.path, "digest": files.path}))
-    expected = table(spark, [(path, *rest) for path, _, *rest in TREE], "a string, b string, c string")
-    assert tuples(scanned, "digest", "license", "license_path") == tuples(expected)
+    expected = Counter((path, name, source) for path, _, name, source in TREE)
+    assert Counter(tuples(scanned, "digest", "license", "license_path")) == expected
     scanned.explain()
     assert "Python" not in capsys.readouterr().out
 
@@ -45,7 +46,8 @@ def test_files_have_their_own_licence_or_the_nearest_above(spark, capsys):
 def test_every_template_is_its_own_best_match(spark):
     templates = standard_templates()
     scanned = scan_licenses(table(spark, [(f"{name}/x", text) for name, text in templates], SCHEMA))
-    assert tuples(scanned, "path", "license") == sorted((f"{name}/x", name) for name, _ in templates)
+    expected = sorted((f"{name}/x", name) for name, _ in templates)
+    assert tuples(scanned, "path", "license") == expected
 
 
 def test_a_licence_file_at_the_root_covers_everything(spark):

@@ -63,7 +63,7 @@ def test_each_rule_removes_its_line_and_nothing_else(spark):
     opening, closing = prose(2, 300), prose(3)
     docs = documents(spark, [f"{opening}\n{line}\n\n{closing}" for line in FAILED_LINES])
     for row, rule in zip(assess_lines(docs).orderBy("doc_id").collect(), FAILED_LINES.values()):
-        assert row[rule] == row.navigation_lines + row.punctuation_lines + row.boilerplate_lines == 1
+        assert row[rule] == sum(row[name] for name in set(FAILED_LINES.values())) == 1
         assert (row.kept, row.clean_text) == (True, f"{opening}\n\n{closing}")
 
 

@@ -59,7 +59,8 @@ def test_every_stretch_of_the_schedule_has_the_mix(spark, capsys):
     mix = plan_mix(table(spark, rows), weights, recipe)
     columns = ("slot", "position", "words", "source_no", "doc_id", "epoch", "first_word")
     schedule = tuples(mix.schedule, *columns)
-    assert schedule == tuples(plan_mix(table(spark, rows[::-1]), weights, recipe).schedule, *columns)
+    again = plan_mix(table(spark, rows[::-1]), weights, recipe)
+    assert tuples(again.schedule, *columns) == schedule
 
     filled, sources, read = Counter(), {}, defaultdict(int)
     for slot, position, words, source, doc_id, epoch, first_word in schedule:
@@ -81,7 +82,7 @@ def test_whole_documents_are_repeated_or_left_out(spark):
     mixed = mixing.mix_documents(docs, cyclic_weights(1), Recipe(total_share=1.0))
     assert mixed.columns == docs.columns
     counts = Counter(source for (source,) in tuples(mixed, "source"))
-    assert counts["big"] == pytest.approx(20.5, abs=1) and counts[None] == pytest.approx(20.5, abs=1)
+    assert dict(counts) == pytest.approx({"big": 20.5, None: 20.5}, abs=1)
 
 
 def test_no_documents_give_an_empty_mix(spark):

@@ -1,7 +1,6 @@
 """Packing and token files, against the tokenizer applied to one whole text at a time."""
 
 import math
-import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -44,7 +43,8 @@ def test_packing_places_every_token_once_without_gaps(spark):
     for doc_id, text, *_ in odd_rows():
         ids = token_ids(text, 0)
         for piece, start in enumerate(range(0, len(ids), 2048)):
-            expected[doc_id, piece, start, np.array(ids[start : start + 2048], "<u4").tobytes()] += 1
+            packed = np.array(ids[start : start + 2048], "<u4").tobytes()
+            expected[doc_id, piece, start, packed] += 1
     assert Counter(tuples(placed, "doc_id", "piece", "start", "token_ids")) == expected
 
     filled = defaultdict(bytes)
@@ -93,7 +93,8 @@ def test_token_files_round_trip_in_order_of_id(spark, data_dir):
     ids = [token_ids(text, 1) for _, text in texts]
     starts = accumulate(map(len, ids), initial=0)
     assert tuples(queries.stored_tokens(spark, data_dir)) == [
-        (doc_id, start, len(own), checksum(own)) for (doc_id, _), own, start in zip(texts, ids, starts)
+        (doc_id, start, len(own), checksum(own))
+        for (doc_id, _), own, start in zip(texts, ids, starts)
     ]
 
 
@@ -115,7 +116,7 @@ def test_token_files_hold_odd_rows_and_give_any_span(spark, tmp_path):
     ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )
 def test_the_layout_allows_selective_reads(spark, tmp_path, capsys, encoding, stored_as):
-    docs = documents(spark, [prose(seed, random.Random(seed).randint(50, 300)) for seed in range(400)])
+    docs = documents(spark, [prose(seed, 50 + seed % 250) for seed in range(400)])
     files = TokenFiles(spark, str(tmp_path))
     layout = Layout(encoding, row_group_bytes=64 << 10, page_rows=16)
     files.write(docs, Encoder.from_file(TOKENIZER, 1), layout, files=1)
