@@ -1,5 +1,5 @@
 SELECT file_id, line_no,
-       len(string_split(repaired, ',"')) AS piece_count,
+       CASE WHEN tokens = [''] AND line <> '' THEN 0 ELSE len(tokens) END AS piece_count,
        len(tokens) >= 52 AS complete
 FROM classified
 WHERE side = 'file'

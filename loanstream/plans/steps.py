@@ -42,11 +42,12 @@ def strip_letter_comma(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of pieces that every repaired line splits into, and whether they make a record."""
-    split = F.col(parsing.TOKENS)
+    """The pieces of every repaired line, less empty ones at its end, and if they make a record."""
+    split, line = F.col(parsing.TOKENS), F.col("line")
+    pieces = F.when(line == "", 1).otherwise(tokens.token_count(tokens.repair_commas(line)))
     return parsing.split_lines(_lines(spark, data_dir), "line").select(
         *LINE_KEY,
-        F.size(split).cast("long").alias("piece_count"),
+        pieces.cast("long").alias("piece_count"),
         parsing.SPLIT.is_complete(split).alias("complete"),
     )
 

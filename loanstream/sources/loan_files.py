@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanstream.operators.scans import sum_before, window_scan
 from loanstream.runtime.folders import Folder, file_stream_reader
-from loanstream.runtime.scratch import broadcast_if_small
+from loanstream.runtime.scratch import broadcast_if_small, materialize
 from loanstream.schema import LINE_SCHEMA
 
 
@@ -36,7 +36,7 @@ class LandingFolder:
 def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
     """Read ``file_id``, ``line_no`` and ``line`` from text files or from a table of lines.
 
-    A path that ends in ``.parquet`` is a table. Numbering text files takes one more pass over
+    A path that ends in ``.parquet`` is a table. Numbering text files stores a scratch copy of
     them, which ``numbered=False`` saves by leaving ``line_no`` out.
     """
     if path.rstrip("/").endswith(".parquet"):
@@ -49,16 +49,18 @@ def read_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFra
 def _number_lines(text: DataFrame) -> DataFrame:
     """Number each file's lines without bringing the file into one task.
 
-    A task reads each of its splits from start to end, so row ids are consecutive within a split,
-    and the same whenever the scan runs. Only the line count of each split is exchanged.
+    A task reads each of its splits from start to end, so row ids are consecutive within a split.
+    Splits depend on the cores at hand, so the text is scanned once and stored with them. Only the
+    line count of each split is exchanged.
     """
-    lines = text.select(
+    scanned = text.select(
         _file_id(),
         F.col("_metadata.file_path").alias("part"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_id"),
         _line(),
     )
+    lines = materialize(scanned)
     split_key = ["file_id", "part", "split_start"]
     splits = lines.groupBy(*split_key).agg(
         F.min("row_id").alias("first_row_id"), F.count("*").alias("line_count")
