@@ -1,143 +1,93 @@
 """Each state's typical income, by sigma clipping: drop extreme values until none is left.
 
 The work is done on counts per distinct income, in whole cents and exact integer arithmetic, so an
-income that lies exactly on the limit is never lost to a rounding error. A state with few enough
-distinct incomes is clipped inside one task. Larger ones take one Spark aggregation per step.
+income that lies exactly on the limit is never lost to a rounding error. Each step is one
+aggregation over the states that have not settled yet. Its sums, one row per state, give the next
+limits; only that arithmetic runs in Python, since it outgrows Spark's decimals.
 """
 
 import math
 import sys
-from bisect import bisect_left, bisect_right
-from itertools import accumulate
-from typing import NamedTuple
+from collections.abc import Iterator
+from decimal import Decimal
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstream.functions.text import category
 from loanstream.operators.columns import with_numbers
-from loanstream.runtime.local_rows import local_table
-from loanstream.runtime.scratch import materialize_counted
+from loanstream.runtime.scratch import broadcast_if_small, materialize
 from loanstream.schema import AMOUNT
 
 DEVIATIONS = 3
-VALUES_PER_TASK = 2_000_000
-
-_RESULT_TYPES = {
-    "state": "string",
-    "input_count": "bigint",
-    "kept_count": "bigint",
-    "rounds": "bigint",
-    "mean_income": "double",
-    "max_cents": "bigint",
-}
-_RESULT_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _RESULT_TYPES.items())
+
+_STEP_SCHEMA = (
+    "state string, size bigint, mean_income double, low bigint, high bigint, settled boolean"
+)
 # A square of cents can overflow a decimal, so squares are summed in parts of nine digits.
 _PART = 10**9
 
-# Lets tasks run `_clip_in_task` on executors where this package is not installed.
+# Lets tasks run `_next_limits` on executors where this package is not installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-class _Kept(NamedTuple):
-    """The incomes of one state that are still kept, in cents."""
-
-    size: int
-    total: int
-    squares: int
-    lowest: int
-    highest: int
-
-    def next_range(self) -> tuple[int, int] | None:
-        """The range that survives one more step; None if that step would remove nothing."""
-        reach = math.isqrt(DEVIATIONS**2 * (self.size * self.squares - self.total**2))
-        low = max(self.lowest, -((reach - self.total) // self.size))
-        high = min(self.highest, (self.total + reach) // self.size)
-        return None if (low, high) == (self.lowest, self.highest) else (low, high)
-
-    def result(self, state: str, input_count: int, steps: int) -> tuple:
-        """The state's row in the result, if this is what is finally kept."""
-        return state, input_count, self.size, steps, self.total / (100 * self.size), self.highest
-
-
-def clipped_incomes(loans: DataFrame, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
+def clipped_incomes(loans: DataFrame) -> DataFrame:
     """Per state, the incomes left once none is more than three deviations from their mean."""
     cents = (F.col("income") * 100).cast("long")
-    counts, value_count = materialize_counted(
+    counts = materialize(
         with_numbers(loans, income="annual_income")
         .where(F.col("income") > 0)
         .groupBy(category("address_state").alias("state"), cents.alias("cents"))
         .count()
     )
-    large = _large_states(counts, values_per_task) if value_count > values_per_task else []
-    in_task = counts.where(~F.col("state").isin(large)).groupBy("state")
-    results = in_task.applyInArrow(_clip_in_task, _RESULT_SCHEMA)
-    if large:
-        results = results.unionByName(_clip_across_tasks(counts.where(F.col("state").isin(large))))
-    max_income = (F.col("max_cents").cast("decimal(20,0)") / 100).cast(AMOUNT)
-    return results.withColumns(
-        {"rounds": F.col("rounds").cast("int"), "max_income": max_income}
-    ).drop("max_cents")
-
-
-def _large_states(counts: DataFrame, values_per_task: int) -> list[str]:
-    sizes = counts.groupBy("state").agg(F.count("*").alias("values"))
-    return [row.state for row in sizes.where(F.col("values") > values_per_task).collect()]
-
-
-def _clip_in_task(table: pa.Table) -> pa.Table:
-    """Clip one state. With running sums over its sorted incomes, a step is two binary searches."""
-    table = table.sort_by("cents")
-    cents, counts = table["cents"].to_pylist(), table["count"].to_pylist()
-    sums = [
-        list(accumulate((n * value**power for value, n in zip(cents, counts)), initial=0))
-        for power in range(3)
-    ]
-
-    def within(low: int, high: int) -> _Kept:
-        start, end = bisect_left(cents, low), bisect_right(cents, high)
-        return _Kept(*(run[end] - run[start] for run in sums), cents[start], cents[end - 1])
-
-    kept, steps = within(cents[0], cents[-1]), 0
-    while survivors := kept.next_range():
-        kept, steps = within(*survivors), steps + 1
-    row = kept.result(table["state"][0].as_py(), sum(counts), steps)
-    return pa.Table.from_pylist([dict(zip(_RESULT_TYPES, row))])
-
-
-def _clip_across_tasks(counts: DataFrame) -> DataFrame:
-    """Clip a few very large states together, collecting one row of sums per state and step."""
-    spark = counts.sparkSession
-    unsettled = _sums_by_state(counts)
-    input_counts = {state: kept.size for state, kept in unsettled.items()}
-    results, steps = [], 0
+    kept, steps = counts, []
     while True:
-        ranges = []
-        for state, kept in unsettled.items():
-            if survivors := kept.next_range():
-                ranges.append((state, *survivors))
-            else:
-                results.append(kept.result(state, input_counts[state], steps))
-        if not ranges:
-            return local_table(spark, results, _RESULT_SCHEMA)
-        # Only states with more than `values_per_task` distinct incomes are listed here.
-        limits = F.broadcast(local_table(spark, ranges, "state string, low bigint, high bigint"))
-        inside = counts.join(limits, "state").where("cents BETWEEN low AND high")
-        unsettled, steps = _sums_by_state(inside), steps + 1
-
-
-def _sums_by_state(counts: DataFrame) -> dict[str, _Kept]:
+        step = materialize(_sums_by_state(kept).mapInArrow(_next_limits, _STEP_SCHEMA))
+        steps.append(step)
+        limits = step.where("NOT settled").select("state", "low", "high")
+        if limits.isEmpty():
+            break
+        kept = counts.join(broadcast_if_small(limits), "state").where("cents BETWEEN low AND high")
+
+    def final(column: str) -> Column:
+        return F.max(F.when(F.col("settled"), F.col(column)))
+
+    return reduce(DataFrame.union, steps).groupBy("state").agg(
+        F.max("size").alias("input_count"),
+        final("size").alias("kept_count"),
+        (F.count("*") - 1).cast("int").alias("rounds"),
+        final("mean_income").alias("mean_income"),
+        (final("high").cast("decimal(20,0)") / 100).cast(AMOUNT).alias("max_income"),
+    )
+
+
+def _sums_by_state(counts: DataFrame) -> DataFrame:
     cents, weight = F.col("cents"), F.col("count").cast("decimal(18,0)")
     upper, lower = F.call_function("div", cents, F.lit(_PART)), cents % _PART
     terms = [F.lit(1), cents, upper * upper, upper * lower, lower * lower]
-    sums = counts.groupBy("state").agg(
-        F.min(cents), F.max(cents), *(F.sum(weight * term) for term in terms)
-    )
-    kept = {}
-    for state, lowest, highest, *parts in sums.collect():
-        size, total, high_part, cross_part, low_part = map(int, parts)
-        squares = high_part * _PART**2 + 2 * cross_part * _PART + low_part
-        kept[state] = _Kept(size, total, squares, lowest, highest)
-    return kept
+    sums = (F.sum(weight * term).alias(f"sum_{place}") for place, term in enumerate(terms))
+    return counts.groupBy("state").agg(F.min(cents), F.max(cents), *sums)
+
+
+def _next_limits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist([_limits(*row.values()) for row in batch.to_pylist()])
+
+
+def _limits(state: str, lowest: int, highest: int, *sums: Decimal) -> dict:
+    """The range of a state's cents that survives one more step, and whether that is all of them."""
+    size, total, high_part, cross_part, low_part = map(int, sums)
+    squares = high_part * _PART**2 + 2 * cross_part * _PART + low_part
+    reach = math.isqrt(DEVIATIONS**2 * (size * squares - total**2))
+    low, high = max(lowest, -((reach - total) // size)), min(highest, (total + reach) // size)
+    return {
+        "state": state,
+        "size": size,
+        "mean_income": total / (100 * size),
+        "low": low,
+        "high": high,
+        "settled": (low, high) == (lowest, highest),
+    }

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanstream.functions.text import category
-from loanstream.runtime.scratch import broadcast_if_small
+from loanstream.runtime.scratch import broadcast_if_small, materialize
 
 ROWS_PER_STATE = 500
 
 _HASH_BITS = 52
+_ROW_KEY = ("state", "row_hash", "check_hash")
 
 
 def stratified_sample(archive: DataFrame, size: int = ROWS_PER_STATE, seed: int = 0) -> DataFrame:
@@ -19,24 +20,43 @@ def stratified_sample(archive: DataFrame, size: int = ROWS_PER_STATE, seed: int
     Every row gets a random waiting time from a hash of its content, and the first to finish are
     drawn, so the sample depends on neither row order nor partitioning. Copies of a row are separate
     candidates, but are counted and not expanded: only the first ``size`` of them could be drawn.
+    The draw is made on hashes alone, and only the rows that it picks are then fetched.
     """
-    columns, state = archive.columns, category("address_state").alias("state")
-    states = broadcast_if_small(archive.groupBy(state).agg(F.count("*").alias("state_rows")))
-    row_hash = F.xxhash64(F.lit(seed), *columns, *(F.col(name).isNull() for name in columns))
-    distinct = archive.groupBy(*columns).agg(F.count("*").alias("copies"))
-    candidates = distinct.withColumns({"state": state, "row_hash": row_hash}).join(states, "state")
+    columns, hashed = archive.columns, with_row_hashes(archive, seed)
+    draws = materialize(drawn_hashes(hashed, size))
+    wanted = broadcast_if_small(draws.select(*_ROW_KEY).distinct())
+    rows = hashed.join(wanted, list(_ROW_KEY), "left_semi").distinct()
+    weight = (F.col("state_rows") / F.least("state_rows", F.lit(size))).alias("weight")
+    return draws.join(rows, list(_ROW_KEY)).select("state", "state_rows", weight, *columns)
+
+
+def with_row_hashes(archive: DataFrame, seed: int) -> DataFrame:
+    """Add the ``state``, and two hashes that together tell different rows apart."""
+    content = [*archive.columns, *(F.col(name).isNull() for name in archive.columns)]
+    return archive.withColumns(
+        {
+            "state": category("address_state"),
+            "row_hash": F.xxhash64(F.lit(seed), *content),
+            "check_hash": F.hash(*content),
+        }
+    )
+
 
+def drawn_hashes(hashed: DataFrame, size: int) -> DataFrame:
+    """The ``state``, ``row_hash`` and ``check_hash`` of each draw, with the ``state_rows``."""
+    states = broadcast_if_small(hashed.groupBy("state").agg(F.count("*").alias("state_rows")))
+    distinct = hashed.groupBy(*_ROW_KEY).agg(F.count("*").alias("copies"))
     last_copy = F.least("copies", F.lit(size)) - 1
-    so_far = Window.partitionBy("state", *columns).orderBy("copy")
-    by_wait = Window.partitionBy("state").orderBy("wait", "row_hash")
-    weight = (F.col("state_rows") / F.least("state_rows", F.lit(size))).alias("weight")
+    so_far = Window.partitionBy(*_ROW_KEY).orderBy("copy")
+    by_wait = Window.partitionBy("state").orderBy("wait", "row_hash", "check_hash")
     return (
-        candidates.where(_may_be_drawn(_gap(F.lit(0)), size))
+        distinct.join(states, "state")
+        .where(_may_be_drawn(_gap(F.lit(0)), size))
         .withColumn("copy", F.explode(F.sequence(F.lit(0), last_copy)))
         .withColumn("wait", F.sum(_gap(F.col("copy"))).over(so_far))
         .withColumn("place", F.row_number().over(by_wait))
         .where(F.col("place") <= size)
-        .select("state", "state_rows", weight, *columns)
+        .select(*_ROW_KEY, "state_rows")
     )
 
 

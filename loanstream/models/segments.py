@@ -1,148 +1,147 @@
 """Borrower segments: k-means on funded amount, income and interest rate.
 
-One run of k-means can settle far from the best answer, and many runs over all loans are too dear.
-So Spark first sums the loans into a grid of bounded size, on which many starts are tried in memory.
-The best one is then refined on all the loans until its centres stand still.
+One run of k-means can settle far from the best answer, so several are started by k-means++ and
+advanced together: each step is one pass over all the loans that serves every run. The runs with the
+larger errors drop out as they go, and the best is followed until its centres stand still.
 """
 
-import numpy as np
+import json
+import math
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstream.operators.columns import with_numbers
 from loanstream.runtime.local_rows import local_table
-from loanstream.runtime.scratch import materialize_counted
+from loanstream.runtime.scratch import materialize, materialize_counted
 
 SEGMENTS = 5
-MAX_CELLS = 30_000
+STARTS = 16
 
 _AXES = ("amount_z", "income_z", "rate_z")
 _SCHEMA = (
     "segment int, amount_z double, income_z double, rate_z double, loan_count bigint, "
     "squared_error double"
 )
-_FIRST_CELL_WIDTH = 0.25
-_ROUNDING_ERROR = 1e-24
-# A grid is fine enough when the error inside its cells is this small a part of the total.
-_GRID_ERROR_SHARE = 0.03
-_STARTS = 16
+_STEPS_PER_HALVING = 3
 _SETTLED = 0.01
+_UNIFORM_BITS = 52
+
+Centres = list[list[float]]
+
+
+class _Segment(NamedTuple):
+    """The loans nearest to one centre."""
+
+    loan_count: int
+    error: float
+    mean: list[float]
 
 
 def segment_borrowers(
-    loans: DataFrame, segments: int = SEGMENTS, seed: int = 0, max_cells: int = MAX_CELLS
+    loans: DataFrame, segments: int = SEGMENTS, seed: int = 0, starts: int = STARTS
 ) -> DataFrame:
     """One row per segment, with its centre in standard deviations, its loans and their error."""
     parsed = with_numbers(loans, amount="funded_amt", income="annual_income", rate="int_rate")
-    stored, size = materialize_counted(
-        parsed.where("amount > 0 AND income > 0 AND rate > 0").select(
+    used = parsed.where("amount > 0 AND income > 0 AND rate > 0")
+    distinct, size = materialize_counted(
+        used.groupBy(
             F.log("amount").alias("amount_z"),
             F.log("income").alias("income_z"),
             F.col("rate").cast("double").alias("rate_z"),
-        )
+        ).agg(F.count("*").alias("loans"))
     )
     rows = []
     if size:
-        points = _standardised(stored)
-        centres = _starting_centres(points, segments, max_cells, np.random.default_rng(seed))
-        rows = _refine(points, centres)
+        points = materialize(_standardised(distinct))
+        rows = _best_run(points, _starts(points, min(segments, size), starts, seed), seed)
     return local_table(loans.sparkSession, rows, _SCHEMA)
 
 
 def _standardised(points: DataFrame) -> DataFrame:
+    def weighted(values: dict[str, Column]) -> list[Column]:
+        return [F.sum(F.col("loans") * values[axis]) / F.sum("loans") for axis in _AXES]
+
+    means = points.agg(*weighted({axis: F.col(axis) for axis in _AXES})).first()
+    gaps = {axis: F.col(axis) - mean for axis, mean in zip(_AXES, means, strict=True)}
+    variances = weighted({axis: gap * gap for axis, gap in gaps.items()})
     # The deviation of a constant can come out as rounding noise instead of 0.
-    summaries = (F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in _AXES)
-    scaled = {
-        axis: (F.col(axis) - mean) / deviation if varies else F.lit(0.0)
-        for axis, (mean, deviation, varies) in zip(_AXES, points.agg(*summaries).first())
-    }
-    return points.withColumns(scaled)
-
-
-def _starting_centres(
-    points: DataFrame, segments: int, max_cells: int, random: np.random.Generator
-) -> np.ndarray:
-    """The best centres for a grid that is fine enough, or else for the finest that fits."""
-    width = _FIRST_CELL_WIDTH
-    while (cells := _grid(points, width, max_cells)) is None:
-        width *= 2
-    while True:
-        means, weights, inner_error = cells[:, :3], cells[:, 3], cells[:, 4].sum()
-        starts = (_k_means(means, weights, segments, random) for _ in range(_STARTS))
-        error, centres = min(starts, key=lambda start: start[0])
-        width /= 4
-        if inner_error <= _GRID_ERROR_SHARE * error + _ROUNDING_ERROR * weights.sum():
-            return centres
-        if (cells := _grid(points, width, max_cells)) is None:
-            return centres
-
-
-def _grid(points: DataFrame, width: float, max_cells: int) -> np.ndarray | None:
-    """Each occupied cell's mean, weight and inner error; None if there are too many cells."""
-    cells = points.groupBy(*(F.floor(F.col(axis) / width) for axis in _AXES)).agg(
-        *(F.avg(axis).alias(axis) for axis in _AXES),
-        F.count("*").cast("double").alias("weight"),
-        (F.count("*") * sum(map(F.var_pop, _AXES))).alias("inner_error"),
+    varying = (F.when(F.min(x) < F.max(x), variance) for x, variance in zip(_AXES, variances))
+    spreads = points.agg(*varying).first()
+    return points.withColumns(
+        {
+            axis: gaps[axis] / math.sqrt(variance) if variance else F.lit(0.0)
+            for axis, variance in zip(_AXES, spreads, strict=True)
+        }
     )
-    table = cells.select(*_AXES, "weight", "inner_error").limit(max_cells + 1).toArrow()
-    if table.num_rows > max_cells:
-        return None
-    values = np.column_stack([column.to_numpy() for column in table.columns])
-    return values[np.lexsort(values[:, :3].round(9).T)]
-
-
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, segments: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """Weighted k-means from a k-means++ start. Returns the squared error and the centres."""
-    centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-    while len(centres) < min(segments, len(points)):
-        pull = weights * _squared_distances(points, centres).min(axis=1)
-        centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
-    error = np.inf
-    while True:
-        distances = _squared_distances(points, centres)
-        nearest, previous_error = distances.argmin(axis=1), error
-        error = weights @ distances.min(axis=1)
-        if error >= previous_error * (1 - 1e-4):
-            return error, centres
-        mass = np.bincount(nearest, weights, len(centres))
-        sums = np.column_stack([np.bincount(nearest, weights * x, len(centres)) for x in points.T])
-        centres = np.where(mass[:, None] > 0, sums / mass.clip(min=1)[:, None], centres)
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum((points[:, [axis]] - centres[:, axis]) ** 2 for axis in range(points.shape[1]))
+def _starts(points: DataFrame, segments: int, starts: int, seed: int) -> list[Centres]:
+    """k-means++: each run draws its next centre in proportion to the squared distance."""
+    runs = [[] for _ in range(starts)]
+    for _ in range(segments):
+        drawn = _draw(points, runs, seed)
+        runs = [[*centres, drawn[run]] for run, centres in enumerate(runs)]
+    return runs
+
 
+def _draw(points: DataFrame, runs: list[Centres], seed: int) -> dict[int, list[float]]:
+    """One point per run: the first to finish when each waits an exponential time."""
+    hashed = F.xxhash64(F.lit(seed), F.lit(len(runs[0])), "run", *_AXES)
+    uniform = (F.shiftrightunsigned(hashed, 64 - _UNIFORM_BITS) + 0.5) / 2**_UNIFORM_BITS
+    wait = F.try_divide(-F.log(uniform), F.col("loans") * F.col("error"))
+    first = _assigned(points, runs).groupBy("run").agg(*(F.min_by(x, wait) for x in _AXES))
+    return {run: point for run, *point in first.collect()}
 
-def _refine(points: DataFrame, centres: np.ndarray) -> list[tuple]:
-    """Move each centre to the mean of its loans until none moves, and describe the segments."""
+
+def _best_run(points: DataFrame, runs: list[Centres], seed: int) -> list[tuple]:
+    """Move centres to the means of their loans, and describe the segments of the best run."""
+    steps = 0
     while True:
-        distances = F.array(*map(_distance_to, centres))
-        assigned = points.withColumn("distances", distances).withColumns(
-            {
-                "error": F.array_min("distances"),
-                "segment": F.array_position("distances", F.array_min("distances")),
-            }
-        )
-        found = sorted(
-            assigned.groupBy("segment")
-            .agg(F.count("*"), F.sum("error"), F.array(*map(F.avg, _AXES)))
-            .collect()
-        )
-        means = np.array([mean for *_, mean in found])
-        if len(means) < len(centres):
-            farthest = assigned.agg(F.max_by(F.array(*_AXES), "error")).first()[0]
-            centres = np.vstack([means, farthest])
-        elif np.linalg.norm(means - centres, axis=1).max() > _SETTLED:
-            centres = means
-        else:
-            return [
-                (segment, *map(float, centre), count, error)
-                for (segment, count, error, _), centre in zip(found, centres)
-            ]
-
-
-def _distance_to(centre: np.ndarray) -> Column:
-    gaps = [F.col(axis) - float(value) for axis, value in zip(_AXES, centre)]
-    return sum(gap * gap for gap in gaps)
+        found = _segments(points, runs)
+        means = [[segment.mean for segment in segments] for segments in found]
+        if len(runs) == 1 and len(means[0]) == len(runs[0]):
+            if max(map(math.dist, means[0], runs[0])) <= _SETTLED:
+                described = enumerate(zip(runs[0], found[0], strict=True), 1)
+                return [(n, *centre, own.loan_count, own.error) for n, (centre, own) in described]
+        for run, centres in enumerate(means):
+            while len(centres) < len(runs[run]):
+                centres.append(_draw(points, [centres], seed)[0])
+        steps += 1
+        errors = [sum(segment.error for segment in segments) for segments in found]
+        kept = len(runs) if steps % _STEPS_PER_HALVING else math.ceil(len(runs) / 2)
+        runs = [centres for _, centres in sorted(zip(errors, means, strict=True))[:kept]]
+
+
+def _segments(points: DataFrame, runs: list[Centres]) -> list[list[_Segment]]:
+    """For each run, the segments that have loans, in the order of their centres."""
+    loans = F.col("loans")
+    sums = _assigned(points, runs).groupBy("run", "segment").agg(
+        F.sum(loans),
+        F.sum(loans * F.col("error")),
+        F.array(*(F.sum(loans * F.col(axis)) / F.sum(loans) for axis in _AXES)),
+    )
+    found = [[] for _ in runs]
+    for run, _, *figures in sorted(sums.collect()):
+        found[run].append(_Segment(*figures))
+    return found
+
+
+def _assigned(points: DataFrame, runs: list[Centres]) -> DataFrame:
+    """Each point once per ``run``, with its nearest centre's ``segment`` and squared ``error``."""
+    each = points.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(len(runs) - 1))))
+    if not runs[0]:
+        return each.withColumn("error", F.lit(1.0))
+    # One constant array of all coordinates keeps the generated code the same from step to step.
+    flat = [value for centres in runs for centre in centres for value in centre]
+    table, size = f"from_json('{json.dumps(flat)}', 'array<double>')", len(runs[0])
+
+    def distance(segment: int) -> Column:
+        first = f"(run * {size} + {segment}) * {len(_AXES)}"
+        gaps = (f"({axis} - {table}[{first} + {place}])" for place, axis in enumerate(_AXES))
+        return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+
+    measured = each.withColumn("distances", F.array(*map(distance, range(size))))
+    error = F.array_min("distances")
+    return measured.withColumns({"error": error, "segment": F.array_position("distances", error)})

@@ -19,8 +19,7 @@ from tests.by_hand import clip_by_hand
 LARGEST = "9999999999999999.99"
 
 
-@pytest.mark.parametrize("values_per_task", [1_000_000, 1])
-def test_clipping_matches_brute_force(spark, values_per_task):
+def test_clipping_matches_brute_force(spark):
     rng = random.Random(0)
     incomes = {
         "CA": [f"{rng.lognormvariate(11, 0.6):.2f}" for _ in range(800)],
@@ -35,7 +34,7 @@ def test_clipping_matches_brute_force(spark, values_per_task):
         for income in incomes[state]
     ]
     rows += [archived(address_state="XX", annual_income=text) for text in ("0", "-1", "n/a", None)]
-    found = tuples(clipped_incomes(archive_frame(spark, rows), values_per_task))
+    found = tuples(clipped_incomes(archive_frame(spark, rows)))
     assert found == [(state, *clip_by_hand(incomes[state])) for state in sorted(incomes)]
 
 

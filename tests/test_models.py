@@ -183,6 +183,17 @@ def test_segments_of_a_few_loans_are_the_best_possible(spark):
     assert assert_consistent(segment_borrowers(loans_at(spark, raw)), points) < 1.05 * best
 
 
+def test_heavy_outliers_get_their_own_segments(spark):
+    rng = random.Random(0)
+    groups = [(9_000, 50_000, 12)] * 600 + [(30_000, 90_000, 20)] * 300
+    outliers = [(9_000, 10**15, 12)] * 2 + [(9_000, 50_000, 9_000)] + [(0.01, 50_000, 12)] * 3
+    raw = [tuple(round(value * rng.uniform(1, 1.1), 2) for value in loan) for loan in groups]
+    points = standardised(raw + outliers)
+    planted = squared_error(points, [hash(loan) for loan in groups + outliers])
+    found = assert_consistent(segment_borrowers(loans_at(spark, raw + outliers)), points)
+    assert found <= 1.1 * planted
+
+
 @pytest.mark.parametrize("distinct", [1, 3])
 def test_fewer_distinct_loans_give_fewer_segments(spark, distinct):
     raw = [(9_500.01 + n % distinct, 55_000.1, 12.62) for n in range(30)]
