@@ -15,11 +15,10 @@ from loanstream.operators.scans import (
     last_before,
     position_block,
 )
-from loanstream.runtime.scratch import broadcast_if_small
+from loanstream.runtime.scratch import broadcast_if_small, materialize
 from loanstream.schema import HEADER_MARKER, LINE_KEY, LOAN_COLUMNS, LOAN_POSITIONS
 
 
-
 def rejoin_broken_lines(lines: DataFrame, block_size: int = BLOCK_POSITIONS) -> DataFrame:
     """Put together the records that a line break inside a quoted field tore apart.
 
@@ -98,23 +97,37 @@ def reread_as_csv(rejects: DataFrame, column: str = "msg_value") -> DataFrame:
 def _with_positions(lines: DataFrame, block_size: int) -> DataFrame:
     """Add the ``positions`` that apply to each line and, for a header, its ``own_positions``.
 
-    Only files with a header that departs from the fixed positions need their lines in order. The
-    lines of all other files stay where they are.
+    One scan finds the stretches of lines under a header that departs from the fixed positions. A
+    second looks each line up among the stretches of its block, so no text is sorted.
     """
     fixed, own = F.lit(list(LOAN_POSITIONS.values())), F.col("own_positions")
-    departing = _mark_headers(lines).where(own != fixed).select("file_id").distinct()
-    drifted = broadcast_if_small(departing)
-    followed = block_scan(
-        _mark_headers(lines.join(drifted, "file_id", "left_semi")),
-        ["file_id"],
-        ["line_no"],
-        position_block("line_no", block_size),
-        positions=last_before(own),
+    headers = materialize(_mark_headers(lines).where(own.isNotNull()).drop("line"))
+    block = position_block("line_no", block_size)
+    preceded = block_scan(headers, ["file_id"], ["line_no"], block, previous=last_before(own))
+    changes = preceded.where(own != F.coalesce("previous", fixed)).drop("previous")
+    ended = block_scan(changes, ["file_id"], ["line_no"], block, end=first_after(F.col("line_no")))
+    file_ends = lines.groupBy("file_id").agg(F.max("line_no").alias("file_end"))
+    blocks = F.sequence(block, F.coalesce("end", "file_end"), F.lit(block_size))
+    stretches = (
+        ended.where(own != fixed)
+        .join(file_ends, "file_id")
+        .select(
+            F.col("file_id").alias("of_file"),
+            F.explode(blocks).alias("of_block"),
+            F.col("line_no").alias("start"),
+            F.coalesce("end", "file_end").alias("end"),
+            own.alias("positions"),
+        )
     )
-    regular = _mark_headers(lines.join(drifted, "file_id", "left_anti"))
-    return regular.withColumn("positions", fixed).unionByName(
-        followed.withColumn("positions", F.coalesce("positions", fixed))
+    line_no = F.col("line_no")
+    inside = (
+        (F.col("file_id") == F.col("of_file"))
+        & (block == F.col("of_block"))
+        & (line_no > F.col("start"))
+        & (line_no <= F.col("end"))
     )
+    placed = _mark_headers(lines).join(broadcast_if_small(stretches), inside, "left")
+    return placed.select(*LINE_KEY, "line", own, F.coalesce("positions", fixed).alias("positions"))
 
 
 def _mark_headers(lines: DataFrame) -> DataFrame:
