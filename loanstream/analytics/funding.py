@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from loanstream.functions.numbers import ratio, to_number, total
 from loanstream.functions.text import category
+from loanstream.functions.times import month_of
 from loanstream.operators.columns import computed_once, with_numbers
 from loanstream.operators.totals import totals_by_state
 from loanstream.runtime.local_rows import local_table
@@ -13,8 +14,6 @@ from loanstream.schema import AMOUNT, GRAND_TOTAL, TOTAL
 PERCENTILES = (25, 50, 75, 90, 99)
 TOP_PLACES = 10
 
-_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
-_ISSUE_MONTH = rf"\A(?:{'|'.join(_MONTHS)})-(?:19|2[0-9])[0-9]{{2}}\z"
 # A sketch of this size misplaces a quantile by less than 0.1% of the rows.
 _SKETCH_SIZE = 4_096
 
@@ -121,8 +120,7 @@ def funding_quantiles(loans: DataFrame, percentiles: tuple[int, ...] = PERCENTIL
 def monthly_state_funding(loans: DataFrame) -> DataFrame:
     """Each state's funding per month of issue, with the month before and a running total."""
     issued = F.col("issue_month")
-    month = F.when(issued.rlike(_ISSUE_MONTH), F.try_to_date(issued, "MMM-yyyy"))
-    dated = computed_once(loans, issue_month=month).dropna(subset="issue_month")
+    dated = computed_once(loans, issue_month=month_of("issue_month")).dropna(subset="issue_month")
     funded = F.col("funded_total")
     in_order = Window.partitionBy("state").orderBy(issued)
     adjacent = F.lag(issued).over(in_order) == F.add_months(issued, -1)

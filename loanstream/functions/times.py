@@ -8,6 +8,9 @@ from loanstream.schema import BATCH_SECONDS
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
 
+_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+_MONTH = rf"\A(?:{'|'.join(_MONTHS)})-(?:19|2[0-9])[0-9]{{2}}\z"
+
 
 def interval_of(instant: Column | str, seconds: int) -> Column:
     """The number of the epoch-aligned interval of ``seconds`` that holds the instant."""
@@ -38,6 +41,11 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(interval_of(instant, SECONDS_PER_DAY).cast("int"))
 
 
+def month_of(column: str) -> Column:
+    """The first day of a month written like ``Mar-2023``; null for any other text."""
+    return F.when(F.col(column).rlike(_MONTH), F.try_to_date(column, "MMM-yyyy"))
+
+
 def event_time() -> Column:
     """When a message was published: the publisher's clock, or the broker's without one."""
     return F.coalesce("created_at", "arrived_at")

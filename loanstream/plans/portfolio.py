@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanstream.analytics import borrowers, clipping, funding, pricing, sampling
+from loanstream.analytics import borrowers, clipping, funding, pricing, sampling, survival
 from loanstream.operators import delivery
 from loanstream.operators.parsing import parse_loans
 from loanstream.operators.totals import FUNDING_FIELDS
@@ -78,6 +78,11 @@ def frequent_job_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return borrowers.frequent_job_titles(parse_loans(messages, "msg_value", ("job_title",)))
 
 
+def charge_off_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the chance of a charge-off grows with age, for each issue year and grade."""
+    return survival.charge_off_curves(read_table(spark, data_dir, "loan_file_lines"))
+
+
 def stratified_archive_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of up to 500 loans from every state."""
     return sampling.stratified_sample(_archive(spark, data_dir))

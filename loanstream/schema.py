@@ -26,6 +26,7 @@ DETAIL_POSITIONS = {
     "inquiries_6m": 27,
     "public_records": 31,
     "revolving_use": 33,
+    "last_paid_month": 45,
 }
 
 # Text that marks a line as a file's header or footer.

@@ -7,7 +7,15 @@ import random
 
 from loanstream.schema import LOAN_COLUMNS
 from loanstream.sources.tables import TABLE_SCHEMAS, table_path
-from tests.builders import archived, at, header_fields, loan_fields, message, write_parquet
+from tests.builders import (
+    archived,
+    at,
+    header_fields,
+    loan_fields,
+    loan_line,
+    message,
+    write_parquet,
+)
 
 NUMBERS = [
     "9500", "9500", "12000", "250.5", "0", "-500", "+3000", "1.25E4", "12000.005", ".5", "7.",
@@ -86,6 +94,15 @@ def awkward_lines(seed=1):
         for text in texts:
             line_no += rng.choice([1] * 20 + [3])
             rows.append({"file_id": file_id, "line_no": line_no, "line": text})
+    for line_no in range(1, 120):
+        history = {
+            "loan_id": str(rng.randrange(200, 280)),
+            "grade": rng.choice(GRADES[:4]),
+            "issue_month": rng.choice(MONTHS),
+            "last_paid_month": rng.choice(MONTHS),
+            "loan_status": rng.choice(["Current", "Charged Off", "charged off"]),
+        }
+        rows.append({"file_id": 9, "line_no": line_no, "line": loan_line(**history)})
     rng.shuffle(rows)
     return rows
 
