@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,12 +17,20 @@ from loanstream.operators.totals import archive_report
 from loanstream.plans.catalog import named_queries
 from loanstream.runtime.folders import Folder
 from loanstream.runtime.local_rows import empty_table
+from loanstream.runtime.scratch import materialize
 from loanstream.runtime.settings import listing_settings, session_settings
 from loanstream.schema import BATCH_SECONDS, COMMIT_SCHEMA, DEFAULT_STATE, RUN_SCHEMA
 from loanstream.sources.archive import Archive
 from loanstream.sources.loan_files import LandingFolder
-from loanstream.sources.topics import START_POSITIONS, FolderTopic, KafkaTopic, Topic
+from loanstream.sources.topics import (
+    START_POSITIONS,
+    TRIGGER_MESSAGES,
+    FolderTopic,
+    KafkaTopic,
+    Topic,
+)
 from loanstream.streaming.alerts import IncomeAlerts, LateMessages, RepeatBorrowers
+from loanstream.streaming.customers import CustomerAlerts
 from loanstream.streaming.files import FileIngest
 from loanstream.streaming.ingest import LoanIngest
 from loanstream.streaming.job import Source, StreamJob
@@ -47,6 +56,7 @@ MONITORS = {
     "latest-loans": LatestLoans,
     "late-messages": LateMessages,
     "repeat-borrowers": RepeatBorrowers,
+    "customer-alerts": CustomerAlerts,
 }
 
 _OPTIONS = {
@@ -68,7 +78,8 @@ _OPTIONS = {
     "--parser": {"choices": PARSERS, "default": PARSERS[0], "help": "how lines are read"},
     "--start-at": {"choices": START_POSITIONS, "help": "default: latest on Kafka, else earliest"},
     "--interval": {"type": float, "default": BATCH_SECONDS, "help": "seconds between triggers"},
-    "--max-messages": {"type": int, "help": "the most Kafka messages that a trigger takes"},
+    "--max-messages": {"type": int, "default": TRIGGER_MESSAGES, "help": "per Kafka trigger"},
+    "--since": {"type": datetime.fromisoformat, "help": "skip what arrived before this ISO time"},
     "--max-files": {"type": int, "help": "the most files of a folder that a trigger takes"},
     "--drain": {"action": "store_true", "help": "process what is waiting, then stop"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -103,6 +114,7 @@ def build_parser() -> argparse.ArgumentParser:
             where = command.add_mutually_exclusive_group(required=True)
             where.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"))
             where.add_argument("--folder", help="a folder of Parquet messages, instead of Kafka")
+            command.add_argument("--partitions", type=int, help="lets Kafka reads skip to offsets")
         for option in (*options, "--save"):
             command.add_argument(option, **_OPTIONS[option])
         return command
@@ -119,7 +131,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(migrate, "archive", "target")
     add(compact, "archive", "output", "--state")
     add(validate, "archive", "output")
-    add(backfill, "runs", "archive", topic=True)
+    add(backfill, "runs", "archive", "--since", topic=True)
     add(replay, "commit_log", "archive", "--commits", "--group", "--state", topic=True)
     add(recover, "rejects", "archive", "quarantine")
     add(watch, "monitor", "output", *_TOPIC_STREAM, topic=True)
@@ -195,7 +207,12 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Archive the loans that were published while no consumer ran."""
     runs = spark.read.schema(RUN_SCHEMA).parquet(args.runs)
-    return recovery.backfill_downtime(_topic(args).read(spark), runs, Archive(spark, args.archive))
+    messages = _topic(args).read(spark, since=args.since)
+    if args.since:
+        messages = messages.where(messages.arrived_at >= args.since)
+    if args.kafka:
+        messages = materialize(messages)
+    return recovery.backfill_downtime(messages, runs, Archive(spark, args.archive))
 
 
 def replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -204,7 +221,7 @@ def replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.commits:
         commits = spark.read.schema(COMMIT_SCHEMA).parquet(args.commits)
     archive, log = Archive(spark, args.archive), Folder(spark, args.commit_log)
-    return recovery.replay(_topic(args).read(spark), commits, archive, log, args.group, args.state)
+    return recovery.replay(_topic(args), commits, archive, log, args.group, args.state)
 
 
 def recover(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -231,7 +248,9 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _topic(args: argparse.Namespace) -> Topic:
-    return KafkaTopic(*args.kafka) if args.kafka else FolderTopic(args.folder)
+    if args.kafka:
+        return KafkaTopic(*args.kafka, partitions=args.partitions)
+    return FolderTopic(args.folder)
 
 
 def _subscription(args: argparse.Namespace) -> Topic:
@@ -243,5 +262,5 @@ def _subscription(args: argparse.Namespace) -> Topic:
 def _run_stream(job: StreamJob, source: Source, args: argparse.Namespace) -> DataFrame | None:
     if args.drain:
         return job.drain(source)
-    job.start(source, args.interval).awaitTermination()
+    job.run(source, args.interval)
     return None

@@ -12,6 +12,7 @@ from loanstream.functions.text import shorten
 from loanstream.functions.times import utc_date
 from loanstream.operators.archive_checks import checksum, typed_loans
 from loanstream.operators.totals import state_funding
+from loanstream.runtime.folders import Folder
 from loanstream.runtime.local_rows import local_table
 from loanstream.runtime.versions import Versions
 from loanstream.schema import (
@@ -21,7 +22,7 @@ from loanstream.schema import (
     LOAN_COLUMNS,
     WRITE_KEY,
 )
-from loanstream.sources.archive import Archive
+from loanstream.sources.archive import KEPT_COLUMNS, Archive
 
 PREVIEW_ROWS = 20
 PREVIEW_WIDTH = 20
@@ -54,7 +55,7 @@ def migrate(spark: SparkSession, old_path: str, new_path: str) -> DataFrame:
         raise FileNotFoundError(f"no batch_<n> folders in {old.root}")
     source = old.numbered_batches(timed=True).select("batch_id", "written_at", *LOAN_COLUMNS)
     new.write(source, _MIGRATION_LOAD)
-    copy = new.batches().where(F.col("load") == _MIGRATION_LOAD).select("batch_id", *LOAN_COLUMNS)
+    copy = new.batches(_MIGRATION_LOAD).select("batch_id", *LOAN_COLUMNS)
     verify_counts(source, copy, "batch_id")
     return copy
 
@@ -71,16 +72,21 @@ def compact(spark: SparkSession, archive_path: str, output: str) -> DataFrame:
     """Rewrite the archive into a few files per UTC day, and return the new copy with ``file``.
 
     The copy is a new version under ``output``. It is published only once every day's row count and
-    checksum equal the source's, so readers never see an interrupted or faulty run.
+    checksum equal the source's, so readers never see an interrupted or faulty run. Rows keep their
+    load and message, so ``output`` is an archive that the ingest and backfills can go on with.
+    Once they have, compact it into another folder: in its own, their batches would count twice.
     """
-    source = Archive(spark, archive_path).read([*ARCHIVE_COLUMNS, "position"])
+    archive = Archive(spark, archive_path)
+    if archive.root.is_same(Folder(spark, output)) and not archive.has_only_versions():
+        raise ValueError(f"{output} holds loans beside its versions, which would then count twice")
+    source = archive.read([*KEPT_COLUMNS, "position"])
     source = source.withColumn("write_date", utc_date("written_at"))
     expected = _days(source)
     versions = Versions(spark, output)
     draft = versions.draft()
     (
         _one_task_per_file(source, {day: size for day, (size, _) in expected.items()})
-        .select("write_date", *ARCHIVE_COLUMNS)
+        .select("write_date", *KEPT_COLUMNS)
         .write.partitionBy("write_date")
         .option("maxRecordsPerFile", 0)
         .parquet(draft.path, compression="snappy")

@@ -16,28 +16,23 @@ from loanstream.runtime.scratch import cached
 from loanstream.runtime.versions import Versions
 from loanstream.schema import DEFAULT_STATE, LINE_KEY, LOAN_SCHEMA
 from loanstream.sources.loan_files import read_lines
-from loanstream.sources.topics import Topic
-
-_KEY_SEPARATOR = ":"
+from loanstream.sources.topics import FolderTopic, Topic
 
 
 def publish_files(spark: SparkSession, input_path: str, topic: Topic) -> None:
-    """Publish every line of the files, unchanged, as one message keyed ``<file_id>:<line_no>``.
+    """Publish every line of the files, unchanged, as one message.
 
-    A key per line spreads even one huge file evenly over the topic's partitions.
+    The key is the file's id, so each file shows as one publisher. The line number travels apart.
     """
-    key = F.concat_ws(_KEY_SEPARATOR, *LINE_KEY)
+    key = F.col("file_id").cast("string").alias("msg_key")
     lines = read_lines(spark, input_path)
-    topic.publish(lines.select(key.alias("msg_key"), F.col("line").alias("msg_value")))
+    topic.publish(lines.select(key, "line_no", F.col("line").alias("msg_value")))
 
 
-def published_lines(messages: DataFrame) -> DataFrame:
+def published_lines(spark: SparkSession, topic: FolderTopic) -> DataFrame:
     """The source line and the value of each message that `publish_files` sent."""
-    return messages.select(
-        F.substring_index("msg_key", _KEY_SEPARATOR, 1).try_cast("long").alias("file_id"),
-        F.substring_index("msg_key", _KEY_SEPARATOR, -1).try_cast("long").alias("line_no"),
-        "msg_value",
-    )
+    file_id = F.col("msg_key").try_cast("long").alias("file_id")
+    return topic.read_numbered(spark).select(file_id, "line_no", "msg_value")
 
 
 def file_totals(

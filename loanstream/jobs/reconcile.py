@@ -3,6 +3,7 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanstream.errors import VerificationError
 from loanstream.jobs.files import file_totals, publish_files
@@ -10,9 +11,11 @@ from loanstream.operators.totals import Balance, balance_of
 from loanstream.runtime.folders import Folder
 from loanstream.runtime.local_rows import local_table
 from loanstream.schema import DEFAULT_STATE, TOTAL
-from loanstream.sources.topics import FolderTopic
+from loanstream.sources.topics import TRIGGER_BYTES, FolderTopic
 from loanstream.streaming.ingest import LoanIngest
 
+# Triggers take whole files, so an exact share would leave a few for one more trigger.
+_TRIGGER_SLACK = 0.4
 _SCHEMA = (
     f"batch_count bigint, stream_count bigint, batch_funded {TOTAL}, stream_funded {TOTAL}, "
     "totals_agree boolean"
@@ -24,31 +27,35 @@ def reconcile_stream_with_batch(
     input_path: str,
     work_dir: str,
     state: str = DEFAULT_STATE,
-    triggers: int = 2,
+    steps: int = 2,
+    trigger_bytes: int = TRIGGER_BYTES,
 ) -> DataFrame:
     """Total the files directly, then publish, stream and archive them and total the archive.
 
-    The stream takes the messages in about ``triggers`` steps, in the empty folder ``work_dir``.
-    Returns both sets of figures, or raises `VerificationError` if they differ.
+    In the empty folder ``work_dir``, the messages arrive over several batches, and the stream takes
+    them in about ``steps`` triggers, or more if one would exceed ``trigger_bytes``. Returns both
+    sets of figures. Raises `VerificationError` if they, or the stream's last report, differ.
     """
     messages = Folder(spark, work_dir) / "topic"
     if messages.exists():
         raise FileExistsError(f"{work_dir} holds an earlier run, whose messages would count again")
     direct = file_totals(spark, input_path, state).first()
-    per_file = math.ceil(direct.line_count / triggers)
-    publish_files(spark, input_path, FolderTopic(messages.path, max_messages_per_file=per_file))
+    per_batch = math.ceil(direct.line_count / steps)
+    publish_files(spark, input_path, FolderTopic(messages.path, messages_per_batch=per_batch))
 
-    per_trigger = math.ceil(len(messages.names("*/part-*")) / triggers)
+    per_trigger = min(trigger_bytes, math.ceil(messages.size() / (steps - _TRIGGER_SLACK)))
     ingest = LoanIngest(spark, f"{work_dir}/ingest", state)
-    ingest.drain(FolderTopic(messages.path, max_files_per_trigger=per_trigger))
+    report = ingest.drain(FolderTopic(messages.path, max_bytes_per_trigger=per_trigger))
 
-    archived = balance_of(ingest.archive.batches(), state)
-    return compare_totals(spark, Balance(direct.record_count, direct.funded_total), archived)
+    expected = Balance(direct.record_count, direct.funded_total)
+    last = report.orderBy(F.desc("batch_start")).select("cumulative_count", "cumulative_funded")
+    compare_totals(spark, expected, Balance(*(last.first() or ())))
+    return compare_totals(spark, expected, balance_of(ingest.archive.batches(), state))
 
 
 def compare_totals(spark: SparkSession, batch: Balance, stream: Balance) -> DataFrame:
     """Both sets of figures as one row. Raises `VerificationError` unless they agree to the cent."""
     if batch != stream:
-        raise VerificationError(f"the batch run gives {batch}, but the stream's archive {stream}")
+        raise VerificationError(f"the batch run gives {batch}, but the stream {stream}")
     row = (batch.record_count, stream.record_count, batch.funded_total, stream.funded_total, True)
     return local_table(spark, [row], _SCHEMA)

@@ -4,11 +4,13 @@ Every job here identifies a loan by its message's partition and offset and adds
 the archive lacks, so the jobs may cover the same messages and may be repeated.
 """
 
+from itertools import islice
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstream.operators.file_repair import reread_as_csv
-from loanstream.operators.offsets import from_offsets, saved_offsets
+from loanstream.operators.offsets import beyond_offsets, from_offsets, saved_offsets
 from loanstream.operators.parsing import classify_lines, drop_unparsed, parse_loans, rejected_lines
 from loanstream.operators.runs import missed_messages
 from loanstream.operators.totals import micro_batches, state_funding
@@ -16,9 +18,11 @@ from loanstream.runtime.folders import Folder
 from loanstream.runtime.scratch import broadcast_if_small, materialize
 from loanstream.schema import COMMIT_SCHEMA, DEFAULT_STATE, LOAN_COLUMNS, MESSAGE_KEY, REJECT_SCHEMA
 from loanstream.sources.archive import Archive
+from loanstream.sources.topics import Topic
 
 INGEST_GROUP = "loan-ingest"
 
+_PUSHED_PARTITIONS = 128
 _REJECT_COLUMNS = (*MESSAGE_KEY, "arrived_at", "msg_value", "reason")
 
 
@@ -54,7 +58,7 @@ def backfill_downtime(messages: DataFrame, runs: DataFrame, archive: Archive) ->
 
 
 def replay(
-    messages: DataFrame,
+    topic: Topic,
     commits: DataFrame,
     archive: Archive,
     commit_log: Folder,
@@ -69,11 +73,16 @@ def replay(
     known = commits.unionByName(commit_log.read(COMMIT_SCHEMA))
     own = known.where(F.col("group_name") == group)
     saved = broadcast_if_small(saved_offsets(own).drop("group_name"))
-    classified = classify_lines(micro_batches(from_offsets(messages, saved)), "msg_value")
+    # A topic has a few thousand partitions at most.
+    offsets = dict(saved.select("partition_id", "next_offset").dropna().collect())
+    messages = topic.read(commits.sparkSession, offsets)
+    pushed = beyond_offsets(dict(islice(offsets.items(), _PUSHED_PARTITIONS)))
+    wanted = from_offsets(messages.where(pushed), saved)
+    classified = classify_lines(micro_batches(wanted), "msg_value")
     replayed = materialize(classified.select("batch_id", *MESSAGE_KEY, "reason", *LOAN_COLUMNS))
     archive.add_missing(drop_unparsed(replayed), "replay")
 
-    partitions = messages.select("partition_id").distinct().join(saved, "partition_id", "left")
+    partitions = topic.partition_ids(replayed).join(saved, "partition_id", "left")
     summary = materialize(_replay_summary(replayed, partitions, state))
     # The new commit must sort after the last one even if that came from a clock running ahead.
     after_last = F.timestamp_micros(F.unix_micros("committed_at") + 1)

@@ -10,6 +10,7 @@ from loanstream.operators.scans import (
     Scan,
     first_after,
     last_before,
+    max_before,
     scan_per_key,
     sum_before,
 )
@@ -42,6 +43,22 @@ def change_history(messages: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> Dat
     return scan_per_key(versions, "loan_id", _changes, hot_key_rows)
 
 
+def status_changes(versions: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The versions whose ``status`` differs from their loan's ``previous_status``, by arrival.
+
+    A version that is older than one which arrived before it is outdated, and counts for nothing.
+    """
+    return scan_per_key(materialize(versions), "loan_id", _status_changes, hot_key_rows)
+
+
+def _status_changes(versions: DataFrame, scan: Scan) -> DataFrame:
+    arrival, version_at = ("arrived_at", *MESSAGE_KEY), F.col("version_at")
+    marked = scan(versions, ["loan_id"], arrival, newest=max_before(version_at))
+    current = marked.where(version_at >= F.coalesce("newest", version_at)).drop("newest")
+    compared = scan(current, ["loan_id"], arrival, previous_status=last_before(F.col("status")))
+    return compared.where(~F.col("status").eqNullSafe(F.col("previous_status")))
+
+
 def _changes(versions: DataFrame, scan: Scan) -> DataFrame:
     terms = F.struct(*TRACKED_FIELDS)
     compared = scan(versions, ["loan_id"], VERSION_ORDER, previous_terms=last_before(terms))

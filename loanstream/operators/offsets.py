@@ -1,6 +1,10 @@
 """Positions in the topic: saved offsets, consumer lag, gaps and messages out of order."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstream.functions.numbers import count_total
@@ -38,6 +42,13 @@ def from_offsets(messages: DataFrame, positions: DataFrame) -> DataFrame:
     return joined.where(start.isNull() | (F.col("msg_offset") >= start)).drop("next_offset")
 
 
+def beyond_offsets(offsets: Mapping[int, int]) -> Column:
+    """The condition of `from_offsets` for some partitions, in a form that prunes Parquet files."""
+    partition, offset = F.col("partition_id"), F.col("msg_offset")
+    bounds = [(partition != number) | (offset >= start) for number, start in offsets.items()]
+    return reduce(and_, bounds, F.lit(True))
+
+
 def consumer_lag(messages: DataFrame, commits: DataFrame) -> DataFrame:
     """For each consumer group and partition, the messages still to be read.
 

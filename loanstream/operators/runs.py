@@ -16,6 +16,7 @@ from loanstream.schema import DEFAULT_STATE, TOTAL, WRITE_KEY
 
 _DAY_MICROS = SECONDS_PER_DAY * MICROS_PER_SECOND
 _ALWAYS, _FOREVER = -(2**63), 2**63 - 1
+_PUSHED_PERIODS = 32
 
 
 def uptime(runs: DataFrame) -> DataFrame:
@@ -50,7 +51,8 @@ def match_periods(rows: DataFrame, instant: str, periods: DataFrame, how: str) -
 
 def missed_messages(messages: DataFrame, runs: DataFrame) -> DataFrame:
     """The messages that arrived while no consumer was running, with ``resumed_at``."""
-    return match_periods(messages, "arrived_at", downtime(runs), "inner")
+    periods = materialize(downtime(runs))
+    return match_periods(messages.where(_within(periods)), "arrived_at", periods, "inner")
 
 
 def rows_by_run(archive: DataFrame, runs: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
@@ -68,6 +70,21 @@ def rows_by_run(archive: DataFrame, runs: DataFrame, state: str = DEFAULT_STATE)
     return shares.withColumn("runs_in_folder", F.count("*").over(Window.partitionBy("batch_no")))
 
 
+def _within(periods: DataFrame) -> Column:
+    """A condition on ``arrived_at`` that prunes Parquet files: it rules out the longest uptimes."""
+    next_start = F.lead("period_start").over(Window.orderBy("period_start"))
+    gaps = periods.select("period_end", F.coalesce(next_start, F.lit(_FOREVER)).alias("next_start"))
+    longest = gaps.where("period_end < next_start").orderBy(
+        (F.col("period_end").cast("double") - F.col("next_start")).asc()
+    )
+    arrival, condition = F.col("arrived_at"), F.lit(True)
+    for start, stop in longest.limit(_PUSHED_PERIODS).collect():
+        before = arrival < F.timestamp_micros(F.lit(start))
+        after = F.lit(False) if stop == _FOREVER else arrival >= F.timestamp_micros(F.lit(stop))
+        condition &= before | after
+    return condition
+
+
 def _spans(runs: DataFrame) -> DataFrame:
     start = F.unix_micros("started_at")
     stop = F.greatest(start, F.coalesce(F.unix_micros("stopped_at"), F.lit(_FOREVER)))

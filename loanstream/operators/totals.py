@@ -137,17 +137,19 @@ def running_report(
     return format_totals(with_cumulative(numbered, order, opening=opening), "cumulative_funded")
 
 
-def batch_report(
-    stats: DataFrame, state: str = DEFAULT_STATE, opening: Balance = Balance()
-) -> DataFrame:
-    """One state's running report, from `totals_by_state` per ``batch_id``. Loans are not read."""
+def state_batches(stats: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
+    """Each batch's records and one state's figures, from `totals_by_state` per ``batch_id``."""
     chosen = F.col("state") == ascii_upper(F.lit(state))
-    batches = stats.groupBy("batch_id").agg(
+    return stats.groupBy("batch_id").agg(
         F.sum("record_count").alias("record_count"),
         total(F.when(chosen, F.col("funded_total"))).alias("funded_total"),
         count_total(F.when(chosen, F.col("bad_amount_count"))).alias("bad_amount_count"),
     )
-    report = running_report(batches, opening=opening)
+
+
+def batch_report(stats: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
+    """One state's running report, from `totals_by_state` per ``batch_id``. Loans are not read."""
+    report = running_report(state_batches(stats, state))
     return report.select(batch_start().alias("batch_start"), *REPORT_COLUMNS)
 
 

@@ -18,7 +18,7 @@ def publish_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each line as one message, and return what a reader of the topic gets."""
     topic = FolderTopic(new_scratch(spark, "topic"))
     files.publish_files(spark, table_path(data_dir, "loan_file_lines"), topic)
-    return files.published_lines(topic.read(spark))
+    return files.published_lines(spark, topic)
 
 
 def reconcile_stream_with_batch(spark: SparkSession, data_dir: str) -> DataFrame:

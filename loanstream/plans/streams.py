@@ -1,15 +1,16 @@
 """Queries that stream the stored topic through a job and return the job's final tables."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanstream.analytics.borrowers import income_limits
 from loanstream.runtime.scratch import new_scratch
 from loanstream.sources.tables import read_table, table_path
 from loanstream.sources.topics import FolderTopic
 from loanstream.streaming.alerts import IncomeAlerts, LateMessages, RepeatBorrowers
+from loanstream.streaming.customers import CustomerAlerts
 from loanstream.streaming.ingest import LoanIngest
+from loanstream.streaming.ordered import drain_in_order
 from loanstream.streaming.states import DedupTotals, DistinctBorrowers, StateTotals
 from loanstream.streaming.timelines import (
     BatchLedger,
@@ -62,9 +63,14 @@ def stream_publisher_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that are over two minutes out of publishing order in their partition."""
-    # The files of a stored table are in no offset order, so they must share one trigger.
-    topic = replace(_topic(data_dir), max_bytes_per_trigger=None)
-    return LateMessages(spark, new_scratch(spark, "late")).drain(topic)
+    job = LateMessages(spark, new_scratch(spark, "late"))
+    return drain_in_order(job, _topic(data_dir), F.col("msg_offset"))
+
+
+def stream_customer_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that newly show a member's loan in grace, late or charged off."""
+    job = CustomerAlerts(spark, new_scratch(spark, "customers"))
+    return drain_in_order(job, _topic(data_dir), F.unix_micros("arrived_at"))
 
 
 def stream_income_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from loanstream.operators import decoding, loan_versions, offsets, parsing
 from loanstream.runtime.folders import Folder
 from loanstream.runtime.scratch import new_scratch
 from loanstream.sources.archive import Archive
-from loanstream.sources.tables import read_table
+from loanstream.sources.tables import read_table, table_path
+from loanstream.sources.topics import FolderTopic
 
 
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,8 @@ def replay_from_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     output = Folder(spark, new_scratch(spark, "replay"))
     commits = read_table(spark, data_dir, "offset_commits")
     archive = Archive(spark, f"{output}/loans")
-    return recovery.replay(_messages(spark, data_dir), commits, archive, output / "commits")
+    topic = FolderTopic(table_path(data_dir, "loan_messages"))
+    return recovery.replay(topic, commits, archive, output / "commits")
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

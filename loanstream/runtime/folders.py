@@ -32,6 +32,11 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
+    def is_same(self, other: "Folder") -> bool:
+        """Whether both paths name one folder, however they are spelt."""
+        own = self._file_system.makeQualified(self._location)
+        return own.equals(other._file_system.makeQualified(other._location))
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -77,6 +82,11 @@ class Folder:
         with closing(self._file_system.create(self._location, False)) as stream:
             stream.write(content)
 
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder. Only for folders that the caller itself wrote in this run."""
+        if not self._file_system.rename(self._location, target._location):
+            raise OSError(f"could not move {self} to {target}")
+
     def size(self) -> int:
         """The bytes of all files under the path."""
         return self._file_system.getContentSummary(self._location).getLength()

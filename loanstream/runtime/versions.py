@@ -26,10 +26,13 @@ class Versions:
         """Make a finished copy the one that readers get."""
         draft.mark(_MARKER)
 
+    def newest(self) -> Folder | None:
+        """The newest published copy, if there is one."""
+        folders = (self.root / f"{_PREFIX}{n}" for n in reversed(self.root.numbers(_PREFIX)))
+        return next((folder for folder in folders if folder.has(_MARKER)), None)
+
     def current(self) -> Folder:
         """The newest published copy. Raises `FileNotFoundError` if there is none."""
-        for number in reversed(self.root.numbers(_PREFIX)):
-            folder = self.root / f"{_PREFIX}{number}"
-            if folder.has(_MARKER):
-                return folder
-        raise FileNotFoundError(f"nothing is published in {self.root}")
+        if (folder := self.newest()) is None:
+            raise FileNotFoundError(f"nothing is published in {self.root}")
+        return folder

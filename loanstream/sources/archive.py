@@ -3,15 +3,18 @@
 Batches are written to ``batch_id=<n>/load=<name>``. The load names the writer (a trigger of the
 stream, a backfill, a migration), so a writer that runs again replaces its own files and no others.
 
-Two other forms are read as well: folders named ``batch_<n>`` that hold only the nine loan columns,
-and a plain table with ``batch_no`` and ``written_at`` columns, such as a compacted copy. Files
-are read with the schema they were stored with.
+Three other forms are read as well, beside those folders or alone: folders named ``batch_<n>`` that
+hold only the nine loan columns, the newest published ``version=<n>`` of a compaction, and a plain
+table with ``batch_no`` and ``written_at`` columns. Files are read with their stored schema.
+
+A load that is not the ingest's own leaves its name in ``_loads``, where a running ingest sees it.
 """
 
 import math
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,10 +22,15 @@ from pyspark.sql import functions as F
 from loanstream.runtime.folders import Folder
 from loanstream.runtime.local_rows import empty_table
 from loanstream.runtime.scratch import broadcast_if_small, cached
+from loanstream.runtime.versions import Versions
 from loanstream.schema import ARCHIVE_COLUMNS, LOAN_COLUMNS, LOAN_SCHEMA, MESSAGE_KEY
 
+TRIGGER_PREFIX = "trigger-"
+KEPT_COLUMNS = (*ARCHIVE_COLUMNS, "load", *MESSAGE_KEY, "file_id")
+
 _BATCH_FOLDERS = "batch_id=*"
 _NUMBERED_FOLDERS = "batch_[0-9]*"
+_OTHER_LAYOUTS = re.compile("batch_id=|batch_[0-9]|version=")
 # Stored beside the loan columns, and null where a writer has no value for them.
 _ORIGIN_TYPES = {
     "written_at": "timestamp",
@@ -53,16 +61,23 @@ class Archive:
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.root.path, compression="snappy")
         )
+        if not load.startswith(TRIGGER_PREFIX):
+            (self.root / "_loads").mark(load)
 
-    def write_messages(self, loans: DataFrame, load: str) -> list[int]:
+    def write_messages(self, loans: DataFrame, load: str, repeat: bool = False) -> list[int]:
         """`write` loans that came from the topic, and return the ids of their batches.
 
         A live trigger spans a batch or two and is written as it lies. A backlog spans many, and
         is sorted into ranges first, so that not every task writes to every folder. Ranges also
         spread a very large batch over several tasks. ``loans`` should be cached or stored.
+
+        If this may ``repeat`` an earlier attempt, what a compaction took over from it is skipped.
         """
         sizes = dict(loans.groupBy("batch_id").count().collect())
         rows = loans.select("batch_id", *MESSAGE_KEY, *LOAN_COLUMNS)
+        if repeat and self.root.has("version=*"):
+            compacted = self.tables().where(F.col("load") == load)
+            rows = rows.join(compacted, list(MESSAGE_KEY), "left_anti")
         if len(sizes) > _FEW_BATCHES:
             busy = min(len(sizes), self.spark.sparkContext.defaultParallelism)
             tasks = max(busy, math.ceil(sum(sizes.values()) / _ROWS_PER_TASK))
@@ -74,14 +89,14 @@ class Archive:
     def add_missing(self, loans: DataFrame, label: str) -> None:
         """Add the loans whose message is not archived yet. ``loans`` should be cached or stored."""
         load = f"{label}-{uuid.uuid4().hex}"
-        if not self.root.has(_BATCH_FOLDERS):
+        if not self.has_loans():
             self.write_messages(loans, load)
             return
         # Only the archived messages within the offsets at hand need to be shuffled.
         spans = loans.groupBy("partition_id").agg(
             F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")
         )
-        nearby = self.batches().join(broadcast_if_small(spans), "partition_id")
+        nearby = self.read(MESSAGE_KEY).join(broadcast_if_small(spans), "partition_id")
         known = nearby.where("msg_offset BETWEEN first_offset AND last_offset")
         with cached(loans.join(known, list(MESSAGE_KEY), "left_anti")) as missing:
             self.write_messages(missing, load)
@@ -90,44 +105,53 @@ class Archive:
         """Whether any batch holds a load whose name starts with ``prefix``."""
         return self.root.has(f"{_BATCH_FOLDERS}/load={prefix}*")
 
+    def announced_loads(self) -> set[str]:
+        """The finished loads of writers other than the ingest."""
+        return set((self.root / "_loads").names("[!.]*"))
+
+    def has_loans(self) -> bool:
+        """Whether anything was stored, in any layout."""
+        return self.root.exists() and (self.has_batches() or bool(self._table_paths()))
+
     def has_batches(self) -> bool:
         """Whether there is a batch folder of either kind."""
         return self.root.has(_BATCH_FOLDERS) or self.has_numbered_batches()
 
+    def has_only_versions(self) -> bool:
+        """Whether the root holds nothing that a new compacted version would not replace."""
+        return not (self.root.is_file() or self.has_batches() or self._plain_entries())
+
     def has_numbered_batches(self) -> bool:
         """Whether there is a ``batch_<n>`` folder."""
         return self.root.has(_NUMBERED_FOLDERS)
 
     def read(self, columns: Sequence[str] = ARCHIVE_COLUMNS) -> DataFrame:
-        """Every stored loan, repeats included, whatever the layout.
+        """Every stored loan once, repeats included, whatever the mix of layouts.
 
-        Besides `ARCHIVE_COLUMNS`, ``columns`` may name ``load``, which is empty where there is
-        none, and ``position``, a row's place in its file. A missing archive is an error.
+        Besides `KEPT_COLUMNS`, ``columns`` may name ``position``, a row's place in its file.
+        ``load`` is empty and an origin null where there is none. A missing archive is an error.
         """
-        if self.has_batches():
-            layouts = (self.batches(), self.numbered_batches("written_at" in columns))
-            new, old = (rows.withColumnRenamed("batch_id", "batch_no") for rows in layouts)
-            return new.select(*columns).unionByName(old.select(*columns))
-        if self.root.is_file() or self.root.has_data():
-            table = self.root.load(self.spark.read)
-            return table.withColumns({"load": F.lit(""), "position": _position()}).select(*columns)
-        if not self.root.is_complete():
+        if not (self.has_loans() or self.root.has("{_SUCCESS,_loads,version=*}")):
             raise FileNotFoundError(f"no loan archive at {self.root}")
-        return empty_table(self.spark, f"batch_no bigint, {_BATCH_SCHEMA}").select(*columns)
-
-    def batches(self) -> DataFrame:
-        """The ``batch_id=<n>`` folders, with the message or file that each loan came from."""
-        if not self.root.has(_BATCH_FOLDERS):
+        layouts = [self.batches(), self.numbered_batches("written_at" in columns), self.tables()]
+        named = (rows.withColumnRenamed("batch_id", "batch_no") for rows in layouts)
+        return reduce(DataFrame.unionByName, (rows.select(*columns) for rows in named))
+
+    def tables(self) -> DataFrame:
+        """The loans outside batch folders: the published compaction, and any plain table."""
+        found = empty_table(self.spark, _BATCH_SCHEMA)
+        for base, paths in self._table_paths().items():
+            stored = self.spark.read.option("basePath", base).parquet(*paths)
+            found = found.unionByName(_described(stored, "batch_no"))
+        return found
+
+    def batches(self, load: str | None = None) -> DataFrame:
+        """The ``batch_id=<n>`` folders, or one load's part of them, with each loan's origin."""
+        pattern = _BATCH_FOLDERS if load is None else f"{_BATCH_FOLDERS}/load={load}"
+        if not self.root.has(pattern):
             return empty_table(self.spark, _BATCH_SCHEMA)
         reader = self.spark.read.option("basePath", self.root.path)
-        stored = self.root.load_matching(_BATCH_FOLDERS, reader)
-        return stored.select(
-            F.col("batch_id").cast("long"),
-            (F.col("load") if "load" in stored.columns else F.lit("")).alias("load"),
-            _position().alias("position"),
-            *_loan_columns(stored),
-            *_origin_columns(stored, F.col("_metadata.file_modification_time")),
-        )
+        return _described(self.root.load_matching(pattern, reader), "batch_id")
 
     def numbered_batches(self, timed: bool = False) -> DataFrame:
         """The ``batch_<n>`` folders, with n as ``batch_id`` and, if ``timed``, ``written_at``."""
@@ -142,11 +166,37 @@ class Archive:
             F.lit("").alias("load"),
             _position().alias("position"),
             *_loan_columns(stored),
+            *_origin_columns(stored, F.lit(None)),
         )
         if timed:
-            rows = rows.join(broadcast_if_small(_write_times(stored)), "path")
+            rows = rows.drop("written_at").join(broadcast_if_small(_write_times(stored)), "path")
         return rows.drop("path")
 
+    def _plain_entries(self) -> list[str]:
+        names = self.root.names("[!_.]*")
+        return [(self.root / name).path for name in names if not _OTHER_LAYOUTS.match(name)]
+
+    def _table_paths(self) -> dict[str, list[str]]:
+        """The paths of each table that is not a batch folder, by the folder that is its base."""
+        if self.root.is_file():
+            return {self.root.path.rpartition("/")[0] or ".": [self.root.path]}
+        tables = {self.root.path: entries} if (entries := self._plain_entries()) else {}
+        version = Versions(self.spark, self.root.path).newest()
+        if version and version.has_data():
+            tables[version.path] = [version.path]
+        return tables
+
+
+def _described(stored: DataFrame, batch_column: str) -> DataFrame:
+    """Stored loans in the columns of `_BATCH_SCHEMA`."""
+    return stored.select(
+        F.col(batch_column).cast("long").alias("batch_id"),
+        (F.col("load") if "load" in stored.columns else F.lit("")).alias("load"),
+        _position().alias("position"),
+        *_loan_columns(stored),
+        *_origin_columns(stored, F.col("_metadata.file_modification_time")),
+    )
+
 
 def _loan_columns(stored: DataFrame) -> list[Column]:
     """The nine columns of a stored schema, which may spell ``funded_amt`` as ``fundedAmt``."""

@@ -3,7 +3,10 @@
 Both give the columns of `MESSAGE_SCHEMA`, so every job runs on either.
 """
 
+import json
+from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +16,16 @@ from loanstream.operators.offsets import POSITION_SCHEMA, end_offsets, from_offs
 from loanstream.runtime.folders import Folder, file_stream_reader
 from loanstream.runtime.local_rows import empty_table
 from loanstream.runtime.scratch import broadcast_if_small
-from loanstream.schema import MESSAGE_SCHEMA
+from loanstream.schema import BATCH_SECONDS, MESSAGE_SCHEMA
 
 START_POSITIONS = ("earliest", "latest")
+TRIGGER_BYTES = 256 << 30
+TRIGGER_MESSAGES = 500_000_000
 
 _CREATE_TIME, _LOG_APPEND_TIME = 0, 1
 _ROW_ID_BITS = 33
+_EARLIEST_OFFSET = -2
+_LINE_HEADER = "line_no"
 
 
 @dataclass(frozen=True)
@@ -26,14 +33,16 @@ class KafkaTopic:
     """A topic on a Kafka cluster. Needs the ``spark-sql-kafka-0-10`` package on the class path.
 
     ``start_at`` applies to a job's first start only; after that it resumes from its checkpoint.
+    With its number of ``partitions``, a read can begin at given offsets.
     """
 
     brokers: str
     topic: str
     start_at: str = "latest"
-    max_messages_per_trigger: int | None = None
+    max_messages_per_trigger: int | None = TRIGGER_MESSAGES
     min_partitions: int | None = None
     group_prefix: str = "loan-ingest"
+    partitions: int | None = None
 
     def stream_options(self) -> dict[str, str]:
         """The options of Spark's Kafka source for this subscription."""
@@ -53,14 +62,37 @@ class KafkaTopic:
         # Spark saves the time of each trigger, so a repeated trigger forms the same batches.
         return from_kafka(records, default_arrival=F.current_timestamp())
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Everything that the topic still retains."""
-        reader = spark.read.format("kafka").option("kafka.bootstrap.servers", self.brokers)
-        records = reader.option("subscribe", self.topic).load()
+    def read_options(
+        self, offsets: Mapping[int, int] | None = None, since: datetime | None = None
+    ) -> dict[str, str]:
+        """The options of Spark's Kafka source for a `read`."""
+        options = {"kafka.bootstrap.servers": self.brokers, "subscribe": self.topic}
+        if offsets and self.partitions:
+            starts = {n: offsets.get(n, _EARLIEST_OFFSET) for n in range(self.partitions)}
+            options["startingOffsets"] = json.dumps({self.topic: starts})
+        elif since:
+            options["startingTimestamp"] = str(int(since.timestamp() * 1000))
+            options["startingOffsetsByTimestampStrategy"] = "latest"
+        return options
+
+    def read(
+        self,
+        spark: SparkSession,
+        offsets: Mapping[int, int] | None = None,
+        since: datetime | None = None,
+    ) -> DataFrame:
+        """What the topic retains. What lies before ``offsets`` or ``since`` may be left out."""
+        records = spark.read.format("kafka").options(**self.read_options(offsets, since)).load()
         return from_kafka(records, default_arrival=F.col("timestamp"))
 
+    def partition_ids(self, fetched: DataFrame) -> DataFrame:
+        """Each ``partition_id``: as declared, or else those of the messages ``fetched`` already."""
+        if self.partitions:
+            return fetched.sparkSession.range(self.partitions).toDF("partition_id")
+        return fetched.select("partition_id").distinct()
+
     def publish(self, messages: DataFrame) -> None:
-        """Send each ``msg_key`` and ``msg_value``, at least once."""
+        """Send each ``msg_key`` and ``msg_value`` at least once, any ``line_no`` as a header."""
         writer = to_kafka(messages).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.brokers).option("topic", self.topic).save()
 
@@ -71,13 +103,16 @@ class FolderTopic:
 
     A trigger takes whole files, oldest first, up to ``max_files_per_trigger`` if that is set and
     up to ``max_bytes_per_trigger`` otherwise. With neither, it takes all that are waiting.
+
+    With ``messages_per_batch``, a publisher stands in for a slow one: it starts a new file after
+    that many messages, and stamps it a batch later. Every second partition lags by one batch.
     """
 
     path: str
     start_at: str = "earliest"
     max_files_per_trigger: int | None = None
-    max_bytes_per_trigger: int | None = 256 << 30
-    max_messages_per_file: int = 0
+    max_bytes_per_trigger: int | None = TRIGGER_BYTES
+    messages_per_batch: int = 0
 
     def __post_init__(self) -> None:
         if self.start_at not in START_POSITIONS:
@@ -98,21 +133,38 @@ class FolderTopic:
             start.replace(end_offsets(self.read(spark)))
         return from_offsets(messages, start.read(POSITION_SCHEMA))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All the messages published so far."""
+    def read(
+        self,
+        spark: SparkSession,
+        offsets: Mapping[int, int] | None = None,
+        since: datetime | None = None,
+    ) -> DataFrame:
+        """All the messages published so far. The caller's own filters prune the files."""
         return Folder(spark, self.path).required().read(MESSAGE_SCHEMA)
 
+    def partition_ids(self, fetched: DataFrame) -> DataFrame:
+        """Each ``partition_id`` that holds a message. Only that column is read."""
+        return self.read(fetched.sparkSession).select("partition_id").distinct()
+
+    def read_numbered(self, spark: SparkSession) -> DataFrame:
+        """`read`, with the ``line_no`` that the publisher gave each message, if any."""
+        return Folder(spark, self.path).required().read(f"{MESSAGE_SCHEMA}, {_LINE_HEADER} bigint")
+
     def publish(self, messages: DataFrame) -> None:
-        """Append each ``msg_key`` and ``msg_value``. One publisher at a time.
+        """Append each ``msg_key``, ``msg_value`` and any ``line_no``. One publisher at a time.
 
         Each task writes to a partition of its own, at the offsets after that partition's end.
         """
+        carried = ["msg_key", "msg_value", *{_LINE_HEADER}.intersection(messages.columns)]
         placed = messages.select(
             F.spark_partition_id().cast("long").alias("partition_id"),
             F.pmod(F.monotonically_increasing_id(), F.lit(1 << _ROW_ID_BITS)).alias("position"),
-            "msg_key",
-            "msg_value",
+            *carried,
         )
+        sent_at = F.current_timestamp()
+        if self.messages_per_batch:
+            batch = F.col("partition_id") % 2 + F.floor(F.col("position") / self.messages_per_batch)
+            sent_at = F.timestamp_add("second", batch * BATCH_SECONDS, sent_at)
         folder = Folder(messages.sparkSession, self.path)
         ends = empty_table(folder.spark, POSITION_SCHEMA)
         if folder.has_data():
@@ -120,12 +172,11 @@ class FolderTopic:
         stamped = placed.join(ends, "partition_id", "left").select(
             "partition_id",
             (F.coalesce("next_offset", F.lit(0)) + F.col("position")).alias("msg_offset"),
-            "msg_key",
-            "msg_value",
-            F.current_timestamp().alias("created_at"),
-            F.current_timestamp().alias("arrived_at"),
+            *carried,
+            sent_at.alias("created_at"),
+            sent_at.alias("arrived_at"),
         )
-        folder.append(stamped, self.max_messages_per_file)
+        folder.append(stamped, self.messages_per_batch)
 
     def _stream_path(self, spark: SparkSession) -> str:
         """A file stream watches folders or patterns, so a lone file is given as a pattern."""
@@ -156,7 +207,12 @@ def from_kafka(records: DataFrame, default_arrival: Column) -> DataFrame:
 
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Map messages to the columns of Spark's Kafka sink."""
-    return messages.select(
+    columns = [
         F.col("msg_key").cast("binary").alias("key"),
         F.col("msg_value").cast("binary").alias("value"),
-    )
+    ]
+    if _LINE_HEADER in messages.columns:
+        number = F.col(_LINE_HEADER).cast("string").cast("binary")
+        header = F.struct(F.lit(_LINE_HEADER).alias("key"), number.alias("value"))
+        columns.append(F.array(header).alias("headers"))
+    return messages.select(*columns)

@@ -17,7 +17,7 @@ from loanstream.operators.parsing import parse_loans
 from loanstream.runtime.scratch import broadcast_if_small, cached, materialize
 from loanstream.schema import AMOUNT, MESSAGE_KEY
 from loanstream.streaming.job import StreamJob
-from loanstream.streaming.tables import MergedTable, TriggerLog, aggregated_by
+from loanstream.streaming.tables import MERGED_TRIGGERS, MergedTable, TriggerLog, aggregated_by
 
 
 class LateMessages(StreamJob):
@@ -110,6 +110,7 @@ class RepeatBorrowers(StreamJob):
             aggregated_by(
                 *MESSAGE_KEY, "member", "loan_id", other_loans=F.max, first_other_at=F.min
             ),
+            span=MERGED_TRIGGERS,
         )
 
     def has_output(self) -> bool:

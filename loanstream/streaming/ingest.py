@@ -2,13 +2,11 @@
 
 import logging
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstream.errors import VerificationError
-from loanstream.functions.times import batch_of
 from loanstream.operators.parsing import (
     SPLIT,
     LineFormat,
@@ -16,37 +14,25 @@ from loanstream.operators.parsing import (
     drop_unparsed,
     only_rejected,
 )
-from loanstream.operators.totals import (
-    BATCH_STATS_SCHEMA,
-    FUNDING_FIELDS,
-    Balance,
-    balance_of,
-    batch_report,
-    micro_batches,
-    totals_by_state,
-)
+from loanstream.operators.totals import FUNDING_FIELDS, Balance, balance_of, micro_batches
 from loanstream.runtime.scratch import cached
 from loanstream.schema import DEFAULT_STATE, LOAN_COLUMNS, MESSAGE_KEY, REJECT_SCHEMA
-from loanstream.sources.archive import Archive
-from loanstream.streaming.job import StreamJob
-from loanstream.streaming.tables import MergedTable, TriggerLog, aggregated_by
+from loanstream.sources.archive import TRIGGER_PREFIX, Archive
+from loanstream.streaming.job import Source, StreamJob
+from loanstream.streaming.report import RunningReport
+from loanstream.streaming.tables import TriggerLog
 
 logger = logging.getLogger(__name__)
 
-_LOAD_PREFIX = "trigger-"
-
 
-def log_report(report: DataFrame) -> None:
-    """Log one line per batch."""
+def print_report(report: DataFrame) -> None:
+    """Print one line per batch."""
     for batch in report.toLocalIterator():
-        logger.info(
-            "batch %d of %s: %d records, $%s funded in the state; in all %d records, %s",
-            batch.batch_number,
-            batch.batch_start,
-            batch.record_count,
-            batch.funded_total,
-            batch.cumulative_count,
-            batch.funded_text,
+        print(
+            f"batch {batch.batch_number} of {batch.batch_start}: {batch.record_count} records, "
+            f"${batch.funded_total} funded in the state; in all {batch.cumulative_count} records, "
+            f"{batch.funded_text}",
+            flush=True,
         )
 
 
@@ -54,8 +40,8 @@ class LoanIngest(StreamJob):
     """Parse the topic's lines, archive the records, quarantine the rest and report the figures.
 
     Under ``output``, ``loans`` is the archive unless ``archive`` names another, ``rejects`` holds
-    the other messages and ``batch_stats`` the figures per batch and state. Cumulative figures come
-    from ``batch_stats``, on top of whatever else the archive held when the job started.
+    the other messages and ``batch_stats`` the figures per batch and state. Cumulative figures are
+    those of the whole archive at the time: loans that other jobs add show in the next report.
 
     ``reporter`` gets the report rows of the batches that a trigger added to. Its failure is logged
     and the stream goes on; a failed write stops the stream, so that a restart repeats the trigger.
@@ -68,29 +54,23 @@ class LoanIngest(StreamJob):
         state: str = DEFAULT_STATE,
         archive: str | None = None,
         line_format: LineFormat = SPLIT,
-        reporter: Callable[[DataFrame], None] = log_report,
+        reporter: Callable[[DataFrame], None] = print_report,
     ) -> None:
         super().__init__(spark, output)
         self.state = state
         self.line_format = line_format
         self.reporter = reporter
         self.archive = Archive(spark, archive or f"{self.output}/loans")
-        self._started_empty = not self.archive.has_batches()
         self.rejects = TriggerLog(self.output / "rejects", REJECT_SCHEMA)
-        self.stats = MergedTable(
-            self.output / "batch_stats", BATCH_STATS_SCHEMA, aggregated_by("batch_id", "state")
-        )
-
-    @cached_property
-    def opening(self) -> Balance:
-        """The figures of the archived loans that this stream did not write, read once per start."""
-        if self._started_empty:
-            return Balance()
-        loans = self.archive.read(["load", *FUNDING_FIELDS])
-        return balance_of(loans.where(~F.col("load").startswith(_LOAD_PREFIX)), self.state)
+        self.report = RunningReport(self.output, self.archive, state)
+        self._first_trigger = True
 
     def has_output(self) -> bool:
-        return super().has_output() or self.archive.has_load(_LOAD_PREFIX)
+        return super().has_output() or self.archive.has_load(TRIGGER_PREFIX)
+
+    def subscribe(self, source: Source) -> DataFrame:
+        self._first_trigger = True
+        return super().subscribe(source)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         batched = micro_batches(messages)
@@ -101,36 +81,34 @@ class LoanIngest(StreamJob):
         )
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
+        load = f"{TRIGGER_PREFIX}{trigger_id}"
         with cached(rows):
             loans = drop_unparsed(rows)
-            batch_ids = self.archive.write_messages(loans, f"{_LOAD_PREFIX}{trigger_id}")
+            if self._first_trigger:
+                self.report.open(trigger_id)
+            batch_ids = self.archive.write_messages(loans, load, repeat=self._first_trigger)
+            self._first_trigger = False
             self.rejects.write(only_rejected(rows), trigger_id)
-            self.stats.add(totals_by_state(loans, ["batch_id"]), trigger_id)
-        if batch_ids:
-            self._report(trigger_id, batch_ids[0], batch_ids[-1])
+            report = self.report.record(loans, batch_ids, trigger_id)
+        if report is not None:
+            try:
+                self.reporter(report)
+            except Exception:
+                logger.exception("no report for trigger %d; its loans are archived", trigger_id)
 
     def result(self) -> DataFrame:
         """The running report: one row per batch that holds a record."""
-        return batch_report(self.stats.read(), self.state, self.opening)
+        return self.report.history()
 
     def verify(self) -> None:
-        """Total the whole archive, and raise `VerificationError` unless the report ends the same.
+        """Total the whole archive, and raise `VerificationError` unless the report accounts for it.
 
-        Meant for when the stream is stopped, since it reads every batch.
+        Meant for when the stream is stopped, since it reads every batch. Before the first report
+        there is nothing to compare.
         """
-        figures = self.result().orderBy(F.desc("batch_start"))
-        last = figures.select("cumulative_count", "cumulative_funded").first()
-        reported = Balance(*last) if last else self.opening
         stored = Balance()
-        if self.archive.has_batches():
+        if self.archive.has_loans():
             stored = balance_of(self.archive.read(FUNDING_FIELDS), self.state)
-        if stored != reported:
+        reported = self.report.expected_balance()
+        if stored != reported and self.report.stats.folder.exists():
             raise VerificationError(f"the archive holds {stored}, but the report {reported}")
-
-    def _report(self, trigger_id: int, first_batch: int, last_batch: int) -> None:
-        touched = batch_of("batch_start").between(first_batch, last_batch)
-        try:
-            report = batch_report(self.stats.read(trigger_id), self.state, self.opening)
-            self.reporter(report.where(touched))
-        except Exception:
-            logger.exception("no report for trigger %d; its loans are archived", trigger_id)

@@ -12,6 +12,9 @@ from loanstream.runtime.folders import Folder
 from loanstream.runtime.scratch import scratch_scope
 from loanstream.runtime.settings import listing_settings, session_settings
 from loanstream.schema import BATCH_SECONDS
+from loanstream.streaming.tables import MergedTable
+
+PUBLISH_SECONDS = 600
 
 # A trigger's rows are cached for seconds, so compressing them would only cost time.
 _TRIGGER_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
@@ -53,7 +56,13 @@ class StreamJob(ABC):
 
     def has_output(self) -> bool:
         """Whether some trigger has already stored something."""
-        return self.output.has("*/trigger_id=*")
+        return self.output.has("*/trigger_id=*") or self.output.has("*/_parts/trigger_id=*")
+
+    def publish(self) -> None:
+        """Bring the job's merged tables up to date for plain Parquet readers."""
+        for table in vars(self).values():
+            if isinstance(table, MergedTable):
+                table.publish()
 
     def subscribe(self, source: Source) -> DataFrame:
         """Open the source. The first call fixes where a start at the latest offset begins."""
@@ -68,14 +77,27 @@ class StreamJob(ABC):
         """Run until stopped, taking whatever has arrived once per interval."""
         return self._start(source, processingTime=f"{round(interval_seconds * 1000)} milliseconds")
 
+    def run(
+        self,
+        source: Source,
+        interval_seconds: float = BATCH_SECONDS,
+        publish_seconds: float = PUBLISH_SECONDS,
+    ) -> None:
+        """`start` and wait until the stream ends, and `publish` beside it from time to time."""
+        query = self.start(source, interval_seconds)
+        while not query.awaitTermination(publish_seconds):
+            self.publish()
+        self.publish()
+
     def drain(self, source: Source) -> DataFrame:
-        """Process everything that is waiting, stop, and return the `result`."""
+        """Process everything that is waiting, stop, `publish`, and return the `result`."""
         with session_settings(self.spark, listing_settings(self.spark)):
             query = self._start(source, availableNow=True)
             try:
                 query.awaitTermination()
             finally:
                 query.stop()
+        self.publish()
         return self.result()
 
     def _run_trigger(self, rows: DataFrame, trigger_id: int) -> None:

@@ -11,6 +11,8 @@ from loanstream.runtime.local_rows import empty_table
 
 Merge = Callable[[DataFrame], DataFrame]
 
+MERGED_TRIGGERS = 64
+
 _PREFIX = "trigger_id="
 # How many triggers a merged folder stays, for readers that had already listed it.
 _GRACE_TRIGGERS = 90
@@ -23,13 +25,18 @@ class TriggerLog:
         self.folder = folder
         self.schema = schema
 
-    def write(self, rows: DataFrame, trigger_id: int) -> None:
-        """Store one trigger's rows."""
-        (self.folder / f"{_PREFIX}{trigger_id}").replace(_conform(rows, self.schema))
+    def write(self, rows: DataFrame, trigger_id: int) -> DataFrame:
+        """Store one trigger's rows, and return them as stored."""
+        part = self.folder / f"{_PREFIX}{trigger_id}"
+        part.replace(_conform(rows, self.schema))
+        return part.read(self.schema)
 
-    def read(self) -> DataFrame:
-        """The rows of all triggers."""
-        return self.folder.read(self.schema)
+    def read(self, through: int | None = None) -> DataFrame:
+        """The rows of all triggers, or of those up to one."""
+        if through is None:
+            return self.folder.read(self.schema)
+        numbered = self.folder.read(f"{self.schema}, trigger_id bigint", partitioned=True)
+        return numbered.where(F.col("trigger_id") <= through).drop("trigger_id")
 
 
 class MergedTable:
@@ -38,37 +45,47 @@ class MergedTable:
     Rewriting the table on each trigger would cost as much as the table, and never merging would
     leave readers with thousands of files. So triggers merge like the digits of a binary counter:
     every second one takes in the folder before it, every fourth the last four triggers, and so on.
-    After n triggers the table consists of at most log2(n) + 1 folders. A trigger reads only earlier
-    folders and writes only its own, so running it again changes nothing.
+    After n triggers the table consists of at most log2(n) + 1 folders. For a table that grows with
+    the data, ``span``, a power of two, bounds the triggers that one of them rewrites. A trigger
+    reads only earlier folders and writes only its own, so running it again changes nothing.
+
+    These folders are hidden under ``_parts``. A plain Parquet read of the table's folder finds what
+    `publish` last wrote there: one row per key.
 
     ``merge`` reduces rows to one per key, and must give the same result however they are grouped.
     Every trigger must call `add`, even without rows.
     """
 
-    def __init__(self, folder: Folder, schema: str, merge: Merge) -> None:
+    def __init__(self, folder: Folder, schema: str, merge: Merge, span: int = 1 << 62) -> None:
         self.folder = folder
         self.schema = schema
         self.merge = merge
+        self.span = span
+        self.parts = folder / "_parts"
         self._written: set[int] = set()
 
     def add(self, rows: DataFrame, trigger_id: int) -> None:
         """Merge in one trigger's rows, which must already be one per key."""
-        if absorbed := _absorbed_by(trigger_id):
+        if absorbed := self._absorbed_by(trigger_id):
             rows = self.merge(self._scan(absorbed).unionByName(_conform(rows, self.schema)))
         self._part(trigger_id).replace(_conform(rows, self.schema))
         self._written.add(trigger_id)
-        for stale in self._written.intersection(_absorbed_by(trigger_id - _GRACE_TRIGGERS)):
+        for stale in self._written.intersection(self._absorbed_by(trigger_id - _GRACE_TRIGGERS)):
             self._part(stale).discard()
             self._written.remove(stale)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as of a recent trigger; by default the last one that finished writing."""
-        parts = _parts_through(self._last_written() if through is None else through)
+        parts = self._parts_through(self._last_written() if through is None else through)
         rows = self._scan(parts)
         return _conform(self.merge(rows), self.schema) if len(parts) > 1 else rows
 
+    def publish(self) -> None:
+        """Write the whole table for plain readers. Triggers need not wait for this."""
+        (self.folder / "snapshot=latest").replace(self.read())
+
     def _last_written(self) -> int:
-        newest_first = reversed(self.folder.numbers(_PREFIX))
+        newest_first = reversed(self.parts.numbers(_PREFIX))
         return next((part for part in newest_first if self._part(part).is_complete()), -1)
 
     def _scan(self, parts: list[int]) -> DataFrame:
@@ -78,7 +95,23 @@ class MergedTable:
         return spark.read.schema(self.schema).parquet(*(self._part(part).path for part in parts))
 
     def _part(self, trigger_id: int) -> Folder:
-        return self.folder / f"{_PREFIX}{trigger_id}"
+        return self.parts / f"{_PREFIX}{trigger_id}"
+
+    def _first_covered(self, trigger_id: int) -> int:
+        """The first trigger whose rows are in this one's folder."""
+        return max(trigger_id & (trigger_id + 1), trigger_id - trigger_id % self.span)
+
+    def _parts_through(self, trigger_id: int) -> list[int]:
+        """The folders that together hold triggers 0 to ``trigger_id``."""
+        parts = []
+        while trigger_id >= 0:
+            parts.append(trigger_id)
+            trigger_id = self._first_covered(trigger_id) - 1
+        return parts
+
+    def _absorbed_by(self, trigger_id: int) -> list[int]:
+        first = self._first_covered(trigger_id)
+        return [part for part in self._parts_through(trigger_id - 1) if part >= first]
 
 
 def aggregated_by(*keys: str, **others: Callable[[str], Column]) -> Merge:
@@ -101,23 +134,5 @@ def replaced_by_greatest(key: str, column: str) -> Merge:
     return merge
 
 
-def _first_covered(trigger_id: int) -> int:
-    """The first trigger whose rows are in this one's folder."""
-    return trigger_id & (trigger_id + 1)
-
-
-def _parts_through(trigger_id: int) -> list[int]:
-    """The folders that together hold triggers 0 to ``trigger_id``."""
-    parts = []
-    while trigger_id >= 0:
-        parts.append(trigger_id)
-        trigger_id = _first_covered(trigger_id) - 1
-    return parts
-
-
-def _absorbed_by(trigger_id: int) -> list[int]:
-    return [part for part in _parts_through(trigger_id - 1) if part >= _first_covered(trigger_id)]
-
-
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)))

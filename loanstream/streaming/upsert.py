@@ -7,7 +7,7 @@ from loanstream.operators.loan_versions import latest_versions, loan_versions
 from loanstream.runtime.scratch import cached
 from loanstream.schema import LOAN_COLUMNS, LOAN_SCHEMA
 from loanstream.streaming.job import StreamJob
-from loanstream.streaming.tables import MergedTable, TriggerLog
+from loanstream.streaming.tables import MERGED_TRIGGERS, MergedTable, TriggerLog
 
 _VERSION_SCHEMA = (
     "version_at timestamp, arrived_at timestamp, partition_id bigint, msg_offset bigint, "
@@ -19,7 +19,8 @@ class LatestLoans(StreamJob):
     """Merge restated, repeated and late messages into the table ``loans``, keyed by loan id.
 
     The table keeps what orders each loan's version, so a late older one never replaces it. Records
-    without a loan id go to the table ``without_id``.
+    without a loan id go to the table ``without_id``. A trigger merges at most the last
+    `MERGED_TRIGGERS`; the whole table is merged outside the triggers, when it is published.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -28,6 +29,7 @@ class LatestLoans(StreamJob):
             self.output / "loans",
             f"loan_id string, {_VERSION_SCHEMA}, message_count bigint",
             latest_versions,
+            span=MERGED_TRIGGERS,
         )
         self.without_id = TriggerLog(self.output / "without_id", _VERSION_SCHEMA)
 

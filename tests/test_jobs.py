@@ -23,6 +23,7 @@ from loanstream.schema import (
 )
 from loanstream.sources.archive import Archive
 from loanstream.sources.topics import FolderTopic
+from loanstream.streaming.timelines import PublisherSessions
 from tests.awkward_tables import awkward_archive
 from tests.builders import (
     BASE_LOAN,
@@ -30,6 +31,7 @@ from tests.builders import (
     archive_frame,
     archived,
     at,
+    deliver,
     frame,
     header_fields,
     header_line,
@@ -74,14 +76,17 @@ def test_text_files_are_totalled(spark, loan_files):
 def test_text_files_are_published_line_by_line(spark, loan_files, tmp_path):
     topic = FolderTopic(str(tmp_path / "topic"))
     files.publish_files(spark, loan_files, topic)
-    published = files.published_lines(topic.read(spark))
+    published = files.published_lines(spark, topic)
     assert tuples(published, "line_no", "msg_value") == sorted([*enumerate(FILE_LINES, 1)] * 2)
+    sessions = PublisherSessions(spark, str(tmp_path / "sessions")).drain(topic)
+    assert sessions.count() == 2
 
 
 def test_streaming_text_files_agrees_with_a_batch_run(spark, loan_files, tmp_path):
-    comparison = reconcile_stream_with_batch(spark, loan_files, str(tmp_path / "work"), triggers=3)
+    comparison = reconcile_stream_with_batch(spark, loan_files, str(tmp_path / "work"), steps=3)
     assert tuples(comparison) == [(4, 4, Decimal("19000.00"), Decimal("19000.00"), True)]
-    assert len(list(tmp_path.glob("work/ingest/batch_stats/trigger_id=*"))) > 1
+    assert len(list(tmp_path.glob("work/ingest/rejects/trigger_id=*"))) > 1
+    assert len(list(tmp_path.glob("work/ingest/loans/batch_id=*"))) > 1
 
 
 def test_a_cent_of_difference_is_a_failure(spark):
@@ -153,8 +158,8 @@ def test_compaction_keeps_every_row_and_splits_large_days(spark, tmp_path, monke
     write_parquet(tmp_path / "archive.parquet", rows, ARCHIVE_SCHEMA)
     for _ in range(2):
         copy = archive_jobs.compact(spark, str(tmp_path / "archive.parquet"), str(tmp_path / "out"))
-    current = Archive(spark, Versions(spark, str(tmp_path / "out")).current().path)
-    assert tuples(current.read()) == tuples(archive_frame(spark, rows))
+    for root in (str(tmp_path / "out"), Versions(spark, str(tmp_path / "out")).current().path):
+        assert tuples(Archive(spark, root).read()) == tuples(archive_frame(spark, rows))
 
     expected = []
     for day in sorted({row["written_at"].date() for row in rows}):
@@ -223,15 +228,14 @@ def test_a_backfill_adds_only_what_the_archive_lacks(spark, archive):
 
 
 def test_a_replay_saves_offsets_only_after_the_records(spark, archive, tmp_path, monkeypatch):
-    messages = messages_frame(
-        spark, [message(offset, loan_line(), partition=offset % 2) for offset in range(4)]
-    )
+    deliver(tmp_path / "topic", [message(n, loan_line(), partition=n % 2) for n in range(4)])
+    topic = FolderTopic(str(tmp_path / "topic"))
     commit = {"partition_id": 0, "group_name": "loan-ingest", "next_offset": 1}
     commits = frame(spark, [commit | {"committed_at": at(1e10)}], COMMIT_SCHEMA)
     log = Folder(spark, str(tmp_path / "commits"))
 
     def replay():
-        summary = recovery.replay(messages, commits, archive, log)
+        summary = recovery.replay(topic, commits, archive, log)
         return tuples(summary, "partition_id", "start_offset", "record_count", "next_offset")
 
     with monkeypatch.context() as broken:

@@ -1,8 +1,9 @@
-import tempfile
 """Text files, topics, archive layouts and scratch space."""
 
 import gzip
+import json
 import os
+import tempfile
 from types import SimpleNamespace
 
 import pytest
@@ -50,6 +51,15 @@ def test_lines_are_numbered_across_splits_and_parts(spark, tmp_path):
     assert found == [(7, number, line) for number, line in enumerate(lines, 1)]
 
 
+def test_lines_keep_their_numbers_when_the_cores_change(spark, tmp_path):
+    (tmp_path / "loans.csv").write_text("".join(f"{number}\n" for number in range(1, 3001)))
+    cores, file_cost = "spark.sql.leafNodeDefaultParallelism", "spark.sql.files.openCostInBytes"
+    with session_settings(spark, {cores: "4", file_cost: "1"}):
+        lines = read_lines(spark, str(tmp_path))
+    with session_settings(spark, {cores: "3", file_cost: "1"}):
+        assert tuples(lines, "line_no", "line") == [(n, str(n)) for n in range(1, 3001)]
+
+
 def test_files_of_equal_content_stay_apart(spark, tmp_path):
     (tmp_path / "plain.csv").write_bytes(b" one \n\n\xfftwo")
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b" one \n\n\xfftwo"))
@@ -81,6 +91,19 @@ def test_a_kafka_subscription_starts_at_the_latest_offset():
     }
 
 
+def test_a_kafka_read_starts_at_the_saved_offsets_or_at_an_instant():
+    topic = KafkaTopic("broker:9092", "loans", partitions=3)
+    starts = json.loads(topic.read_options({0: 7, 2: 2**40})["startingOffsets"])
+    assert starts == {"loans": {"0": 7, "1": -2, "2": 2**40}}
+    assert topic.read_options(since=at(0))["startingTimestamp"] == "1709337540000"
+    assert "startingOffsets" not in KafkaTopic("broker:9092", "loans").read_options({0: 7})
+
+
+def test_a_line_number_travels_as_a_kafka_header(spark):
+    line = messages_frame(spark, [message(0, "a", key="7")]).withColumn("line_no", F.lit(12))
+    assert dicts(to_kafka(line))[0]["headers"] == [{"key": "line_no", "value": b"12"}]
+
+
 def test_kafka_records_become_messages(spark):
     record = {"partition": 3, "timestamp": at(5)}
     records = [
@@ -121,11 +144,11 @@ def test_a_missing_archive_is_an_error(spark, tmp_path, name):
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
-    shared = spark.conf.get(CHECKPOINT_SETTING, None)
+    shared, own = spark.conf.get(CHECKPOINT_SETTING, None), spark.sparkContext.getCheckpointDir()
     first, second = new_scratch(spark, "test"), new_scratch(spark, "test")
     assert first != second
     assert first.startswith(shared or tempfile.gettempdir())
-    assert spark.sparkContext.getCheckpointDir() == shared
+    assert spark.sparkContext.getCheckpointDir() == own
 
 
 def test_a_scope_removes_only_the_scratch_space_made_in_it(spark):

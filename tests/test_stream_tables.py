@@ -36,7 +36,7 @@ def test_a_merged_table_counts_each_trigger_once_in_few_files(spark, table):
 
 def test_a_half_written_trigger_is_not_read(spark, table, tmp_path):
     table.add(one_row(spark, 1, 5), 0)
-    (tmp_path / "table" / "trigger_id=1" / "_temporary").mkdir(parents=True)
+    (tmp_path / "table" / "_parts" / "trigger_id=1" / "_temporary").mkdir(parents=True)
     assert tuples(table.read()) == [(1, 5)]
 
 
@@ -46,10 +46,26 @@ def test_merged_folders_are_removed_only_by_the_run_that_wrote_them(spark, table
     restarted = MergedTable(table.folder, SCHEMA, table.merge)
     for trigger_id in range(1, 5):
         restarted.add(one_row(spark, 1, 1), trigger_id)
-    assert table.folder.numbers("trigger_id=") == [0, 3, 4]
+    assert table.parts.numbers("trigger_id=") == [0, 3, 4]
     assert tuples(restarted.read()) == [(1, 5)]
 
 
+def test_a_plain_read_gives_one_row_per_key_also_after_a_restart(spark, table):
+    for trigger_id in range(3):
+        restarted = MergedTable(table.folder, SCHEMA, table.merge)
+        restarted.add(one_row(spark, 1, 10**trigger_id), trigger_id)
+        restarted.publish()
+    assert tuples(spark.read.parquet(table.folder.path), "key", "amount") == [(1, 111)]
+
+
+def test_no_trigger_rewrites_more_than_its_span(spark, table):
+    bounded = MergedTable(table.folder, SCHEMA, table.merge, span=2)
+    for trigger_id in range(4):
+        bounded.add(one_row(spark, trigger_id, 1), trigger_id)
+    assert tuples(spark.read.parquet(f"{bounded.parts}/trigger_id=3")) == [(2, 1), (3, 1)]
+    assert tuples(bounded.read()) == [(key, 1) for key in range(4)]
+
+
 def test_a_log_replaces_the_rows_of_a_repeated_trigger(spark, tmp_path):
     log = TriggerLog(Folder(spark, str(tmp_path / "log")), SCHEMA)
     for trigger_id, amount in [(0, 1), (1, 2), (1, 3)]:

@@ -13,6 +13,7 @@ from loanstream.plans.expected import complete_sql, sql_statements
 from loanstream.sources.tables import read_table
 from loanstream.sources.topics import FolderTopic
 from loanstream.streaming.alerts import IncomeAlerts, LateMessages, RepeatBorrowers
+from loanstream.streaming.customers import CustomerAlerts
 from loanstream.streaming.ingest import LoanIngest
 from loanstream.streaming.states import DedupTotals, DistinctBorrowers, StateTotals
 from loanstream.streaming.timelines import (
@@ -39,6 +40,7 @@ JOBS = {
     "stream_late_messages": LateMessages,
     "stream_income_alerts": IncomeAlerts,
     "stream_repeat_borrowers": RepeatBorrowers,
+    "stream_customer_alerts": CustomerAlerts,
 }
 
 
@@ -56,7 +58,9 @@ def run_with_a_crash(new_job, folder, messages):
 @pytest.mark.parametrize("name", JOBS)
 def test_result_survives_disorder_and_a_crash(spark, awkward_dir, tmp_path, name):
     messages = awkward_messages()
-    if JOBS[name] is not LateMessages:
+    if JOBS[name] is CustomerAlerts:
+        messages.sort(key=lambda row: (row["arrived_at"], row["partition_id"], row["msg_offset"]))
+    elif JOBS[name] is not LateMessages:
         random.Random(0).shuffle(messages)
     extra = []
     if JOBS[name] is IncomeAlerts:
