@@ -80,8 +80,8 @@ def near_duplicates(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each component of `near_duplicates`, and every row with a null id."""
-    verdicts = near_duplicates(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id")
-    tally = materialize(verdicts.agg(F.count("*").alias("rows"), F.bool_and("kept").alias("kept")))
+    by_id = near_duplicates(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id")
+    tally = materialize(by_id.agg(F.count("*").alias("rows"), F.bool_and("kept").alias("kept")))
     dropped = broadcast_if_small(tally.where("NOT kept").select("doc_id"))
     ids_repeat = not tally.where("kept AND rows > 1").isEmpty()
 

@@ -88,7 +88,7 @@ def text_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being of good quality, and the verdict at 0.3."""
+    """Each document's probability of being of good quality, and whether it reaches 0.3."""
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(5, 0)
     model = quality.fit_quality(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")

@@ -14,6 +14,9 @@ from tokenizers import Tokenizer
 from tests.builders import frame
 
 SCHEMA = "doc_id long, text string, lang string, source string"
+LABEL_SCHEMA = "doc_id long, toxic int, quality int"
+# Made-up insults.
+INSULTS = ("grumbolt", "snarfle", "blighterous", "wazzock")
 TOKENIZER = "word_bpe_49k.json"
 # Names that operators give to their own columns, and one that needs quoting.
 CLASHING = ("score", "kept", "size", "times", "threshold", "shard", "n_words", "root", "a.b")
@@ -26,6 +29,13 @@ def prose(seed, words=60, letters=string.ascii_lowercase):
     return " ".join(word + "." * (place % 10 == 9) for place, word in enumerate(drawn))
 
 
+def abusive(seed, words=60):
+    rng, text = random.Random(seed), words_of(prose(seed, words))
+    for _ in range(3):
+        text.insert(rng.randrange(len(text)), rng.choice(INSULTS))
+    return " ".join(text)
+
+
 def edited(text, changes, seed):
     """The text with some of its words replaced by new ones."""
     words, rng = text.split(" "), random.Random(seed)

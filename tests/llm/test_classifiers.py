@@ -1,7 +1,5 @@
 """Toxicity, quality and language, by their accuracy on texts that they did not learn from."""
 
-import random
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,22 +7,12 @@ import pytest
 from loanstream.llm import language, quality, queries, toxicity
 from loanstream.llm.learning import SampleBound, known_labels, labelled_sample
 from tests.builders import tuples
-from tests.llm.corpus import documents, odd_rows, prose, table, with_clashes, words_of
+from tests.llm.corpus import LABEL_SCHEMA, abusive, documents, odd_rows, prose, table, with_clashes
 
-LABEL_SCHEMA = "doc_id long, toxic int, quality int"
-# Made-up insults.
-INSULTS = ("grumbolt", "snarfle", "blighterous", "wazzock")
 ALPHABETS = {"aa": "aeiklmnt", "bb": "ourspdgh", "cc": "абвгдежз"}
 QUICK = toxicity.Training(steps=120)
 
 
-def abusive(seed, words=60):
-    rng, text = random.Random(seed), words_of(prose(seed, words))
-    for _ in range(3):
-        text.insert(rng.randrange(len(text)), rng.choice(INSULTS))
-    return " ".join(text)
-
-
 @pytest.fixture(scope="module")
 def marked(spark):
     """Every fourth text is abusive, and the next one shouts."""

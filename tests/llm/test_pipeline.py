@@ -7,8 +7,16 @@ import pytest
 import corpus_pipeline
 from loanstream.runtime.scratch import materialize
 from tests.builders import tuples
-from tests.llm.corpus import edited, odd_rows, prose, table, token_ids, with_clashes
-from tests.llm.test_classifiers import LABEL_SCHEMA, abusive
+from tests.llm.corpus import (
+    LABEL_SCHEMA,
+    abusive,
+    edited,
+    odd_rows,
+    prose,
+    table,
+    token_ids,
+    with_clashes,
+)
 
 CLEAN = range(100, 160)
 ABUSIVE = range(200, 230)
