@@ -34,6 +34,7 @@ RECENT_BATCHES = 180
 
 _SUMS = ("record_count", "funded_total", "bad_amount_count")
 _ADDITIONS_SCHEMA = f"load string, {BATCH_STATS_SCHEMA}"
+_LOGGED = "_LOGGED"
 _BEFORE_ALL_BATCHES = -(2**62)
 _FIGURES_SCHEMA = (
     f"batch_id bigint, record_count bigint, funded_total {TOTAL}, bad_amount_count bigint, "
@@ -105,16 +106,20 @@ class RunningReport:
         """Log a trigger's archived loans, and return the report rows of their batches, if any."""
         if not batch_ids:
             return None
-        stats = self.stats.write(totals_by_state(loans, ["batch_id"]), trigger_id)
         first, last = batch_ids[0], batch_ids[-1]
         booked_on = _BEFORE_ALL_BATCHES if self._last_batch is None else self._last_batch + 1
-        added = self._book_additions(min(first, booked_on), trigger_id)
         self._last_batch = max(last, booked_on - 1)
-
-        if self._recent is None or first < self._recent.first:
+        if self._recent is not None and first < self._recent.first:
+            self._recent = None
+        # A trigger that is repeated after it has reported keeps the figures that it gave.
+        if not self.stats.part(trigger_id).has(_LOGGED):
+            stats = self.stats.write(totals_by_state(loans, ["batch_id"]), trigger_id)
+            added = self._book_additions(min(first, booked_on), trigger_id)
+            self.stats.part(trigger_id).mark(_LOGGED)
+            if self._recent is not None:
+                self._recent.add(self._figures(stats, added))
+        if self._recent is None:
             self._recent = _Recent(self._figures(self.stats.read(), self.additions.read()), first)
-        else:
-            self._recent.add(self._figures(stats, added))
         rows = [(batch_id, *figures) for batch_id, figures in self._recent.batches.items()]
         report = _report(
             local_table(self._spark, rows, _FIGURES_SCHEMA),

@@ -27,9 +27,12 @@ class TriggerLog:
 
     def write(self, rows: DataFrame, trigger_id: int) -> DataFrame:
         """Store one trigger's rows, and return them as stored."""
-        part = self.folder / f"{_PREFIX}{trigger_id}"
-        part.replace(_conform(rows, self.schema))
-        return part.read(self.schema)
+        self.part(trigger_id).replace(_conform(rows, self.schema))
+        return self.part(trigger_id).read(self.schema)
+
+    def part(self, trigger_id: int) -> Folder:
+        """The folder of one trigger's rows."""
+        return self.folder / f"{_PREFIX}{trigger_id}"
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows of all triggers, or of those up to one."""

@@ -99,6 +99,16 @@ def test_added_loans_show_in_the_next_report_and_a_restart_changes_none(
     restarted.verify()
 
 
+def test_a_repeated_trigger_keeps_the_row_that_it_reported(spark, topic, tmp_path):
+    deliver(topic.path, [loan(0, 0)])
+    job = LoanIngest(spark, str(tmp_path / "out"))
+    crash_after_trigger(job, topic, 0)
+    backfill(spark, job.archive, loan(1, -500))
+    deliver(topic.path, [loan(2, 20)])
+    report = LoanIngest(spark, str(tmp_path / "out")).drain(topic)
+    assert tuples(report, *FIGURES) == [(1, 1, 1, "$1.00"), (2, 1, 3, "$111.00")]
+
+
 def test_a_late_batch_is_reported_in_its_place(spark, topic, tmp_path, capsys):
     for offset, arrived in enumerate([100, 9000, 0, 9001]):
         deliver(topic.path, [loan(offset, arrived)])
