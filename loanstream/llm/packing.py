@@ -13,6 +13,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -21,7 +22,7 @@ from loanstream.llm.tokens import Encoder, packed_ids
 from loanstream.llm.words import running_total
 from loanstream.llm.workers import map_batches, ship_library, slices, unused_name, valid_text
 
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
 
 _DOCUMENT_OVERHEAD_BYTES = 512
@@ -89,11 +90,13 @@ def place_pieces(pieces: DataFrame, shards: int, capacity: Capacity = Capacity()
 
     def place(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        rows = rows.drop_columns(shard).sort_by(order)
-        sequences, offsets = best_fit(rows["length"].to_numpy(), capacity)
-        sequence_ids = (key[0].as_py() << _SEQUENCE_BITS) + sequences
-        placed = rows.append_column("sequence_id", pa.array(sequence_ids))
-        return placed.append_column("offset", pa.array(offsets))
+        # Only the lengths are sorted, so that the token ids are never copied.
+        turns = pc.sort_indices(rows, order).to_numpy()
+        places = np.empty((2, len(rows)), np.int64)
+        places[:, turns] = best_fit(rows["length"].to_numpy()[turns], capacity)
+        sequence_ids = (key[0].as_py() << _SEQUENCE_BITS) + places[0]
+        placed = rows.drop_columns(shard).append_column("sequence_id", pa.array(sequence_ids))
+        return placed.append_column("offset", pa.array(places[1]))
 
     dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
     groups = dealt.repartition(shards, shard).groupBy(shard)

@@ -13,9 +13,9 @@ from tokenizers import Tokenizer
 from loanstream.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 1_000_000
+CACHE_BYTES = 32 << 20
 
-_CACHED_WORD_LENGTH = 40
+_CACHE_SCHEMA = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 _ENCODE_BATCH = 8192
 _SPACING_PROBE = " One  two,\tthree\n\n4 5's\r\n\x0b(six)\x0c é "
 
@@ -50,7 +50,7 @@ class _CachingTokenizer:
         self._tokenizer.no_padding()
         whole, *by_word = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
         self._drops_white_space = whole == b"".join(by_word)
-        self._known: dict[str, bytes] = {}
+        self._known = _CACHE_SCHEMA.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._drops_white_space:
@@ -60,15 +60,17 @@ class _CachingTokenizer:
         return ids, word_bounds[words.bounds]
 
     def _word_ids(self, vocabulary: pa.Array) -> pa.Array:
-        words = vocabulary.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._known.get, words)), pa.large_binary())
-        missing = known.is_null()
-        new_words = words[missing.to_numpy(zero_copy_only=False)].tolist()
-        new_ids = self._ids(new_words)
-        if len(self._known) < CACHED_WORDS:
-            entries = zip(new_words, new_ids.to_numpy(zero_copy_only=False), strict=True)
-            self._known.update(entry for entry in entries if len(entry[0]) <= _CACHED_WORD_LENGTH)
-        return pc.replace_with_mask(known, missing, new_ids)
+        # The known words probe the batch's, so that only the smaller side needs a hash table.
+        places = pc.index_in(self._known["word"], vocabulary)
+        found = places.drop_null().to_numpy()
+        missing = np.flatnonzero(np.bincount(found, minlength=len(vocabulary)) == 0)
+        new_words = vocabulary.take(missing).cast(pa.large_string())
+        new_ids = self._ids(new_words.to_numpy(zero_copy_only=False).tolist())
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+        if len(missing) and self._known.nbytes < CACHE_BYTES:
+            new = pa.table([new_words, new_ids], schema=_CACHE_SCHEMA)
+            self._known = pa.concat_tables([self._known, new])
+        return ids.take(np.argsort(np.append(found, missing)))
 
     def _ids(self, texts: list[str]) -> pa.Array:
         lists = pa.array(

@@ -17,7 +17,7 @@ import loanstream
 from loanstream.runtime.folders import Folder
 from loanstream.runtime.scratch import application_scratch
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 BatchMapper = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
