@@ -2,7 +2,6 @@
 
 import os
 from dataclasses import dataclass
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from loanstream.llm.words import split_words
+from loanstream.llm.workers import kept_between_tasks
 
 ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 32 << 20
@@ -35,7 +35,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and the bounds between the texts."""
-        ids, bounds = _loaded(self.definition).encode(texts)
+        ids, bounds = kept_between_tasks(self.definition, _CachingTokenizer).encode(texts)
         return np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
@@ -86,11 +86,6 @@ class _CachingTokenizer:
         return packed_ids(lists.values.to_numpy(), lists.offsets.to_numpy())
 
 
-@lru_cache(maxsize=1)
-def _loaded(definition: str) -> _CachingTokenizer:
-    return _CachingTokenizer(definition)
-
-
 def packed_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The ids between each bound and the next, as little-endian unsigned 32-bit integers."""
     offsets = bounds.astype(np.int64) * ID_TYPE.itemsize

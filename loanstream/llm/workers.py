@@ -6,6 +6,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,10 @@ from loanstream.runtime.scratch import application_scratch
 SLICE_BYTES = 2 << 20
 
 BatchMapper = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+Kept = TypeVar("Kept")
 
 _shipped_to = weakref.WeakSet()
+_kept: dict[str, Any] = {}
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -54,7 +57,32 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 def map_batches(rows: DataFrame, work: BatchMapper, schema: str) -> DataFrame:
     """Apply ``work`` to the Arrow batches of each partition."""
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+
+    def releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from work(batches)
+        release_memory()
+
+    return rows.mapInArrow(releasing, schema)
+
+
+def kept_between_tasks(key: str, build: Callable[[str], Kept]) -> Kept:
+    """``build(key)``, which a worker keeps until it is asked for another or computes columns."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = build(key)
+    return _kept[key]
+
+
+def _forget_kept() -> None:
+    """A function of its own, since a closure that named the dictionary would ship a copy of it."""
+    _kept.clear()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Spark reuses workers, which would otherwise stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def with_text_results(
@@ -64,7 +92,9 @@ def with_text_results(
     ship_library(docs.sparkSession)
 
     def by_slice(texts: pa.Array) -> pa.Array:
+        _forget_kept()
         parts = [pa.record_batch(work(texts[part])) for part in slices(texts)]
+        release_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     # Marked so that the optimiser does not evaluate it a second time for a filter on its result.
