@@ -25,7 +25,13 @@ from loanstream.llm.learning import (
     sigmoid,
 )
 from loanstream.llm.words import hash_strings, scramble, split_words
-from loanstream.llm.workers import slices, transform_aside, unused_name, with_text_results
+from loanstream.llm.workers import (
+    release_memory,
+    slices,
+    transform_aside,
+    unused_name,
+    with_text_results,
+)
 from loanstream.runtime.scratch import broadcast_if_small
 
 DEFAULT_THRESHOLD = 0.5
@@ -80,7 +86,7 @@ class ToxicityModel:
     def rows(self, hashes: np.ndarray) -> np.ndarray:
         """The embedding row of each hash."""
         rows = np.searchsorted(self.keys, hashes)
-        known = np.append(self.keys, np.uint64(0))[rows] == hashes
+        known = np.append(self.keys, np.uint32(0))[rows] == hashes
         return np.where(known, rows, len(self.keys)).astype(np.int32)
 
     def strongest(self, vectors: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,8 +189,11 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityMo
         for hashes, codes in (_hashed_words(texts[part]) for part in slices(texts))
         for text in codes
     ]
+    release_memory()
     model, live_taps = _initial_model(hashed, labels, training, random)
     examples = [model.rows(hashes) for hashes in hashed]
+    del hashed
+    release_memory()
     dense = Adam([model.filters, model.filter_biases, model.weights, model.bias], training.rate)
     for _ in range(training.steps if 0 < labels.sum() < len(labels) else 0):
         batch = random.integers(len(labels), size=training.batch_rows)
@@ -207,12 +216,12 @@ def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, Iterator[np.ndarray]]:
-    """The two hashes of each distinct word, and each text as indexes into them."""
+    """The two 32-bit hashes of each distinct word, and each text as indexes into them."""
     words = split_words(texts)
     plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _EDGE_PUNCTUATION)
     stems = pc.utf8_slice_codeunits(plain, 0, _STEM_LETTERS).dictionary_encode()
     stem_hashes = scramble(hash_strings(stems.dictionary))[stems.indices.to_numpy()]
-    return np.stack([hash_strings(plain), stem_hashes], axis=1), words.per_text()
+    return np.stack([hash_strings(plain), stem_hashes], axis=1).astype(np.uint32), words.per_text()
 
 
 def _initial_model(
@@ -250,7 +259,7 @@ def _word_evidence(
     one explains the label and the first may be there by chance.
     """
     present = [np.unique(hashes) for hashes in hashed]
-    flat = np.concatenate([np.empty(0, np.uint64), *present])
+    flat = np.concatenate([np.empty(0, np.uint32), *present])
     keys, holders = np.unique(flat, return_counts=True)
     chosen = np.sort(np.argsort(-holders, kind="stable")[: min(limit, (holders > 1).sum())])
     keys, holders, base = keys[chosen], holders[chosen], sigmoid(prior_logit(labels))
