@@ -1,14 +1,20 @@
 """What the classifiers share: a bounded training sample, and gradient descent."""
 
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstream.llm.workers import valid_text
+from loanstream.llm.workers import map_batches, valid_text
 from loanstream.runtime.local_rows import local_table
+from loanstream.runtime.scratch import materialize
+
+Model = TypeVar("Model")
 
 
 @dataclass(frozen=True)
@@ -30,10 +36,11 @@ def known_labels(labels: DataFrame, column: str) -> DataFrame:
     return known.groupBy("doc_id").agg(F.avg("label").alias("label"))
 
 
-def labelled_sample(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound
-) -> tuple[pa.Array, np.ndarray]:
-    """Whole texts and their `known_labels`, drawn by the hash of the text. Copies count once."""
+def labelled_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
+    """A stored table of whole texts and their `known_labels`: ``draw``, ``text`` and ``label``.
+
+    Texts are drawn by their hash, and copies count once.
+    """
     texts = docs.select("doc_id", valid_text().alias("text")).withColumn("draw", F.xxhash64("text"))
     sizes = texts.select("doc_id", "draw", F.octet_length("text").alias("size"))
     labelled = sizes.join(labels, "doc_id").groupBy("draw", "size").agg(F.avg("label"))
@@ -43,9 +50,24 @@ def labelled_sample(
             chosen.append((draw, label))
             room -= size
     drawn = F.broadcast(local_table(docs.sparkSession, chosen, "draw long, label double"))
-    sample = texts.join(drawn, "draw").select("draw", "text", "label").distinct().toArrow()
-    sample = sample.sort_by("draw")
-    return sample["text"].combine_chunks(), sample["label"].to_numpy()
+    return materialize(texts.join(drawn, "draw").select("draw", "text", "label").distinct())
+
+
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Array, np.ndarray], Model]) -> Model:
+    """``fit(texts, labels)`` on a `labelled_sample`, in the order of the draws.
+
+    It runs on an executor, where Spark retries it, and only the model is fetched.
+    """
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.concat_batches(list(batches)).sort_by("draw")
+        model = fit(rows["text"], rows["label"].to_numpy())
+        yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    if sample.isEmpty():
+        return fit(pa.array([], pa.string()), np.empty(0))
+    (fitted,) = map_batches(sample.coalesce(1), work, "model binary").collect()
+    return pickle.loads(fitted.model)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ divided by a temperature that is fitted on texts which the network did not train
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from loanstream.llm.learning import (
     Adam,
     SampleBound,
+    fit_in_task,
     known_labels,
     labelled_sample,
     prior_logit,
@@ -88,12 +90,8 @@ def fit_quality(
     with those of one class only, every score leans to that class.
     """
     contexts = context_vectors(docs)
-    texts, marks = labelled_sample(docs, known_labels(labels, "quality"), training.sample)
-    features = np.vstack([pooled_vectors(texts[part], contexts) for part in slices(texts)])
-    aside = np.arange(len(marks)) % 5 == 4
-    network = _train(features[~aside], marks[~aside], training)
-    temperature = fit_temperature(network.logits(features[aside]), marks[aside])
-    return QualityModel(contexts, network, temperature)
+    sample = labelled_sample(docs, known_labels(labels, "quality"), training.sample)
+    return QualityModel(contexts, *fit_in_task(sample, partial(_fit_network, contexts, training)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -187,6 +185,15 @@ def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.record_batch({"bucket": used, **columns})
 
 
+def _fit_network(
+    contexts: np.ndarray, training: Training, texts: pa.Array, labels: np.ndarray
+) -> tuple[Network, float]:
+    features = np.vstack([pooled_vectors(texts[part], contexts) for part in slices(texts)])
+    aside = np.arange(len(labels)) % 5 == 4
+    network = _train(features[~aside], labels[~aside], training)
+    return network, fit_temperature(network.logits(features[aside]), labels[aside])
+
+
 def _train(features: np.ndarray, labels: np.ndarray, training: Training) -> Network:
     random = np.random.default_rng(training.seed)
     first = random.normal(0, _FEATURES**-0.5, (_FEATURES, training.hidden))

@@ -9,6 +9,7 @@ threshold that flags it is calibrated for each language.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from loanstream.llm.learning import (
     Adam,
     SampleBound,
+    fit_in_task,
     known_labels,
     labelled_sample,
     prior_logit,
@@ -123,7 +125,8 @@ def fit_toxicity(
     Null labels, and labels without a document, are ignored. With no labels every score is 0.5, and
     with those of one class only, every score leans to that class.
     """
-    return train(*labelled_sample(docs, known_labels(labels, "toxic"), training.sample), training)
+    sample = labelled_sample(docs, known_labels(labels, "toxic"), training.sample)
+    return fit_in_task(sample, partial(train, training=training))
 
 
 def calibrate_thresholds(
@@ -169,10 +172,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, thresholds: DataFrame)
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
     """Fit, calibrate, and keep the documents that are not flagged; all, if none is labelled."""
-    texts, marks = labelled_sample(docs, known_labels(labels, "toxic"), training.sample)
-    if not len(marks):
+    sample = labelled_sample(docs, known_labels(labels, "toxic"), training.sample)
+    if sample.isEmpty():
         return docs
-    model = train(texts, marks, training)
+    model = fit_in_task(sample, partial(train, training=training))
     thresholds = calibrate_thresholds(model, docs, labels)
 
     def keep(rows: DataFrame) -> DataFrame:
@@ -191,8 +194,10 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityMo
     ]
     release_memory()
     model, live_taps = _initial_model(hashed, labels, training, random)
-    examples = [model.rows(hashes) for hashes in hashed]
-    del hashed
+    # Each text's hashes make way for its embedding rows, so the sample is held only once.
+    examples = [hashes.view(np.int32) for hashes in hashed]
+    for example, hashes in zip(examples, hashed, strict=True):
+        example[:] = model.rows(hashes)
     release_memory()
     dense = Adam([model.filters, model.filter_biases, model.weights, model.bias], training.rate)
     for _ in range(training.steps if 0 < labels.sum() < len(labels) else 0):
@@ -258,14 +263,12 @@ def _word_evidence(
     A toxic text counts less for a word if it holds another that is far more telling, since that
     one explains the label and the first may be there by chance.
     """
-    present = [np.unique(hashes) for hashes in hashed]
-    flat = np.concatenate([np.empty(0, np.uint32), *present])
-    keys, holders = np.unique(flat, return_counts=True)
-    chosen = np.sort(np.argsort(-holders, kind="stable")[: min(limit, (holders > 1).sum())])
+    keys, holders = _shared_hashes(hashed)
+    chosen = np.sort(np.argsort(-holders, kind="stable")[:limit])
     keys, holders, base = keys[chosen], holders[chosen], sigmoid(prior_logit(labels))
     toxic_texts = [
-        np.searchsorted(keys, np.intersect1d(keys, hashes, assume_unique=True))
-        for hashes, label in zip(present, labels, strict=True)
+        _places(keys, np.unique(hashes))
+        for hashes, label in zip(hashed, labels, strict=True)
         if label > 0.5
     ]
 
@@ -282,6 +285,20 @@ def _word_evidence(
     return keys, evidence(credits)
 
 
+def _shared_hashes(hashed: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes that two or more texts hold, ascending, and how many texts hold each."""
+    held = np.concatenate([np.empty(0, np.uint32), *map(np.unique, hashed)])
+    held.sort()
+    keys = np.unique(held[1:][held[1:] == held[:-1]])
+    return keys, np.searchsorted(held, keys, side="right") - np.searchsorted(held, keys)
+
+
+def _places(keys: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where in the sorted keys those of the hashes lie that are among them."""
+    places = np.searchsorted(keys, hashes)
+    return places[places < np.searchsorted(keys, hashes, side="right")]
+
+
 def _strongest_rows(
     model: ToxicityModel, rows: np.ndarray, training: Training, random: np.random.Generator
 ) -> np.ndarray:

@@ -1,11 +1,13 @@
 """Toxicity, quality and language, by their accuracy on texts that they did not learn from."""
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from loanstream.llm import language, quality, queries, toxicity
-from loanstream.llm.learning import SampleBound, known_labels, labelled_sample
+from loanstream.llm.learning import SampleBound, fit_in_task, known_labels, labelled_sample
 from tests.builders import tuples
 from tests.llm.corpus import LABEL_SCHEMA, abusive, documents, odd_rows, prose, table, with_clashes
 
@@ -36,9 +38,21 @@ def languages(spark):
 def test_the_training_sample_keeps_to_both_bounds(marked):
     docs, labels = marked
     known = known_labels(labels, "toxic")
-    assert len(labelled_sample(docs.union(docs), known, SampleBound(rows=50))[0]) == 50
-    texts, _ = labelled_sample(docs, known, SampleBound(text_bytes=4000))
-    assert 3000 < sum(map(len, texts.to_pylist())) <= 4000
+    assert labelled_sample(docs.union(docs), known, SampleBound(rows=50)).count() == 50
+    sample = labelled_sample(docs, known, SampleBound(text_bytes=4000))
+    assert 3000 < sum(len(text) for (text,) in tuples(sample, "text")) <= 4000
+
+
+def test_a_task_fits_the_whole_sample_in_an_order_of_its_own(marked):
+    docs, labels = marked
+    sample = labelled_sample(docs, known_labels(labels, "toxic"), SampleBound())
+
+    def seen(texts, marks):
+        return os.getpid(), list(zip(texts.to_pylist(), marks.tolist(), strict=True))
+
+    process, rows = fit_in_task(sample.repartition(5), seen)
+    assert process != os.getpid()
+    assert rows == [(row.text, row.label) for row in sample.orderBy("draw").collect()]
 
 
 def test_abuse_is_found_anywhere_in_a_text_of_any_length(spark, marked):
