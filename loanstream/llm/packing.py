@@ -98,8 +98,9 @@ def place_pieces(pieces: DataFrame, shards: int, capacity: Capacity = Capacity()
         placed = rows.drop_columns(shard).append_column("sequence_id", pa.array(sequence_ids))
         return placed.append_column("offset", pa.array(places[1]))
 
-    dealt = pieces.withColumn(shard, F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards)))
-    groups = dealt.repartition(shards, shard).groupBy(shard)
+    number = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)).cast("int")
+    # Hashing the shard numbers would give some tasks several shards and others none.
+    groups = pieces.withColumn(shard, number).repartitionById(shards, shard).groupBy(shard)
     return groups.applyInArrow(place, StructType([*pieces.schema, *added]))
 
 
