@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanstream.llm.components import merge_roots, with_components
-from loanstream.llm.workers import ship_library
+from loanstream.llm.workers import prepare_workers
 from loanstream.runtime.scratch import broadcast_if_small, materialize
 
 BLOCK_VALUES = 1 << 19
@@ -113,7 +113,7 @@ def linked_pairs(
 
 def _compare_tiles(distinct: DataFrame, threshold: float, block_values: int) -> DataFrame:
     """Deal vectors of each length into blocks, and send each to the tiles of its block."""
-    ship_library(distinct.sparkSession)
+    prepare_workers(distinct.sparkSession)
     sized = distinct.withColumn("width", F.size("vector"))
     block_rows = F.least(F.ceil(block_values / F.col("width")), F.lit(MAX_BLOCK_ROWS))
     layouts = sized.groupBy("width").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from loanstream.llm.tokens import Encoder, packed_ids
 from loanstream.llm.words import running_total
-from loanstream.llm.workers import map_batches, ship_library, slices, unused_name, valid_text
+from loanstream.llm.workers import map_batches, prepare_workers, slices, unused_name, valid_text
 
 SHARD_BYTES = 16 << 20
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
@@ -84,7 +84,7 @@ def place_pieces(pieces: DataFrame, shards: int, capacity: Capacity = Capacity()
     Other columns are carried along. Ties go to the lower id and the older sequence, so the result
     does not depend on how the input is partitioned.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces, shard = pieces.drop("sequence_id", "offset"), unused_name()
     added = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanstream.llm.tokens import ID_TYPE, Encoder
-from loanstream.llm.workers import map_batches, ship_library, slices, valid_text
+from loanstream.llm.workers import map_batches, prepare_workers, slices, valid_text
 from loanstream.runtime.folders import Folder
 from loanstream.runtime.scratch import broadcast_if_small
 
@@ -114,7 +114,7 @@ class TokenFiles:
 
 def ids_checksum(spark: SparkSession, token_ids: str = "token_ids") -> Column:
     """The CRC-32 of a list of ids, taken as little-endian unsigned 32-bit integers."""
-    ship_library(spark)
+    prepare_workers(spark)
     return F.arrow_udf(_checksums, "long")(token_ids)
 
 

@@ -19,15 +19,29 @@ from loanstream.runtime.folders import Folder
 from loanstream.runtime.scratch import application_scratch
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
 
 BatchMapper = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 Kept = TypeVar("Kept")
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _shipped_to = weakref.WeakSet()
 _kept: dict[str, Any] = {}
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and bound Arrow batches at `BATCH_BYTES` unless the session has a bound.
+
+    A batch is held in the JVM and in Python at once, outside the heap that Spark accounts for. The
+    setting stays, since the DataFrames that need it run later.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on executors that do not have it installed."""
     context, package = spark.sparkContext, Path(loanstream.__file__).parent
     if context in _shipped_to or not package.is_dir():
@@ -56,7 +70,7 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def map_batches(rows: DataFrame, work: BatchMapper, schema: str) -> DataFrame:
     """Apply ``work`` to the Arrow batches of each partition."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def releasing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
@@ -89,7 +103,7 @@ def with_text_results(
     docs: DataFrame, work: Callable[[pa.Array], dict[str, pa.Array]], schema: str
 ) -> DataFrame:
     """Add the columns that ``work`` computes from the texts. Other columns stay in the JVM."""
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def by_slice(texts: pa.Array) -> pa.Array:
         _forget_kept()
