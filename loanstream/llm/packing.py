@@ -20,7 +20,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from loanstream.llm.tokens import Encoder, packed_ids
 from loanstream.llm.words import running_total
-from loanstream.llm.workers import map_batches, prepare_workers, slices, unused_name, valid_text
+from loanstream.llm.workers import (
+    forget_kept,
+    map_batches,
+    prepare_workers,
+    release_memory,
+    slices,
+    unused_name,
+    valid_text,
+)
 
 SHARD_BYTES = 16 << 20
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
@@ -89,6 +97,9 @@ def place_pieces(pieces: DataFrame, shards: int, capacity: Capacity = Capacity()
     added = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
 
     def place(key: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
+        # This worker may still hold the tokenizer that cut the pieces.
+        forget_kept()
+        release_memory()
         order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
         # Only the lengths are sorted, so that the token ids are never copied.
         turns = pc.sort_indices(rows, order).to_numpy()

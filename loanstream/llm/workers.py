@@ -81,15 +81,15 @@ def map_batches(rows: DataFrame, work: BatchMapper, schema: str) -> DataFrame:
 
 
 def kept_between_tasks(key: str, build: Callable[[str], Kept]) -> Kept:
-    """``build(key)``, which a worker keeps until it is asked for another or computes columns."""
+    """``build(key)``, which a worker keeps until it is asked for another or forgets it."""
     if key not in _kept:
         _kept.clear()
         _kept[key] = build(key)
     return _kept[key]
 
 
-def _forget_kept() -> None:
-    """A function of its own, since a closure that named the dictionary would ship a copy of it."""
+def forget_kept() -> None:
+    """Drop what this worker keeps. A closure that named the dictionary would ship a copy of it."""
     _kept.clear()
 
 
@@ -106,7 +106,7 @@ def with_text_results(
     prepare_workers(docs.sparkSession)
 
     def by_slice(texts: pa.Array) -> pa.Array:
-        _forget_kept()
+        forget_kept()
         parts = [pa.record_batch(work(texts[part])) for part in slices(texts)]
         release_memory()
         return pa.concat_batches(parts).to_struct_array()
