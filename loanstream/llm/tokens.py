@@ -17,6 +17,8 @@ CACHE_BYTES = 32 << 20
 
 _CACHE_SCHEMA = pa.schema({"word": pa.large_string(), "ids": pa.large_binary()})
 _ENCODE_BATCH = 8192
+_RUN_WORDS = 2048
+_MARK = "\x01"
 _SPACING_PROBE = " One  two,\tthree\n\n4 5's\r\n\x0b(six)\x0c é "
 
 
@@ -50,6 +52,7 @@ class _CachingTokenizer:
         self._tokenizer.no_padding()
         whole, *by_word = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
         self._drops_white_space = whole == b"".join(by_word)
+        self._mark_ids = self._tokenizer.encode(_MARK, add_special_tokens=False).ids
         self._known = _CACHE_SCHEMA.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,13 +68,28 @@ class _CachingTokenizer:
         found = places.drop_null().to_numpy()
         missing = np.flatnonzero(np.bincount(found, minlength=len(vocabulary)) == 0)
         new_words = vocabulary.take(missing).cast(pa.large_string())
-        new_ids = self._ids(new_words.to_numpy(zero_copy_only=False).tolist())
+        spelled = new_words.to_numpy(zero_copy_only=False).tolist()
+        runs = (spelled[start : start + _RUN_WORDS] for start in range(0, len(spelled), _RUN_WORDS))
+        new_ids = pa.concat_arrays([pa.array([], pa.large_binary()), *map(self._run_ids, runs)])
         ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
         if len(missing) and self._known.nbytes < CACHE_BYTES:
             new = pa.table([new_words, new_ids], schema=_CACHE_SCHEMA)
             self._known = pa.concat_tables([self._known, new])
         return ids.take(np.argsort(np.append(found, missing)))
 
+    def _run_ids(self, words: list[str]) -> pa.Array:
+        """Each word's ids, from one text with a mark after every word, which saves many calls.
+
+        The words are encoded one by one if the mark is not a single id, or if one of them has it.
+        """
+        if len(self._mark_ids) == 1:
+            ids, _ = _unpacked(self._ids([f" {_MARK} ".join([*words, ""])]))
+            marks = np.flatnonzero(ids == self._mark_ids[0])
+            if len(marks) == len(words):
+                ends = marks - np.arange(len(marks))
+                return packed_ids(np.delete(ids, marks), np.append(0, ends))
+        return self._ids(words)
+
     def _ids(self, texts: list[str]) -> pa.Array:
         lists = pa.array(
             [

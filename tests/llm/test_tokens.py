@@ -35,6 +35,16 @@ def test_the_encoder_gives_the_tokenizers_ids(name):
         assert found == [token_ids(text, 7, name) for text in texts]
 
 
+@pytest.mark.parametrize("odd", ["\x01", "a\x01", "\x01\x01b", "\xa0", "\u0301", "<|endoftext|>"])
+def test_an_odd_word_does_not_shift_the_ids_of_the_words_around_it(odd):
+    # Made-up words, each new to the encoder, and enough of them for several runs.
+    words = [f"Wort{len(odd)}{ord(odd[0])}-{number}." for number in range(4500)]
+    texts = [*words[:300], odd, *words[300:], " ".join([odd, *words, odd])]
+    ids, bounds = Encoder.from_file(TOKENIZER, 7).encode(pa.array(texts))
+    found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
+    assert found == [token_ids(text, 7) for text in texts]
+
+
 def test_packing_places_every_token_once_without_gaps(spark):
     placed = packing.pack_documents(
         with_clashes(table(spark, odd_rows())), Encoder.from_file(TOKENIZER, 0)
