@@ -3,18 +3,23 @@
 1. Each document gets a MinHash signature. Of equal sets, one goes on.
 2. Each tree of the forest sorts the signatures, starting at another position. A document's
    candidates are the neighbours with the longest common prefix: at depth 4 where the tree is
-   sparse, and as deep as it takes to leave only a few where it is crowded.
-3. Candidates whose signatures agree well enough form *families*. The forest only has to hold a
-   family together, since `shingles.confirmed_links` then finds all its links exactly.
-
-The work grows in proportion to the documents, however many are copies of one. With the default 32
-trees, a pair at similarity 0.8 is missed about once in a million.
+   sparse, and as deep as it takes to leave only a few where it is crowded. The next leaf of its
+   *region*, the leaves with the same prefix at depth 4, is always one of them.
+3. Candidates whose signatures agree well enough form *families*. Where a region still holds several
+   families, all their leaves are compared, so no crowd can hide a pair that shares a region.
+4. `shingles.confirmed_links` finds all the links within each family exactly.
+
+With the default 32 trees, a pair at similarity 0.8 shares no region or agrees too little about once
+in a million, whatever the other documents are. The work grows in proportion to the documents,
+however many are copies of one; only different families in one region cost their sizes' product.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +28,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstream.llm.components import connected_components, with_components
-from loanstream.llm.shingles import BLOCK_BYTES, Similarity, confirmed_links, shingle_sets
+from loanstream.llm.shingles import (
+    BLOCK_BYTES,
+    Similarity,
+    confirmed_links,
+    every_block,
+    own_block,
+    shingle_sets,
+)
 from loanstream.llm.workers import map_batches, transform_aside, valid_text, with_text_results
 from loanstream.runtime.scratch import broadcast_if_small, materialize
 
@@ -34,6 +46,10 @@ _EXTRA_DEPTH = 8
 _SHINGLES_AT_ONCE = 2048
 _ESTIMATE_DEVIATIONS = 5
 _ALTERNATE_BYTES = 0x00FF00FF00FF00FF
+_LEAF_BYTES = 1024
+_OUTPUT_ROWS = 10_000
+_TILE = ["region", "block", "stray_block"]
+_PAIR_SCHEMA = "one long, other long, agreement long"
 
 
 @dataclass(frozen=True)
@@ -71,8 +87,8 @@ def near_duplicates(
     paired = linkable.join(firsts, "digest")
     distinct = materialize(paired.where("doc_id = first_id").select("doc_id", "signature"))
 
-    candidates = materialize(candidate_pairs(distinct, similarity, forest))
-    members = texts.join(broadcast_if_small(_families(candidates)), "doc_id")
+    families = find_families(distinct, similarity, forest, block_bytes)
+    members = texts.join(broadcast_if_small(families), "doc_id")
     near = confirmed_links(materialize(members), similarity, block_bytes)
     links = near.union(paired.select("doc_id", "first_id"))
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", links)
@@ -96,6 +112,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return transform_aside(docs, ["doc_id", "text"], keep)
 
 
+def find_families(
+    signatures: DataFrame, similarity: Similarity, forest: Forest, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Each ``doc_id`` that agrees with another of a region: its ``family`` and ``centrality``."""
+    candidates = materialize(candidate_pairs(signatures, similarity, forest))
+    families = materialize(_families(candidates))
+    least = forest.least_agreement(similarity)
+    bridges = materialize(_bridges(signatures, families, least, block_bytes))
+    return families if bridges.isEmpty() else _families(candidates.union(bridges))
+
+
 def candidate_pairs(signatures: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
     """The forest's pairs ``one`` < ``other`` whose ``agreement`` makes them worth confirming."""
 
@@ -107,9 +134,7 @@ def candidate_pairs(signatures: DataFrame, similarity: Similarity, forest: Fores
     path = values(tree + 1).bitwiseAND(low_bytes).bitwiseOR(
         values(tree + 2).bitwiseAND(F.bitwise_not(low_bytes))
     )
-    leaves = signatures.select("*", F.posexplode("signature").alias("tree", "prefix")).select(
-        F.xxhash64("tree", "prefix").alias("region"), path.alias("path"), "doc_id"
-    )
+    leaves = _leaves(signatures).select("region", path.alias("path"), "doc_id")
     # Ranges split even the largest region over tasks.
     ordered = leaves.repartitionByRange(*leaves.columns).sortWithinPartitions(*leaves.columns)
     pairs = map_batches(ordered, partial(_neighbours, forest.neighbours), "one long, other long")
@@ -120,10 +145,47 @@ def candidate_pairs(signatures: DataFrame, similarity: Similarity, forest: Fores
     return map_batches(
         signed.select("one", "other", "one_signature", "other_signature"),
         partial(_agreeing, forest.least_agreement(similarity)),
-        "one long, other long, agreement long",
+        _PAIR_SCHEMA,
     )
 
 
+def _leaves(signatures: DataFrame) -> DataFrame:
+    """Each row once per ``tree``, with its ``region`` in that tree."""
+    by_tree = signatures.select("*", F.posexplode("signature").alias("tree", "prefix"))
+    return by_tree.withColumn("region", F.xxhash64("tree", "prefix"))
+
+
+def _bridges(signatures: DataFrame, families: DataFrame, least: int, block_bytes: int) -> DataFrame:
+    """Pairs that connect the same families as all agreeing pairs within each region would.
+
+    The leaves of a region's largest family need no comparison with each other. The others, the
+    strays, meet all its leaves in tiles: a block of about ``block_bytes`` from either side.
+    """
+    family = F.coalesce("family", "doc_id")
+    labelled = signatures.join(families, "doc_id", "left").withColumn("family", family)
+    leaves = _leaves(labelled).select("region", "family", "doc_id")
+    per_block = block_bytes / _LEAF_BYTES
+    layouts = leaves.groupBy("region", "family").count().groupBy("region").agg(
+        F.max_by("family", F.struct("count", "family")).alias("largest"),
+        F.ceil(F.sum("count") / per_block).alias("blocks"),
+        F.ceil((F.sum("count") - F.max("count")) / per_block).alias("stray_blocks"),
+    )
+    mixed = leaves.join(broadcast_if_small(layouts.where("stray_blocks > 0")), "region")
+
+    stray, probe = F.col("family") != F.col("largest"), F.col("probe")
+    blocks = F.when(probe, every_block("blocks")).otherwise(own_block("blocks"))
+    stray_blocks = F.when(probe, own_block("stray_blocks")).otherwise(every_block("stray_blocks"))
+    tiled = (
+        mixed.join(signatures, "doc_id")
+        .withColumn("probe", F.explode(F.array_distinct(F.array(F.lit(False), stray))))
+        .withColumn("block", F.explode(blocks))
+        .withColumn("stray_block", F.explode(stray_blocks))
+        .select(*_TILE, "probe", "family", "doc_id", "signature")
+    )
+    ordered = tiled.repartition(*_TILE).sortWithinPartitions(*_TILE)
+    return map_batches(ordered, partial(_bridge_sorted, least), _PAIR_SCHEMA).distinct()
+
+
 def _families(candidates: DataFrame) -> DataFrame:
     """Each document with a candidate: its ``family``, and its ``centrality`` in it."""
     ends = candidates.select(F.explode(F.array("one", "other")).alias("doc_id"), "agreement")
@@ -155,7 +217,7 @@ def sketch(similarity: Similarity, forest: Forest, texts: pa.Array) -> dict[str,
 
 
 def _neighbours(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each leaf with the ``count`` or so that share its longest prefixes."""
+    """Pair each leaf with the next of its region and the ``count`` or so closest in prefix."""
     carried = np.empty((3, 0), np.int64)
     for batch in batches:
         leaves = np.hstack([carried, np.stack(batch.columns)])
@@ -168,7 +230,8 @@ def _neighbours(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             ahead[step - 1, :-step] = behind[step - 1, step:] = shared
         depth = np.maximum(np.sort(np.vstack([ahead, behind]), axis=0)[count], _MIN_DEPTH)
         for step in range(1, count + 1):
-            near = ahead[step - 1, :-step] >= np.minimum(depth[:-step], depth[step:])
+            needed = _MIN_DEPTH if step == 1 else np.minimum(depth[:-step], depth[step:])
+            near = ahead[step - 1, :-step] >= needed
             one, other = np.sort([ids[:-step][near], ids[step:][near]], axis=0)
             yield pa.record_batch({"one": one[one != other], "other": other[one != other]})
 
@@ -180,10 +243,39 @@ def _leading_zero_bytes(values: np.ndarray) -> np.ndarray:
 
 def _agreeing(least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        one, other = (
-            batch[name].flatten().to_numpy().view(np.uint16).reshape(len(batch), -1)
-            for name in ("one_signature", "other_signature")
-        )
+        one, other = _values(batch["one_signature"]), _values(batch["other_signature"])
         agreement = (one == other).sum(axis=1)
         scored = batch.select(["one", "other"]).append_column("agreement", pa.array(agreement))
         yield scored.filter(agreement >= least)
+
+
+def _bridge_sorted(least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare each tile's probes with its other leaves; give one pair for two families joined."""
+
+    def leaves() -> Iterator[tuple]:
+        for batch in batches:
+            fields = batch.drop_columns("signature").to_pydict().values()
+            yield from zip(*fields, _values(batch["signature"]), strict=True)
+
+    found = {"one": [], "other": [], "agreement": []}
+    for _, tile in groupby(leaves(), key=itemgetter(0, 1, 2)):
+        *_, is_probe, families, ids, values = map(np.array, zip(*tile, strict=True))
+        for probe in np.flatnonzero(is_probe):
+            others = np.flatnonzero(~is_probe & (families != families[probe]))
+            agreement = (values[others] == values[probe]).sum(axis=1, dtype=np.int32)
+            near = np.flatnonzero(agreement >= least)
+            if len(near):
+                joined, firsts = np.unique(families[others[near]], return_index=True)
+                found["one"] += np.minimum(ids[others[near[firsts]]], ids[probe]).tolist()
+                found["other"] += np.maximum(ids[others[near[firsts]]], ids[probe]).tolist()
+                found["agreement"] += agreement[near[firsts]].tolist()
+                families[np.isin(families, joined)] = families[probe]
+        if len(found["one"]) >= _OUTPUT_ROWS:
+            yield pa.record_batch(found)
+            found = {name: [] for name in found}
+    if found["one"]:
+        yield pa.record_batch(found)
+
+
+def _values(signatures: pa.Array) -> np.ndarray:
+    return signatures.flatten().to_numpy().view(np.uint16).reshape(len(signatures), -1)

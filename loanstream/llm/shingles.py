@@ -72,7 +72,7 @@ def confirmed_links(
     large = broadcast_if_small(layouts.where("blocks > 1"))
     placed = members.join(large, "family", "left").fillna(1, ["blocks"])
     is_hub = F.col("doc_id").eqNullSafe(F.col("hub"))
-    blocks = F.when(is_hub, _every("blocks")).otherwise(_own("blocks"))
+    blocks = F.when(is_hub, every_block("blocks")).otherwise(own_block("blocks"))
     within = materialize(_link_tiles(placed, blocks, F.array(F.lit(0)), True, is_hub, similarity))
 
     apart = within.where("NOT with_hub")
@@ -86,8 +86,8 @@ def confirmed_links(
     stray = F.col("stray")
     across = _link_tiles(
         both_sides.join(broadcast_if_small(counted), "family"),
-        F.when(stray, _every("blocks")).otherwise(_own("blocks")),
-        F.when(stray, _own("stray_blocks")).otherwise(_every("stray_blocks")),
+        F.when(stray, every_block("blocks")).otherwise(own_block("blocks")),
+        F.when(stray, own_block("stray_blocks")).otherwise(every_block("stray_blocks")),
         stray,
         False,
         similarity,
@@ -124,18 +124,18 @@ def link_roots(sets: list[np.ndarray], probes: int, percent: int) -> np.ndarray:
     return roots
 
 
-def _block_count(block_bytes: int) -> Column:
-    return F.ceil(F.sum(F.octet_length("text") + _DOCUMENT_OVERHEAD_BYTES) / block_bytes)
-
-
-def _own(count: str) -> Column:
+def own_block(count: str) -> Column:
     return F.array(F.pmod(F.xxhash64("doc_id"), F.col(count)))
 
 
-def _every(count: str) -> Column:
+def every_block(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
+def _block_count(block_bytes: int) -> Column:
+    return F.ceil(F.sum(F.octet_length("text") + _DOCUMENT_OVERHEAD_BYTES) / block_bytes)
+
+
 def _link_tiles(
     rows: DataFrame,
     blocks: Column,

@@ -63,6 +63,31 @@ def test_crowded_families_lose_no_link(spark):
     assert tuples(found) == duplicates_by_hand(enumerate(texts), 4)
 
 
+def test_tight_groups_of_near_copies_link_with_each_other(spark):
+    texts, expected = [], []
+    for seed in range(120):
+        # Two made-up editions at similarity 0.80 to 0.85, each copied with four last words.
+        base = prose(seed, 2000)
+        editions = [base, edited(base, 44 + seed % 12, seed)]
+        copies = [f"{edition} end{copy}" for edition in editions for copy in range(4)]
+        expected += duplicates_by_hand(enumerate(copies, len(texts)), 4)
+        texts += copies
+    assert sum(kept for *_, kept in expected) == 120
+    assert tuples(minhash.near_duplicates(documents(spark, texts), Similarity(4))) == expected
+
+
+@pytest.mark.parametrize("block_bytes", [1 << 21, 1 << 14])
+def test_agreeing_signatures_meet_however_many_lie_between(spark, block_bytes):
+    # Made-up signatures. All share one region; twins share no other, but three values in four.
+    values = np.random.default_rng(0).integers(0, 2**16, (100, 32, 4), np.uint16)
+    values[:, 0] = 0
+    values[50:, :, :3] = values[:50, :, :3]
+    rows = list(enumerate(values.view(np.int64).reshape(100, 32).tolist()))
+    signatures = table(spark, rows, "doc_id long, signature array<long>")
+    found = minhash.find_families(signatures, Similarity(), minhash.Forest(), block_bytes)
+    assert tuples(found, "doc_id", "family") == [(i, i % 50) for i in range(100)]
+
+
 def test_a_link_needs_exactly_the_stated_overlap(spark):
     texts = ["a b c d e", "a b c d", "a b c x", "p q r s t u v w x", "p q r s t u v w y"]
     found = minhash.near_duplicates(documents(spark, texts), Similarity(width=1))
