@@ -4,12 +4,14 @@ The folder holds ``documents``, ``labels`` and ``embeddings`` as Parquet. Classi
 a fold of the documents, marked ``held_out``, on which their accuracy can be measured.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstream.llm import language, line_rules, minhash, mixing, packing, quality, toxicity
+from loanstream.llm.collocations import mine_collocations
 from loanstream.llm.embedding_dedup import similar_vectors
 from loanstream.llm.learning import in_fold
+from loanstream.llm.secret_scan import BASE_PATTERNS, of_kinds, scan_secrets, span_list
 from loanstream.llm.shingles import Similarity
 from loanstream.llm.token_files import TokenFiles, ids_checksum
 from loanstream.llm.tokens import Encoder
@@ -94,3 +96,25 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     scored = quality.score_quality(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to five words that occur 100 times or more."""
+    return mine_collocations(read_corpus_table(spark, data_dir))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets by kind, a digest of the base kinds' spans, and all the spans."""
+    secrets = F.col("secrets")
+
+    def count(kind: str) -> Column:
+        return F.size(of_kinds(secrets, kind)).cast("long").alias(f"n_{kind}")
+
+    return scan_secrets(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *map(count, BASE_PATTERNS),
+        F.sha2(span_list(of_kinds(secrets, *BASE_PATTERNS)), 256).alias("base_sha256"),
+        span_list(secrets).alias("spans"),
+        count("literal"),
+        count("propagated"),
+    )
