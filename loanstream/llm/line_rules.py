@@ -4,7 +4,7 @@ A line with a word fails the first of these rules that applies to it:
 
 - *navigation*: it is a menu or a trail, with a bar or an arrow between every few words.
 - *punctuation*: many of its words carry runs of symbols, or it holds no sentence end and is
-  as short as a label or as long as a list of keywords.
+  as short as a label or as long as a list of keywords. A line of a wrapped sentence is no label.
 - *boilerplate*: it is a short stock notice, repeats an earlier line, or mostly repeats its words.
 """
 
@@ -63,6 +63,7 @@ class LineRules:
     max_separator_share: float = 0.2
     max_symbol_share: float = 0.3
     label_words: int = 7
+    min_wrap_columns: int = 20
     keyword_list_words: int = 200
     notice_words: int = 30
     stock_phrases: tuple[str, ...] = STOCK_PHRASES
@@ -87,7 +88,10 @@ def assess_lines(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
 
 
 def clean_documents(docs: DataFrame, rules: LineRules = LineRules()) -> DataFrame:
-    """The documents that `assess_lines` keeps, with their failed lines removed from ``text``."""
+    """The documents that `assess_lines` keeps, with their failed lines removed from ``text``.
+
+    Null and empty texts go, repeated rows share their fate, and other columns are not touched.
+    """
 
     def clean(texts: DataFrame) -> DataFrame:
         return assess_lines(texts, rules).where("kept").withColumn("text", F.col("clean_text"))
@@ -103,7 +107,7 @@ def _assess(rules: LineRules, texts: pa.Array) -> dict[str, pa.Array]:
     per_text = partial(segment_sums, bounds=line_bounds)
 
     repeated = _repeated_lines(lines, line_bounds) & (by_line.counts > 0)
-    navigation, punctuation, boilerplate = _failures(rules, lines, by_line, repeated)
+    navigation, punctuation, boilerplate = _failures(rules, lines, line_bounds, by_line, repeated)
     failed = navigation | punctuation | boilerplate
     line_chars = by_line.total(pc.utf8_length(by_line.vocabulary))
     lost_share = per_text(line_chars * failed) / np.maximum(per_text(line_chars), 1)
@@ -129,7 +133,7 @@ def _assess(rules: LineRules, texts: pa.Array) -> dict[str, pa.Array]:
 
 
 def _failures(
-    rules: LineRules, lines: pa.Array, words: Words, repeated: np.ndarray
+    rules: LineRules, lines: pa.Array, bounds: np.ndarray, words: Words, repeated: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     def matching(pattern: str) -> np.ndarray:
         return words.total(pc.match_substring_regex(words.vocabulary, pattern))
@@ -137,8 +141,9 @@ def _failures(
     size = words.counts
     navigation = matching(_SEPARATOR) > rules.max_separator_share * size
 
-    not_a_sentence = (size <= rules.label_words) | (size >= rules.keyword_list_words)
-    unpunctuated = (matching(_SENTENCE_END) == 0) & not_a_sentence & (size > 0)
+    has_end = matching(_SENTENCE_END) > 0
+    label = (size <= rules.label_words) & ~_wrapped(rules, lines, bounds, words, has_end)
+    unpunctuated = ~has_end & (label | (size >= rules.keyword_list_words)) & (size > 0)
     noisy = matching(_SYMBOL_RUN) > rules.max_symbol_share * size
     punctuation = (unpunctuated | noisy) & ~navigation
 
@@ -153,6 +158,24 @@ def _failures(
     return navigation, punctuation, boilerplate
 
 
+def _wrapped(
+    rules: LineRules, lines: pa.Array, bounds: np.ndarray, words: Words, has_end: np.ndarray
+) -> np.ndarray:
+    """The lines from which only full lines lead to the end of a sentence.
+
+    A line is full if the next one's first word would have made it the longer of the two.
+    """
+    length, filled = pc.utf8_length(lines).to_numpy(), words.counts > 0
+    first_word = np.zeros(len(lines), np.int64)
+    first_codes = words.codes[words.bounds[:-1][filled]]
+    first_word[filled] = pc.utf8_length(words.vocabulary).to_numpy()[first_codes]
+    width = np.maximum(np.roll(length, -1), rules.min_wrap_columns)
+    full = filled & np.roll(filled, -1) & (length + 1 + np.roll(first_word, -1) > width)
+    full[bounds[1:] - 1] = False
+    stops = np.flatnonzero(has_end | ~full)
+    return has_end[stops[np.searchsorted(stops, np.arange(len(lines)))]]
+
+
 def _repeated_lines(lines: pa.Array, bounds: np.ndarray) -> np.ndarray:
     owners = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     keys = owners * len(lines) + lines.dictionary_encode().indices.to_numpy()

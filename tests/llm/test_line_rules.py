@@ -1,11 +1,14 @@
 """Line-first cleaning, against a plain count and hand-written cases."""
 
+import re
+import textwrap
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 from loanstream.llm import queries
-from loanstream.llm.line_rules import assess_lines, clean_documents
+from loanstream.llm.line_rules import STOCK_PHRASES, assess_lines, clean_documents
 from tests.builders import tuples
 from tests.llm.corpus import documents, odd_rows, prose, table, with_clashes, words_of
 
@@ -37,6 +40,48 @@ def counts_by_hand(text):
     )
 
 
+def kept_by_hand(text):
+    lines, lost = (text or "").split("\n"), 0
+
+    def ends_sentence(line):
+        return any(re.search(r"""[.!?…]["')\]”’»]*$""", word) for word in words_of(line))
+
+    def wrapped(at):
+        while not ends_sentence(lines[at]):
+            following = "".join(lines[at + 1 : at + 2])
+            reach = len(lines[at]) + 1 + len("".join(words_of(following)[:1]))
+            if not words_of(following) or reach <= max(len(following), 20):
+                return False
+            at += 1
+        return True
+
+    for at, line in enumerate(lines):
+        words, size = words_of(line), len(words_of(line))
+        failures = [
+            sum(set(word) <= set("|>»›•·") for word in words) > 0.2 * size,
+            sum(bool(re.search("[#*$%&|<>!?=~^]{2}", word)) for word in words) > 0.3 * size,
+            not ends_sentence(line) and (size >= 200 or size <= 7 and not wrapped(at)),
+            size <= 30 and any(phrase in line.lower() for phrase in STOCK_PHRASES),
+            line in lines[:at],
+            sum(one == other for one, other in pairwise(words)) > 0.5 * size,
+        ]
+        lost += any(failures) * sum(map(len, words))
+    _, word_chars, *_, base_failed = counts_by_hand(text)
+    return not base_failed and 2 * lost <= word_chars, lost / max(word_chars, 1)
+
+
+def test_verdicts_match_a_plain_loop_over_lines(spark, data_dir):
+    texts = tuples(queries.read_corpus_table(spark, data_dir), "doc_id", "text")
+    found = tuples(queries.line_quality(spark, data_dir), "doc_id", "kept", "lost_share")
+    assert found == [(doc_id, *kept_by_hand(text)) for doc_id, text in texts]
+
+
+def test_wrapped_prose_keeps_its_short_lines_but_not_the_labels_before_it(spark):
+    texts = [textwrap.fill(prose(0, 200), width) for width in (24, 40, 72)]
+    found = assess_lines(documents(spark, [f"Home\nAbout us\n{text}" for text in texts]))
+    assert tuples(found, "doc_id", "clean_text") == list(enumerate(texts))
+
+
 def test_base_counts_match_a_plain_count(spark, data_dir):
     texts = tuples(queries.read_corpus_table(spark, data_dir), "doc_id", "text")
     found = tuples(queries.line_quality(spark, data_dir), "doc_id", *COUNTS)
