@@ -11,13 +11,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanstream.llm.skew import first_per_group
 from loanstream.llm.workers import valid_text, with_text_results
+from loanstream.runtime.scratch import materialize, materialize_counted
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 RESULT_SCHEMA = "best_lang string, score double, margin double, rejected boolean, lang_id string"
 
 _LETTER_RUN = r"[\p{L}\p{M}]{1,24}"
@@ -36,34 +37,37 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, texts_per_language: int = 1000, words_per_language: int = 6000
+    docs: DataFrame,
+    texts_per_language: int = 1000,
+    words_per_language: int = 6000,
+    sample_texts: int = 200_000,
 ) -> LanguageModel:
-    """Build dictionaries from ``text`` and ``lang``, on at most ``texts_per_language`` whole texts.
+    """Build dictionaries from ``text`` and ``lang``, on a sample of whole texts.
 
-    Rows with a null language or without a letter teach nothing, and copies of a text count once.
-    More than `MAX_LANGUAGES` languages raise `ValueError`.
+    It has at most ``texts_per_language`` of each language and ``sample_texts`` in all, which the
+    languages take in turns. Rows with a null language or without a letter teach nothing, and copies
+    of a text count once.
     """
     texts = docs.select(F.col("lang").cast("string"), valid_text().alias("text"))
     usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.withColumn("draw", F.xxhash64("text"))
-    counted = drawn.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    languages = [row.lang for row in counted.limit(MAX_LANGUAGES + 1).collect()]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
+    draws, draw_count = materialize_counted(drawn.groupBy("lang", "draw").count())
+    ranked = first_per_group(draws, "lang", ["draw"], texts_per_language, draw_count)
+    chosen = materialize(ranked.orderBy("rank", "lang").limit(sample_texts).select("lang", "draw"))
 
-    def first(rows: DataFrame, count: int, *order) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
-        return rows.withColumn("rank", rank).where(F.col("rank") <= count)
-
-    chosen = first(drawn.select("lang", "draw").distinct(), texts_per_language, "draw")
     sample = drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").distinct()
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_LETTER_RUN), 0))
-    counts = sample.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
+    counts, word_count = materialize_counted(
+        sample.select("lang", F.explode(words).alias("word")).groupBy("lang", "word").count()
+    )
+    order = [F.desc("count"), "word"]
+    commonest = first_per_group(counts, "lang", order, words_per_language, word_count)
     # The commonest words go last, where a match costs the fewest bits.
-    ranked = F.sort_array(F.collect_list(F.struct("rank", "word")), asc=False)["word"]
-    commonest = first(counts, words_per_language, F.desc("count"), "word").groupBy("lang")
-    contents = dict(commonest.agg(F.array_join(ranked, " ")).collect())
-    return LanguageModel({lang: f" {contents[lang]} ".encode() for lang in languages})
+    listed = F.sort_array(F.collect_list(F.struct("rank", "word")), asc=False)["word"]
+    contents = commonest.groupBy("lang").agg(F.array_join(listed, " ").alias("content"))
+    sizes = draws.groupBy("lang").agg(F.sum("count").alias("documents"))
+    languages = sorted(contents.join(sizes, "lang").collect(), key=lambda r: (-r.documents, r.lang))
+    return LanguageModel({row.lang: f" {row.content} ".encode() for row in languages})
 
 
 def identify_languages(

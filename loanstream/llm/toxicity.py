@@ -8,7 +8,7 @@ threshold that flags it is calibrated for each language.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -48,12 +48,11 @@ _SCORE_BINS = 100
 
 @dataclass(frozen=True)
 class Training:
-    """The network's shape and how it is fitted. ``embeddings`` bounds the size of the model."""
+    """The network's shape and how it is fitted. Only the ``sample`` bounds the model's size."""
 
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 6
-    embeddings: int = 1 << 17
     steps: int = 300
     batch_rows: int = 32
     rate: float = 0.01
@@ -67,7 +66,8 @@ class Training:
 class ToxicityModel:
     """``embeddings[i]`` belongs to the hash ``keys[i]``; the last is zero, for unknown words.
 
-    ``filters`` has the axes position in the window, dimension and filter.
+    ``filters`` has the axes position in the window, dimension and filter. ``seen`` holds the
+    `hash_strings` of the texts that it was trained on.
     """
 
     keys: np.ndarray
@@ -76,6 +76,7 @@ class ToxicityModel:
     filter_biases: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
+    seen: np.ndarray = field(default_factory=lambda: np.empty(0, np.uint64))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         hashes, codes = _hashed_words(texts)
@@ -132,13 +133,21 @@ def fit_toxicity(
 def calibrate_thresholds(
     model: ToxicityModel, docs: DataFrame, labels: DataFrame, min_rows: int = 50
 ) -> DataFrame:
-    """Each ``lang`` with the ``threshold`` that makes the fewest errors on all its labelled rows.
+    """Each ``lang`` with the ``threshold`` that makes the fewest errors on its labelled rows.
 
-    Of equally good ones, the nearest to `DEFAULT_THRESHOLD` wins. A language with fewer than
-    ``min_rows`` rows of either class gets no threshold of its own.
+    All of them count but the texts that the model was trained on, whose scores flatter it. Of
+    equally good thresholds, the nearest to `DEFAULT_THRESHOLD` wins. A language with fewer than
+    ``min_rows`` such rows of either class gets no threshold of its own.
     """
+
+    def unseen_scores(texts: pa.Array) -> dict[str, pa.Array]:
+        seen, scores = np.isin(hash_strings(texts), model.seen), np.zeros(len(texts))
+        scores[~seen] = model.scores(texts.filter(~seen))
+        return {"score": pa.array(scores, mask=seen)}
+
     known = broadcast_if_small(known_labels(labels, "toxic"))
-    scored = _scored(docs.select("doc_id", "lang", "text").join(known, "doc_id"), model)
+    labelled = docs.select("doc_id", "lang", "text").join(known, "doc_id")
+    scored = with_text_results(labelled, unseen_scores, "score double").dropna(subset="score")
     counts = scored.groupBy("lang", F.floor(F.col("score") * _SCORE_BINS).alias("bin")).agg(
         F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")
     )
@@ -171,7 +180,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, thresholds: DataFrame)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> DataFrame:
-    """Fit, calibrate, and keep the documents that are not flagged; all, if none is labelled."""
+    """Fit, calibrate, and keep the documents that are not flagged; all, if none is labelled.
+
+    A score equal to the threshold is flagged. Null and empty texts are scored like any other,
+    repeated rows share their fate, and the columns are those of the input.
+    """
     sample = labelled_sample(docs, known_labels(labels, "toxic"), training.sample)
     if sample.isEmpty():
         return docs
@@ -213,7 +226,8 @@ def train(texts: pa.Array, labels: np.ndarray, training: Training) -> ToxicityMo
         to_filters = np.einsum("bkf,bkfwd->wdf", blame, windows) * live_taps
         to_weights = np.einsum("b,bkf->kf", error, model.hidden(pooled))
         dense.step([to_filters, blame.sum(axis=(0, 1)), to_weights, error.sum(keepdims=True)])
-    return model
+    seen = [hash_strings(texts[part]) for part in slices(texts)]
+    return replace(model, seen=np.concatenate(seen))
 
 
 def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -236,7 +250,7 @@ def _initial_model(
 
     From a random start, max pooling latches on to rare words and learns the sample by heart.
     """
-    keys, evidence = _word_evidence(hashed, labels, training.embeddings)
+    keys, evidence = _word_evidence(hashed, labels)
     embeddings = random.normal(0, 0.01, (len(keys) + 1, training.dimensions)).astype(np.float32)
     embeddings[:-1, 0] += evidence
     embeddings[-1] = 0
@@ -255,17 +269,14 @@ def _initial_model(
     return model, live_taps
 
 
-def _word_evidence(
-    hashed: list[np.ndarray], labels: np.ndarray, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest hashes of two or more texts, and how surely each marks label 1, from 0 to 1.
+def _word_evidence(hashed: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every hash that two or more texts hold, and how surely each marks label 1, from 0 to 1.
 
     A toxic text counts less for a word if it holds another that is far more telling, since that
     one explains the label and the first may be there by chance.
     """
     keys, holders = _shared_hashes(hashed)
-    chosen = np.sort(np.argsort(-holders, kind="stable")[:limit])
-    keys, holders, base = keys[chosen], holders[chosen], sigmoid(prior_logit(labels))
+    base = sigmoid(prior_logit(labels))
     toxic_texts = [
         _places(keys, np.unique(hashes))
         for hashes, label in zip(hashed, labels, strict=True)

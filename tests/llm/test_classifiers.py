@@ -1,13 +1,19 @@
 """Toxicity, quality and language, by their accuracy on texts that they did not learn from."""
 
 import os
+import re
+import string
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
+from pyspark.sql import functions as F
 
 from loanstream.llm import language, quality, queries, toxicity
-from loanstream.llm.learning import SampleBound, fit_in_task, known_labels, labelled_sample
+from loanstream.llm.learning import SampleBound, fit_in_task, in_fold, known_labels, labelled_sample
+from loanstream.llm.words import hash_strings, scramble
 from tests.builders import tuples
 from tests.llm.corpus import LABEL_SCHEMA, abusive, documents, odd_rows, prose, table, with_clashes
 
@@ -35,6 +41,19 @@ def languages(spark):
     return language.fit_languages(table(spark, [*rows, (0, "12", "dd", ""), (1, "x", None, "")]))
 
 
+@pytest.fixture(scope="module")
+def falsified_dir(spark, data_dir, tmp_path_factory):
+    """The stored tables, with wrong labels and languages made up for the held-out rows."""
+    folder = tmp_path_factory.mktemp("falsified")
+    docs, labels = (queries.read_corpus_table(spark, data_dir, n) for n in ("documents", "labels"))
+    flip = in_fold(5, 0).cast("int")
+    flipped = labels.withColumns({name: (labels[name] + flip) % 2 for name in ("toxic", "quality")})
+    flipped.write.parquet(f"{folder}/labels.parquet")
+    renamed = docs.withColumn("lang", F.when(in_fold(4, 2), "xx").otherwise(docs.lang))
+    renamed.write.parquet(f"{folder}/documents.parquet")
+    return str(folder)
+
+
 def test_the_training_sample_keeps_to_both_bounds(marked):
     docs, labels = marked
     known = known_labels(labels, "toxic")
@@ -69,8 +88,45 @@ def test_abuse_is_found_anywhere_in_a_text_of_any_length(spark, marked):
     assert toxicity.score_toxicity(table(spark, []), model, thresholds).isEmpty()
 
 
+def toxicity_by_hand(model, text):
+    table = dict(zip(model.keys.tolist(), model.embeddings.astype(float)))
+    vectors, width = [], len(model.filters)
+    for word in text.lower().split():
+        plain = word.strip(string.punctuation)
+        whole, stem = hash_strings(pa.array([plain, plain[:4]]))[:, None]
+        keys = (int(key[0]) % 2**32 for key in (whole, scramble(stem)))
+        vectors.append(sum(table.get(key, model.embeddings[-1]) for key in keys))
+    padded = vectors + [model.embeddings[-1]] * (width + 1)
+    responses = [
+        sum(padded[start + tap] @ model.filters[tap] for tap in range(width))
+        for start in range(max(len(vectors), 2))
+    ]
+    two_strongest = np.sort(responses, axis=0)[:-3:-1]
+    logit = (np.maximum(two_strongest + model.filter_biases, 0) * model.weights).sum() + model.bias
+    return 1 / (1 + np.exp(-logit[0]))
+
+
+def test_a_rare_insult_is_learnt_among_very_many_commoner_words(monkeypatch):
+    filler = [" ".join(f"w{n}x{k}" for k in range(100)) for n in range(1400)]
+    clean = [f"{text} edition{edition}" for text in filler for edition in range(7)]
+    rude = [f"{prose(n)} zorkle {prose(n + 1, 9)} zorkle" for n in range(6)]
+    toxic = [*map(abusive, range(900)), *rude]
+    texts = [*clean, *map(prose, range(1000, 2000)), *toxic]
+    labels = np.arange(len(texts)) >= len(texts) - len(toxic)
+    model = toxicity.train(pa.array(texts), labels.astype(float), toxicity.Training())
+    assert len(model.keys) > 140_000
+
+    monkeypatch.setattr(toxicity, "_WINDOWS_AT_ONCE", 16)
+    probes = [f"Zorkle! {prose(5000)} zorkle", prose(5000), abusive(5001), "snarfle", ""]
+    scores = model.scores(pa.array(probes))
+    assert scores[0] > 0.5 > scores[1]
+    assert scores == pytest.approx([toxicity_by_hand(model, text) for text in probes], abs=1e-5)
+
+
 def test_each_language_gets_the_threshold_that_separates_it(spark):
     class ScoreInText:
+        seen = hash_strings(pa.array(["0.45", "0.455"]))
+
         def scores(self, texts):
             return np.array(texts.to_pylist(), float)
 
@@ -81,18 +137,41 @@ def test_each_language_gets_the_threshold_that_separates_it(spark):
         for toxic, score in enumerate(scores)
         for _ in range(1 if lang == "rare" else 3)
     ]
+    # Texts that were trained on would pull the threshold their way.
+    rows += [("0.45", "strict", 0), ("0.455", "strict", 1)] * 9
     docs = table(spark, [(n, text, lang, "") for n, (text, lang, _) in enumerate(rows)])
     labels = table(spark, [(n, toxic, 1) for n, (*_, toxic) in enumerate(rows)], LABEL_SCHEMA)
     thresholds = toxicity.calibrate_thresholds(ScoreInText(), docs, labels, min_rows=2)
     assert tuples(thresholds) == [("loose", 0.71), ("strict", 0.2), (None, 0.5)]
 
 
+def quality_by_hand(model, text):
+    def vector(word):
+        shape = re.sub("[0-9]+", "0", re.sub("[a-z]+", "a", re.sub("[A-Z]+", "A", word)))
+        own, of_shape = hash_strings(pa.array([word, shape])).tolist()
+        index = np.zeros(quality.DIMENSIONS)
+        for bits in (of_shape >> shift for shift in (32, 40, 48, 56)):
+            index[bits // 2 % quality.DIMENSIONS] += bits % 2 - 0.5
+        return model.contexts[own % quality.BUCKETS], index
+
+    halves = list(zip(*map(vector, text.split())))
+    means = [np.mean(half, axis=0) for half in halves]
+    neighbours = [np.mean([one @ other for one, other in pairwise(half)]) for half in halves]
+    length = np.log1p(len(text.split()))
+    features = np.hstack([*means, *(mean @ mean for mean in means), *neighbours, length])
+    first, first_bias, second, second_bias = model.network.layers
+    inputs = np.clip((features - model.network.centre) / model.network.spread, -6, 6)
+    logit = np.maximum(inputs @ first + first_bias, 0) @ second + second_bias
+    return 1 / (1 + np.exp(-logit.item() / model.temperature))
+
+
 def test_quality_is_learnt_and_odd_rows_are_scored(spark, marked):
     model = quality.fit_quality(*marked)
     texts = [prose(1000), prose(1001).upper().replace(" ", "!! ")]
     scored = quality.score_quality(documents(spark, texts), model)
     (_, good), (_, bad) = tuples(scored, "doc_id", "score")
     assert good > 0.8 and bad < 0.2
+    assert [good, bad] == pytest.approx([quality_by_hand(model, text) for text in texts], rel=1e-4)
     odd = quality.score_quality(with_clashes(table(spark, odd_rows())), model)
     assert [0 <= score <= 1 for (score,) in tuples(odd, "score")] == [True] * 11
 
@@ -133,6 +212,36 @@ def test_the_smallest_encoding_names_the_language(spark, languages):
     assert tuples(found, "doc_id", "lang_id") == list(enumerate([*ALPHABETS, "bb", "und", "und"]))
 
 
+def test_sizes_match_a_plain_compression_loop(spark, languages):
+    def size(text, content):
+        options = zstandard.ZstdCompressionParameters.from_level(
+            5, source_size=2048, dict_size=len(content), min_match=4
+        )
+        words = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        words.precompute_compress(compression_params=options)
+        packer = zstandard.ZstdCompressor(dict_data=words, compression_params=options)
+        letters = text.replace(". ", " ").replace(".", " ").encode()
+        chunks = (letters[start : start + 2048] for start in range(0, len(letters), 2048))
+        return sum(len(packer.compress(b" " + chunk + b" " + bytes(64))) for chunk in chunks)
+
+    texts = [prose(n, 3 + 90 * n, letters) for n, letters in enumerate([*ALPHABETS.values()] * 3)]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        sizes = sorted((size(text, words), lang) for lang, words in languages.dictionaries.items())
+        expected.append((doc_id, sizes[0][1], sizes[1][0] / sizes[0][0] - 1))
+    found = language.identify_languages(documents(spark, texts), languages)
+    assert tuples(found, "doc_id", "best_lang", "margin") == expected
+    assert language.identify_languages(table(spark, []), languages).isEmpty()
+
+
+def test_any_number_of_languages_shares_a_bounded_sample(spark):
+    words = sorted(set(prose(0, 5000).replace(".", "").split()))
+    docs = table(spark, [(n, words[n], f"lang{n % 501}", "") for n in range(1503)])
+    model = language.fit_languages(docs, sample_texts=600)
+    assert len(model.dictionaries) == 501
+    assert sum(len(content.split()) for content in model.dictionaries.values()) == 600
+
+
 def test_a_tie_is_rejected_but_still_has_a_best_guess(spark, languages):
     (row,) = language.identify_languages(documents(spark, ["語"]), languages).collect()
     assert (row.best_lang, row.rejected, row.lang_id, row.margin) == ("aa", True, "und", 0)
@@ -148,7 +257,10 @@ def test_a_tie_is_rejected_but_still_has_a_best_guess(spark, languages):
         (queries.document_languages, "documents", "lang_pred = lang", 0.98),
     ],
 )
-def test_held_out_documents_are_classified(spark, data_dir, query, truth, correct, least):
-    known = queries.read_corpus_table(spark, data_dir, truth)
-    held_out = query(spark, data_dir).where("held_out").join(known, "doc_id")
+def test_held_out_documents_are_classified_without_their_labels(
+    spark, data_dir, falsified_dir, query, truth, correct, least
+):
+    known, result = queries.read_corpus_table(spark, data_dir, truth), query(spark, data_dir)
+    held_out = result.where("held_out").join(known, "doc_id")
     assert held_out.selectExpr(f"avg(int({correct}))").first()[0] >= least
+    assert tuples(query(spark, falsified_dir)) == tuples(result)
