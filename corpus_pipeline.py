@@ -1,9 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is stored as Parquet before the next reads it, so a lost executor costs one task and not
-the stages before. All stages but the last return the columns of the documents. Null and empty texts
-go in the first stage, and the operators state what becomes of other odd rows. An empty table stays
-empty.
+the stages before. Every stage reads texts of any length whole, and leaves an empty table empty. All
+but the last return the columns that they were given, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,10 @@ from loanstream.runtime.scratch import materialize
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that are not prose, and the documents that the rules reject."""
+    """Remove the lines that are not prose, and the documents that the rules reject.
+
+    Null and empty texts go. A document exactly at a limit stays, as do null ids and repeated rows.
+    """
     cleaned = line_rules.clean_documents(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -24,22 +26,35 @@ def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the documents that reach their language's toxicity threshold."""
+    """Remove the documents that reach their language's toxicity threshold, or equal it.
+
+    A null text is scored as an empty one. Null ids and languages and repeated rows are judged too.
+    """
     return toxicity.drop_toxic(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its five-word shingles."""
+    """Keep the smallest id of each group that shares 80% or more of its five-word shingles.
+
+    Rows without words or id stay. Of rows that share an id, the one with the least text stays.
+    """
     return minhash.drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source has its weight in words."""
+    """Repeat, leave out and order documents so that every stretch has each source's weight.
+
+    Rows without words go. A null source is a source, and repeated rows each count as a document.
+    """
     return mixing.mix_documents(docs, mixing.cyclic_weights(*SOURCE_WEIGHTS), RECIPE)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of a document with its token ids, and its place in a sequence of 2048 tokens."""
+    """Each piece of a document with its token ids, and its place in a sequence of 2048 tokens.
+
+    Every row is packed, a null text as an empty one, with rows near it in the mix. ``row_no`` tells
+    repeats apart, and no sequence holds a piece twice. Other columns are left behind.
+    """
     return packing.pack_documents(docs, Encoder.from_file(TOKENIZER, 0))
 
 

@@ -6,6 +6,7 @@ into one source's interval of the cumulative weights. A source's n-th slot holds
 So every stretch of the schedule has nearly the target mix, and the whole has it to the word.
 """
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -20,6 +21,8 @@ from loanstream.runtime.scratch import broadcast_if_small, materialize, material
 
 MAX_SOURCES = 100_000
 
+_STRETCH_WORDS = 1 << 23
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -46,11 +49,13 @@ class Mix:
     schedule: DataFrame
 
     def usage(self) -> DataFrame:
-        """Each document with its source's size and target, and the words ``taken`` from it."""
-        taken = self.schedule.groupBy("row_no").agg(F.sum("words").alias("taken"))
+        """Each document with its source's size and target, its ``taken`` words and ``slots``."""
+        taken = self.schedule.groupBy("row_no").agg(
+            F.sum("words").alias("taken"), F.sort_array(F.collect_set("slot")).alias("slots")
+        )
         targets = F.broadcast(self.sources.select("source_no", "source_size", "target"))
         used = self.documents.join(taken, "row_no", "left").fillna(0, ["taken"])
-        return used.join(targets, "source_no")
+        return used.withColumn("slots", F.coalesce("slots", F.array())).join(targets, "source_no")
 
 
 def cyclic_weights(*weights: float) -> Column:
@@ -69,8 +74,9 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
 
     A null source is a source like any other. A null or empty text has size 0 and is not taken, and
     a long one spans several blocks. Every row is a document of its own, also repeated ones and
-    those with a null id. Other columns are ignored, and no documents give an empty plan. More than
-    `MAX_SOURCES` sources raise `ValueError`.
+    those with a null id. An epoch's order is that of a hash of the seed, the epoch and the row;
+    rows that tie, as repeated ones do, keep the order of the input. Other columns are ignored, and
+    no documents give an empty plan. More than `MAX_SOURCES` sources raise `ValueError`.
     """
     sized, row_count = materialize_counted(
         docs.select(
@@ -96,21 +102,33 @@ def plan_mix(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> Mix:
 
 
 def mix_documents(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) -> DataFrame:
-    """Each row as often as `plan_mix` takes it, for consumers that need whole documents.
+    """One row for each document and epoch of `plan_mix`, in the order of the schedule.
 
-    The one document at which a source reaches its target is taken whole or not at all.
+    A document stands where its first word does, so every stretch of the rows has nearly the target
+    mix. The one at which a source reaches its target is taken whole if the plan takes half of it.
+    Rows without words go, long texts stay whole, and the columns are those of the input. Null ids
+    count like others. Of rows equal in id, source and text, one stands in at the turns of all.
     """
-    usage = plan_mix(docs, weight, recipe).usage().where("size > 0")
-    times = F.round(F.sum("taken") / F.sum("size")).cast("int").alias("times")
-    repeats = usage.groupBy(F.col("doc_id").alias("taken_id"), "fingerprint").agg(times)
-    taken = broadcast_if_small(repeats.where("times > 0"))
-
-    def repeat(rows: DataFrame) -> DataFrame:
-        same_id = F.col("doc_id").eqNullSafe(F.col("taken_id"))
-        joined = rows.join(taken, same_id & (_fingerprint() == F.col("fingerprint")))
-        return joined.withColumn("epoch", F.explode(F.sequence(F.lit(1), "times")))
-
-    return transform_aside(docs, ["doc_id", "text", "source"], repeat)
+    mix = plan_mix(docs, weight, recipe)
+    place = F.min(F.col("slot") * recipe.block_words + F.col("position")).alias("place")
+    turns = mix.schedule.groupBy("row_no", "epoch").agg(place, F.sum("words").alias("words"))
+    taken = turns.join(mix.documents, "row_no").where("2 * words >= size")
+    places, count = materialize_counted(taken.select(_identity().alias("identity"), "place"))
+    if not count:
+        return docs.limit(0)
+    end = places.agg(F.max("place")).first()[0] + 1
+    rows_repeat = not mix.documents.groupBy(_identity()).count().where("count > 1").isEmpty()
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        named = rows.withColumn("fingerprint", _fingerprint()).withColumn("identity", _identity())
+        distinct = named.dropDuplicates(["identity"]) if rows_repeat else named
+        # Places are spread evenly, so equal ranges need no sample of the texts.
+        stretch = F.floor(F.col("place") / _STRETCH_WORDS).cast("int")
+        placed = distinct.join(broadcast_if_small(places), "identity")
+        dealt = placed.repartitionById(math.ceil(end / _STRETCH_WORDS), stretch)
+        return dealt.sortWithinPartitions("place")
+
+    return transform_aside(docs, ["doc_id", "text", "source"], in_order)
 
 
 def van_der_corput(index: Column, bits: int) -> Column:
@@ -125,6 +143,10 @@ def _fingerprint() -> Column:
     return F.xxhash64("source", F.col("source").isNull(), "text")
 
 
+def _identity() -> Column:
+    return F.struct("doc_id", "fingerprint")
+
+
 def _with_targets(sizes: DataFrame, weight: Column, recipe: Recipe) -> DataFrame:
     """Share the words by weight, and what a source cannot supply among the others.
 

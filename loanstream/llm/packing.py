@@ -1,8 +1,9 @@
 """Packing documents into training sequences by vector best-fit.
 
 A sequence has three capacities: tokens, pieces, and attention cost, which is the sum of its pieces'
-squared lengths. Pieces are dealt into shards of bounded size. Within a shard, from the longest to
-the shortest, each goes to the open sequence that has room in all three and fits it best.
+squared lengths. Pieces are placed in shards of bounded size. Within a shard, from the longest to
+the shortest, each goes to the open sequence that has room in all three and fits it best. Copies of
+a piece, those with the same id, number and length, never share a sequence.
 """
 
 import math
@@ -14,6 +15,7 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -24,6 +26,7 @@ from loanstream.llm.workers import (
     forget_kept,
     map_batches,
     prepare_workers,
+    quoted,
     release_memory,
     slices,
     unused_name,
@@ -31,7 +34,7 @@ from loanstream.llm.workers import (
 )
 
 SHARD_BYTES = 16 << 20
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary, row_no long"
 
 _DOCUMENT_OVERHEAD_BYTES = 512
 _SEQUENCE_BITS = 32
@@ -61,14 +64,29 @@ class Capacity:
         return min(self.tokens, math.isqrt(self.attention))
 
 
-def pack_documents(docs: DataFrame, encoder: Encoder, capacity: Capacity = Capacity()) -> DataFrame:
+def pack_documents(
+    docs: DataFrame,
+    encoder: Encoder,
+    capacity: Capacity = Capacity(),
+    shard_bytes: int = SHARD_BYTES,
+) -> DataFrame:
     """Tokenise, cut and place all documents: `PIECE_SCHEMA` with ``sequence_id`` and ``offset``.
 
-    A null or empty text is one piece that holds the end id. Every row is packed, also repeated
-    ones and those with a null id. Other columns are ignored, and no documents give no pieces.
+    Nothing is shuffled: a shard is a stretch of consecutive rows, so its sequences keep the mix
+    that the rows have there. A null or empty text is one piece that holds the end id. Every row is
+    packed, also those with a null id and repeated ones, which ``row_no`` tells apart. Other columns
+    are ignored, and no documents give no pieces.
     """
-    pieces = cut_pieces(docs, encoder, capacity.longest_piece)
-    return place_pieces(pieces, shard_count(docs), capacity)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = _cut(encoder, capacity.longest_piece, batches)
+        first_sequence = TaskContext.get().partitionId() << _SEQUENCE_BITS
+        for shard in _stretches(pieces, shard_bytes):
+            placed = _placed(shard, capacity, first_sequence)
+            first_sequence = pc.max(placed["sequence_id"]).as_py() + 1
+            yield from placed.to_batches()
+
+    return map_batches(_numbered(docs), pack, f"{PIECE_SCHEMA}, sequence_id long, offset long")
 
 
 def shard_count(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> int:
@@ -82,15 +100,15 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, length: int) -> DataFrame:
 
     ``token_ids`` holds little-endian unsigned 32-bit integers.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    return map_batches(texts, partial(_cut, encoder, length), PIECE_SCHEMA)
+    return map_batches(_numbered(docs), partial(_cut, encoder, length), PIECE_SCHEMA)
 
 
 def place_pieces(pieces: DataFrame, shards: int, capacity: Capacity = Capacity()) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece`` and ``length``.
 
-    Other columns are carried along. Ties go to the lower id and the older sequence, so the result
-    does not depend on how the input is partitioned.
+    The pieces are shuffled into equal shards, which leaves the fewest sequences part-filled. Other
+    columns are carried along; they take part in the dealing, so a ``row_no`` spreads even repeated
+    rows. Ties go to the lower id and the older sequence, whatever the order of the input.
     """
     prepare_workers(pieces.sparkSession)
     pieces, shard = pieces.drop("sequence_id", "offset"), unused_name()
@@ -100,16 +118,9 @@ def place_pieces(pieces: DataFrame, shards: int, capacity: Capacity = Capacity()
         # This worker may still hold the tokenizer that cut the pieces.
         forget_kept()
         release_memory()
-        order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        # Only the lengths are sorted, so that the token ids are never copied.
-        turns = pc.sort_indices(rows, order).to_numpy()
-        places = np.empty((2, len(rows)), np.int64)
-        places[:, turns] = best_fit(rows["length"].to_numpy()[turns], capacity)
-        sequence_ids = (key[0].as_py() << _SEQUENCE_BITS) + places[0]
-        placed = rows.drop_columns(shard).append_column("sequence_id", pa.array(sequence_ids))
-        return placed.append_column("offset", pa.array(places[1]))
-
-    number = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)).cast("int")
+        return _placed(rows.drop_columns(shard), capacity, key[0].as_py() << _SEQUENCE_BITS)
+
+    number = F.pmod(F.xxhash64(*map(quoted, pieces.columns)), F.lit(shards)).cast("int")
     # Hashing the shard numbers would give some tasks several shards and others none.
     groups = pieces.withColumn(shard, number).repartitionById(shards, shard).groupBy(shard)
     return groups.applyInArrow(place, StructType([*pieces.schema, *added]))
@@ -127,18 +138,28 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and the offset of each piece, placed in the given order."""
+def best_fit(
+    lengths: np.ndarray, capacity: Capacity, is_copy: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and the offset of each piece, placed in the given order.
+
+    ``is_copy`` marks the pieces that repeat the one before them.
+    """
     if len(lengths) and lengths.max() > capacity.longest_piece:
         raise ValueError(f"a piece is longer than {capacity.longest_piece} tokens")
     full = np.array([capacity.tokens, capacity.pieces, capacity.attention])
     scale = np.array(capacity.weights) / np.square(full, dtype=float)
     room = np.repeat(full[:, None], len(lengths), axis=1)
     sequences, offsets = np.empty((2, len(lengths)), np.int64)
-    opened = 0
+    opened = original = 0
+    last_original = np.full(len(lengths), -1)
     for index, length in enumerate(lengths.tolist()):
         demand = np.array([length, 1, length * length])
         fitting = np.flatnonzero((room[:, :opened] >= demand[:, None]).all(axis=0))
+        if is_copy is not None and is_copy[index]:
+            fitting = fitting[last_original[fitting] != original]
+        else:
+            original = index
         if len(fitting):
             left = (room[:, fitting] - demand[:, None]).astype(float)
             misfit = scale @ left**2 if capacity.rule == "norm" else (scale * demand) @ left
@@ -147,9 +168,40 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
             chosen, opened = opened, opened + 1
         sequences[index], offsets[index] = chosen, capacity.tokens - room[0, chosen]
         room[:, chosen] -= demand
+        last_original[chosen] = original
     return sequences, offsets
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    return docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"), row_no)
+
+
+def _stretches(pieces: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.Table]:
+    """Consecutive pieces, in shards of about ``shard_bytes``."""
+    held, size = [], 0
+    for batch in pieces:
+        held.append(batch)
+        size += batch.nbytes + _DOCUMENT_OVERHEAD_BYTES * len(batch)
+        if size >= shard_bytes:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _placed(shard: pa.Table, capacity: Capacity, first_sequence: int) -> pa.Table:
+    order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
+    # Only the keys are sorted, so that the token ids are never copied.
+    turns = pc.sort_indices(shard, order).to_numpy()
+    keys = [shard[name].take(turns) for name, _ in order]
+    alike = [pc.equal(key[1:], key[:-1]).fill_null(False).to_numpy() for key in keys]
+    places = np.empty((2, len(shard)), np.int64)
+    places[:, turns] = best_fit(keys[0].to_numpy(), capacity, np.append(False, np.all(alike, 0)))
+    placed = shard.append_column("sequence_id", pa.array(first_sequence + places[0]))
+    return placed.append_column("offset", pa.array(places[1]))
+
+
 def _cut(
     encoder: Encoder, length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -166,5 +218,6 @@ def _cut(
                 "start": numbers * length,
                 "length": np.diff(cuts),
                 "token_ids": packed_ids(ids, cuts).cast(pa.binary()),
+                "row_no": docs["row_no"].take(owners),
             }
         )

@@ -34,7 +34,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, capacity = read_corpus_table(spark, data_dir), packing.Capacity()
     pieces = packing.cut_pieces(docs, Encoder.from_file(TOKENIZER, 0), capacity.longest_piece)
     digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return packing.place_pieces(digests, packing.shard_count(docs), capacity)
+    return packing.place_pieces(digests, packing.shard_count(docs), capacity).drop("row_no")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,10 +62,10 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the mix takes from each document, beside its source's size and target."""
+    """The words that the mix takes from each document and their slots, and its source's target."""
     weights = mixing.cyclic_weights(*SOURCE_WEIGHTS)
     mix = mixing.plan_mix(read_corpus_table(spark, data_dir), weights, RECIPE)
-    return mix.usage().select("doc_id", "size", "source_size", "target", "taken")
+    return mix.usage().select("doc_id", "size", "source_size", "target", "taken", "slots")
 
 
 def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Source mixing, against resharing by hand and the promises of the schedule."""
 
+import math
+from bisect import bisect_right
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 
@@ -76,6 +79,37 @@ def test_every_stretch_of_the_schedule_has_the_mix(spark, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
+def test_the_stored_mix_gives_each_source_the_slots_of_a_plain_schedule(spark, data_dir):
+    usage = queries.source_mix(spark, data_dir).join(
+        queries.read_corpus_table(spark, data_dir), "doc_id"
+    )
+    found, blocks = {}, {}
+    for source, target, slots in tuples(usage, "source", "target", "slots"):
+        blocks[source] = math.ceil(round(target) / queries.RECIPE.block_words)
+        assert all(found.setdefault(slot, source) == source for slot in slots)
+    sources, ends = list(blocks), list(accumulate(blocks.values()))
+    bits = ends[-1].bit_length()
+    points = {slot: int(f"{slot:0{bits}b}"[::-1], 2) for slot in range(2**bits)}
+    assert found == {
+        slot: sources[bisect_right(ends, point)]
+        for slot, point in points.items()
+        if point < ends[-1]
+    }
+
+
+def test_every_stretch_of_the_mixed_documents_has_the_mix(spark, no_broadcasts, monkeypatch):
+    monkeypatch.setattr(mixing, "_STRETCH_WORDS", 5000)
+    rows = [(n, prose(n, 20), "en", "abc"[n // 300]) for n in range(900)]
+    recipe = Recipe(total_share=1.0, block_words=40)
+    mixed = mixing.mix_documents(table(spark, rows), cyclic_weights(3, 1, 2), recipe).collect()
+    assert len(mixed) == 900
+    for start in range(len(mixed) - 60):
+        stretch = Counter(row.source for row in mixed[start : start + 60])
+        assert dict(stretch) == pytest.approx({"a": 30, "b": 10, "c": 20}, abs=6)
+    first_epoch = [row.doc_id for row in mixed if row.source == "a"][:300]
+    assert sorted(first_epoch) == list(range(300)) != first_epoch
+
+
 def test_whole_documents_are_repeated_or_left_out(spark):
     rows = [(n, prose(n, 10), "en", "big" if n < 30 else None) for n in range(40)]
     docs = with_clashes(table(spark, [*rows, rows[-1]]))

@@ -20,6 +20,15 @@ from tests.llm.corpus import (
 
 CLEAN = range(100, 160)
 ABUSIVE = range(200, 230)
+ODD_IDS = [-9, 1, 2, 3, 5, 6, 6, 7, 7, 2**62, None]
+ODD_IDS_LEFT = {
+    "quality_rules": [5, 6, 6, 7, 7, 2**62, None],
+    "toxicity": ODD_IDS,
+    "near_dedup": [-9, 1, 2, 3, 5, 6, 7, 2**62, None],
+    # Small sources are read twice. The large one's second epoch ends before half of its long text.
+    "mixing": [-9, -9, 5, 5, 6, 6, 6, 6, 7, 7, 7, 2**62, None],
+    "packing": ODD_IDS,
+}
 
 
 @pytest.fixture(scope="module")
@@ -57,11 +66,17 @@ def test_each_stage_takes_effect(spark, folder):
 def test_each_stage_takes_odd_rows_and_extra_columns(spark, folder, name, rows):
     docs = with_clashes(table(spark, rows))
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
-    assert result.isEmpty() == (not rows)
-    if name != "packing":
+    expected = ODD_IDS_LEFT[name] if rows else []
+    if name == "packing":
+        firsts = tuples(result.where("piece = 0"), "doc_id", "row_no")
+        assert [doc_id for doc_id, _ in firsts] == expected
+        assert len({row_no for _, row_no in firsts}) == len(rows)
+    else:
         assert result.dtypes == docs.dtypes
-        assert result.where("NOT score <=> string(doc_id)").isEmpty()
+        assert tuples(result, "doc_id", "score") == [(n, n and str(n)) for n in expected]
 
 
 def test_the_whole_pipeline_packs_the_clean_documents(spark, folder):
-    assert {row.doc_id for row in corpus_pipeline.run(spark, folder).collect()} == set(CLEAN)
+    placed = tuples(corpus_pipeline.run(spark, folder), "doc_id", "sequence_id")
+    assert {doc_id for doc_id, _ in placed} == set(CLEAN)
+    assert len(set(placed)) == len(placed) == 90

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import accumulate
 
 import numpy as np
@@ -13,6 +14,7 @@ from loanstream.llm import packing, queries
 from loanstream.llm.packing import Capacity
 from loanstream.llm.token_files import Layout, TokenFiles
 from loanstream.llm.tokens import Encoder
+from loanstream.runtime.settings import session_settings
 from tests.builders import tuples
 from tests.llm.corpus import (
     TOKENIZER,
@@ -77,6 +79,46 @@ def test_best_fit_respects_all_three_capacities(rule):
         packing.best_fit(np.array([55]), capacity)
 
 
+def best_fit_by_hand(pieces, capacity):
+    """The sequence and offset of each id, number and length, tried against every sequence."""
+    limits, sequences, places = (capacity.tokens, capacity.pieces, capacity.attention), [], []
+    for piece in sorted(pieces, key=lambda piece: (-piece[2], piece)):
+        demand, misfits = (piece[2], 1, piece[2] ** 2), {}
+        for number, held in enumerate(sequences):
+            lengths = [length for *_, length in (*held, piece)]
+            used = (sum(lengths), len(lengths), sum(length**2 for length in lengths))
+            left = [limit - amount for limit, amount in zip(limits, used)]
+            if min(left) >= 0 and piece not in held:
+                other = left if capacity.rule == "norm" else demand
+                parts = zip(capacity.weights, left, other, limits)
+                misfits[number] = sum(Fraction(w) * a * b / limit**2 for w, a, b, limit in parts)
+        chosen = min(misfits, key=misfits.get, default=len(sequences))
+        sequences += [[]] * (chosen == len(sequences))
+        places.append((*piece, chosen, sum(length for *_, length in sequences[chosen])))
+        sequences[chosen].append(piece)
+    return sorted(places)
+
+
+@pytest.mark.parametrize("rule", ["norm", "dot"])
+def test_placement_matches_a_plain_best_fit_that_keeps_copies_apart(spark, rule):
+    capacity = Capacity(tokens=128, pieces=4, attention=4096, weights=(1, 2, 4), rule=rule)
+    rows = [(n % 150, 0, 1 + n % 150 * 37 % 60) for n in range(240)]
+    pieces = table(spark, rows, "doc_id long, piece int, length long")
+    assert tuples(packing.place_pieces(pieces, 1, capacity)) == best_fit_by_hand(rows, capacity)
+
+
+def test_a_shard_is_a_stretch_of_rows_in_which_repeats_stay_apart(spark):
+    rows = [(n // 2, prose(n // 2, 30), "en", "web") for n in range(200)]
+    docs, encoder = table(spark, rows).coalesce(1), Encoder.from_file(TOKENIZER, 0)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        placed = packing.pack_documents(docs, encoder, shard_bytes=1)
+        found = tuples(placed, "row_no", "doc_id", "sequence_id")
+    assert [row[:2] for row in found] == [(n, n // 2) for n in range(200)]
+    assert len({row[1:] for row in found}) == 200
+    stretches = {(sequence, row_no // 50) for row_no, _, sequence in found}
+    assert len(stretches) == len(dict(stretches)) <= 16
+
+
 def test_the_weights_decide_between_sequences_that_fit():
     def sequence_of_last(weights):
         capacity = Capacity(tokens=10, pieces=3, attention=100, weights=weights)
@@ -93,9 +135,14 @@ def test_placement_ignores_the_order_of_tied_pieces(spark):
 
 
 def test_stored_documents_fill_nearly_the_fewest_sequences(spark, data_dir):
-    placed = tuples(queries.packed_pieces(spark, data_dir), "sequence_id", "length")
-    fewest = math.ceil(sum(length for _, length in placed) / 2048)
-    assert len({sequence for sequence, _ in placed}) <= fewest + 2
+    placed, expected = tuples(queries.packed_pieces(spark, data_dir)), []
+    for doc_id, text in tuples(queries.read_corpus_table(spark, data_dir), "doc_id", "text"):
+        ids = token_ids(text, 0)
+        pieces = (ids[start : start + 2048] for start in range(0, len(ids), 2048))
+        expected += [(doc_id, n, 2048 * n, len(p), checksum(p)) for n, p in enumerate(pieces)]
+    assert [row[:5] for row in placed] == expected
+    fewest = math.ceil(sum(row[3] for row in placed) / 2048)
+    assert len({row[5] for row in placed}) <= fewest + 2
 
 
 def test_token_files_round_trip_in_order_of_id(spark, data_dir):
