@@ -1,5 +1,7 @@
 """Wordings by which common licences are declared, under their SPDX identifiers."""
 
+from pathlib import Path
+
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
     "the GNU {name} as published by the Free Software Foundation, either version {version} of the "
@@ -74,12 +76,74 @@ _NOTICES = (
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal."),
 )
 
+# The closing paragraphs that make a whole licence of the longest wording above.
+_BSD_DISCLAIMER = (
+    'This software is provided by the copyright holders and contributors "as is" and any express '
+    "or implied warranties, including, but not limited to, the implied warranties of "
+    "merchantability and fitness for a particular purpose are disclaimed. In no event shall the "
+    "copyright holder or contributors be liable for any direct, indirect, incidental, special, "
+    "exemplary, or consequential damages (including, but not limited to, procurement of substitute "
+    "goods or services; loss of use, data, or profits; or business interruption) however caused "
+    "and on any theory of liability, whether in contract, strict liability, or tort (including "
+    "negligence or otherwise) arising in any way out of the use of this software, even if advised "
+    "of the possibility of such damage."
+)
+_DISCLAIMERS = {
+    "MIT": (
+        'The Software is provided "as is", without warranty of any kind, express or implied, '
+        "including but not limited to the warranties of merchantability, fitness for a particular "
+        "purpose and noninfringement. In no event shall the authors or copyright holders be liable "
+        "for any claim, damages or other liability, whether in an action of contract, tort or "
+        "otherwise, arising from, out of or in connection with the Software or the use or other "
+        "dealings in the Software."
+    ),
+    "BSD-2-Clause": _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_DISCLAIMER,
+    "ISC": (
+        'The software is provided "as is" and the author disclaims all warranties with regard to '
+        "this software including all implied warranties of merchantability and fitness. In no "
+        "event shall the author be liable for any special, direct, indirect, or consequential "
+        "damages or any damages whatsoever resulting from loss of use, data or profits, whether in "
+        "an action of contract, negligence or other tortious action, arising out of or in "
+        "connection with the use or performance of this software."
+    ),
+}
+
+# The headers with which the long licences begin.
+TITLES = (
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("EPL-1.0", "Eclipse Public License - v 1.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("GFDL-1.2", "GNU Free Documentation License Version 1.2, November 2002"),
+    ("GFDL-1.3", "GNU Free Documentation License Version 1.3, 3 November 2008"),
+    ("GPL-1.0", "GNU General Public License Version 1, February 1989"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    *((f"CC-{code}-4.0", f"{name} 4.0 International") for code, name in _CREATIVE_COMMONS.items()),
+)
+
 NO_GRANT = "LicenseRef-All-Rights-Reserved"
 
 
+def folder_templates(folder: str) -> list[tuple[str, str]]:
+    """The whole licences in a local folder, each named after its file without ``.txt``."""
+    files = sorted(path for path in Path(folder).iterdir() if not path.is_symlink())
+    return [(path.name.removesuffix(".txt"), path.read_text(encoding="utf-8")) for path in files]
+
+
 def standard_templates() -> list[tuple[str, str]]:
     """Pairs of a licence and one of its wordings."""
     templates = list(_NOTICES)
+    templates += [(name, f"{dict(_NOTICES)[name]} {end}") for name, end in _DISCLAIMERS.items()]
     for license_id, (name, version) in _GNU_LICENSES.items():
         templates += [
             (license_id, _GNU_HEADER.format(name=name, version=version)),
@@ -90,5 +154,7 @@ def standard_templates() -> list[tuple[str, str]]:
             (f"CC-{code}-4.0", f"Licensed under CC {code} 4.0."),
             (f"CC-{code}-4.0", _COMMONS_NOTICE.format(name=name)),
         ]
-    tags = [(name, f"SPDX-License-Identifier: {name}") for name in dict(templates)]
-    return [*templates, *tags, (NO_GRANT, "All rights reserved.")]
+    # Every licence gets these, so that their common words speak for none.
+    forms = ("SPDX-License-Identifier: {}", "Released under the {} License.")
+    tags = [(name, form.format(name)) for name in dict(templates) for form in forms]
+    return list(dict.fromkeys([*templates, *tags, (NO_GRANT, "All rights reserved.")]))

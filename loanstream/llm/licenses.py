@@ -1,69 +1,126 @@
 """The licence of each file in a tree, in DataFrame operations only.
 
-A *notice* is a run of sentences, anywhere in a text, that speaks of licensing and is made of the
-templates' words. Notices and templates are sparse TF-IDF vectors of words and word pairs, and a
-join on the term gives their cosines. A file without a notice of its own inherits from the licence
-file of the nearest directory above it.
+Texts and templates are sparse TF-IDF vectors of words and word pairs, and a join on the term gives
+their cosines. A licence file is compared by the title in its header, which tells the versions of a
+long licence apart, and as a whole. In any other file each *notice* is compared: a run of sentences,
+anywhere in the text, that speaks of licensing and is made of the templates' words. A file without a
+licence of its own inherits from the licence file of the nearest directory above it.
 """
 
 import math
 import re
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanstream.llm.license_templates import NO_GRANT, standard_templates
+from loanstream.llm.license_templates import NO_GRANT, TITLES, standard_templates
+from loanstream.llm.skew import with_lookup
 from loanstream.llm.workers import unused_name, valid_text
 from loanstream.runtime.local_rows import local_table
 from loanstream.runtime.scratch import broadcast_if_small, materialize
 
-LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_.][^/]*)?$"
+Templates = Sequence[tuple[str, str]]
+
+LICENSE_FILE = (
+    r"(?i)(^|/)(licen[cs]e|copying|unlicense)([-_.][^/]*)?$"
+    r"(?<!\.(c|cc|cpp|cs|go|h|java|js|json|php|py|rb|rs|scala|sh|ts))"
+)
 CUE = "licen[cs]|copyright|rights reserved|public domain|redistribut|permission"
-MIN_SIMILARITY = 0.5
+UNKNOWN = "unknown"
 
 _WORD = r"[a-z]+|[0-9]+(?:\.[0-9]+)?|\p{L}+"
 _SENTENCE_BREAK = r"\n|(?<=[.!?]) "
+_PARAGRAPH_BREAK = r"\n\s*\n"
 _NOTICE_BREAK = "\n"
 _MIN_KNOWN_SHARE = 0.6
+_HEADER_PARAGRAPHS = 3
+_SUBSTANTIAL_WORDS = 20
+
+
+@dataclass(frozen=True)
+class Thresholds:
+    """The least cosine of each kind of text.
+
+    The best licence must also lead the next by ``margin`` times what its cosine lacks of 1, so a
+    loose match needs a wide lead.
+    """
+
+    title: float = 0.95
+    whole: float = 0.8
+    notice: float = 0.5
+    margin: float = 0.5
 
 
 def scan_licenses(
     files: DataFrame,
-    templates: Sequence[tuple[str, str]] | None = None,
-    min_similarity: float = MIN_SIMILARITY,
+    templates: Templates | None = None,
+    titles: Templates = TITLES,
+    least: Thresholds = Thresholds(),
 ) -> DataFrame:
     """Add ``license``, ``similarity``, ``license_path`` and ``inherited`` by ``path`` and ``text``.
 
-    ``templates`` are pairs of a licence and a wording, by default `standard_templates`. Of several
-    notices in a text, or licence files in a directory, a grant beats a bare reservation of rights,
-    then the higher similarity wins, then the first name. Without any, the new columns are null.
+    ``templates`` are pairs of a licence and a wording, by default `standard_templates`. The licence
+    is `UNKNOWN` for a text that two licences fit about equally, and for a licence file with terms
+    that none fits. That is inherited too, so strange terms never pass for those further up. Of
+    several matches in a text or a directory, a title beats a grant, that an unknown licence and
+    that a bare reservation of rights; then the higher similarity wins, then the first name.
+    Without any, the new columns are null.
 
     A null or empty text can only inherit, and a row with a null path cannot. Texts of any length
-    are searched whole. Each row gives one row, also repeated ones, and no files give none.
+    are searched whole, and shuffled only if the caller keeps them. Each row gives one row, also
+    repeated ones, and no files give none.
     """
-    digest, directory, own, above = (unused_name() for _ in range(4))
-    matches = materialize(_match_texts(files, templates or standard_templates(), min_similarity))
-    declared = broadcast_if_small(
-        matches.groupBy(F.col("digest").alias(digest)).agg(F.min("match").alias(own))
-    )
-    inherited = broadcast_if_small(_inherited(files, matches).toDF(directory, above))
-    joined = files.join(declared, _digest() == F.col(digest), "left").join(
-        inherited, _directory() == F.col(directory), "left"
-    )
+    digest, directory, own, above, weight = (unused_name() for _ in range(5))
+    matches = materialize(_match_files(files, templates or standard_templates(), titles, least))
+    declared = matches.select("digest", "match", "copies").toDF(digest, own, weight)
+    inherited = materialize(_inherited(files, matches)).toDF(directory, above, weight)
+    joined = files.withColumns({digest: _digest(), directory: _directory()})
+    for lookup, key in [(declared, digest), (inherited, directory)]:
+        joined = with_lookup(joined, lookup, key, weight, F.col(digest)).drop(weight)
     found = F.coalesce(F.col(own), F.col(above)["match"])
     has_own = F.col(own).isNotNull()
     columns = {
         "license": found["license"],
-        "similarity": -found["distance"],
+        "similarity": F.abs(found["distance"]),
         "license_path": F.when(has_own, F.col("path")).otherwise(F.col(above)["path"]),
         "inherited": F.when(found.isNotNull(), ~has_own),
     }
     return joined.withColumns(columns).drop(digest, directory, own, above)
 
 
+def best_templates(texts: DataFrame, templates: Templates) -> DataFrame:
+    """For each ``unit`` and its ``text``: the best ``license``, its ``cosine`` and ``margin``."""
+    numbered = [(number, *template) for number, template in enumerate(templates)]
+    listed = local_table(texts.sparkSession, numbered, "template int, license string, text string")
+    rarity = F.log(1 + len(templates) / F.count("*").over(Window.partitionBy("term")))
+    weighted = _term_counts(listed, "template").withColumn("idf", rarity)
+    weight = F.col("tf") * F.col("idf")
+    share = weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
+    vectors = materialize(weighted.withColumn("share", share).join(listed.drop("text"), "template"))
+
+    # A term of no template, such as a holder's name, weighs as much as one that all of them have.
+    terms = (
+        _term_counts(texts, "unit")
+        .join(broadcast_if_small(vectors.select("term", "idf").distinct()), "term", "left")
+        .fillna(math.log(2), ["idf"])
+        .select("unit", "term", weight.alias("weight"))
+        .withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("unit"))))
+    )
+    cosine = F.round(F.sum(F.col("weight") * F.col("share") / F.col("norm")), 9).alias("cosine")
+    products = terms.join(broadcast_if_small(vectors), "term")
+    cosines = products.groupBy("unit", "license", "template").agg(cosine)
+    licenses = cosines.groupBy("unit", "license").agg(F.max("cosine").alias("cosine"))
+    ranking = Window.partitionBy("unit").orderBy(F.desc("cosine"), "license")
+    margin = F.col("cosine") - F.lead("cosine", default=0.0).over(ranking)
+    ranked = licenses.withColumns({"margin": margin, "rank": F.row_number().over(ranking)})
+    return ranked.where("rank = 1").drop("rank")
+
+
 def _digest() -> Column:
-    return F.md5(valid_text())
+    """What tells files apart. With the path in it, equal texts share no key."""
+    return F.md5(F.concat_ws("\0", "path", valid_text()))
 
 
 def _directory() -> Column:
@@ -86,8 +143,8 @@ def _term_counts(texts: DataFrame, key: str) -> DataFrame:
     return terms.dropna().groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _notices(files: DataFrame, known_words: list[str]) -> DataFrame:
-    """Each notice as ``text``, with its file's ``digest``, and its ``path`` if a licence file."""
+def _units(files: DataFrame, known_words: list[str]) -> DataFrame:
+    """Each ``text`` to compare, with its ``kind`` and its file; ``path`` if a licence file."""
 
     def kept(sentence: Column) -> Column:
         words = _words(sentence)
@@ -95,52 +152,53 @@ def _notices(files: DataFrame, known_words: list[str]) -> DataFrame:
         legal = sentence.rlike(CUE) | (known >= _MIN_KNOWN_SHARE * F.size(words))
         return F.when(legal, sentence).otherwise(_NOTICE_BREAK)
 
-    lowered = F.lower(valid_text())
+    def of_kind(kind: str, texts: Column) -> Column:
+        return F.transform(texts, lambda t: F.struct(F.lit(kind).alias("kind"), t.alias("text")))
+
+    lowered, is_license_file = F.lower(valid_text()), F.col("path").rlike(LICENSE_FILE)
     sentences = F.transform(F.split(lowered, _SENTENCE_BREAK), kept)
     runs = F.split(F.array_join(sentences, " "), _NOTICE_BREAK)
-    license_path = F.when(F.col("path").rlike(LICENSE_FILE), F.col("path")).alias("path")
+    notices = F.array_distinct(F.filter(runs, lambda run: run.rlike(CUE)))
+    paragraphs = F.array_remove(F.split(lowered, _PARAGRAPH_BREAK), "")
+    header = F.slice(paragraphs, 1, _HEADER_PARAGRAPHS)
+    as_license = F.concat(of_kind("whole", F.array(lowered)), of_kind("title", header))
+    units = F.when(is_license_file, as_license).otherwise(of_kind("notice", notices))
     return (
-        files.where(lowered.rlike(CUE))
-        .select(_digest().alias("digest"), license_path, runs.alias("runs"))
-        .select("digest", "path", F.explode("runs").alias("text"))
-        .where(F.col("text").rlike(CUE))
-        .distinct()
+        files.where(is_license_file | lowered.rlike(CUE))
+        .withColumns({"digest": _digest(), "units": units})
+        .select("digest", F.when(is_license_file, F.col("path")).alias("path"), F.inline("units"))
+        .withColumn("unit", F.md5(F.concat("kind", "text")))
     )
 
 
-def _match_texts(
-    files: DataFrame, templates: Sequence[tuple[str, str]], min_similarity: float
+def _match_files(
+    files: DataFrame, templates: Templates, titles: Templates, least: Thresholds
 ) -> DataFrame:
-    """The ``match`` of each notice that has one. A smaller match is a better one."""
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    listed = local_table(files.sparkSession, numbered, "template int, license string, text string")
-    rarity = F.log(1 + len(templates) / F.count("*").over(Window.partitionBy("term")))
-    weighted = _term_counts(listed, "template").withColumn("idf", rarity)
-    weight = F.col("tf") * F.col("idf")
-    unit = weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
-    vectors = materialize(weighted.withColumn("unit", unit).join(listed.drop("text"), "template"))
+    """The best ``match`` of each file that has one. A smaller match is a better one."""
     vocabulary = sorted({w for _, text in templates for w in re.findall(r"[\w.]*\w", text.lower())})
-
-    notices = materialize(_notices(files, vocabulary).withColumn("notice", F.md5("text")))
-    # A term of no template, such as a holder's name, weighs as much as one that all of them have.
-    terms = (
-        _term_counts(notices.select("notice", "text").distinct(), "notice")
-        .join(F.broadcast(vectors.select("term", "idf").distinct()), "term", "left")
-        .fillna(math.log(2), ["idf"])
-        .select("notice", "term", weight.alias("weight"))
-        .withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("notice"))))
+    units = materialize(_units(files, vocabulary))
+    texts = materialize(units.groupBy("unit", "kind", "text").agg(F.count("*").alias("uses")))
+    best = best_templates(texts.where("kind != 'title'"), templates).union(
+        best_templates(texts.where("kind = 'title'"), titles)
     )
-    cosine = F.round(F.sum(F.col("weight") * F.col("unit") / F.col("norm")), 9).alias("cosine")
-    products = terms.join(F.broadcast(vectors), "term").groupBy("notice", "template", "license")
-    close = products.agg(cosine).where(F.col("cosine") >= min_similarity)
-    no_grant = (F.col("license") == NO_GRANT).alias("no_grant")
-    match = F.struct(no_grant, (-F.col("cosine")).alias("distance"), "license")
-    best = close.groupBy("notice").agg(F.min(match).alias("match"))
-    return notices.join(broadcast_if_small(best), "notice").select("digest", "path", "match")
+    kind, cosine, text = F.col("kind"), F.coalesce("cosine", F.lit(0.0)), F.col("text")
+    needed = F.when(kind == "title", least.title).when(kind == "whole", least.whole)
+    close = cosine >= needed.otherwise(least.notice)
+    has_terms = text.rlike(CUE) | (F.regexp_count(text, F.lit(_WORD)) >= _SUBSTANTIAL_WORDS)
+    clear = close & (F.col("margin") > least.margin * (1 - cosine))
+    name = F.when(clear, F.col("license")).when(close | (kind == "whole") & has_terms, UNKNOWN)
+    weak = F.when(name == NO_GRANT, 3).when(name == UNKNOWN, 2)
+    tier = weak.otherwise((kind != "title").cast("int"))
+    match = F.struct(tier.alias("tier"), (-cosine).alias("distance"), name.alias("license"))
+    judged = texts.join(best, "unit", "left").where(name.isNotNull())
+    verdicts = materialize(judged.select("unit", "uses", match.alias("match")))
+    matched = with_lookup(units, verdicts, "unit", "uses", F.col("digest")).dropna(subset="uses")
+    copies = F.count("*").alias("copies")
+    return matched.groupBy("digest", "path").agg(F.min("match").alias("match"), copies)
 
 
 def _inherited(files: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each directory under a licence file, with the nearest one's match and path."""
+    """Each directory under a licence file, the nearest one's match and path, and its own files."""
     governing = (
         matches.where("path IS NOT NULL")
         .groupBy(_directory().alias("ancestor"))
@@ -149,7 +207,7 @@ def _inherited(files: DataFrame, matches: DataFrame) -> DataFrame:
     parts = F.array_remove(F.split("directory", "/"), "")
     depths = F.sequence(F.lit(0), F.size(parts))
     ancestors = F.transform(depths, lambda depth: F.array_join(F.slice(parts, 1, depth), "/"))
-    directories = files.select(_directory().alias("directory")).dropna().distinct()
-    above = directories.select("directory", F.posexplode(ancestors).alias("depth", "ancestor"))
+    directories = files.groupBy(_directory().alias("directory")).count().dropna()
+    above = directories.select("*", F.posexplode(ancestors).alias("depth", "ancestor"))
     reached = above.join(broadcast_if_small(governing), "ancestor")
-    return reached.groupBy("directory").agg(F.max_by("source", "depth"))
+    return reached.groupBy("directory").agg(F.max_by("source", "depth"), F.max("count"))

@@ -1,17 +1,27 @@
 """Licence scans, on a hand-made tree."""
 
+import math
+import re
 import textwrap
 from collections import Counter
+from itertools import pairwise
+from pathlib import Path
 
-from loanstream.llm.license_templates import NO_GRANT, standard_templates
-from loanstream.llm.licenses import scan_licenses
+import pytest
+
+from loanstream.llm.license_templates import NO_GRANT, folder_templates, standard_templates
+from loanstream.llm.licenses import UNKNOWN, best_templates, scan_licenses
 from tests.builders import tuples
-from tests.llm.corpus import prose, table
+from tests.llm.corpus import edited, prose, table
 
 SCHEMA = "path string, text string"
 MIT = standard_templates()[1][1]
 APACHE_HEADER = textwrap.indent(textwrap.fill(standard_templates()[3][1], 60), " * ")
 GPL = "This work is licensed under the GNU General Public License, version 3."
+# Made-up terms that borrow a sentence from a known licence.
+HOUSE_TERMS = f"Released under the house license. {prose(7, 200)} {MIT[-130:]}"
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+SPDX_NAMES = {"Artistic": UNKNOWN, "BSD": "BSD-3-Clause"}
 # Each path with its text, its licence and the file that gives it.
 TREE = [
     ("app/LICENSE", f"Copyright (c) 2020 A. Person\n\n{MIT}", "MIT", "app/LICENSE"),
@@ -23,6 +33,10 @@ TREE = [
     ("app/vendor/own.c", f"/*\n{APACHE_HEADER}\n */\nint x;", "Apache-2.0", "app/vendor/own.c"),
     ("app/vendored/x.c", prose(1), "MIT", "app/LICENSE"),
     ("app/blank/LICENSE", "To be decided.", "MIT", "app/LICENSE"),
+    ("app/own/LICENSE.txt", HOUSE_TERMS, UNKNOWN, "app/own/LICENSE.txt"),
+    ("app/own/src/main.c", prose(5), UNKNOWN, "app/own/LICENSE.txt"),
+    ("app/tools/license_check.py", prose(6), "MIT", "app/LICENSE"),
+    ("app/vague.c", "Licensed under the GNU General Public License.", UNKNOWN, "app/vague.c"),
     ("book/long.txt", f"{prose(2, 70_000)} All rights reserved.", NO_GRANT, "book/long.txt"),
     ("book/talk.txt", "She lost her driving license under the bridge.", None, None),
     ("book/two.txt", f"All rights reserved.\n{prose(3)}\n{GPL}", "GPL-3.0", "book/two.txt"),
@@ -58,3 +72,52 @@ def test_a_licence_file_at_the_root_covers_everything(spark):
         ("House", 1.0, True),
     ]
     assert scan_licenses(table(spark, [], SCHEMA)).isEmpty()
+
+
+def best_by_hand(text, templates):
+    def damped_counts(text):
+        words = re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)?", text.lower())
+        return {term: 1 + math.log(n) for term, n in Counter([*words, *pairwise(words)]).items()}
+
+    holders = Counter(term for _, wording in templates for term in damped_counts(wording))
+
+    def unit(text):
+        total = len(templates)
+        counts = damped_counts(text).items()
+        vector = {term: tf * math.log(1 + total / holders.get(term, total)) for term, tf in counts}
+        return {term: value / math.hypot(*vector.values()) for term, value in vector.items()}
+
+    own, cosines = unit(text), Counter()
+    for name, wording in templates:
+        cosine = sum(value * own.get(term, 0) for term, value in unit(wording).items())
+        cosines[name] = max(cosines[name], round(cosine, 9))
+    (best, name), (second, _) = sorted((-cosine, name) for name, cosine in cosines.items())[:2]
+    return name, pytest.approx(-best), pytest.approx(second - best, abs=1e-8)
+
+
+def test_cosines_match_plain_vectors(spark):
+    templates = standard_templates()
+    texts = [edited(text, 1, seed) for seed, (_, text) in enumerate(templates[::3])]
+    units = table(spark, list(enumerate([*texts, HOUSE_TERMS])), "unit long, text string")
+    expected = [(unit, *best_by_hand(text, templates)) for unit, text in tuples(units)]
+    assert tuples(best_templates(units, templates)) == expected
+
+
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no licence texts")
+def test_real_licence_files_get_their_own_name_or_none_and_no_text_is_shuffled(
+    spark, no_broadcasts, capsys
+):
+    whole = dict(folder_templates(SYSTEM_LICENSES))
+    rows = [(f"{name}/COPYING", text) for name, text in whole.items()]
+    untitled = [(f"cut/{name}/COPYING", text[400:]) for name, text in whole.items()]
+    below = [(path.replace("COPYING", "src/a.c"), "") for path, _ in rows + untitled]
+    scanned = scan_licenses(table(spark, [("LICENSE", MIT), *rows, *untitled, *below], SCHEMA))
+    found = dict(tuples(scanned, "path", "license"))
+    for name in whole:
+        expected = SPDX_NAMES.get(name, name if "." in name else f"{name}.0")
+        assert found[f"{name}/COPYING"] == found[f"{name}/src/a.c"] == expected
+        assert found[f"cut/{name}/src/a.c"] in (expected, UNKNOWN)
+
+    scanned.drop("text").explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("text#" in columns for columns in shuffled)
