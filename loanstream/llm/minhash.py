@@ -1,25 +1,23 @@
 """Near-duplicate documents, found with an LSH forest and confirmed on their full shingle sets.
 
 1. Each document gets a MinHash signature. Of equal sets, one goes on.
-2. Each tree of the forest sorts the signatures, starting at another position. A document's
-   candidates are the neighbours with the longest common prefix: at depth 4 where the tree is
-   sparse, and as deep as it takes to leave only a few where it is crowded. The next leaf of its
-   *region*, the leaves with the same prefix at depth 4, is always one of them.
-3. Candidates whose signatures agree well enough form *families*. Where a region still holds several
-   families, all their leaves are compared, so no crowd can hide a pair that shares a region.
-4. `shingles.confirmed_links` finds all the links within each family exactly.
+2. Each tree of the forest sorts the signatures, starting at another position. The leaves with the
+   same prefix at depth 4 are a *region*. The depth of the search adapts to it: in a sparse region
+   all leaves are candidates, and in a crowded one only a document's neighbour with the longest
+   common prefix, down to depth 12.
+3. Candidates whose signatures agree well enough are confirmed, and so is each block of a crowd.
+4. A crowd that has become one component is settled. For the others, `prefix_filter` finds every
+   link that is left, so no crowd can hide a pair that shares a region.
 
 With the default 32 trees, a pair at similarity 0.8 shares no region or agrees too little about once
-in a million, whatever the other documents are. The work grows in proportion to the documents,
-however many are copies of one; only different families in one region cost their sizes' product.
+in a million, whatever the other documents are. Copies, near copies and pages of one template all
+cost in proportion to their number.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +26,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanstream.llm.components import connected_components, with_components
-from loanstream.llm.shingles import (
-    BLOCK_BYTES,
-    Similarity,
-    confirmed_links,
-    every_block,
-    own_block,
-    shingle_sets,
-)
+from loanstream.llm.prefix_filter import contested_tiles
+from loanstream.llm.shingles import BLOCK_BYTES, Similarity, held_bytes, link_tiles, shingle_sets
+from loanstream.llm.skew import with_lookup
 from loanstream.llm.workers import map_batches, transform_aside, valid_text, with_text_results
-from loanstream.runtime.scratch import broadcast_if_small, materialize
+from loanstream.runtime.scratch import broadcast_if_small, materialize, materialize_counted
 
 SKETCH_SCHEMA = "n_shingles long, digest binary, signature array<long>"
 
@@ -46,18 +39,19 @@ _EXTRA_DEPTH = 8
 _SHINGLES_AT_ONCE = 2048
 _ESTIMATE_DEVIATIONS = 5
 _ALTERNATE_BYTES = 0x00FF00FF00FF00FF
-_LEAF_BYTES = 1024
-_OUTPUT_ROWS = 10_000
-_TILE = ["region", "block", "stray_block"]
-_PAIR_SCHEMA = "one long, other long, agreement long"
+_PAIRS_BLOCK = -1
+_LEAF_SCHEMA = "region long, doc_id long, depth long, nearest long"
 
 
 @dataclass(frozen=True)
 class Forest:
-    """``trees`` orders of a signature of four 16-bit values per tree."""
+    """``trees`` orders of a signature of four 16-bit values per tree.
+
+    A region of more than ``sparse_leaves`` is crowded. That affects the cost, and loses no link.
+    """
 
     trees: int = 32
-    neighbours: int = 3
+    sparse_leaves: int = 8
     seed: int = 0
 
     def least_agreement(self, similarity: Similarity) -> int:
@@ -66,6 +60,20 @@ class Forest:
         return math.floor(size * share - _ESTIMATE_DEVIATIONS * (size * share * (1 - share)) ** 0.5)
 
 
+@dataclass(frozen=True)
+class Candidates:
+    """What the forest proposes.
+
+    - ``pairs``: the ids ``one`` and ``other`` whose signatures agree, each pair once, in a
+      ``group`` with a bounded number of pairs near it.
+    - ``crowds``: each ``doc_id`` of a crowded region. Regions with the same smallest id are one
+      ``crowd``, so near copies are in a few and not in one for each tree.
+    """
+
+    pairs: DataFrame
+    crowds: DataFrame
+
+
 def near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
@@ -83,14 +91,19 @@ def near_duplicates(
     sketched = with_text_results(texts, partial(sketch, similarity, forest), SKETCH_SCHEMA)
     sketches = materialize(sketched.drop("text"))
     linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("first_id")))
-    paired = linkable.join(firsts, "digest")
-    distinct = materialize(paired.where("doc_id = first_id").select("doc_id", "signature"))
-
-    families = find_families(distinct, similarity, forest, block_bytes)
-    members = texts.join(broadcast_if_small(families), "doc_id")
-    near = confirmed_links(materialize(members), similarity, block_bytes)
-    links = near.union(paired.select("doc_id", "first_id"))
+    same_set = linkable.groupBy("digest").agg(
+        F.min("doc_id").alias("first_id"),
+        F.count("*").alias("copies"),
+        F.first("signature").alias("signature"),
+    )
+    distinct = materialize(same_set)
+    repeated = distinct.where("copies > 1").drop("signature")
+    equal = with_lookup(linkable, repeated, "digest", "copies", F.col("doc_id"))
+
+    signatures = distinct.select(F.col("first_id").alias("doc_id"), "signature")
+    candidates = find_candidates(signatures, similarity, forest)
+    near = _confirmed_links(texts, candidates, similarity, block_bytes)
+    links = near.union(equal.where("copies > 1").select("doc_id", "first_id"))
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", links)
 
 
@@ -112,87 +125,90 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return transform_aside(docs, ["doc_id", "text"], keep)
 
 
-def find_families(
-    signatures: DataFrame, similarity: Similarity, forest: Forest, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """Each ``doc_id`` that agrees with another of a region: its ``family`` and ``centrality``."""
-    candidates = materialize(candidate_pairs(signatures, similarity, forest))
-    families = materialize(_families(candidates))
-    least = forest.least_agreement(similarity)
-    bridges = materialize(_bridges(signatures, families, least, block_bytes))
-    return families if bridges.isEmpty() else _families(candidates.union(bridges))
+def find_candidates(signatures: DataFrame, similarity: Similarity, forest: Forest) -> Candidates:
+    """Search the forest of a stored table of ``doc_id`` and ``signature``."""
+    shared = materialize(map_batches(_sorted_leaves(signatures, forest), _shared, _LEAF_SCHEMA))
+    sizes = shared.groupBy("region").agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
+    regions = materialize(sizes.where("size > 1"))
+    leaves = materialize(with_lookup(shared, regions, "region", "size", F.col("doc_id")))
+
+    crowded = leaves.where(F.col("size") > forest.sparse_leaves)
+    nearest = F.max_by("nearest", F.struct("depth", "region"))
+    deep = crowded.groupBy("doc_id").agg(F.array("doc_id", nearest).alias("ids"))
+    sparse = leaves.where(F.col("size") <= forest.sparse_leaves)
+    shallow = sparse.groupBy("region").agg(F.collect_list("doc_id").alias("ids"))
+    ids = F.sort_array(F.array_distinct("ids")).alias("ids")
+    pairs = (
+        shallow.union(deep)
+        .select(ids)
+        .distinct()
+        .select("ids", F.posexplode("ids").alias("place", "one"))
+        .withColumn("other", F.explode(F.slice("ids", F.col("place") + 2, F.size("ids"))))
+        .groupBy("one", "other")
+        .agg(F.min(F.col("ids")[0]).alias("group"))
+    )
+    for end in ("one", "other"):
+        pairs = pairs.join(signatures.toDF(end, f"{end}_signature"), end)
+    agreeing = partial(_agreeing, forest.least_agreement(similarity))
+    return Candidates(
+        map_batches(pairs, agreeing, "group long, one long, other long"),
+        materialize(crowded.select(F.col("first").alias("crowd"), "doc_id").distinct()),
+    )
 
 
-def candidate_pairs(signatures: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
-    """The forest's pairs ``one`` < ``other`` whose ``agreement`` makes them worth confirming."""
+def _sorted_leaves(signatures: DataFrame, forest: Forest) -> DataFrame:
+    """Each ``doc_id`` once per tree, by ``region`` and by the ``path`` that leads on from there."""
 
-    def values(tree: Column) -> Column:
-        return F.col("signature")[tree % forest.trees]
+    def values(step: int) -> Column:
+        return F.col("signature")[(F.col("tree") + step) % forest.trees]
 
-    tree = F.col("tree")
     low_bytes = F.lit(_ALTERNATE_BYTES)
-    path = values(tree + 1).bitwiseAND(low_bytes).bitwiseOR(
-        values(tree + 2).bitwiseAND(F.bitwise_not(low_bytes))
-    )
-    leaves = _leaves(signatures).select("region", path.alias("path"), "doc_id")
+    path = values(1).bitwiseAND(low_bytes).bitwiseOR(values(2).bitwiseAND(F.bitwise_not(low_bytes)))
+    by_tree = signatures.select("*", F.posexplode("signature").alias("tree", "prefix"))
+    region = F.xxhash64("tree", "prefix").alias("region")
+    leaves = by_tree.select(region, path.alias("path"), "doc_id")
     # Ranges split even the largest region over tasks.
-    ordered = leaves.repartitionByRange(*leaves.columns).sortWithinPartitions(*leaves.columns)
-    pairs = map_batches(ordered, partial(_neighbours, forest.neighbours), "one long, other long")
-
-    signed = pairs.distinct()
-    for end in ("one", "other"):
-        signed = signed.join(signatures.toDF(end, f"{end}_signature"), end)
-    return map_batches(
-        signed.select("one", "other", "one_signature", "other_signature"),
-        partial(_agreeing, forest.least_agreement(similarity)),
-        _PAIR_SCHEMA,
-    )
+    return leaves.repartitionByRange(*leaves.columns).sortWithinPartitions(*leaves.columns)
 
 
-def _leaves(signatures: DataFrame) -> DataFrame:
-    """Each row once per ``tree``, with its ``region`` in that tree."""
-    by_tree = signatures.select("*", F.posexplode("signature").alias("tree", "prefix"))
-    return by_tree.withColumn("region", F.xxhash64("tree", "prefix"))
-
+def _confirmed_links(
+    texts: DataFrame, candidates: Candidates, similarity: Similarity, block_bytes: int
+) -> DataFrame:
+    """Links that connect what the similar candidate pairs and those within each crowd would."""
+    ends = candidates.pairs.select("group", F.explode(F.array("one", "other")).alias("doc_id"))
+    roles = ends.unionByName(candidates.crowds, allowMissingColumns=True).groupBy("doc_id")
+    suspects = roles.agg(F.collect_set("group").alias("groups"), F.min("crowd").alias("crowd"))
+    members = materialize(texts.join(broadcast_if_small(suspects), "doc_id"))
+    roots = connected_components(link_tiles(_first_tiles(members, block_bytes), similarity))
+
+    component = F.coalesce("root", "doc_id").alias("component")
+    rooted = candidates.crowds.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    crowds = rooted.select("crowd", "doc_id", component)
+    tallies = crowds.groupBy("crowd").agg(
+        F.count("*").alias("size"), (F.min("component") < F.max("component")).alias("mixed")
+    )
+    mixed, mixed_count = materialize_counted(tallies.where("mixed"))
+    if not mixed_count:
+        return roots
+    marked = with_lookup(crowds, mixed, "crowd", "size", F.col("doc_id"))
+    unsettled = marked.where("mixed").select("doc_id", "component").distinct()
+    rest = materialize(members.select("doc_id", "text").join(unsettled, "doc_id"))
+    return roots.union(link_tiles(contested_tiles(rest, similarity, block_bytes), similarity))
 
-def _bridges(signatures: DataFrame, families: DataFrame, least: int, block_bytes: int) -> DataFrame:
-    """Pairs that connect the same families as all agreeing pairs within each region would.
 
-    The leaves of a region's largest family need no comparison with each other. The others, the
-    strays, meet all its leaves in tiles: a block of about ``block_bytes`` from either side.
-    """
-    family = F.coalesce("family", "doc_id")
-    labelled = signatures.join(families, "doc_id", "left").withColumn("family", family)
-    leaves = _leaves(labelled).select("region", "family", "doc_id")
-    per_block = block_bytes / _LEAF_BYTES
-    layouts = leaves.groupBy("region", "family").count().groupBy("region").agg(
-        F.max_by("family", F.struct("count", "family")).alias("largest"),
-        F.ceil(F.sum("count") / per_block).alias("blocks"),
-        F.ceil((F.sum("count") - F.max("count")) / per_block).alias("stray_blocks"),
-    )
-    mixed = leaves.join(broadcast_if_small(layouts.where("stray_blocks > 0")), "region")
-
-    stray, probe = F.col("family") != F.col("largest"), F.col("probe")
-    blocks = F.when(probe, every_block("blocks")).otherwise(own_block("blocks"))
-    stray_blocks = F.when(probe, own_block("stray_blocks")).otherwise(every_block("stray_blocks"))
-    tiled = (
-        mixed.join(signatures, "doc_id")
-        .withColumn("probe", F.explode(F.array_distinct(F.array(F.lit(False), stray))))
-        .withColumn("block", F.explode(blocks))
-        .withColumn("stray_block", F.explode(stray_blocks))
-        .select(*_TILE, "probe", "family", "doc_id", "signature")
-    )
-    ordered = tiled.repartition(*_TILE).sortWithinPartitions(*_TILE)
-    return map_batches(ordered, partial(_bridge_sorted, least), _PAIR_SCHEMA).distinct()
+def _first_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
+    """Each member in the tile of each of its ``groups`` of pairs, and in a block of its crowd."""
+    count = F.ceil(F.sum(held_bytes()) / block_bytes).alias("blocks")
+    layouts = materialize(members.where("crowd IS NOT NULL").groupBy("crowd").agg(count))
 
+    def tile(group: Column, block: Column) -> Column:
+        return F.struct(group.alias("group"), block.alias("low"), block.alias("high"))
 
-def _families(candidates: DataFrame) -> DataFrame:
-    """Each document with a candidate: its ``family``, and its ``centrality`` in it."""
-    ends = candidates.select(F.explode(F.array("one", "other")).alias("doc_id"), "agreement")
-    central = ends.groupBy("doc_id").agg(F.sum("agreement").alias("centrality"))
-    roots = connected_components(candidates.select("one", "other")).toDF("doc_id", "root")
-    family = F.coalesce("root", "doc_id").alias("family")
-    return central.join(roots, "doc_id", "left").select("doc_id", family, "centrality")
+    paired = F.transform("groups", lambda group: tile(group, F.lit(_PAIRS_BLOCK).cast("long")))
+    crowded = tile(F.col("crowd"), F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+    placed = with_lookup(members, layouts, "crowd", "blocks", F.col("doc_id"))
+    tiles = F.inline(F.array_append(paired, crowded))
+    return placed.select(F.col("doc_id").alias("component"), "text", tiles).dropna(subset="group")
 
 
 def sketch(similarity: Similarity, forest: Forest, texts: pa.Array) -> dict[str, pa.Array]:
@@ -216,24 +232,22 @@ def sketch(similarity: Similarity, forest: Forest, texts: pa.Array) -> dict[str,
     }
 
 
-def _neighbours(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each leaf with the next of its region and the ``count`` or so closest in prefix."""
-    carried = np.empty((3, 0), np.int64)
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The leaves that may share their region, each with the ``nearest`` and their common ``depth``.
+
+    The region of a batch's first or last leaf may go on elsewhere, so those are always passed on.
+    """
     for batch in batches:
-        leaves = np.hstack([carried, np.stack(batch.columns)])
-        carried = leaves[:, -2 * count :]
-        regions, paths, ids = leaves
-        ahead, behind = np.zeros((2, count, len(ids)), np.int8)
-        for step in range(1, count + 1):
-            shared = _MIN_DEPTH + _leading_zero_bytes(paths[step:] ^ paths[:-step])
-            shared *= regions[step:] == regions[:-step]
-            ahead[step - 1, :-step] = behind[step - 1, step:] = shared
-        depth = np.maximum(np.sort(np.vstack([ahead, behind]), axis=0)[count], _MIN_DEPTH)
-        for step in range(1, count + 1):
-            needed = _MIN_DEPTH if step == 1 else np.minimum(depth[:-step], depth[step:])
-            near = ahead[step - 1, :-step] >= needed
-            one, other = np.sort([ids[:-step][near], ids[step:][near]], axis=0)
-            yield pa.record_batch({"one": one[one != other], "other": other[one != other]})
+        regions, paths, ids = np.stack(batch.columns)
+        common = _MIN_DEPTH + _leading_zero_bytes(paths[1:] ^ paths[:-1])
+        common = np.pad(common * (regions[1:] == regions[:-1]), 1)
+        behind, ahead = common[:-1], common[1:]
+        depth = np.maximum(behind, ahead)
+        nearest = ids[np.arange(len(ids)) + np.where(ahead > behind, 1, -np.sign(behind))]
+        passed = depth > 0
+        passed[[0, -1]] = True
+        leaves = {"region": regions, "doc_id": ids, "depth": depth, "nearest": nearest}
+        yield pa.record_batch(leaves).filter(passed)
 
 
 def _leading_zero_bytes(values: np.ndarray) -> np.ndarray:
@@ -244,37 +258,7 @@ def _leading_zero_bytes(values: np.ndarray) -> np.ndarray:
 def _agreeing(least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         one, other = _values(batch["one_signature"]), _values(batch["other_signature"])
-        agreement = (one == other).sum(axis=1)
-        scored = batch.select(["one", "other"]).append_column("agreement", pa.array(agreement))
-        yield scored.filter(agreement >= least)
-
-
-def _bridge_sorted(least: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each tile's probes with its other leaves; give one pair for two families joined."""
-
-    def leaves() -> Iterator[tuple]:
-        for batch in batches:
-            fields = batch.drop_columns("signature").to_pydict().values()
-            yield from zip(*fields, _values(batch["signature"]), strict=True)
-
-    found = {"one": [], "other": [], "agreement": []}
-    for _, tile in groupby(leaves(), key=itemgetter(0, 1, 2)):
-        *_, is_probe, families, ids, values = map(np.array, zip(*tile, strict=True))
-        for probe in np.flatnonzero(is_probe):
-            others = np.flatnonzero(~is_probe & (families != families[probe]))
-            agreement = (values[others] == values[probe]).sum(axis=1, dtype=np.int32)
-            near = np.flatnonzero(agreement >= least)
-            if len(near):
-                joined, firsts = np.unique(families[others[near]], return_index=True)
-                found["one"] += np.minimum(ids[others[near[firsts]]], ids[probe]).tolist()
-                found["other"] += np.maximum(ids[others[near[firsts]]], ids[probe]).tolist()
-                found["agreement"] += agreement[near[firsts]].tolist()
-                families[np.isin(families, joined)] = families[probe]
-        if len(found["one"]) >= _OUTPUT_ROWS:
-            yield pa.record_batch(found)
-            found = {name: [] for name in found}
-    if found["one"]:
-        yield pa.record_batch(found)
+        yield batch.select(["group", "one", "other"]).filter((one == other).sum(axis=1) >= least)
 
 
 def _values(signatures: pa.Array) -> np.ndarray:

@@ -1,6 +1,6 @@
-"""Shingle sets, and the exact links between the documents of a family."""
+"""Shingle sets, and the exact links between the documents of a tile."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby, pairwise
@@ -12,21 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanstream.llm.words import (
-    hash_strings,
-    running_total,
-    segment_sums,
-    split_words,
-    window_hashes,
-)
+from loanstream.llm.words import hash_strings, running_total, split_words, window_hashes
 from loanstream.llm.workers import map_batches, slices
-from loanstream.runtime.scratch import broadcast_if_small, materialize
 
 BLOCK_BYTES = 2 << 20
+TILE = ("group", "low", "high")
 
 _DOCUMENT_OVERHEAD_BYTES = 512
-_TILE = ["family", "block", "stray_block"]
-_LINK_SCHEMA = "doc_id long, root long, with_hub boolean"
 _OUTPUT_ROWS = 10_000
 
 
@@ -57,104 +49,55 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     return sets
 
 
-def confirmed_links(
-    members: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """Links that connect the same documents as all similar pairs within each family would.
-
-    ``members`` is a stored table of ``doc_id``, ``text``, ``family`` and ``centrality``. A family
-    is cut into blocks of about ``block_bytes``, and its most central member, the hub, joins each.
-    What connects to the hub within its block needs no further comparison with its like. Only the
-    other members, the strays, are compared with every block.
-    """
-    hub = F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("hub")
-    layouts = members.groupBy("family").agg(_block_count(block_bytes).alias("blocks"), hub)
-    large = broadcast_if_small(layouts.where("blocks > 1"))
-    placed = members.join(large, "family", "left").fillna(1, ["blocks"])
-    is_hub = F.col("doc_id").eqNullSafe(F.col("hub"))
-    blocks = F.when(is_hub, every_block("blocks")).otherwise(own_block("blocks"))
-    within = materialize(_link_tiles(placed, blocks, F.array(F.lit(0)), True, is_hub, similarity))
-
-    apart = within.where("NOT with_hub")
-    if apart.isEmpty():
-        return within.select("doc_id", "root")
-    strays = materialize(placed.join(apart, "doc_id", "left_semi"))
-    counted = strays.groupBy("family").agg(_block_count(block_bytes).alias("stray_blocks"))
-    both_sides = strays.withColumn("stray", F.lit(True)).unionByName(
-        placed.withColumn("stray", F.lit(False))
-    )
-    stray = F.col("stray")
-    across = _link_tiles(
-        both_sides.join(broadcast_if_small(counted), "family"),
-        F.when(stray, every_block("blocks")).otherwise(own_block("blocks")),
-        F.when(stray, own_block("stray_blocks")).otherwise(every_block("stray_blocks")),
-        stray,
-        False,
-        similarity,
-    )
-    return within.union(across).select("doc_id", "root")
-
-
-def link_roots(sets: list[np.ndarray], probes: int, percent: int) -> np.ndarray:
-    """Compare each of the first ``probes`` sets with all later ones; give each its group's first.
-
-    A pair is skipped only if it is connected already, or if its sizes rule a link out.
-    """
-    sizes = np.array([len(shingles) for shingles in sets])
-    _, codes, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = holders[codes] > 1
-    codes, bounds = codes[shared], running_total(shared)[running_total(sizes)]
-    shareable = np.diff(bounds)
-    roots, held = np.arange(len(sets)), np.zeros(len(holders), bool)
-
-    def similar(overlap: np.ndarray, probe: int, others: np.ndarray) -> np.ndarray:
-        return others[100 * overlap >= percent * (sizes[probe] + sizes[others] - overlap)]
-
-    for probe in range(min(probes, len(sets) - 1)):
-        others = probe + 1 + np.flatnonzero(roots[probe + 1 :] != roots[probe])
-        others = similar(np.minimum(shareable[others], shareable[probe]), probe, others)
-        if len(others):
-            own, spans = codes[bounds[probe] : bounds[probe + 1]], running_total(shareable[others])
-            entries = np.arange(spans[-1]) + np.repeat(bounds[others] - spans[:-1], np.diff(spans))
-            held[own] = True
-            linked = similar(segment_sums(held[codes[entries]], spans), probe, others)
-            held[own] = False
-            merged = np.append(roots[linked], roots[probe])
-            roots[np.isin(roots, merged)] = merged.min()
-    return roots
+def held_bytes() -> Column:
+    """What a row's ``text`` counts towards the size of a block."""
+    return F.octet_length("text").cast("long") + _DOCUMENT_OVERHEAD_BYTES
 
 
-def own_block(count: str) -> Column:
-    return F.array(F.pmod(F.xxhash64("doc_id"), F.col(count)))
+def link_tiles(tiled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Links that connect the same components as all similar pairs within each tile would.
 
+    Rows have a ``text``, the id of its ``component`` so far, and the columns of `TILE`. A tile must
+    fit in memory. It gives at most one link for each of its components.
+    """
+    dealt = tiled.select(*TILE, "component", "text").repartition(*TILE)
+    ordered = dealt.sortWithinPartitions(*TILE)
+    return map_batches(ordered, partial(_link_sorted, similarity), "one long, other long")
 
-def every_block(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
 
+def link_roots(sets: Sequence[np.ndarray], components: np.ndarray, percent: int) -> np.ndarray:
+    """Each set's smallest reachable component. Only pairs that are connected already are skipped.
 
-def _block_count(block_bytes: int) -> Column:
-    return F.ceil(F.sum(F.octet_length("text") + _DOCUMENT_OVERHEAD_BYTES) / block_bytes)
+    Two sets differ in the same shingles as their `_deviations` do. Those are few where the sets
+    are alike, and an index of them gives one set's exact distances to all others at once.
+    """
+    sizes, roots = np.array([len(shingles) for shingles in sets]), components.copy()
+    owners, codes = _deviations(sets, sizes)
+    deviations, holders = np.bincount(owners, minlength=len(sets)), np.bincount(codes)
+    by_owner, owner_bounds = codes[np.argsort(owners, kind="stable")], running_total(deviations)
+    by_code, code_bounds = owners[np.argsort(codes)], running_total(holders)
+    for probe in range(len(sets) - 1):
+        if (roots[probe + 1 :] == roots[probe]).all():
+            continue
+        own = by_owner[owner_bounds[probe] : owner_bounds[probe + 1]]
+        spans = running_total(holders[own])
+        entries = np.arange(spans[-1]) + np.repeat(code_bounds[own] - spans[:-1], holders[own])
+        alike = np.bincount(by_code[entries], minlength=len(sets))
+        distance, total = deviations + deviations[probe] - 2 * alike, sizes + sizes[probe]
+        linked = roots[100 * (total - distance) >= percent * (total + distance)]
+        if linked.min() < linked.max():
+            roots[np.isin(roots, linked)] = linked.min()
+    return roots
 
 
-def _link_tiles(
-    rows: DataFrame,
-    blocks: Column,
-    stray_blocks: Column,
-    probe: Column | bool,
-    is_hub: Column | bool,
-    similarity: Similarity,
-) -> DataFrame:
-    """Send each row to its tiles, and link the probes of each tile with all its rows."""
-    tiled = (
-        rows.withColumn("block", F.explode(blocks))
-        .withColumn("stray_block", F.explode(stray_blocks))
-        .withColumns({"probe": F.lit(probe), "is_hub": F.lit(is_hub)})
-        .select(*_TILE, "probe", "is_hub", "doc_id", "text")
-    )
-    ordered = tiled.repartition(*_TILE).sortWithinPartitions(
-        *_TILE, F.desc("probe"), F.desc("is_hub")
-    )
-    return map_batches(ordered, partial(_link_sorted, similarity), _LINK_SCHEMA)
+def _deviations(sets: Sequence[np.ndarray], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a set and a shingle's code: the rare shingles that it has and the usual it lacks."""
+    _, codes, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owners, usual = np.repeat(np.arange(len(sets)), sizes), 2 * holders > len(sets)
+    rare, lacking = ~usual[codes], np.ones((len(sets), usual.sum()), bool)
+    lacking[owners[~rare], running_total(usual)[codes[~rare]]] = False
+    lackers, lacked = np.nonzero(lacking)
+    return np.append(owners[rare], lackers), np.append(codes[rare], np.flatnonzero(usual)[lacked])
 
 
 def _link_sorted(
@@ -165,16 +108,16 @@ def _link_sorted(
             fields = rows.drop_columns("text").to_pydict().values()
             yield from zip(*fields, shingle_sets(rows["text"], similarity.width), strict=True)
 
-    found = {"doc_id": [], "root": [], "with_hub": []}
+    def as_batch(links: set[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.record_batch(list(zip(*links, strict=True)), ["one", "other"])
+
+    found = set()
     for _, tile in groupby(members(), key=itemgetter(0, 1, 2)):
-        *_, probe, is_hub, ids, sets = zip(*tile, strict=True)
-        roots = link_roots(list(sets), sum(probe), similarity.percent).tolist()
-        found["doc_id"] += ids
-        found["root"] += [ids[root] for root in roots]
-        # The hub comes first. A tile without one is a whole family.
-        found["with_hub"] += [root == 0 or not is_hub[0] for root in roots]
-        if len(found["root"]) >= _OUTPUT_ROWS:
-            yield pa.record_batch(found)
-            found = {name: [] for name in found}
-    if found["root"]:
-        yield pa.record_batch(found)
+        *_, components, sets = zip(*tile, strict=True)
+        roots = link_roots(sets, np.array(components), similarity.percent).tolist()
+        found.update(link for link in zip(components, roots, strict=True) if link[0] != link[1])
+        if len(found) >= _OUTPUT_ROWS:
+            yield as_batch(found)
+            found = set()
+    if found:
+        yield as_batch(found)

@@ -2,6 +2,7 @@
 
 import math
 import random
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -10,8 +11,10 @@ import pytest
 from loanstream.llm import minhash, queries
 from loanstream.llm.components import connected_components
 from loanstream.llm.embedding_dedup import Quantised, similar_vectors
-from loanstream.llm.shingles import Similarity
+from loanstream.llm.prefix_filter import contested_tiles
+from loanstream.llm.shingles import Similarity, link_tiles
 from loanstream.llm.workers import with_text_results
+from loanstream.runtime.scratch import materialize
 from tests.builders import tuples
 from tests.llm.corpus import (
     documents,
@@ -52,7 +55,9 @@ def test_components_settle_when_no_task_sees_all_links(spark, shape):
     assert tuples(found) == [*((node, 1) for node in range(2, 40)), (51, 50)]
 
 
-def test_crowded_families_lose_no_link(spark):
+@pytest.mark.parametrize("lookups", ["spark", "no_broadcasts"])
+def test_crowded_families_lose_no_link(spark, request, lookups):
+    request.getfixturevalue(lookups)
     base, passage = prose(0, 200), prose(1, 60)
     texts = [edited(base, seed % 9, seed) for seed in range(400)]
     texts += [edited(text, 2, 1000 + seed) for seed, text in enumerate(texts[7:120:9])]
@@ -76,16 +81,31 @@ def test_tight_groups_of_near_copies_link_with_each_other(spark):
     assert tuples(minhash.near_duplicates(documents(spark, texts), Similarity(4))) == expected
 
 
-@pytest.mark.parametrize("block_bytes", [1 << 21, 1 << 14])
-def test_agreeing_signatures_meet_however_many_lie_between(spark, block_bytes):
+@pytest.mark.parametrize("sparse_leaves", [8, 100])
+def test_agreeing_signatures_meet_however_many_lie_between(spark, sparse_leaves):
     # Made-up signatures. All share one region; twins share no other, but three values in four.
     values = np.random.default_rng(0).integers(0, 2**16, (100, 32, 4), np.uint16)
     values[:, 0] = 0
     values[50:, :, :3] = values[:50, :, :3]
     rows = list(enumerate(values.view(np.int64).reshape(100, 32).tolist()))
     signatures = table(spark, rows, "doc_id long, signature array<long>")
-    found = minhash.find_families(signatures, Similarity(), minhash.Forest(), block_bytes)
-    assert tuples(found, "doc_id", "family") == [(i, i % 50) for i in range(100)]
+    forest = minhash.Forest(sparse_leaves=sparse_leaves)
+    found = minhash.find_candidates(signatures, Similarity(), forest)
+    if sparse_leaves < 100:
+        assert tuples(found.crowds) == [(0, i) for i in range(100)]
+    else:
+        assert tuples(found.pairs, "one", "other") == [(i, i + 50) for i in range(50)]
+
+
+def test_the_prefix_filter_alone_finds_every_link(spark):
+    rng = random.Random(0)
+    texts = [" ".join(rng.sample("abcdefghijklmnop", rng.randint(1, 11))) for _ in range(300)]
+    members = documents(spark, texts).selectExpr("doc_id", "doc_id AS component", "text")
+    tiles = contested_tiles(members, Similarity(width=1), block_bytes=8000)
+    components = smallest_reachable(range(300), tuples(link_tiles(tiles, Similarity(width=1))))
+    expected = {row[0]: row[2] for row in duplicates_by_hand(enumerate(texts), 1)}
+    assert 30 < 300 - len(set(expected.values())) < 270
+    assert components == expected
 
 
 def test_a_link_needs_exactly_the_stated_overlap(spark):
@@ -99,16 +119,41 @@ def test_stored_documents_match_brute_force(spark, data_dir):
     assert tuples(queries.text_duplicates(spark, data_dir)) == duplicates_by_hand(texts, 4)
 
 
-def test_candidates_grow_in_proportion_to_a_group_of_near_copies(spark):
-    forest, similarity = minhash.Forest(trees=8), Similarity()
-    docs = documents(spark, [edited(prose(0, 200), 1, seed) for seed in range(1000)])
-    signed = with_text_results(
-        docs,
-        lambda texts: minhash.sketch(similarity, forest, texts),
-        minhash.SKETCH_SCHEMA,
-    )
-    pairs = minhash.candidate_pairs(signed.select("doc_id", "signature"), similarity, forest)
-    assert 1000 <= pairs.count() <= 1000 * forest.trees * forest.neighbours
+def near_copy(seed):
+    return edited(prose(0, 200), 1, seed)
+
+
+def templated(seed):
+    """A shared passage and words of its own: too many for a link, but for every hundredth."""
+    return f"{prose(0, 100)} {prose(seed + 1, 14 + seed % 12 if seed % 100 else 1)}"
+
+
+@pytest.mark.parametrize("size", [1000, 4000])
+def test_a_group_of_near_copies_gives_a_few_candidates_a_member(spark, size):
+    forest, similarity = minhash.Forest(), Similarity()
+    docs = documents(spark, map(near_copy, range(size)))
+    sketch = partial(minhash.sketch, similarity, forest)
+    signed = with_text_results(docs, sketch, minhash.SKETCH_SCHEMA).select("doc_id", "signature")
+    found = minhash.find_candidates(materialize(signed), similarity, forest)
+    assert size / 2 <= found.pairs.count() <= 3 * size
+    assert size <= found.crowds.count() <= 5 * size
+
+
+@pytest.mark.parametrize("text", [near_copy, templated])
+def test_a_crowd_of_many_blocks_sends_each_text_to_a_few_tiles(spark, monkeypatch, text):
+    tiled_rows, texts = [], list(map(text, range(1500)))
+
+    def counted(tiled, similarity):
+        tiled_rows.append(tiled.count())
+        return link_tiles(tiled, similarity)
+
+    monkeypatch.setattr(minhash, "link_tiles", counted)
+    found = minhash.near_duplicates(documents(spark, texts), Similarity(4), block_bytes=50_000)
+    if text is near_copy:
+        assert tuples(found.where("kept"), "doc_id") == [(0,)]
+    else:
+        assert tuples(found) == duplicates_by_hand(enumerate(texts), 4)
+    assert sum(tiled_rows) <= 6 * len(texts)
 
 
 def test_odd_documents_have_defined_components(spark):
@@ -144,6 +189,12 @@ def test_vector_links_match_brute_force(spark, block_values):
     ]
 
 
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    vectors = [[1.0, 1.0, 1.0, 1.0], [1.0, 0.0, 0.0, 0.0], [-1e-7, 1.0, 0.0, 0.0]]
+    found = similar_vectors(table(spark, list(enumerate(vectors)), VECTOR_SCHEMA), 0.5)
+    assert tuples(found, "vec_id", "component_id") == [(0, 0), (1, 0), (2, 2)]
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     plain = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (21, [3e38, 3e38]), (22, [1.0, 1.0, 0.0])]
