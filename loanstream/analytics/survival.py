@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from loanstream.functions.text import ascii_upper
 from loanstream.functions.times import month_of
-from loanstream.operators.parsing import parse_loans
-from loanstream.schema import GRADES, LINE_KEY
+from loanstream.operators.loan_versions import last_lines
+from loanstream.schema import GRADES
 
 CHARGED_OFF = "Charged Off"
 
@@ -20,14 +20,12 @@ def charge_off_curves(lines: DataFrame) -> DataFrame:
     running counts as at risk up to that age and no further. Loans without an id, a grade from A to
     G or two valid months in order are left out.
     """
-    records = parse_loans(lines, "line", ("loan_id", *_FIELDS)).where(F.col("loan_id") != "")
-    last = F.max(F.struct(*LINE_KEY, *_FIELDS)).alias("last")
-    issued = month_of("last.issue_month")
-    loans = records.groupBy("loan_id").agg(last).select(
+    issued = month_of("issue_month")
+    loans = last_lines(lines, _FIELDS).select(
         F.year(issued).alias("issue_year"),
-        ascii_upper(F.col("last.grade")).alias("grade"),
-        F.months_between(month_of("last.last_paid_month"), issued).cast("int").alias("age_months"),
-        (F.col("last.loan_status") == CHARGED_OFF).alias("failed"),
+        ascii_upper(F.col("grade")).alias("grade"),
+        F.months_between(month_of("last_paid_month"), issued).cast("int").alias("age_months"),
+        (F.col("loan_status") == CHARGED_OFF).alias("failed"),
     )
     ages = (
         loans.where(F.col("grade").isin(*GRADES) & (F.col("age_months") >= 0))

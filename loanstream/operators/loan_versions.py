@@ -15,7 +15,7 @@ from loanstream.operators.scans import (
     sum_before,
 )
 from loanstream.runtime.scratch import materialize
-from loanstream.schema import LOAN_COLUMNS, MESSAGE_KEY
+from loanstream.schema import LINE_KEY, LOAN_COLUMNS, MESSAGE_KEY
 
 VERSION_ORDER = ("version_at", "arrived_at", *MESSAGE_KEY)
 TRACKED_FIELDS = ("address_state", "funded_amt", "int_rate")
@@ -37,6 +37,13 @@ def latest_versions(versions: DataFrame) -> DataFrame:
     return merged.select("loan_id", "last.*", "message_count")
 
 
+def last_lines(lines: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+    """The fields of each loan's last record in the files. Records without an id are left out."""
+    records = parse_loans(lines, "line", ("loan_id", *fields)).where(F.col("loan_id") != "")
+    last = F.max(F.struct(*LINE_KEY, *fields)).alias("last")
+    return records.groupBy("loan_id").agg(last).select(*(f"last.{name}" for name in fields))
+
+
 def change_history(messages: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Each loan's changes of state, funded amount and rate, with the period each version held."""
     versions = materialize(loan_versions(messages, TRACKED_FIELDS)).where(F.col("loan_id") != "")

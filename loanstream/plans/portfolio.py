@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanstream.analytics import borrowers, clipping, funding, pricing, sampling, survival
+from loanstream.analytics import borrowers, clipping, funding, pricing, returns, sampling, survival
 from loanstream.operators import delivery
 from loanstream.operators.parsing import parse_loans
 from loanstream.operators.totals import FUNDING_FIELDS
@@ -83,6 +83,16 @@ def charge_off_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.charge_off_curves(read_table(spark, data_dir, "loan_file_lines"))
 
 
+def closed_loan_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each grade's closed loans brought back, after charge-offs and fees, against funding."""
+    return returns.closed_loan_returns(read_table(spark, data_dir, "loan_file_lines"))
+
+
+def open_loan_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The principal still owed in each state and grade, and the loss to expect on it."""
+    return returns.open_loan_exposure(read_table(spark, data_dir, "loan_file_lines"))
+
+
 def stratified_archive_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable, weighted sample of up to 500 loans from every state."""
     return sampling.stratified_sample(_archive(spark, data_dir))

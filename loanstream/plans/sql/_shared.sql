@@ -42,6 +42,25 @@ records AS NOT MATERIALIZED (
 file_records AS NOT MATERIALIZED (SELECT * FROM records WHERE side = 'file'),
 topic_records AS NOT MATERIALIZED (SELECT * FROM records WHERE side = 'topic'),
 topic_lines AS NOT MATERIALIZED (SELECT * FROM classified WHERE side = 'topic'),
+loan_payments AS NOT MATERIALIZED (
+    SELECT state,
+           ascii_upper(grade) AS grade,
+           cleaned(tokens[17]) IN ('Fully Paid', 'Charged Off') AS closed,
+           funded,
+           [cleaned(token) FOR token IN tokens[37:45]] AS payments,
+           as_number(payments[1]) AS principal_owed,
+           as_number(payments[5]) AS principal_paid,
+           as_number(payments[6]) AS interest_paid,
+           as_number(payments[7]) AS late_fees,
+           as_number(payments[8]) AS recoveries,
+           as_number(payments[9]) AS recovery_fees
+    FROM (
+        SELECT * FROM file_records
+        WHERE loan_id <> ''
+        QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY file_id DESC, line_no DESC) = 1
+    )
+    WHERE regexp_full_match(grade, '[A-Ga-g]') AND regexp_full_match(state, '[A-Z]{2}')
+),
 csv_lines AS NOT MATERIALIZED (
     SELECT *,
            CASE WHEN regexp_full_match(',' || line, '(,("([^"]|"")*"|[^",][^,]*|))*')

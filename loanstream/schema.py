@@ -26,6 +26,12 @@ DETAIL_POSITIONS = {
     "inquiries_6m": 27,
     "public_records": 31,
     "revolving_use": 33,
+    "principal_owed": 36,
+    "principal_paid": 40,
+    "interest_paid": 41,
+    "late_fees": 42,
+    "recoveries": 43,
+    "recovery_fees": 44,
     "last_paid_month": 45,
 }
 

@@ -22,6 +22,7 @@ NUMBERS = [
     " 40 ", "", "9,500", "$7200", "10d", "NaN", "١٢", "1e400", "9999999999999999.99",
     "9999999999999999.995",
 ]
+PAYMENTS = ["principal_paid", "interest_paid", "late_fees", "recoveries", "recovery_fees"]
 RATES = ["12.62", "12.62", "11", "13.5", "12.9", "0", "100", "100.01", "-3", "35", "12,5", ""]
 STATES = ["IL", "IL", "IL", "il", "iL", "CA", "ca", "NY", "", "IL\xa0", "ıl", "Illinois", "ß"]
 GRADES = ["A", "A", "a", "B", "C", "G", "H", "", "AB"]
@@ -103,6 +104,16 @@ def awkward_lines(seed=1):
             "loan_status": rng.choice(["Current", "Charged Off", "charged off"]),
         }
         rows.append({"file_id": 9, "line_no": line_no, "line": loan_line(**history)})
+    for line_no in range(1, 400):
+        amounts = ("funded_amt", "principal_owed", *PAYMENTS)
+        payments = {name: rng.choice(NUMBERS[:12] * 9 + NUMBERS) for name in amounts} | {
+            "loan_id": rng.choice(["", *map(str, range(300, 600))]),
+            "address_state": rng.choice(STATES),
+            "grade": rng.choice(GRADES),
+            "loan_status": rng.choice(["Current", "", "Charged Off", "Fully Paid", "fully paid"]),
+        }
+        line = loan_line(**payments)
+        rows.append({"file_id": 10 + line_no % 2, "line_no": line_no, "line": line})
     rng.shuffle(rows)
     return rows
 

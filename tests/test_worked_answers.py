@@ -2,6 +2,7 @@
 
 import math
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
@@ -229,3 +230,36 @@ def test_charge_off_curves(answer):
         (2023, "C", 3, 2, 1, 0.625),
         (2023, "C", 12, 1, 0, 0.625),
     ]
+
+
+def repayments():
+    names = "loan_id address_state grade loan_status funded_amt principal_owed principal_paid"
+    names = [*names.split(), "interest_paid", "late_fees", "recoveries", "recovery_fees"]
+    loans = [
+        "1|IL|A|Current|1000|500|500|10|0|0|0",
+        "1|IL|A|Fully Paid|1000|0|1000|100|5|0|0",
+        "2|ca|a|Charged Off|1000|0|300|50|0|200|20",
+        "3|IL|A|Late|800|600|200|x|0|0|0",
+        "4|il|A|fully paid|500|200.005|300|0|0|0|0",
+        "5|IL|B|Current|500|400|100|0|0|0|0",
+        "6|NY|B|Fully Paid|0|0|0|1|0|0|0",
+        "7|Illinois|A|Fully Paid|9000|0|0|0|0|0|0",
+        "8|IL|A|Fully Paid|9000|0|9000|0|0|0|0",
+        "8|IL|A|Fully Paid|$9000|0|9000|0|0|0|0",
+        "|IL|A|Current|9000|9000|0|0|0|0|0",
+    ]
+    return file_of(*(loan_line(**dict(zip(names, loan.split("|")))) for loan in loans))
+
+
+def test_closed_loan_returns(answer):
+    assert answer("closed_loan_returns", loan_file_lines=repayments()) == [
+        ("A", 2, 2000, 1300, 150, 5, 200, 20, -365, -0.1825),
+        ("B", 1, 0, 0, 1, 0, 0, 0, 1, None),
+    ]
+
+
+def test_open_loan_exposure(answer):
+    assert answer("open_loan_exposure", loan_file_lines=repayments()) == [
+        ("IL", "A", 2, Decimal("800.01"), 200.0025),
+        ("IL", "B", 1, 400, None),
+    ]
