@@ -16,17 +16,28 @@ from loanstream.runtime.scratch import cached
 from loanstream.runtime.versions import Versions
 from loanstream.schema import DEFAULT_STATE, LINE_KEY, LOAN_SCHEMA
 from loanstream.sources.loan_files import read_lines
-from loanstream.sources.topics import FolderTopic, Topic
+from loanstream.sources.topics import BLOCK_LINES, FolderTopic, Topic, to_kafka
 
 
 def publish_files(spark: SparkSession, input_path: str, topic: Topic) -> None:
     """Publish every line of the files, unchanged, as one message.
 
-    The key is the file's id, so each file shows as one publisher. The line number travels apart.
+    The key is the file's id, so each file shows as one publisher. The line number travels apart,
+    and a large file is spread over the topic's partitions.
     """
-    key = F.col("file_id").cast("string").alias("msg_key")
-    lines = read_lines(spark, input_path)
-    topic.publish(lines.select(key, "line_no", F.col("line").alias("msg_value")))
+    topic.publish(_as_messages(read_lines(spark, input_path)))
+
+
+def partition_loads(
+    spark: SparkSession, input_path: str, partitions: int, block_lines: int = BLOCK_LINES
+) -> DataFrame:
+    """What `publish_files` would send to each of a Kafka topic's partitions. Nothing is sent."""
+    records = to_kafka(_as_messages(read_lines(spark, input_path)), partitions, block_lines)
+    return records.groupBy(F.col("partition").alias("partition_id")).agg(
+        F.count("*").alias("message_count"),
+        F.count_distinct("key").alias("file_count"),
+        F.sum(F.octet_length("value")).alias("value_bytes"),
+    )
 
 
 def published_lines(spark: SparkSession, topic: FolderTopic) -> DataFrame:
@@ -62,3 +73,8 @@ def load_files(spark: SparkSession, input_path: str, output: str) -> DataFrame:
         only_rejected(rows).select(*LINE_KEY, "line", "reason").write.parquet(f"{draft}/set_aside")
     versions.publish(draft)
     return (draft / "loans").read(f"file_id bigint, line_no bigint, {LOAN_SCHEMA}")
+
+
+def _as_messages(lines: DataFrame) -> DataFrame:
+    key = F.col("file_id").cast("string").alias("msg_key")
+    return lines.select(key, "line_no", F.col("line").alias("msg_value"))

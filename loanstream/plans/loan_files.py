@@ -21,6 +21,11 @@ def publish_loan_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.published_lines(spark, topic)
 
 
+def publish_partition_loads(spark: SparkSession, data_dir: str, partitions: int = 16) -> DataFrame:
+    """The messages, files and bytes that publishing would put on each of a topic's partitions."""
+    return files.partition_loads(spark, table_path(data_dir, "loan_file_lines"), partitions)
+
+
 def reconcile_stream_with_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confirm that publishing, streaming and archiving the files gives the batch run's totals."""
     lines = table_path(data_dir, "loan_file_lines")

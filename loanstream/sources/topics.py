@@ -21,6 +21,7 @@ from loanstream.schema import BATCH_SECONDS, MESSAGE_SCHEMA
 START_POSITIONS = ("earliest", "latest")
 TRIGGER_BYTES = 256 << 30
 TRIGGER_MESSAGES = 500_000_000
+BLOCK_LINES = 1000
 
 _CREATE_TIME, _LOG_APPEND_TIME = 0, 1
 _ROW_ID_BITS = 33
@@ -33,7 +34,8 @@ class KafkaTopic:
     """A topic on a Kafka cluster. Needs the ``spark-sql-kafka-0-10`` package on the class path.
 
     ``start_at`` applies to a job's first start only; after that it resumes from its checkpoint.
-    With its number of ``partitions``, a read can begin at given offsets.
+    With its number of ``partitions``, a read can begin at given offsets, and a published file is
+    dealt over all of them in blocks of ``block_lines``.
     """
 
     brokers: str
@@ -43,6 +45,7 @@ class KafkaTopic:
     min_partitions: int | None = None
     group_prefix: str = "loan-ingest"
     partitions: int | None = None
+    block_lines: int = BLOCK_LINES
 
     def stream_options(self) -> dict[str, str]:
         """The options of Spark's Kafka source for this subscription."""
@@ -91,10 +94,18 @@ class KafkaTopic:
             return fetched.sparkSession.range(self.partitions).toDF("partition_id")
         return fetched.select("partition_id").distinct()
 
+    def write_options(self, numbered: bool) -> dict[str, str]:
+        """The options of Spark's Kafka sink, for messages that are ``numbered`` lines or not."""
+        options = {"kafka.bootstrap.servers": self.brokers, "topic": self.topic}
+        if numbered and not self.partitions:
+            # The producer then deals out batches of its own, where a key would fill one partition.
+            options["kafka.partitioner.ignore.keys"] = "true"
+        return options
+
     def publish(self, messages: DataFrame) -> None:
         """Send each ``msg_key`` and ``msg_value`` at least once, any ``line_no`` as a header."""
-        writer = to_kafka(messages).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.brokers).option("topic", self.topic).save()
+        writer = to_kafka(messages, self.partitions, self.block_lines).write.format("kafka")
+        writer.options(**self.write_options(_LINE_HEADER in messages.columns)).save()
 
 
 @dataclass(frozen=True)
@@ -205,8 +216,15 @@ def from_kafka(records: DataFrame, default_arrival: Column) -> DataFrame:
     )
 
 
-def to_kafka(messages: DataFrame) -> DataFrame:
-    """Map messages to the columns of Spark's Kafka sink."""
+def to_kafka(
+    messages: DataFrame, partitions: int | None = None, block_lines: int = BLOCK_LINES
+) -> DataFrame:
+    """Map messages to the columns of Spark's Kafka sink.
+
+    Given the topic's ``partitions``, messages with a ``line_no`` get theirs chosen: a key's blocks
+    of consecutive lines take them in turn, from one that the key picks. So a file of any size loads
+    them evenly and keeps its key, and a repeated task sends each line where it went before.
+    """
     columns = [
         F.col("msg_key").cast("binary").alias("key"),
         F.col("msg_value").cast("binary").alias("value"),
@@ -215,4 +233,8 @@ def to_kafka(messages: DataFrame) -> DataFrame:
         number = F.col(_LINE_HEADER).cast("string").cast("binary")
         header = F.struct(F.lit(_LINE_HEADER).alias("key"), number.alias("value"))
         columns.append(F.array(header).alias("headers"))
+        if partitions:
+            first = F.conv(F.substring(F.md5(F.coalesce("msg_key", F.lit(""))), 1, 7), 16, 10)
+            turn = first.cast("long") + F.expr(f"({_LINE_HEADER} - 1) div {block_lines:d}")
+            columns.append(F.pmod(turn, F.lit(partitions)).cast("int").alias("partition"))
     return messages.select(*columns)

@@ -7,8 +7,10 @@ import tempfile
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from loanstream.jobs.files import publish_files
 from loanstream.runtime.folders import Folder
 from loanstream.runtime.scratch import (
     CHECKPOINT_SETTING,
@@ -104,6 +106,36 @@ def test_a_line_number_travels_as_a_kafka_header(spark):
     assert dicts(to_kafka(line))[0]["headers"] == [{"key": "line_no", "value": b"12"}]
 
 
+def test_a_large_file_is_dealt_over_the_partitions_in_blocks_and_keeps_its_key(spark):
+    lines = spark.range(1, 2401).selectExpr("'7' msg_key", "id line_no", "string(id) msg_value")
+    records = to_kafka(lines.repartition(5), partitions=6, block_lines=100)
+    sent = tuples(records, F.col("value").cast("string").cast("int"), "partition", "key")
+    first = sent[0][1]
+    assert sent == [(n, (first + (n - 1) // 100) % 6, b"7") for n in range(1, 2401)]
+    assert dict(records.dtypes)["partition"] == "int"
+
+    small_files = spark.range(600).selectExpr("string(id) msg_key", "1L line_no", "'' msg_value")
+    loads = tuples(to_kafka(small_files, partitions=6).groupBy("partition").count(), "count")
+    assert len(loads) == 6 and loads[-1][0] < 130
+
+
+@pytest.mark.parametrize("partitions", [None, 4])
+def test_kafka_never_partitions_a_file_by_its_key(spark, tmp_path, monkeypatch, partitions):
+    seen = {}
+
+    def options(writer, **given):
+        seen.update(given)
+        return writer
+
+    monkeypatch.setattr(DataFrameWriter, "options", options)
+    monkeypatch.setattr(DataFrameWriter, "save", lambda writer: seen.update(writer._df.dtypes))
+    (tmp_path / "loans.csv").write_text("a\nb\n")
+    publish_files(spark, str(tmp_path), KafkaTopic("broker:9092", "loans", partitions=partitions))
+    assert seen["topic"] == "loans"
+    assert ("partition" in seen) == bool(partitions)
+    assert ("kafka.partitioner.ignore.keys" in seen) != bool(partitions)
+
+
 def test_kafka_records_become_messages(spark):
     record = {"partition": 3, "timestamp": at(5)}
     records = [
