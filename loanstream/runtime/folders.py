@@ -1,7 +1,9 @@
 """Looking at folders on any file system that Spark can reach."""
 
 import copy
+import re
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -11,6 +13,7 @@ from loanstream.runtime.local_rows import empty_table
 from loanstream.runtime.settings import listing_settings, session_settings
 
 _IGNORE_SINK_LOG = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{},]")
 
 
 class Folder:
@@ -32,6 +35,10 @@ class Folder:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def is_same(self, other: "Folder") -> bool:
         """Whether both paths name one folder, however they are spelt."""
         own = self._file_system.makeQualified(self._location)
@@ -63,7 +70,17 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names of the entries that match a glob pattern."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+        return self._tails(self._matches(pattern), 1)
+
+    def entries(self, names: Iterable[str], pattern: str) -> list[str]:
+        """What matches a glob pattern in the named subfolders, as paths relative to this folder."""
+        globs = [f"{_escaped(name)}/{pattern}" for name in names]
+        # One call takes them all, but for those with escapes, which do not survive in braces.
+        calls = [glob for glob in globs if "\\" in glob]
+        if plain := ",".join(glob for glob in globs if "\\" not in glob):
+            calls.append(f"{{{plain}}}")
+        depth = pattern.count("/") + 2
+        return [path for call in calls for path in self._tails(self._matches(call), depth)]
 
     def numbers(self, prefix: str) -> list[int]:
         """The numbers n of the entries named ``<prefix><n>``, in ascending order."""
@@ -82,8 +99,13 @@ class Folder:
         with closing(self._file_system.create(self._location, False)) as stream:
             stream.write(content)
 
+    def read_bytes(self) -> bytes:
+        """The content of the path, which must be a small file."""
+        with closing(self._file_system.open(self._location)) as stream:
+            return bytes(stream.readAllBytes())
+
     def move_to(self, target: "Folder") -> None:
-        """Rename the folder. Only for folders that the caller itself wrote in this run."""
+        """Rename the folder. Only for a job's own output."""
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not move {self} to {target}")
 
@@ -130,9 +152,24 @@ class Folder:
         with session_settings(self.spark, {_IGNORE_SINK_LOG: "true"}):
             return (self / pattern).load(reader)
 
+    def load_entries(self, entries: Iterable[str], reader: DataFrameReader) -> DataFrame:
+        """Open exactly these Parquet files and folders, relative to this one, as one table."""
+        paths = [f"{self.path}/{_escaped(entry)}" for entry in sorted(entries)]
+        with session_settings(self.spark, listing_settings(self.spark)):
+            return reader.parquet(*paths)
+
     def _matches(self, pattern: str):
         return self._file_system.globStatus((self / pattern)._location) or []
 
+    def _tails(self, statuses, depth: int) -> list[str]:
+        """The last ``depth`` parts of each path. They are fetched from the JVM in one call."""
+        if not len(statuses):
+            return []
+        jvm = self.spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return ["/".join(path.split("/")[-depth:]) for path in joined.split("\0")]
+
 
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader for every new file under a folder.
@@ -141,3 +178,7 @@ def file_stream_reader(spark: SparkSession) -> DataStreamReader:
     a file that is moved in keeps its age.
     """
     return spark.readStream.option("recursiveFileLookup", True).option("maxFileAge", "36500d")
+
+
+def _escaped(name: str) -> str:
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", name)

@@ -4,7 +4,8 @@ from pyspark.sql import SparkSession
 
 from loanstream.runtime.folders import Folder
 
-_PREFIX = "version="
+VERSION_PREFIX = "version="
+
 _MARKER = "_PUBLISHED"
 
 
@@ -20,7 +21,7 @@ class Versions:
 
     def draft(self) -> Folder:
         """The folder for the next copy."""
-        return self.root / f"{_PREFIX}{max(self.root.numbers(_PREFIX), default=0) + 1}"
+        return self._numbered(max(self.root.numbers(VERSION_PREFIX), default=0) + 1)
 
     def publish(self, draft: Folder) -> None:
         """Make a finished copy the one that readers get."""
@@ -28,7 +29,7 @@ class Versions:
 
     def newest(self) -> Folder | None:
         """The newest published copy, if there is one."""
-        folders = (self.root / f"{_PREFIX}{n}" for n in reversed(self.root.numbers(_PREFIX)))
+        folders = map(self._numbered, reversed(self.root.numbers(VERSION_PREFIX)))
         return next((folder for folder in folders if folder.has(_MARKER)), None)
 
     def current(self) -> Folder:
@@ -36,3 +37,6 @@ class Versions:
         if (folder := self.newest()) is None:
             raise FileNotFoundError(f"nothing is published in {self.root}")
         return folder
+
+    def _numbered(self, number: int) -> Folder:
+        return self.root / f"{VERSION_PREFIX}{number}"

@@ -1,34 +1,43 @@
 """Telling members when their loan falls behind."""
 
+import json
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loanstream.operators.loan_versions import VERSION_ORDER, loan_versions, status_changes
-from loanstream.runtime.scratch import broadcast_if_small, cached
-from loanstream.streaming.job import StreamJob
-from loanstream.streaming.tables import MERGED_TRIGGERS, MergedTable, TriggerLog
+from loanstream.streaming.job import LARGE_STATE_SETTINGS, StreamJob
+from loanstream.streaming.tables import TriggerLog
+
+Batches = Iterator[pd.DataFrame]
 
 ALERTED_STATUSES = ("In Grace", "Late", "Charged Off")
 
+_INSTANTS = ("version_at", "arrived_at")
+_STATUS_COLUMNS = ["loan_id", *VERSION_ORDER, "status"]
 _STATUS_SCHEMA = (
-    "loan_id string, version_at timestamp, arrived_at timestamp, partition_id bigint, "
+    "loan_id string, version_at bigint, arrived_at bigint, partition_id bigint, "
     "msg_offset bigint, status string"
 )
+_SHELF_CHARACTERS = 2
 
 
 class CustomerAlerts(StreamJob):
     """Alert on each record that moves its loan into one of `ALERTED_STATUSES`.
 
     A record that was published before one that has arrived already is outdated, and ignored.
-    Triggers must come in order of arrival. Each loan's last status is a table, ``statuses``, so it
-    outlasts a restart; ``alerts`` has one row per message.
+    Triggers must come in order of arrival. Each loan's last status is in Spark's state store, so it
+    outlasts a restart, and a trigger looks up only its own loans however long the history is.
+    ``alerts`` has one row per message.
     """
 
+    settings = LARGE_STATE_SETTINGS
+
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.statuses = MergedTable(
-            self.output / "statuses", _STATUS_SCHEMA, _newest, span=MERGED_TRIGGERS
-        )
         self.alerts = TriggerLog(
             self.output / "alerts",
             "partition_id bigint, msg_offset bigint, loan_id string, member string, "
@@ -37,23 +46,49 @@ class CustomerAlerts(StreamJob):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         versions = loan_versions(messages, ("member", "loan_status"))
-        return versions.where(F.col("loan_id") != "").withColumnRenamed("loan_status", "status")
+        named = versions.where(F.col("loan_id") != "").withColumnRenamed("loan_status", "status")
+        return named.unionByName(_earlier_statuses(named), allowMissingColumns=True)
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
-        with cached(rows):
-            named = broadcast_if_small(rows.select("loan_id").distinct())
-            known = self.statuses.read(trigger_id - 1).join(named, "loan_id", "left_semi")
-            changes = status_changes(rows.unionByName(known, allowMissingColumns=True))
-            # Only the rows that come from the table lack a member.
-            alerted = F.col("member").isNotNull() & F.col("status").isin(*ALERTED_STATUSES)
-            self.alerts.write(changes.where(alerted), trigger_id)
-            self.statuses.add(_newest(rows), trigger_id)
+        # Only the rows that come from the state lack a member.
+        alerted = F.col("member").isNotNull() & F.col("status").isin(*ALERTED_STATUSES)
+        self.alerts.write(status_changes(rows).where(alerted), trigger_id)
 
     def result(self) -> DataFrame:
         """One row per alert."""
         return self.alerts.read()
 
 
-def _newest(statuses: DataFrame) -> DataFrame:
-    last = F.max(F.struct(*VERSION_ORDER, "status")).alias("last")
-    return statuses.groupBy("loan_id").agg(last).select("loan_id", "last.*")
+def _earlier_statuses(versions: DataFrame) -> DataFrame:
+    """For each loan of a trigger, its newest version among those of the earlier triggers.
+
+    Ids that differ only in their last two characters share one row of state, a *shelf*, which saves
+    most calls where ids are issued in sequence. Versions are thinned out before the shuffle, so a
+    loan with very many sends only one for each Arrow batch.
+    """
+
+    def newest(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.sort_values(list(VERSION_ORDER)).drop_duplicates("loan_id", keep="last")
+
+    def swap(_: tuple, batches: Batches, state: GroupState) -> Batches:
+        stored, updated = json.loads(state.get[0]) if state.exists else {}, {}
+        for batch in batches:
+            for loan, *version in zip(*(batch[name].tolist() for name in _STATUS_COLUMNS)):
+                updated[loan] = max(version, updated.get(loan) or stored.get(loan, version))
+        state.update((json.dumps(stored | updated),))
+        if known := [[loan, *stored[loan]] for loan in updated if loan in stored]:
+            yield pd.DataFrame(known, columns=_STATUS_COLUMNS)
+
+    in_micros = versions.withColumns({name: F.unix_micros(name) for name in _INSTANTS})
+    shelf = F.left("loan_id", F.length("loan_id") - _SHELF_CHARACTERS)
+    earlier = (
+        in_micros.select(*_STATUS_COLUMNS)
+        .mapInPandas(newest, _STATUS_SCHEMA)
+        .withColumn("shelf", shelf)
+        .groupBy("shelf")
+        .applyInPandasWithState(
+            swap, _STATUS_SCHEMA, "versions string", "append", GroupStateTimeout.NoTimeout
+        )
+    )
+    return earlier.withColumns({name: F.timestamp_micros(name) for name in _INSTANTS})

@@ -15,6 +15,14 @@ from loanstream.schema import BATCH_SECONDS
 from loanstream.streaming.tables import MergedTable
 
 PUBLISH_SECONDS = 600
+# For state that grows with the data: it lies on disk, and a trigger saves only what it changed.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 # A trigger's rows are cached for seconds, so compressing them would only cost time.
 _TRIGGER_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
@@ -59,9 +67,10 @@ class StreamJob(ABC):
         return self.output.has("*/trigger_id=*") or self.output.has("*/_parts/trigger_id=*")
 
     def publish(self) -> None:
-        """Bring the job's merged tables up to date for plain Parquet readers."""
+        """Merge the old folders of the job's tables, and update them for plain readers."""
         for table in vars(self).values():
             if isinstance(table, MergedTable):
+                table.consolidate()
                 table.publish()
 
     def subscribe(self, source: Source) -> DataFrame:

@@ -8,7 +8,7 @@ from loanstream.functions.text import category
 from loanstream.operators.parsing import parse_loans
 from loanstream.operators.totals import FUNDING_FIELDS, funded_amounts, totals_by_state
 from loanstream.schema import TOTAL
-from loanstream.streaming.job import StreamJob
+from loanstream.streaming.job import LARGE_STATE_SETTINGS, StreamJob
 from loanstream.streaming.tables import MergedTable, aggregated_by, replaced_by_greatest
 
 # 2**14 registers give a standard error of 0.8%, in 8 KiB per sketch.
@@ -92,13 +92,7 @@ class DedupTotals(StreamJob):
     """
 
     output_mode = "update"
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
+    settings = LARGE_STATE_SETTINGS
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)

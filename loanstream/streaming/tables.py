@@ -1,6 +1,7 @@
 """Parquet tables that a stream adds to, in folders named after the trigger that wrote them."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +29,15 @@ class TriggerLog:
     def write(self, rows: DataFrame, trigger_id: int) -> DataFrame:
         """Store one trigger's rows, and return them as stored."""
         self.part(trigger_id).replace(_conform(rows, self.schema))
+        return self.read_part(trigger_id)
+
+    def clear(self, trigger_id: int) -> None:
+        """Replace what an earlier attempt of the trigger stored, if anything, by no rows."""
+        if self.part(trigger_id).exists():
+            self.write(empty_table(self.folder.spark, self.schema), trigger_id)
+
+    def read_part(self, trigger_id: int) -> DataFrame:
+        """The rows of one trigger."""
         return self.part(trigger_id).read(self.schema)
 
     def part(self, trigger_id: int) -> Folder:
@@ -50,7 +60,8 @@ class MergedTable:
     every second one takes in the folder before it, every fourth the last four triggers, and so on.
     After n triggers the table consists of at most log2(n) + 1 folders. For a table that grows with
     the data, ``span``, a power of two, bounds the triggers that one of them rewrites. A trigger
-    reads only earlier folders and writes only its own, so running it again changes nothing.
+    reads only earlier folders and writes only its own, so running it again changes nothing. The
+    larger merges are then left to `consolidate`, for which no trigger waits.
 
     These folders are hidden under ``_parts``. A plain Parquet read of the table's folder finds what
     `publish` last wrote there: one row per key.
@@ -66,11 +77,14 @@ class MergedTable:
         self.span = span
         self.parts = folder / "_parts"
         self._written: set[int] = set()
+        self._consolidated: set[int] = set()
+        self._own_snapshot: str | None = None
 
     def add(self, rows: DataFrame, trigger_id: int) -> None:
         """Merge in one trigger's rows, which must already be one per key."""
         if absorbed := self._absorbed_by(trigger_id):
-            rows = self.merge(self._scan(absorbed).unionByName(_conform(rows, self.schema)))
+            earlier = self._scan(list(map(self._part, absorbed)))
+            rows = self.merge(earlier.unionByName(_conform(rows, self.schema)))
         self._part(trigger_id).replace(_conform(rows, self.schema))
         self._written.add(trigger_id)
         for stale in self._written.intersection(self._absorbed_by(trigger_id - _GRACE_TRIGGERS)):
@@ -79,30 +93,79 @@ class MergedTable:
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as of a recent trigger; by default the last one that finished writing."""
-        parts = self._parts_through(self._last_written() if through is None else through)
-        rows = self._scan(parts)
-        return _conform(self.merge(rows), self.schema) if len(parts) > 1 else rows
+        folders = list(self._folders(self._last_written() if through is None else through))
+        rows = self._scan(folders)
+        return _conform(self.merge(rows), self.schema) if len(folders) > 1 else rows
+
+    def consolidate(self) -> None:
+        """Make the merges that ``span`` spares the triggers, so that the folders stay few."""
+        last = self._last_written() - 1
+        in_use = {folder.path for folder in self._folders(last)}
+        for stale in [end for end in self._consolidated if self._merged(end).path not in in_use]:
+            self._merged(stale).discard()
+            self._consolidated.remove(stale)
+        while last >= 0:
+            first = _first_of_run(last)
+            if len(folders := list(self._folders(last, first))) > 1:
+                self._merged(last).replace(_conform(self.merge(self._scan(folders)), self.schema))
+                self._consolidated.add(last)
+            last = first - 1
 
     def publish(self) -> None:
-        """Write the whole table for plain readers. Triggers need not wait for this."""
-        (self.folder / "snapshot=latest").replace(self.read())
+        """Write the whole table for plain readers, if it has changed. No trigger waits for this.
+
+        It is written under a hidden name, and two renames then swap it with the visible one. So a
+        publish that is under way or has failed leaves the earlier table in place. The snapshot of
+        an earlier run stays under ``_snapshots``.
+        """
+        through, visible = self._last_written(), self.folder / "snapshot=latest"
+        if visible.has(f"_THROUGH_{through}_*"):
+            return
+        draft, retired = (self.folder / f"_snapshots/{uuid.uuid4().hex}" for _ in range(2))
+        marker = f"_THROUGH_{through}_{draft.name}"
+        draft.replace(self.read(through))
+        draft.mark(marker)
+        if visible.exists():
+            visible.move_to(retired)
+        try:
+            draft.move_to(visible)
+        except Exception:
+            if retired.exists():
+                retired.move_to(visible)
+            raise
+        if self._own_snapshot and retired.has(self._own_snapshot):
+            retired.discard()
+        self._own_snapshot = marker
 
     def _last_written(self) -> int:
         newest_first = reversed(self.parts.numbers(_PREFIX))
         return next((part for part in newest_first if self._part(part).is_complete()), -1)
 
-    def _scan(self, parts: list[int]) -> DataFrame:
+    def _scan(self, folders: list[Folder]) -> DataFrame:
         spark = self.folder.spark
-        if not parts:
+        if not folders:
             return empty_table(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(*(self._part(part).path for part in parts))
+        return spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
+
+    def _folders(self, last: int, first: int = 0) -> Iterator[Folder]:
+        """The fewest folders that together hold the triggers ``first`` to ``last``."""
+        while last >= first:
+            if _first_of_run(last) < self._first_covered(last) and self._merged(last).is_complete():
+                yield self._merged(last)
+                last = _first_of_run(last) - 1
+            else:
+                yield self._part(last)
+                last = self._first_covered(last) - 1
+
+    def _merged(self, trigger_id: int) -> Folder:
+        return self.parts / f"merged_through={trigger_id}"
 
     def _part(self, trigger_id: int) -> Folder:
         return self.parts / f"{_PREFIX}{trigger_id}"
 
     def _first_covered(self, trigger_id: int) -> int:
         """The first trigger whose rows are in this one's folder."""
-        return max(trigger_id & (trigger_id + 1), trigger_id - trigger_id % self.span)
+        return max(_first_of_run(trigger_id), trigger_id - trigger_id % self.span)
 
     def _parts_through(self, trigger_id: int) -> list[int]:
         """The folders that together hold triggers 0 to ``trigger_id``."""
@@ -137,5 +200,10 @@ def replaced_by_greatest(key: str, column: str) -> Merge:
     return merge
 
 
+def _first_of_run(trigger_id: int) -> int:
+    """Where the longest run of 2 ** k triggers begins that is aligned and ends with this one."""
+    return trigger_id & (trigger_id + 1)
+
+
 def _conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(schema)))

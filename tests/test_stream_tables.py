@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanstream.runtime.folders import Folder
 from loanstream.streaming import tables
@@ -66,6 +67,56 @@ def test_no_trigger_rewrites_more_than_its_span(spark, table):
     assert tuples(bounded.read()) == [(key, 1) for key in range(4)]
 
 
+def test_old_folders_are_merged_outside_the_triggers(spark, table):
+    bounded = MergedTable(table.folder, SCHEMA, table.merge, span=1)
+    for trigger_id in range(10):
+        bounded.add(one_row(spark, trigger_id % 2, 10**trigger_id), trigger_id)
+        if trigger_id >= 4:
+            bounded.consolidate()
+    restarted = MergedTable(table.folder, SCHEMA, table.merge, span=1).read()
+    assert tuples(restarted) == [(0, 101010101), (1, 1010101010)]
+    assert len({path.rpartition("/")[0] for path in restarted.inputFiles()}) == 3
+    assert bounded.parts.numbers("merged_through=") == [7]
+
+
+@pytest.mark.parametrize("step", ["write", "switch"])
+def test_a_failed_publish_leaves_plain_readers_the_earlier_table(spark, table, monkeypatch, step):
+    def plain_read():
+        return tuples(spark.read.parquet(table.folder.path), "key", "amount")
+
+    def failing_move(folder, target, move_to=Folder.move_to):
+        if folder.has("_THROUGH_1_*"):
+            raise OSError("killed")
+        move_to(folder, target)
+
+    table.add(one_row(spark, 1, 1), 0)
+    table.publish()
+    table.add(one_row(spark, 1, 10), 1)
+    with monkeypatch.context() as failing, pytest.raises(Exception, match="killed"):
+        if step == "write":
+            doomed = table.read().withColumn("key", F.raise_error("killed").cast("long"))
+            failing.setattr(table, "read", lambda _: doomed)
+        else:
+            failing.setattr(Folder, "move_to", failing_move)
+        table.publish()
+    assert plain_read() == [(1, 1)]
+    table.publish()
+    assert plain_read() == [(1, 11)]
+
+
+def test_a_publish_skips_an_unchanged_table_and_removes_only_its_own_snapshots(spark, table):
+    table.add(one_row(spark, 1, 1), 0)
+    table.publish()
+    files = spark.read.parquet(table.folder.path).inputFiles()
+    restarted = MergedTable(table.folder, SCHEMA, table.merge)
+    restarted.publish()
+    assert spark.read.parquet(table.folder.path).inputFiles() == files
+    for trigger_id in (1, 2):
+        restarted.add(one_row(spark, 1, 1), trigger_id)
+        restarted.publish()
+    assert tuples((table.folder / "_snapshots").read(SCHEMA)) == [(1, 1)]
+
+
 def test_a_log_replaces_the_rows_of_a_repeated_trigger(spark, tmp_path):
     log = TriggerLog(Folder(spark, str(tmp_path / "log")), SCHEMA)
     for trigger_id, amount in [(0, 1), (1, 2), (1, 3)]:

@@ -8,10 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from loanstream.analytics.borrowers import income_limits
 from loanstream.errors import MissingProgressError
+from loanstream.operators.loan_versions import status_changes
 from loanstream.plans import streams
 from loanstream.plans.expected import complete_sql, sql_statements
+from loanstream.runtime.scratch import materialize
 from loanstream.sources.tables import read_table
 from loanstream.sources.topics import FolderTopic
+from loanstream.streaming import customers
 from loanstream.streaming.alerts import IncomeAlerts, LateMessages, RepeatBorrowers
 from loanstream.streaming.customers import CustomerAlerts
 from loanstream.streaming.ingest import LoanIngest
@@ -71,6 +74,35 @@ def test_result_survives_disorder_and_a_crash(spark, awkward_dir, tmp_path, name
     assert_same_table(result, run_sql(awkward_dir, sql_statements()[name]))
 
 
+def test_customer_alerts_fetch_only_the_statuses_of_a_triggers_own_loans(
+    spark, tmp_path, monkeypatch
+):
+    def status(offset, loan_id, loan_status, **times):
+        return message(offset, loan_line(loan_id=loan_id, loan_status=loan_status), **times)
+
+    def counted(versions):
+        stored = materialize(versions)
+        handled.append(stored.count())
+        return status_changes(stored)
+
+    topic, handled = FolderTopic(str(tmp_path / "topic")), []
+    monkeypatch.setattr(customers, "status_changes", counted)
+    deliver(topic.path, [status(n, str(n), "Late", arrived=10) for n in range(3000)])
+    CustomerAlerts(spark, str(tmp_path / "out")).drain(topic)
+    deliver(
+        topic.path,
+        [
+            status(3000, "1234", "Late", arrived=20),
+            status(3001, "1235", "Charged Off", arrived=20),
+            status(3002, "7", "In Grace", arrived=20, created=9),
+            status(3003, "007", "Late", arrived=20),
+        ],
+    )
+    alerts = CustomerAlerts(spark, str(tmp_path / "out")).drain(topic).where("msg_offset >= 3000")
+    assert tuples(alerts, "loan_id", "previous_status") == [("007", None), ("1235", "Late")]
+    assert handled == [3000, 4 + 3]
+
+
 def test_distinct_estimates_merge_across_triggers_and_states(spark, tmp_path):
     rng = random.Random(0)
     loans = [
