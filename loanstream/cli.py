@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,6 +80,7 @@ _OPTIONS = {
     "--interval": {"type": float, "default": BATCH_SECONDS, "help": "seconds between triggers"},
     "--max-messages": {"type": int, "default": TRIGGER_MESSAGES, "help": "per Kafka trigger"},
     "--since": {"type": datetime.fromisoformat, "help": "skip what arrived before this ISO time"},
+    "--before": {"type": date.fromisoformat, "help": "the first UTC day to leave; default: today"},
     "--max-files": {"type": int, "help": "the most files of a folder that a trigger takes"},
     "--drain": {"action": "store_true", "help": "process what is waiting, then stop"},
     "--save": {"help": "write the result to this new Parquet folder instead of showing it"},
@@ -114,7 +115,7 @@ def build_parser() -> argparse.ArgumentParser:
             where = command.add_mutually_exclusive_group(required=True)
             where.add_argument("--kafka", nargs=2, metavar=("BROKERS", "TOPIC"))
             where.add_argument("--folder", help="a folder of Parquet messages, instead of Kafka")
-            command.add_argument("--partitions", type=int, help="lets Kafka reads skip to offsets")
+            command.add_argument("--partitions", type=int, help="how many the Kafka topic has")
         for option in (*options, "--save"):
             command.add_argument(option, **_OPTIONS[option])
         return command
@@ -130,6 +131,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(report, "archive", "--state")
     add(migrate, "archive", "target")
     add(compact, "archive", "output", "--state")
+    add(compact_days, "archive", "--before", "--state")
+    add(replaced, "archive")
     add(validate, "archive", "output")
     add(backfill, "runs", "archive", "--since", topic=True)
     add(replay, "commit_log", "archive", "--commits", "--group", "--state", topic=True)
@@ -199,6 +202,19 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return archive_jobs.compaction_summary(copy, args.state)
 
 
+def compact_days(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compact the archive's closed days in place, also while the ingest runs."""
+    copy = archive_jobs.compact_closed_days(spark, args.archive, args.before)
+    return archive_jobs.compaction_summary(copy, args.state)
+
+
+def replaced(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the paths whose loans a compaction holds, for a retention policy."""
+    archive = Archive(spark, args.archive)
+    for part in archive.replaced_parts():
+        print(archive.root / part)
+
+
 def validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Split the archive into a typed table and a quarantine."""
     return archive_jobs.validate(spark, args.archive, args.output)

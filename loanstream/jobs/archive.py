@@ -1,7 +1,9 @@
 """Looking after the archive: preview, migrate, compact and validate it."""
 
 import math
-from datetime import date
+from dataclasses import replace
+from datetime import UTC, date, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +14,7 @@ from loanstream.functions.text import shorten
 from loanstream.functions.times import utc_date
 from loanstream.operators.archive_checks import checksum, typed_loans
 from loanstream.operators.totals import state_funding
-from loanstream.runtime.folders import Folder
-from loanstream.runtime.local_rows import local_table
+from loanstream.runtime.local_rows import empty_table, local_table
 from loanstream.runtime.versions import Versions
 from loanstream.schema import (
     ARCHIVE_COLUMNS,
@@ -22,7 +23,14 @@ from loanstream.schema import (
     LOAN_COLUMNS,
     WRITE_KEY,
 )
-from loanstream.sources.archive import KEPT_COLUMNS, Archive
+from loanstream.sources.archive import (
+    KEPT_COLUMNS,
+    TOTALS_TABLE,
+    Archive,
+    is_batch_part,
+    load_totals,
+)
+from loanstream.sources.inventory import TRIGGER_PREFIX, Manifest, stored_parts
 
 PREVIEW_ROWS = 20
 PREVIEW_WIDTH = 20
@@ -30,6 +38,8 @@ MIN_ROWS_PER_FILE = 100_000
 MAX_ROWS_PER_FILE = 10_000_000
 
 _MIGRATION_LOAD = "migrated"
+_COMPACTED_FROM = (*KEPT_COLUMNS, "position")
+_COMPACTED_SCHEMA = f"{ARCHIVE_SCHEMA}, write_date date"
 
 
 def preview(spark: SparkSession, archive_path: str, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -74,28 +84,40 @@ def compact(spark: SparkSession, archive_path: str, output: str) -> DataFrame:
     The copy is a new version under ``output``. It is published only once every day's row count and
     checksum equal the source's, so readers never see an interrupted or faulty run. Rows keep their
     load and message, so ``output`` is an archive that the ingest and backfills can go on with.
-    Once they have, compact it into another folder: in its own, their batches would count twice.
+    Once they have, use `compact_closed_days` on it.
     """
-    archive = Archive(spark, archive_path)
-    if archive.root.is_same(Folder(spark, output)) and not archive.has_only_versions():
+    archive, target = Archive(spark, archive_path), Archive(spark, output)
+    in_place = archive.root.is_same(target.root)
+    if in_place and not archive.has_only_versions():
         raise ValueError(f"{output} holds loans beside its versions, which would then count twice")
-    source = archive.read([*KEPT_COLUMNS, "position"])
-    source = source.withColumn("write_date", utc_date("written_at"))
-    expected = _days(source)
-    versions = Versions(spark, output)
-    draft = versions.draft()
-    (
-        _one_task_per_file(source, {day: size for day, (size, _) in expected.items()})
-        .select("write_date", *KEPT_COLUMNS)
-        .write.partitionBy("write_date")
-        .option("maxRecordsPerFile", 0)
-        .parquet(draft.path, compression="snappy")
-    )
-    copy = draft.read(f"{ARCHIVE_SCHEMA}, write_date date", partitioned=True)
-    if _days(copy) != expected:
-        raise VerificationError(f"{draft} does not hold the rows of {archive_path}; not published")
-    versions.publish(draft)
-    return copy.withColumn("file", F.col("_metadata.file_name"))
+    if not in_place and target.manifest().replaced:
+        raise ValueError(f"{output} holds compacted loans of its own, which would then be lost")
+    return _add_version(archive.read(_COMPACTED_FROM), target, Manifest())
+
+
+def compact_closed_days(
+    spark: SparkSession, archive_path: str, before: date | None = None
+) -> DataFrame:
+    """Compact in place the batches written before a UTC day, by default today; return their copy.
+
+    The copy is a new version, whose manifest names the parts that it replaces and the earlier
+    versions that stay. So a run costs only the days that closed since the last, and the ingest and
+    other writers go on meanwhile. Publishing is one marker, after the check of `compact`: readers
+    get each row once before and after it, and an interrupted or repeated run changes nothing.
+
+    What is added to a closed day later goes into the next run's version. Plain tables and loads
+    that are still being written are left alone, and nothing is removed: see `replaced_parts`.
+    """
+    archive = Archive(spark, archive_path)
+    stored, earlier = stored_parts(archive.root.required()), archive.manifest()
+    pending = tuple(f"/load={n.load}" for n in archive.notices.read() if n.is_pending())
+    batches = filter(is_batch_part, stored - earlier.replaced)
+    loose = {part for part in batches if not part.endswith(pending)}
+    closed = _written_before(archive, loose, before or datetime.now(UTC).date())
+    if not closed:
+        return empty_table(spark, f"{_COMPACTED_SCHEMA}, file string")
+    manifest = Manifest(earlier.versions, (earlier.replaced & stored) | closed)
+    return _add_version(archive.read(_COMPACTED_FROM, closed), archive, manifest)
 
 
 def compaction_summary(compacted: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
@@ -131,6 +153,44 @@ def validate(spark: SparkSession, archive_path: str, output: str) -> DataFrame:
     return draft.read(checked.schema.toDDL()).drop("original")
 
 
+def _written_before(archive: Archive, parts: set[str], day: date) -> set[str]:
+    """The files and load folders among the parts that hold loans, and none from that day on.
+
+    Other folders can gain files, which a manifest that named the folder would hide.
+    """
+    files = archive.read(["path", "written_at"], parts).groupBy("path")
+    closed, still_open = set(), set()
+    for path, last_day in files.agg(F.max(utc_date("written_at"))).toLocalIterator():
+        *_, outer, inner, name = unquote(path).split("/")
+        part = f"{outer}/{inner}" if inner.startswith("load=") else f"{inner}/{name}"
+        (closed if last_day and last_day < day else still_open).add(part)
+    return (closed - still_open) & parts
+
+
+def _add_version(source: DataFrame, target: Archive, manifest: Manifest) -> DataFrame:
+    """Write loans by day as the next version, check them, and publish it beside the manifest's."""
+    source = source.withColumn("write_date", utc_date("written_at"))
+    expected = _days(source)
+    versions = Versions(target.spark, target.root.path)
+    draft = versions.draft()
+    (
+        _one_task_per_file(source, {day: figures.size for day, figures in expected.items()})
+        .select("write_date", *KEPT_COLUMNS)
+        .write.partitionBy("write_date")
+        .option("maxRecordsPerFile", 0)
+        .parquet(draft.path, compression="snappy")
+    )
+    copy = draft.read(f"load string, {_COMPACTED_SCHEMA}", partitioned=True)
+    if _days(copy) != expected:
+        raise VerificationError(f"{draft} does not hold the rows of its source; not published")
+    part = F.format_string(f"{draft.name}/write_date=%s", F.col("write_date").cast("string"))
+    load_totals(copy, [part.alias("part")]).write.parquet(f"{draft}/{TOTALS_TABLE}/rows")
+    last_trigger = max((figures.last_trigger for figures in expected.values()), default=-1)
+    replace(manifest, versions=manifest.versions | {draft.name: last_trigger}).write(draft)
+    versions.publish(draft)
+    return copy.withColumn("file", F.col("_metadata.file_name")).drop("load")
+
+
 def _one_task_per_file(rows: DataFrame, day_sizes: dict[date, int]) -> DataFrame:
     """Deal each day's rows out to its files, sized to keep all cores busy within fixed limits.
 
@@ -151,6 +211,11 @@ def _one_task_per_file(rows: DataFrame, day_sizes: dict[date, int]) -> DataFrame
 
 
 def _days(rows: DataFrame) -> dict:
-    """The row count and checksum of each day."""
-    days = rows.groupBy("write_date").agg(F.count("*"), checksum(ARCHIVE_COLUMNS))
-    return {day: (size, check) for day, size, check in days.collect()}
+    """Each day's ``size`` in rows, its checksum, and the ``last_trigger`` of its loans or -1."""
+    trigger = F.when(F.col("load").startswith(TRIGGER_PREFIX), F.substring_index("load", "-", -1))
+    days = rows.groupBy("write_date").agg(
+        F.count("*").alias("size"),
+        checksum([*ARCHIVE_COLUMNS, "load"]),
+        F.coalesce(F.max(trigger.try_cast("long")), F.lit(-1)).alias("last_trigger"),
+    )
+    return {figures.write_date: figures for figures in days.collect()}

@@ -13,10 +13,11 @@ from loanstream.functions.times import batch_of, batch_start
 from loanstream.schema import DEFAULT_STATE, GRAND_TOTAL, TOTAL, WRITE_KEY
 
 FUNDING_FIELDS = ("address_state", "funded_amt")
-BATCH_STATS_SCHEMA = (
-    f"batch_id bigint, state string, record_count bigint, funded_total {TOTAL}, "
-    "bad_amount_count bigint"
+STATE_SUMS = ("record_count", "funded_total", "bad_amount_count")
+STATE_SUMS_SCHEMA = (
+    f"state string, record_count bigint, funded_total {TOTAL}, bad_amount_count bigint"
 )
+BATCH_STATS_SCHEMA = f"batch_id bigint, {STATE_SUMS_SCHEMA}"
 REPORT_COLUMNS = (
     "batch_number",
     "record_count",

@@ -4,33 +4,44 @@ Batches are written to ``batch_id=<n>/load=<name>``. The load names the writer (
 stream, a backfill, a migration), so a writer that runs again replaces its own files and no others.
 
 Three other forms are read as well, beside those folders or alone: folders named ``batch_<n>`` that
-hold only the nine loan columns, the newest published ``version=<n>`` of a compaction, and a plain
-table with ``batch_no`` and ``written_at`` columns. Files are read with their stored schema.
-
-A load that is not the ingest's own leaves its name in ``_loads``, where a running ingest sees it.
+hold only the nine loan columns, the ``version=<n>`` folders of compactions, and a plain table with
+``batch_no`` and ``written_at`` columns. Files are read with their stored schema. The module
+`inventory` decides which of them count.
 """
 
 import math
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from contextlib import nullcontext
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanstream.operators.totals import FUNDING_FIELDS, STATE_SUMS_SCHEMA, totals_by_state
 from loanstream.runtime.folders import Folder
 from loanstream.runtime.local_rows import empty_table
 from loanstream.runtime.scratch import broadcast_if_small, cached
-from loanstream.runtime.versions import Versions
+from loanstream.runtime.versions import VERSION_PREFIX, Versions
 from loanstream.schema import ARCHIVE_COLUMNS, LOAN_COLUMNS, LOAN_SCHEMA, MESSAGE_KEY
+from loanstream.sources.inventory import (
+    BATCH_PREFIX,
+    TRIGGER_PREFIX,
+    Manifest,
+    NoticeBoard,
+    folder_of,
+    stored_parts,
+)
 
-TRIGGER_PREFIX = "trigger-"
 KEPT_COLUMNS = (*ARCHIVE_COLUMNS, "load", *MESSAGE_KEY, "file_id")
+TOTALS_TABLE = "_totals"
+TOTALS_SCHEMA = f"load string, {STATE_SUMS_SCHEMA}"
 
-_BATCH_FOLDERS = "batch_id=*"
+_BATCH_FOLDERS = f"{BATCH_PREFIX}*"
 _NUMBERED_FOLDERS = "batch_[0-9]*"
-_OTHER_LAYOUTS = re.compile("batch_id=|batch_[0-9]|version=")
+_NUMBERED = re.compile("batch_[0-9]")
 # Stored beside the loan columns, and null where a writer has no value for them.
 _ORIGIN_TYPES = {
     "written_at": "timestamp",
@@ -39,7 +50,9 @@ _ORIGIN_TYPES = {
     "file_id": "bigint",
 }
 _ORIGIN_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _ORIGIN_TYPES.items())
-_BATCH_SCHEMA = f"batch_id bigint, load string, position bigint, {LOAN_SCHEMA}, {_ORIGIN_SCHEMA}"
+_BATCH_SCHEMA = (
+    f"batch_id bigint, load string, path string, position bigint, {LOAN_SCHEMA}, {_ORIGIN_SCHEMA}"
+)
 _ROWS_PER_TASK = 4_000_000
 _FEW_BATCHES = 3
 
@@ -50,40 +63,48 @@ class Archive:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Folder(spark, root)
+        self.notices = NoticeBoard(self.root)
 
-    def write(self, loans: DataFrame, load: str) -> None:
-        """Store loans in the folders of their ``batch_id``, replacing what ``load`` put there."""
-        origin = _origin_columns(loans, F.current_timestamp())
-        (
-            loans.select(*LOAN_COLUMNS, *origin, "batch_id", F.lit(load).alias("load"))
-            .write.partitionBy("batch_id", "load")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.root.path, compression="snappy")
-        )
-        if not load.startswith(TRIGGER_PREFIX):
-            (self.root / "_loads").mark(load)
+    def write(self, loans: DataFrame, load: str, batch_ids: Collection[int] = ()) -> None:
+        """Store loans in the folders of their ``batch_id``, replacing what ``load`` put there.
 
-    def write_messages(self, loans: DataFrame, load: str, repeat: bool = False) -> list[int]:
+        A load that is not the ingest's own gives notice first, so that a running ingest finds it
+        at once even if the writer dies. Known ``batch_ids`` save a pass over the loans for that.
+        """
+        notice = nullcontext()
+        if not load.startswith(TRIGGER_PREFIX):
+            span = batch_ids or loans.agg(F.min("batch_id"), F.max("batch_id")).fillna(0).first()
+            notice = self.notices.announce(load, min(span), max(span))
+        origin = _origin_columns(loans, F.current_timestamp())
+        with notice:
+            (
+                loans.select(*LOAN_COLUMNS, *origin, "batch_id", F.lit(load).alias("load"))
+                .write.partitionBy("batch_id", "load")
+                .mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .parquet(self.root.path, compression="snappy")
+            )
+
+    def write_messages(self, loans: DataFrame, load: str, repeat: int | None = None) -> list[int]:
         """`write` loans that came from the topic, and return the ids of their batches.
 
         A live trigger spans a batch or two and is written as it lies. A backlog spans many, and
         is sorted into ranges first, so that not every task writes to every folder. Ranges also
         spread a very large batch over several tasks. ``loans`` should be cached or stored.
 
-        If this may ``repeat`` an earlier attempt, what a compaction took over from it is skipped.
+        If this may ``repeat`` the trigger of that number, what a compaction took over is skipped.
         """
         sizes = dict(loans.groupBy("batch_id").count().collect())
         rows = loans.select("batch_id", *MESSAGE_KEY, *LOAN_COLUMNS)
-        if repeat and self.root.has("version=*"):
-            compacted = self.tables().where(F.col("load") == load)
+        if repeat is not None and (parts := self._compacted_since(repeat)):
+            compacted = self.read(["load", *MESSAGE_KEY], parts).where(F.col("load") == load)
             rows = rows.join(compacted, list(MESSAGE_KEY), "left_anti")
         if len(sizes) > _FEW_BATCHES:
             busy = min(len(sizes), self.spark.sparkContext.defaultParallelism)
             tasks = max(busy, math.ceil(sum(sizes.values()) / _ROWS_PER_TASK))
             rows = rows.repartitionByRange(tasks, "batch_id", *MESSAGE_KEY)
         if sizes:
-            self.write(rows, load)
+            self.write(rows, load, sizes)
         return sorted(sizes)
 
     def add_missing(self, loans: DataFrame, label: str) -> None:
@@ -102,51 +123,81 @@ class Archive:
             self.write_messages(missing, load)
 
     def has_load(self, prefix: str) -> bool:
-        """Whether any batch holds a load whose name starts with ``prefix``."""
-        return self.root.has(f"{_BATCH_FOLDERS}/load={prefix}*")
-
-    def announced_loads(self) -> set[str]:
-        """The finished loads of writers other than the ingest."""
-        return set((self.root / "_loads").names("[!.]*"))
+        """Whether any batch holds a load whose name starts with ``prefix``, or did until lately."""
+        replaced = any(f"/load={prefix}" in part for part in self.manifest().replaced)
+        return replaced or self.root.has(f"{_BATCH_FOLDERS}/load={prefix}*")
 
     def has_loans(self) -> bool:
         """Whether anything was stored, in any layout."""
-        return self.root.exists() and (self.has_batches() or bool(self._table_paths()))
-
-    def has_batches(self) -> bool:
-        """Whether there is a batch folder of either kind."""
-        return self.root.has(_BATCH_FOLDERS) or self.has_numbered_batches()
+        return self.root.exists() and (
+            self.root.is_file() or self.root.has(_BATCH_FOLDERS) or bool(self.parts())
+        )
 
     def has_only_versions(self) -> bool:
-        """Whether the root holds nothing that a new compacted version would not replace."""
-        return not (self.root.is_file() or self.has_batches() or self._plain_entries())
+        """Whether the root holds nothing that a whole new compacted version would not replace."""
+        others = (part for part in stored_parts(self.root) if not part.startswith(VERSION_PREFIX))
+        return not (self.root.is_file() or any(others))
 
     def has_numbered_batches(self) -> bool:
         """Whether there is a ``batch_<n>`` folder."""
         return self.root.has(_NUMBERED_FOLDERS)
 
-    def read(self, columns: Sequence[str] = ARCHIVE_COLUMNS) -> DataFrame:
-        """Every stored loan once, repeats included, whatever the mix of layouts.
+    def manifest(self) -> Manifest:
+        """What the newest published compaction has made of the archive."""
+        return Manifest.of(Versions(self.spark, self.root.path).newest())
+
+    def parts(self) -> set[str]:
+        """The parts that together hold every stored loan once."""
+        stored = stored_parts(self.root)
+        return set(filter(self.manifest().counts, stored))
+
+    def replaced_parts(self) -> list[str]:
+        """The parts that still lie here although a compaction holds their loans.
 
-        Besides `KEPT_COLUMNS`, ``columns`` may name ``position``, a row's place in its file.
-        ``load`` is empty and an origin null where there is none. A missing archive is an error.
+        Nothing removes them. A retention policy may, once the readers that began before are done.
         """
-        if not (self.has_loans() or self.root.has("{_SUCCESS,_loads,version=*}")):
-            raise FileNotFoundError(f"no loan archive at {self.root}")
-        layouts = [self.batches(), self.numbered_batches("written_at" in columns), self.tables()]
-        named = (rows.withColumnRenamed("batch_id", "batch_no") for rows in layouts)
+        return sorted(stored_parts(self.root) & self.manifest().replaced)
+
+    def read(
+        self, columns: Sequence[str] = ARCHIVE_COLUMNS, parts: Collection[str] | None = None
+    ) -> DataFrame:
+        """Every stored loan once, repeats included, whatever the mix of layouts; or some `parts`.
+
+        Besides `KEPT_COLUMNS`, ``columns`` may name a row's file, ``path``, and its ``position``
+        there. ``load`` is empty and an origin null where there is none. A missing archive and an
+        unreadable file are errors.
+        """
+        layouts = []
+        if self.root.is_file():
+            layouts.append(_described(self.spark.read.parquet(self.root.path), "batch_no"))
+        elif parts is None:
+            parts = self.parts()
+            if not (parts or self.root.has("{_SUCCESS,_loads,batch_*,version=*}")):
+                raise FileNotFoundError(f"no loan archive at {self.root}")
+        for layout, alike in groupby(sorted(parts or (), key=_layout), _layout):
+            layouts.append(self._open(layout, list(alike), "written_at" in columns))
+        found = layouts or [empty_table(self.spark, _BATCH_SCHEMA)]
+        named = (rows.withColumnRenamed("batch_id", "batch_no") for rows in found)
         return reduce(DataFrame.unionByName, (rows.select(*columns) for rows in named))
 
-    def tables(self) -> DataFrame:
-        """The loans outside batch folders: the published compaction, and any plain table."""
-        found = empty_table(self.spark, _BATCH_SCHEMA)
-        for base, paths in self._table_paths().items():
-            stored = self.spark.read.option("basePath", base).parquet(*paths)
-            found = found.unionByName(_described(stored, "batch_no"))
-        return found
+    def totals(self, parts: Collection[str]) -> DataFrame:
+        """The `load_totals` of some parts, in `TOTALS_SCHEMA`; a load may have several rows.
+
+        A compaction has stored those of its days, so their loans are not read again.
+        """
+        versions = {folder_of(part) for part in parts if part.startswith(VERSION_PREFIX)}
+        totalled = {version for version in versions if (self.root / version).has(TOTALS_TABLE)}
+        days = {part for part in parts if folder_of(part) in totalled}
+        found = load_totals(self.read(["load", *FUNDING_FIELDS], set(parts) - days))
+        if not days:
+            return found
+        tables = (f"{version}/{TOTALS_TABLE}/rows" for version in totalled)
+        reader = self.spark.read.schema(f"part string, {TOTALS_SCHEMA}")
+        stored = self.root.load_entries(tables, reader).where(F.col("part").isin(*days))
+        return found.unionByName(stored.drop("part"))
 
     def batches(self, load: str | None = None) -> DataFrame:
-        """The ``batch_id=<n>`` folders, or one load's part of them, with each loan's origin."""
+        """The ``batch_id=<n>`` folders, replaced or not, or one load's part of them."""
         pattern = _BATCH_FOLDERS if load is None else f"{_BATCH_FOLDERS}/load={load}"
         if not self.root.has(pattern):
             return empty_table(self.spark, _BATCH_SCHEMA)
@@ -157,47 +208,74 @@ class Archive:
         """The ``batch_<n>`` folders, with n as ``batch_id`` and, if ``timed``, ``written_at``."""
         if not self.has_numbered_batches():
             return empty_table(self.spark, _BATCH_SCHEMA)
-        stored = self.root.load_matching(_NUMBERED_FOLDERS, self.spark.read)
-        path = F.col("_metadata.file_path")
-        number = F.substring_index(F.substring_index(path, "/batch_", -1), "/", 1)
-        rows = stored.select(
-            path.alias("path"),
-            number.cast("long").alias("batch_id"),
-            F.lit("").alias("load"),
-            _position().alias("position"),
-            *_loan_columns(stored),
-            *_origin_columns(stored, F.lit(None)),
-        )
-        if timed:
-            rows = rows.drop("written_at").join(broadcast_if_small(_write_times(stored)), "path")
-        return rows.drop("path")
+        return _numbered(self.root.load_matching(_NUMBERED_FOLDERS, self.spark.read), timed)
 
-    def _plain_entries(self) -> list[str]:
-        names = self.root.names("[!_.]*")
-        return [(self.root / name).path for name in names if not _OTHER_LAYOUTS.match(name)]
+    def _open(self, layout: str, parts: list[str], timed: bool) -> DataFrame:
+        reader = self.spark.read.option("ignoreCorruptFiles", False)
+        if layout == "numbered":
+            return _numbered(self.root.load_entries(parts, reader), timed)
+        if layout != "compacted":
+            reader = reader.option("basePath", self.root.path)
+        batch_column = "batch_no" if layout in ("compacted", "plain") else "batch_id"
+        return _described(self.root.load_entries(parts, reader), batch_column)
 
-    def _table_paths(self) -> dict[str, list[str]]:
-        """The paths of each table that is not a batch folder, by the folder that is its base."""
-        if self.root.is_file():
-            return {self.root.path.rpartition("/")[0] or ".": [self.root.path]}
-        tables = {self.root.path: entries} if (entries := self._plain_entries()) else {}
-        version = Versions(self.spark, self.root.path).newest()
-        if version and version.has_data():
-            tables[version.path] = [version.path]
-        return tables
+    def _compacted_since(self, trigger_id: int) -> set[str]:
+        """The compacted days that may hold loans of that trigger or a later one."""
+        lasts = self.manifest().versions.items()
+        return stored_parts(self.root, (v for v, n in lasts if n is None or n >= trigger_id))
+
+
+def load_part(batch_id: int, load: str) -> str:
+    """The part in which a load stores one batch."""
+    return f"{BATCH_PREFIX}{batch_id}/load={load}"
+
+
+def is_batch_part(part: str) -> bool:
+    """Whether the part lies in a batch folder of either kind."""
+    return _layout(part) not in ("compacted", "plain")
+
+
+def load_totals(loans: DataFrame, keys: Sequence[str | Column] = ()) -> DataFrame:
+    """`totals_by_state` for each ``load``. The triggers and loans without one share the load ''."""
+    load = F.when(F.col("load").startswith(TRIGGER_PREFIX), "").otherwise(F.col("load"))
+    return totals_by_state(loans, [*keys, load.alias("load")])
+
+
+def _layout(part: str) -> str:
+    """Parts of the same layout can be opened as one table."""
+    if part.startswith(BATCH_PREFIX):
+        return "loads" if "/load=" in part else "batches"
+    if part.startswith(VERSION_PREFIX):
+        return "compacted"
+    return "numbered" if _NUMBERED.match(part) else "plain"
 
 
 def _described(stored: DataFrame, batch_column: str) -> DataFrame:
     """Stored loans in the columns of `_BATCH_SCHEMA`."""
     return stored.select(
         F.col(batch_column).cast("long").alias("batch_id"),
-        (F.col("load") if "load" in stored.columns else F.lit("")).alias("load"),
-        _position().alias("position"),
+        (F.col("load").cast("string") if "load" in stored.columns else F.lit("")).alias("load"),
+        *_place_columns(),
         *_loan_columns(stored),
         *_origin_columns(stored, F.col("_metadata.file_modification_time")),
     )
 
 
+def _numbered(stored: DataFrame, timed: bool) -> DataFrame:
+    """The loans of ``batch_<n>`` folders in the columns of `_BATCH_SCHEMA`."""
+    number = F.substring_index(F.substring_index("_metadata.file_path", "/batch_", -1), "/", 1)
+    rows = stored.select(
+        number.cast("long").alias("batch_id"),
+        F.lit("").alias("load"),
+        *_place_columns(),
+        *_loan_columns(stored),
+        *_origin_columns(stored, F.lit(None)),
+    )
+    if timed:
+        return rows.drop("written_at").join(broadcast_if_small(_write_times(stored)), "path")
+    return rows
+
+
 def _loan_columns(stored: DataFrame) -> list[Column]:
     """The nine columns of a stored schema, which may spell ``funded_amt`` as ``fundedAmt``."""
     names = {re.sub("(?<=[a-z])(?=[A-Z])", "_", name).lower(): name for name in stored.columns}
@@ -212,8 +290,9 @@ def _origin_columns(rows: DataFrame, default_time: Column) -> list[Column]:
     ]
 
 
-def _position() -> Column:
-    return F.col("_metadata.row_index")
+def _place_columns() -> list[Column]:
+    metadata = F.col("_metadata")
+    return [metadata["file_path"].alias("path"), metadata["row_index"].alias("position")]
 
 
 def _write_times(stored: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ from loanstream.operators.parsing import (
 from loanstream.operators.totals import FUNDING_FIELDS, Balance, balance_of, micro_batches
 from loanstream.runtime.scratch import cached
 from loanstream.schema import DEFAULT_STATE, LOAN_COLUMNS, MESSAGE_KEY, REJECT_SCHEMA
-from loanstream.sources.archive import TRIGGER_PREFIX, Archive
+from loanstream.sources.archive import Archive
+from loanstream.sources.inventory import TRIGGER_PREFIX
 from loanstream.streaming.job import Source, StreamJob
 from loanstream.streaming.report import RunningReport
 from loanstream.streaming.tables import TriggerLog
@@ -28,10 +29,11 @@ logger = logging.getLogger(__name__)
 def print_report(report: DataFrame) -> None:
     """Print one line per batch."""
     for batch in report.toLocalIterator():
+        in_all = f"in all {batch.cumulative_count} records, {batch.funded_text}"
         print(
-            f"batch {batch.batch_number} of {batch.batch_start}: {batch.record_count} records, "
-            f"${batch.funded_total} funded in the state; in all {batch.cumulative_count} records, "
-            f"{batch.funded_text}",
+            f"batch {batch.batch_number or '?'} of {batch.batch_start}: {batch.record_count} "
+            f"records, ${batch.funded_total} funded in the state; "
+            f"{'the archive could not be totalled' if batch.funded_text is None else in_all}",
             flush=True,
         )
 
@@ -41,10 +43,12 @@ class LoanIngest(StreamJob):
 
     Under ``output``, ``loans`` is the archive unless ``archive`` names another, ``rejects`` holds
     the other messages and ``batch_stats`` the figures per batch and state. Cumulative figures are
-    those of the whole archive at the time: loans that other jobs add show in the next report.
+    those of the whole archive at the time: loans that other jobs add or copy in show in the next
+    report. While the archive cannot be totalled, they are null.
 
-    ``reporter`` gets the report rows of the batches that a trigger added to. Its failure is logged
-    and the stream goes on; a failed write stops the stream, so that a restart repeats the trigger.
+    ``reporter`` gets the report rows of the batches that a trigger added to. Its failure, and that
+    of the totalling, is logged and the stream goes on. A failure to write the loans, the rejects or
+    their figures stops the stream, so that a restart repeats the trigger.
     """
 
     def __init__(
@@ -84,9 +88,10 @@ class LoanIngest(StreamJob):
         load = f"{TRIGGER_PREFIX}{trigger_id}"
         with cached(rows):
             loans = drop_unparsed(rows)
+            repeat = trigger_id if self._first_trigger else None
             if self._first_trigger:
                 self.report.open(trigger_id)
-            batch_ids = self.archive.write_messages(loans, load, repeat=self._first_trigger)
+            batch_ids = self.archive.write_messages(loans, load, repeat)
             self._first_trigger = False
             self.rejects.write(only_rejected(rows), trigger_id)
             report = self.report.record(loans, batch_ids, trigger_id)

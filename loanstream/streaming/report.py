@@ -1,44 +1,52 @@
-"""The ingest's running report, which also counts the loans that other jobs archive.
+"""The ingest's running report, whose cumulative figures are those of the whole archive.
 
 Two logs hold it. ``batch_stats`` has the ingest's own loans per batch and state. ``additions`` has
-the loans of other loads, booked on the batch at which the ingest noticed them. Neither is ever
-rewritten, so a restart or a compaction changes no row that was reported.
+what else entered or left the archive, booked on the batch at which the ingest noticed it. Neither
+is ever rewritten, so a restart or a compaction changes no row that was reported.
+
+A trigger that cannot total the archive, say for a damaged file, is *blocked*. Its batches are
+reported with their own figures and null cumulative ones, and the next trigger tries again.
 """
 
+import logging
 from decimal import Decimal
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanstream.functions.text import ascii_upper
 from loanstream.functions.times import batch_start
 from loanstream.operators.totals import (
     BATCH_STATS_SCHEMA,
-    FUNDING_FIELDS,
     REPORT_COLUMNS,
     Balance,
     format_totals,
     number_batches,
     skip_empty_batches,
-    state_batches,
     totals_by_state,
     with_cumulative,
 )
 from loanstream.runtime.folders import Folder
-from loanstream.runtime.local_rows import empty_table, local_table
+from loanstream.runtime.local_rows import local_table
 from loanstream.schema import TOTAL
-from loanstream.sources.archive import TRIGGER_PREFIX, Archive
+from loanstream.sources.archive import Archive, load_part
+from loanstream.sources.inventory import TRIGGER_PREFIX
 from loanstream.streaming.tables import TriggerLog
+from loanstream.streaming.tally import ArchiveTally, net_totals
+
+logger = logging.getLogger(__name__)
 
 RECENT_BATCHES = 180
 
-_SUMS = ("record_count", "funded_total", "bad_amount_count")
+_STATS_SCHEMA = f"{BATCH_STATS_SCHEMA}, reported_in bigint, blocked boolean"
 _ADDITIONS_SCHEMA = f"load string, {BATCH_STATS_SCHEMA}"
-_LOGGED = "_LOGGED"
 _BEFORE_ALL_BATCHES = -(2**62)
+_CUMULATIVE = ("cumulative_count", "cumulative_funded")
 _FIGURES_SCHEMA = (
     f"batch_id bigint, record_count bigint, funded_total {TOTAL}, bad_amount_count bigint, "
-    f"added_count bigint, added_funded {TOTAL}"
+    f"added_count bigint, added_funded {TOTAL}, blocked boolean"
 )
 
 
@@ -61,128 +69,153 @@ class _Figures(NamedTuple):
 class _Recent:
     """The figures of the batches from ``first`` on, and one sum for all before them."""
 
-    def __init__(self, figures: DataFrame, first: int) -> None:
-        self.first, self.batches = first, {}
-        earlier = figures.where(F.col("batch_id") < first)
-        count, *sums = earlier.agg(F.count_if(F.col("record_count") > 0), *_sums()).first()
-        self.earlier_batches, self.earlier = count, _Figures(*sums)
-        self.add(figures.where(F.col("batch_id") >= first))
+    def __init__(self, first: int, figures: DataFrame | None = None) -> None:
+        self.first, self.next_batch = first, _BEFORE_ALL_BATCHES
+        self._batches: dict[int, tuple[_Figures, bool]] = {}
+        self._earlier, self._earlier_batches = _Figures(), 0
+        if figures is not None:
+            reported = F.when(F.col("record_count") > 0, F.col("batch_id"))
+            earlier = figures.where(F.col("batch_id") < first)
+            count, last, *sums = earlier.agg(F.count(reported), F.max(reported), *_sums()).first()
+            self._earlier, self._earlier_batches = _Figures(*sums), count
+            self.next_batch = last + 1 if count else _BEFORE_ALL_BATCHES
+            self.add(figures.where(F.col("batch_id") >= first))
 
     def add(self, figures: DataFrame) -> None:
-        for batch_id, *sums in figures.collect():
-            self.batches[batch_id] = self.batches.get(batch_id, _Figures()).plus(_Figures(*sums))
+        for batch_id, *sums, blocked in figures.collect():
+            known, was_blocked = self._batches.get(batch_id, (_Figures(), False))
+            if (more := _Figures(*sums)).record_count:
+                self.next_batch, was_blocked = max(self.next_batch, batch_id + 1), blocked
+            self._batches[batch_id] = known.plus(more), was_blocked
 
-    def forget_before(self, first: int) -> None:
-        self.first = max(self.first, first)
-        for batch_id in [batch_id for batch_id in self.batches if batch_id < first]:
-            self.earlier_batches += self.batches[batch_id].record_count > 0
-            self.earlier = self.earlier.plus(self.batches.pop(batch_id))
+    def report(self, spark: SparkSession) -> DataFrame:
+        rows = [(batch_id, *sums, blocked) for batch_id, (sums, blocked) in self._batches.items()]
+        figures = local_table(spark, rows, _FIGURES_SCHEMA)
+        return _report(figures, self._earlier.balance(), self._earlier_batches)
+
+    def forget_old(self) -> None:
+        self.first = max(self.first, self.next_batch - 1 - RECENT_BATCHES)
+        for batch_id in [batch_id for batch_id in self._batches if batch_id < self.first]:
+            figures, _ = self._batches.pop(batch_id)
+            self._earlier_batches += figures.record_count > 0
+            self._earlier = self._earlier.plus(figures)
 
 
 class RunningReport:
     """The logs under ``output``, and the last hour's figures in memory.
 
-    The history and the archive are read once per start. After that, a trigger reads its own
-    figures and the loans of newly announced loads. Only a batch over an hour late rereads the logs.
+    The history is read once per start. After that, a trigger reads its own figures and whatever
+    others have added to the archive. Only a batch over an hour late, or a recount of the archive,
+    rereads the logs.
     """
 
     def __init__(self, output: Folder, archive: Archive, state: str) -> None:
-        self.stats = TriggerLog(output / "batch_stats", BATCH_STATS_SCHEMA)
+        self.stats = TriggerLog(output / "batch_stats", _STATS_SCHEMA)
         self.additions = TriggerLog(output / "additions", _ADDITIONS_SCHEMA)
         self._spark, self._archive, self._state = output.spark, archive, state
         self._recent: _Recent | None = None
-        self._last_batch: int | None = None
-        self._booked_loads: set[str] | None = None
+        self._tally: ArchiveTally | None = None
 
     def open(self, trigger_id: int) -> None:
         """Note where things stand before the first trigger of a start writes anything."""
-        self._recent = self._last_batch = self._booked_loads = None
-        if trigger_id > 0:
-            self._last_batch = self.stats.read(trigger_id - 1).agg(F.max("batch_id")).first()[0]
-        elif not self._archive.has_loans():
-            self._booked_loads = set()
+        empty = trigger_id == 0 and not self._archive.has_loans()
+        self._recent, self._tally = None, ArchiveTally(self._archive, empty)
 
     def record(self, loans: DataFrame, batch_ids: list[int], trigger_id: int) -> DataFrame | None:
-        """Log a trigger's archived loans, and return the report rows of their batches, if any."""
+        """Log a trigger's archived loans, and return the report rows of their batches, if any.
+
+        Only a failure to log the trigger's own figures is raised. If even the history cannot be
+        read, the rows lack their ``batch_number`` too.
+        """
         if not batch_ids:
             return None
-        first, last = batch_ids[0], batch_ids[-1]
-        booked_on = _BEFORE_ALL_BATCHES if self._last_batch is None else self._last_batch + 1
-        self._last_batch = max(last, booked_on - 1)
-        if self._recent is not None and first < self._recent.first:
-            self._recent = None
+        first, last, own = batch_ids[0], batch_ids[-1], totals_by_state(loans, ["batch_id"])
+        self._tally.note_own(load_part(n, f"{TRIGGER_PREFIX}{trigger_id}") for n in batch_ids)
         # A trigger that is repeated after it has reported keeps the figures that it gave.
-        if not self.stats.part(trigger_id).has(_LOGGED):
-            stats = self.stats.write(totals_by_state(loans, ["batch_id"]), trigger_id)
-            added = self._book_additions(min(first, booked_on), trigger_id)
-            self.stats.part(trigger_id).mark(_LOGGED)
-            if self._recent is not None:
-                self._recent.add(self._figures(stats, added))
-        if self._recent is None:
-            self._recent = _Recent(self._figures(self.stats.read(), self.additions.read()), first)
-        rows = [(batch_id, *figures) for batch_id, figures in self._recent.batches.items()]
-        report = _report(
-            local_table(self._spark, rows, _FIGURES_SCHEMA),
-            self._recent.earlier.balance(),
-            self._recent.earlier_batches,
-        )
-        self._recent.forget_before(self._last_batch - RECENT_BATCHES)
+        logged, blocked = self.stats.part(trigger_id).is_complete(), False
+        try:
+            self._recall(first, trigger_id)
+            if not logged:
+                self._book_additions(own, min(first, self._recent.next_batch), trigger_id)
+        except Exception:
+            logger.exception("no cumulative figures for trigger %d; trying again next", trigger_id)
+            blocked = True
+        if not logged:
+            if blocked:
+                self.additions.clear(trigger_id)
+            marks = {"reported_in": F.lit(trigger_id), "blocked": F.lit(blocked)}
+            self.stats.write(own.withColumns(marks), trigger_id)
+        report = self._running(first, trigger_id)
         return _shown(report.where(F.col("batch_id").between(first, last)))
 
     def history(self) -> DataFrame:
-        """One row per batch that holds a record."""
+        """One row per batch that holds a record, blocked or not as it was last reported."""
         return _shown(_report(self._figures(self.stats.read(), self.additions.read())))
 
     def expected_balance(self) -> Balance:
         """What the archive should hold: all that is logged, and the loads announced since."""
         additions = self.additions.read()
-        if loads := self._archive.announced_loads():
-            pending = self._unbooked_loads(loads, additions).withColumn("batch_id", F.lit(0))
-            additions = additions.unionByName(pending)
+        if loads := [notice.load for notice in self._archive.notices.read()]:
+            stored = self._archive.totals(self._archive.parts())
+            pending = net_totals(stored, additions).where(F.col("load").isin(loads))
+            additions = additions.unionByName(pending.withColumn("batch_id", F.lit(0)))
         figures = self._figures(self.stats.read(), additions)
         return _Figures(*figures.agg(*_sums()).first()).balance()
 
-    def _book_additions(self, batch_id: int, trigger_id: int) -> DataFrame:
-        announced = self._archive.announced_loads()
-        if self._booked_loads is not None and announced <= self._booked_loads:
-            return empty_table(self._spark, _ADDITIONS_SCHEMA)
-        booked = self.additions.read(trigger_id - 1)
-        if self._booked_loads is None:
-            own = self.stats.read(trigger_id).withColumn("load", F.lit(""))
-            stored = self._archive.read(["load", *FUNDING_FIELDS])
-            new = self._unbooked(stored, booked.unionByName(own))
-        else:
-            new = self._unbooked_loads(announced - self._booked_loads, booked)
-        self._booked_loads = announced
-        return self.additions.write(new.withColumn("batch_id", F.lit(batch_id)), trigger_id)
-
-    def _unbooked_loads(self, loads: set[str], booked: DataFrame) -> DataFrame:
-        stored = self._archive.batches(f"{{{','.join(loads)}}}")
-        return self._unbooked(stored, booked.where(F.col("load").isin(*loads)))
-
-    @staticmethod
-    def _unbooked(stored: DataFrame, booked: DataFrame) -> DataFrame:
-        """Per load and state, the stored loans less the booked. Triggers count as one load."""
-        load = F.when(F.col("load").startswith(TRIGGER_PREFIX), "").otherwise(F.col("load"))
-        found = totals_by_state(stored, [load.alias("load")])
-        taken_back = booked.select("load", "state", *((-F.col(name)).alias(name) for name in _SUMS))
-        net = found.unionByName(taken_back).groupBy("load", "state")
-        return net.agg(*(F.sum(name).alias(name) for name in _SUMS)).where(
-            "record_count != 0 OR funded_total != 0"
-        )
+    def _recall(self, first: int, trigger_id: int) -> None:
+        """Have the earlier triggers' figures from the batch ``first`` on in memory."""
+        if trigger_id == 0:
+            self._recent = _Recent(first)
+        elif self._recent is None or first < self._recent.first:
+            self._recent = None
+            logs = self.stats.read(trigger_id - 1), self.additions.read(trigger_id - 1)
+            self._recent = _Recent(first, self._figures(*logs))
+
+    def _book_additions(self, own: DataFrame, batch_id: int, trigger_id: int) -> None:
+        def booked() -> DataFrame:
+            logs = self.stats.read(trigger_id - 1), self.additions.read(trigger_id - 1), own
+            return _stacked(*logs).fillna("", ["load"])
+
+        def book(totals: DataFrame) -> None:
+            self.additions.write(totals.withColumn("batch_id", F.lit(batch_id)), trigger_id)
+
+        self._tally.settle(booked, book)
+
+    def _running(self, first: int, trigger_id: int) -> DataFrame:
+        """The recent batches' report, once the trigger's logged figures are added to them."""
+        recent = self._recent or _Recent(first)
+        logged = self.stats.read_part(trigger_id), self.additions.read_part(trigger_id)
+        recent.add(self._figures(*logged))
+        report = recent.report(self._spark)
+        recent.forget_old()
+        if self._recent is None:
+            return _blanked(report, F.lit(True), "batch_number", *_CUMULATIVE)
+        return report
 
     def _figures(self, stats: DataFrame, additions: DataFrame) -> DataFrame:
-        added = state_batches(additions, self._state).drop("bad_amount_count")
-        both = state_batches(stats, self._state).unionByName(
-            added.toDF("batch_id", "added_count", "added_funded"), allowMissingColumns=True
+        """The columns of `_FIGURES_SCHEMA` for each batch."""
+        chosen = F.col("state") == ascii_upper(F.lit(self._state))
+        of_state = {n: F.when(chosen, F.col(n)) for n in ("funded_total", "bad_amount_count")}
+        added = additions.select("batch_id", "record_count", of_state["funded_total"])
+        both = _stacked(
+            stats.withColumns(of_state), added.toDF("batch_id", "added_count", "added_funded")
         )
-        return both.groupBy("batch_id").agg(*_sums())
+        blocked = F.coalesce(F.max_by("blocked", "reported_in"), F.lit(False)).alias("blocked")
+        return both.groupBy("batch_id").agg(*_sums(), blocked)
 
 
 def _sums() -> list[Column]:
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _Figures._fields]
 
 
+def _stacked(*tables: DataFrame) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+
+
+def _blanked(report: DataFrame, unknown: Column, *columns: str) -> DataFrame:
+    return report.withColumns({name: F.when(~unknown, F.col(name)) for name in columns})
+
+
 def _report(
     figures: DataFrame, opening: Balance = Balance(), earlier_batches: int = 0
 ) -> DataFrame:
@@ -196,7 +229,7 @@ def _report(
         }
     )
     running = with_cumulative(combined, opening=opening).withColumns(own)
-    numbered = skip_empty_batches(number_batches(running))
+    numbered = skip_empty_batches(number_batches(_blanked(running, F.col("blocked"), *_CUMULATIVE)))
     return numbered.withColumn("batch_number", F.col("batch_number") + earlier_batches)
 
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
+from tests.live_ingest import LiveIngest
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
@@ -38,3 +39,10 @@ def data_dir():
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def live(spark, tmp_path):
+    ingest = LiveIngest(spark, tmp_path / "live")
+    yield ingest
+    ingest.query.stop()

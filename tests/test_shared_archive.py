@@ -2,37 +2,17 @@
 
 import pytest
 
-from loanstream.jobs import recovery
 from loanstream.jobs.archive import compact
 from loanstream.operators.totals import archive_report
 from loanstream.runtime.versions import Versions
-from loanstream.schema import ARCHIVE_SCHEMA, RUN_SCHEMA
+from loanstream.schema import ARCHIVE_SCHEMA
 from loanstream.sources.archive import Archive
 from loanstream.sources.topics import FolderTopic
 from loanstream.streaming.ingest import LoanIngest
 from loanstream.streaming.tables import TriggerLog
-from tests.builders import (
-    archived,
-    deliver,
-    frame,
-    loan_line,
-    message,
-    messages_frame,
-    tuples,
-    write_parquet,
-)
+from tests.builders import archived, deliver, tuples, write_parquet
 from tests.crashing import crash_after_trigger
-
-FIGURES = ("batch_number", "record_count", "cumulative_count", "funded_text")
-
-
-def loan(offset, arrived):
-    return message(offset, loan_line(funded_amt=str(10**offset)), arrived)
-
-
-def backfill(spark, archive, *messages):
-    no_runs = frame(spark, [], RUN_SCHEMA)
-    recovery.backfill_downtime(messages_frame(spark, messages), no_runs, archive)
+from tests.live_ingest import FIGURES, backfill, loan
 
 
 @pytest.fixture
