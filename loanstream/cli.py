@@ -11,6 +11,7 @@ from loanstream.analytics.borrowers import income_limits
 from loanstream.jobs import archive as archive_jobs
 from loanstream.jobs import files as file_jobs
 from loanstream.jobs import recovery
+from loanstream.jobs.health import file_health
 from loanstream.jobs.reconcile import reconcile_stream_with_batch
 from loanstream.operators.parsing import PARSERS, LineFormat
 from loanstream.operators.totals import archive_report
@@ -133,6 +134,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(compact, "archive", "output", "--state")
     add(compact_days, "archive", "--before", "--state")
     add(replaced, "archive")
+    add(damaged, "archive")
     add(validate, "archive", "output")
     add(backfill, "runs", "archive", "--since", topic=True)
     add(replay, "commit_log", "archive", "--commits", "--group", "--state", topic=True)
@@ -215,6 +217,11 @@ def replaced(spark: SparkSession, args: argparse.Namespace) -> None:
         print(archive.root / part)
 
 
+def damaged(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the archive's files that cannot be read to their end."""
+    return file_health(spark, args.archive).where("damaged").drop("damaged")
+
+
 def validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Split the archive into a typed table and a quarantine."""
     return archive_jobs.validate(spark, args.archive, args.output)

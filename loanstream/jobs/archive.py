@@ -3,7 +3,6 @@
 import math
 from dataclasses import replace
 from datetime import UTC, date, datetime
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -159,10 +158,10 @@ def _written_before(archive: Archive, parts: set[str], day: date) -> set[str]:
     Other folders can gain files, which a manifest that named the folder would hide.
     """
     files = archive.read(["path", "written_at"], parts).groupBy("path")
+    last_days = dict(files.agg(F.max(utc_date("written_at"))).collect())
     closed, still_open = set(), set()
-    for path, last_day in files.agg(F.max(utc_date("written_at"))).toLocalIterator():
-        *_, outer, inner, name = unquote(path).split("/")
-        part = f"{outer}/{inner}" if inner.startswith("load=") else f"{inner}/{name}"
+    for path, last_day in zip(archive.root.relative(last_days), last_days.values(), strict=True):
+        part = path.rpartition("/")[0] if "/load=" in path else path
         (closed if last_day and last_day < day else still_open).add(part)
     return (closed - still_open) & parts
 

@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Iterable
 from contextlib import closing
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -44,6 +45,11 @@ class Folder:
         own = self._file_system.makeQualified(self._location)
         return own.equals(other._file_system.makeQualified(other._location))
 
+    def relative(self, uris: Iterable[str]) -> list[str]:
+        """The paths below the folder of files that Spark names by their URIs."""
+        own = self._file_system.makeQualified(self._location).toUri().getPath()
+        return [unquote(urlsplit(uri).path).removeprefix(f"{own.rstrip('/')}/") for uri in uris]
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 

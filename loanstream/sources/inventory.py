@@ -11,6 +11,7 @@ import time
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 from itertools import islice
 from typing import NamedTuple
 
@@ -62,6 +63,35 @@ class Manifest:
         return part not in self.replaced
 
 
+@dataclass(frozen=True)
+class Listing:
+    """An archive's ``stored`` parts, each with its files, and its manifest at that time."""
+
+    stored: dict[str, frozenset[str]] = field(default_factory=dict)
+    manifest: Manifest = field(default_factory=Manifest)
+
+    @cached_property
+    def parts(self) -> set[str]:
+        """The parts that count."""
+        return set(filter(self.manifest.counts, self.stored))
+
+    def added_since(self, earlier: "Listing") -> set[str] | None:
+        """The parts that hold the loans added since; None if no set of parts is just those.
+
+        A compaction that has replaced only parts of the earlier listing has added nothing.
+        """
+        if any(self.stored.get(part) != earlier.stored[part] for part in earlier.parts):
+            return None
+        gone, new = earlier.parts - self.parts, self.parts - earlier.parts
+        versions = self.manifest.versions.keys() - earlier.manifest.versions.keys()
+        if not gone and not versions:
+            return new
+        replaced = self.manifest.replaced - earlier.manifest.replaced
+        if gone and gone == replaced and len(versions) == 1:
+            return {part for part in new if folder_of(part) not in versions}
+        return None
+
+
 class Notice(NamedTuple):
     """A writer's statement, made before it writes, of the batches that its load will add to."""
 
@@ -110,10 +140,11 @@ class Inventory:
         self._versions = Versions(root.spark, root.path)
         self._folders: dict[str, dict[str, frozenset[str]]] = {}
         self._heeded: set[Notice] = set()
+        self._newest: str | None = None
         self._manifest = Manifest()
 
-    def contents(self, written: Iterable[str] = ()) -> dict[str, frozenset[str]]:
-        """Each part that counts, with its files. ``written`` names parts that the caller added."""
+    def take(self, written: Iterable[str] = ()) -> Listing:
+        """List the archive as it is now. ``written`` names parts that the caller has added."""
         notices, names = self._board.read(), set(self._root.names(_VISIBLE))
         due = self._due(names, notices) | names.intersection(map(folder_of, written))
         listed = self._list(due)
@@ -123,14 +154,12 @@ class Inventory:
 
         # The manifest is read last, so that it accounts for any part removed during the listing.
         newest = self._versions.newest() if any(map(_is_version, names)) else None
-        if newest is None:
-            self._manifest = Manifest()
-        elif newest.name not in self._manifest.versions:
+        if (name := newest and newest.name) != self._newest:
             manifest = Manifest.of(newest)
             self._folders |= self._list(manifest.versions.keys() - self._manifest.versions.keys())
-            self._manifest = manifest
-        parts = (entry for folder in self._folders.values() for entry in folder.items())
-        return {part: files for part, files in parts if self._manifest.counts(part)}
+            self._newest, self._manifest = name, manifest
+        stored = dict(entry for folder in self._folders.values() for entry in folder.items())
+        return Listing(stored, self._manifest)
 
     def _due(self, names: set[str], notices: set[Notice]) -> set[str]:
         active = [notice for notice in notices if notice not in self._heeded or notice.is_pending()]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanstream.operators.totals import STATE_SUMS
 from loanstream.sources.archive import Archive
-from loanstream.sources.inventory import Inventory
+from loanstream.sources.inventory import Inventory, Listing
 
 
 class ArchiveTally:
@@ -15,11 +15,12 @@ class ArchiveTally:
 
     At first, and whenever a counted part is gone or has changed, the archive is totalled anew. That
     reads the loans which are not compacted; for the others the compaction has stored the totals.
+    A compaction of parts that were all counted costs nothing.
     """
 
     def __init__(self, archive: Archive, empty: bool = False) -> None:
         self._archive, self._inventory = archive, Inventory(archive.root)
-        self._counted: dict[str, frozenset[str]] | None = {} if empty else None
+        self._counted = Listing() if empty else None
         self._own: set[str] = set()
         self._unreadable: set[str] = set()
 
@@ -33,24 +34,20 @@ class ArchiveTally:
         After a failure nothing counts as settled. The next call first tries the parts that the
         failure named, so that waiting for a repair costs little however much has piled up.
         """
-        contents = self._inventory.contents(self._own)
-        if unreadable := self._unreadable & contents.keys():
+        listing = self._inventory.take(self._own)
+        if unreadable := self._unreadable & listing.parts:
             self._archive.totals(unreadable).agg(*map(F.sum, STATE_SUMS)).first()
+        added = self._counted and listing.added_since(self._counted)
         try:
-            if self._has_only_grown(contents):
-                if new := contents.keys() - self._counted.keys() - self._own:
-                    book(self._archive.totals(new))
-            else:
-                book(net_totals(self._archive.totals(contents), booked()))
+            if added is None or not self._own <= listing.parts:
+                book(net_totals(self._archive.totals(listing.parts), booked()))
+            elif by_others := added - self._own:
+                book(self._archive.totals(by_others))
         except Exception as failure:
             message = str(failure)
-            self._unreadable = {part for part in contents if f"/{part}" in message}
+            self._unreadable = {part for part in listing.parts if f"/{part}" in message}
             raise
-        self._counted, self._own, self._unreadable = contents, set(), set()
-
-    def _has_only_grown(self, contents: dict[str, frozenset[str]]) -> bool:
-        intact = self._counted is not None and self._counted.items() <= contents.items()
-        return intact and self._own <= contents.keys()
+        self._counted, self._own, self._unreadable = listing, set(), set()
 
 
 def net_totals(stored: DataFrame, booked: DataFrame) -> DataFrame:

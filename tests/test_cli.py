@@ -33,6 +33,9 @@ def test_a_file_goes_from_publisher_to_archive(run, tmp_path):
     run("replay {0}/commits {0}/out/loans --folder {0}/topic")
     assert "$19000.00" in run("report {0}/out/loans").splitlines()[-3]
     assert "19000.00" in run("compact {0}/out/loans {0}/compacted")
+    assert "19000.00" in run("compact-days {0}/out/loans --before 9999-01-01")
+    assert "/load=trigger-0" in run("replaced {0}/out/loans")
+    assert "parquet" not in run("damaged {0}/out/loans")
     assert "failed_columns" in run("validate {0}/out/loans {0}/typed")
     alerts = run("watch-incomes {0}/out/loans {0}/alerts --folder {0}/topic --drain")
     assert "income_limit" in alerts

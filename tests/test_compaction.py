@@ -114,7 +114,7 @@ def test_unfinished_loads_and_those_with_an_open_day_are_left(spark, folder):
         compact(spark, f"{folder}/version=1", str(folder))
 
 
-def test_a_running_ingest_goes_on_and_reads_no_compacted_loan(spark, live):
+def test_a_running_ingest_goes_on_and_reads_no_compacted_loan(spark, live, monkeypatch):
     live.arrive(loan(0, 0))
     copy_in(live.loans / "batch_0" / "counted.parquet", "0.1")
     assert live.arrive(loan(1, 20)) == (2, 1, 3, "$11.10")
@@ -131,6 +131,10 @@ def test_a_running_ingest_goes_on_and_reads_no_compacted_loan(spark, live):
     live.restart()
     assert live.arrive(loan(4, 40)) == (3, 1, 6, "$11111.10")
 
+    assert compact_closed_days(spark, str(live.loans), AFTER_TODAY).count() == 2
+    monkeypatch.delattr(Archive, "totals")
+    assert live.arrive(loan(5, 60)) == (4, 1, 7, "$111111.10")
+
 
 def test_a_trigger_repeated_after_its_day_was_compacted_counts_once(spark, tmp_path):
     topic, output = FolderTopic(str(tmp_path / "topic"), max_files_per_trigger=1), tmp_path / "out"

@@ -5,7 +5,7 @@ import pytest
 from loanstream.runtime.folders import Folder
 from loanstream.runtime.versions import Versions
 from loanstream.sources import inventory
-from loanstream.sources.inventory import Inventory, Manifest, NoticeBoard, stored_parts
+from loanstream.sources.inventory import Inventory, Listing, Manifest, NoticeBoard, stored_parts
 
 
 @pytest.fixture
@@ -33,14 +33,14 @@ def test_hidden_unfinished_and_replaced_parts_do_not_count(spark, root, put):
     Versions(spark, root.path).publish(root / "version=1")
     assert stored_parts(root) == counting | others
     put("batch_id=1/load=b/_temporary/0/f")
-    assert Inventory(root).contents().keys() == counting
+    assert Inventory(root).take().parts == counting
 
 
 def test_old_batch_folders_are_opened_only_on_notice_or_in_their_turn(root, put, monkeypatch):
     monkeypatch.setattr(inventory, "SWEPT_FOLDERS", 10)
     put(*(f"batch_id={n}/load=trigger-{n}/f" for n in range(100)))
     watcher, opened, entries = Inventory(root), set(), Folder.entries
-    assert len(watcher.contents()) == 100
+    assert len(watcher.take().parts) == 100
 
     def noted(folder, names, pattern):
         opened.update(names)
@@ -48,14 +48,14 @@ def test_old_batch_folders_are_opened_only_on_notice_or_in_their_turn(root, put,
 
     monkeypatch.setattr(Folder, "entries", noted)
     with NoticeBoard(root).announce("backfill", 40, 42):
-        watcher.contents()
+        watcher.take()
         put("batch_id=41/load=backfill/f", "batch_id=99/load=own/f", "batch_id=100/load=own/f")
     opened.clear()
-    assert len(watcher.contents(["batch_id=99/load=own"])) == 103
+    assert len(watcher.take(["batch_id=99/load=own"]).parts) == 103
     assert len(opened) <= 10 + 3 + 2
 
     put(*(f"batch_id={n}/load=unannounced/f" for n in range(100)))
-    assert [len(watcher.contents()) for _ in range(11)][-1] == 203
+    assert [len(watcher.take().parts) for _ in range(11)][-1] == 203
 
 
 def test_a_notice_is_pending_until_its_load_succeeds_or_it_expires(root, monkeypatch):
@@ -68,3 +68,26 @@ def test_a_notice_is_pending_until_its_load_succeeds_or_it_expires(root, monkeyp
     assert {n.load: n.is_pending() for n in board.read()} == {"one_of-two": True, "other": False}
     monkeypatch.setattr(inventory, "NOTICE_SECONDS", 0)
     assert not any(notice.is_pending() for notice in board.read())
+
+
+@pytest.mark.parametrize(
+    ("stored", "versions", "replaced", "added"),
+    [
+        ("a b c", "", "", {"c"}),
+        ("a b c version=1/d", "version=1", "a", {"c"}),
+        ("a b version=1/d", "", "", set()),
+        ("a", "", "", None),
+        ("a b* c", "", "", None),
+        ("a* b version=1/d", "version=1", "a", None),
+        ("a b c version=1/d", "version=1", "a c", None),
+        ("a b version=1/d", "version=1", "", None),
+        ("a b version=1/d version=2/d", "version=1 version=2", "a", None),
+    ],
+)
+def test_additions_are_named_only_if_they_are_all_that_changed(stored, versions, replaced, added):
+    def files(parts):
+        """A star marks a part that was written anew."""
+        return {part.rstrip("*"): frozenset({part}) for part in parts.split()}
+
+    manifest = Manifest(dict.fromkeys(versions.split()), frozenset(replaced.split()))
+    assert Listing(files(stored), manifest).added_since(Listing(files("a b"))) == added

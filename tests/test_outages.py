@@ -4,17 +4,19 @@ The damaged files here are made up for the tests.
 """
 
 import logging
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loanstream.jobs.health import file_health
 from loanstream.runtime.folders import Folder
 from loanstream.sources import inventory
 from loanstream.sources.archive import Archive
 from loanstream.sources.topics import FolderTopic
 from loanstream.streaming.ingest import LoanIngest
 from loanstream.streaming.tables import TriggerLog
-from tests.builders import deliver, tuples
+from tests.builders import deliver, tuples, write_parquet
 from tests.crashing import crash_after_trigger
 from tests.live_ingest import FIGURES, backfill, copy_in, loan
 
@@ -139,3 +141,22 @@ def test_files_count_while_they_lie_in_the_archive(live, monkeypatch, totalled):
     assert live.arrive(loan(3, 60)) == (4, 1, 6, "$1111.02")
     assert live.history() == live.emitted
     live.job.verify()
+
+
+def test_one_pass_names_every_damaged_file(spark, tmp_path):
+    root = tmp_path / "my loans"
+    copy_in(root / "batch_0" / "sound.parquet", "1", "2")
+    copy_in(root / "batch_0" / "empty.parquet")
+    damage(root / "batch_0" / "no footer.parquet")
+    damage(root / "batch_id=4" / "load=backfill" / "part-0.parquet")
+    torn = root / "batch_1" / "torn.parquet"
+    write_parquet(torn, [{"fundedAmt": str(n)} for n in range(50)], "fundedAmt string")
+    torn.write_bytes(b"PAR1" + bytes(60) + torn.read_bytes()[64:])
+
+    found = tuples(file_health(spark, str(root)))
+    assert sorted((unquote(path).rpartition("/")[2], *rest) for path, *rest in found) == [
+        ("no footer.parquet", None, 0, True),
+        ("part-0.parquet", None, 0, True),
+        ("sound.parquet", 2, 2, False),
+        ("torn.parquet", 50, 0, True),
+    ]
