@@ -5,11 +5,12 @@ Cut in two, a phrase that occurs ``a`` times among ``n`` words, with parts that
 at least as often as the whole, so a prefix that occurs ``l`` times bounds the score of every phrase
 that begins with it by 1000 n / l. The first word is the commonest prefix, and bounds them best.
 
-The *frontier* starts with the frequent words. Each round takes the phrases with the highest bounds,
-a *wave*, and counts their extensions and their suffixes in the corpus. That settles their own
-scores, and their frequent extensions join the frontier. Once a language has its full list, what
-cannot reach the list's last score is cut off; what might tie with it stays. So in a large corpus
-only rare words are grown. Waves widen geometrically, which keeps the rounds few in any case.
+The *frontier* starts with the frequent words. Each round takes the entries with the highest bounds,
+a *wave*, and counts their extensions in the corpus; the frequent ones join the frontier. So does a
+candidate whose suffixes are not all counted yet, bounded by its lowest known cut. Once a language
+has its full list, what cannot reach the list's last score is cut off; what might tie with it stays.
+So in a large corpus only rare words are grown. Waves widen geometrically, which keeps the rounds
+few in any case.
 """
 
 from dataclasses import dataclass
@@ -71,19 +72,24 @@ def mine_collocations(docs: DataFrame, search: Search = Search()) -> DataFrame:
     texts = docs.select(lang.alias("lang"), valid_text().alias("text"))
     vocabulary = materialize(word_counts(texts))
     totals = broadcast_if_small(vocabulary.groupBy("lang").agg(F.sum("count").alias("n")))
-    light = search.light_share * (totals.agg(F.sum("n")).first()[0] or 0)
-    words = vocabulary.where(F.col("count") >= search.min_count)
+    word_count = totals.agg(F.sum("n")).first()[0]
+    known = vocabulary.where(F.col("count") >= search.min_count)
 
-    frontier, waiting = materialize_counted(_roots(words.join(totals, "lang")))
+    frontier, waiting = materialize_counted(_roots(known.join(totals, "lang")))
     best, width = empty_table(docs.sparkSession, RESULT_SCHEMA), search.top
     while waiting:
         width *= search.widening
         wave, rest = _split_wave(frontier, width) if width < waiting else (frontier, None)
-        counted = materialize(_count_around(texts, wave, light, search))
-        best = _merge_best(best, _settled(wave, counted.drop("enclosed").union(words)), search.top)
-        grown = _extensions(wave, counted, search.max_words)
-        unsettled = grown if rest is None else grown.unionByName(rest)
-        frontier, waiting = materialize_counted(_promising(unsettled, best, search.top))
+        counted = materialize(_count_around(texts, wave, word_count, search))
+        known = known.union(counted.drop("enclosed"))
+        grown, candidates = _extensions(wave.where("size(missing) = 0"), counted, search.max_words)
+        judged, count = materialize_counted(
+            _lowest_cuts(candidates.union(wave.where("size(missing) > 0")), known)
+        )
+        best = _merge_best(best, judged.where("size(missing) = 0"), count, search.top)
+        entries = grown.union(judged.where("size(missing) > 0").select(*frontier.columns))
+        entries = entries if rest is None else entries.union(rest)
+        frontier, waiting = materialize_counted(_promising(entries, best, search.top))
     return best
 
 
@@ -94,15 +100,19 @@ def association(a: Column, n: Column, left: Column, right: Column) -> Column:
 
 
 def _roots(words: DataFrame) -> DataFrame:
-    """The first frontier. ``counts`` has one count for each prefix, the phrase itself last."""
+    """The first frontier.
+
+    ``counts`` has a count for each prefix, the phrase itself last. An entry with ``missing``
+    suffixes is a candidate that waits for their counts; the others are prefixes to be grown.
+    """
     one = F.lit(1)
     bound = association(one, F.col("n"), F.col("count"), one).alias("bound")
-    counts = F.array("count").alias("counts")
-    return words.select("lang", "phrase", counts, "n", bound, F.lit(False).alias("candidate"))
+    missing = F.array().cast("array<string>").alias("missing")
+    return words.select("lang", "phrase", F.array("count").alias("counts"), "n", bound, missing)
 
 
 def _split_wave(frontier: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """Each language's ``width`` phrases of the highest bounds, with their ties, and the others."""
+    """Each language's ``width`` entries of the highest bounds, with their ties, and the others."""
     tallies = frontier.groupBy("lang", "bound").count()
     higher = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("bound")))
     reached = tallies.withColumn("ahead", higher - F.col("count")).where(F.col("ahead") < width)
@@ -111,63 +121,61 @@ def _split_wave(frontier: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
     return marked.where(due).drop("floor"), marked.where(~due).drop("floor")
 
 
-def _cuts(wave: DataFrame) -> DataFrame:
-    """Each cut of each candidate: after ``k`` words that occur ``l`` times, before ``rest``."""
-    k = F.col("k")
-    return (
-        wave.where("candidate")
-        .withColumn("k", F.explode(F.sequence(F.lit(1), F.size("counts") - 1)))
-        .withColumn("l", F.element_at("counts", k))
-        .withColumn("rest", F.expr("substring_index(phrase, ' ', k - size(counts))"))
-    )
-
-
-def _count_around(texts: DataFrame, wave: DataFrame, light: float, search: Search) -> DataFrame:
-    """The `phrase_counts` of the wave's frequent extensions, and of its suffixes of some words."""
-    growing = wave.where(F.size("counts") < search.max_words)
-    occurrences = growing.agg(F.sum(F.element_at("counts", -1))).first()[0] or 0
-    prefixes = PhraseFilter()
-    if occurrences:
+def _count_around(texts: DataFrame, wave: DataFrame, word_count: int, search: Search) -> DataFrame:
+    """The `phrase_counts` of the wave's frequent extensions and missing suffixes."""
+    growing, prefixes = wave.where("size(missing) = 0"), PhraseFilter()
+    if occurrences := growing.agg(F.sum(F.element_at("counts", -1))).first()[0] or 0:
         prefixes = PhraseFilter.of(phrase_keys(growing), search.filter_cells)
-    suffixes = _cuts(wave).where("k < size(counts) - 1").withColumn("phrase", F.col("rest"))
-    keys = phrase_keys(suffixes)
-    if occurrences > light:
-        keys = keys.union(frequent_extensions(texts, prefixes, search.min_count))
+        occurrences += word_count * prefixes.mistakes_per_word()
+    keys = phrase_keys(wave.select("lang", F.explode("missing").alias("phrase")))
+    if occurrences > search.light_share * word_count:
+        keys = keys.union(frequent_extensions(texts, prefixes, occurrences, search.min_count))
         prefixes = PhraseFilter()
-    wanted = PhraseFilter.of(keys, search.filter_cells)
-    scanned = texts if wanted.sizes or prefixes.sizes else texts.limit(0)
-    return phrase_counts(scanned, wanted, prefixes).where(F.col("count") >= search.min_count)
+    counted = phrase_counts(texts, PhraseFilter.of(keys, search.filter_cells), prefixes)
+    return counted.where(F.col("count") >= search.min_count)
 
 
-def _settled(wave: DataFrame, counts: DataFrame) -> DataFrame:
-    """The wave's candidates with their scores, given the ``count`` of every suffix."""
-    a = F.element_at("counts", -1)
-    cut = F.struct(association(a, F.col("n"), F.col("l"), F.col("r")).alias("score"), "k", "l", "r")
-    scored = _cuts(wave).join(counts.toDF("lang", "rest", "r"), ["lang", "rest"])
-    lowest = scored.groupBy("lang", "phrase", a.alias("a"), "n").agg(F.min(cut).alias("cut"))
-    return lowest.select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+def _extensions(
+    prefixes: DataFrame, counted: DataFrame, max_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """Of the counted phrases that add a word to a prefix, those to grow and those to score."""
+    children = counted.withColumn("parent", F.regexp_replace("phrase", r" [^ ]+\z", ""))
+    joined = children.join(prefixes.withColumnRenamed("phrase", "parent"), ["lang", "parent"])
+    longer = joined.withColumn("counts", F.array_append("counts", F.col("count")))
+    full = F.size("counts") == max_words
+    return (
+        longer.where(~full).select(*prefixes.columns),
+        longer.where(full | ~F.col("enclosed")).select(*prefixes.columns),
+    )
 
 
-def _merge_best(best: DataFrame, settled: DataFrame, top: int) -> DataFrame:
-    contenders, count = materialize_counted(best.drop("rank").union(settled))
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    ranked = first_per_group(contenders, "lang", order, top, count)
-    return ranked.withColumn("rank", F.col("rank").cast("long")).select(*best.columns)
+def _lowest_cuts(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """Each candidate's lowest known cut, as ``bound``, ``l`` and ``r``, and what is ``missing``."""
+    k, left, right = F.col("k"), F.element_at("counts", F.col("k")), F.col("r")
+    score = association(F.element_at("counts", -1), F.col("n"), left, right)
+    cut = F.when(right.isNotNull(), F.struct(score.alias("bound"), k, left.alias("l"), right))
+    missing = F.collect_set(F.when(right.isNull(), F.col("rest")))
+    return (
+        candidates.withColumn("k", F.explode(F.sequence(F.lit(1), F.size("counts") - 1)))
+        .withColumn("rest", F.expr("substring_index(phrase, ' ', k - size(counts))"))
+        .join(known.toDF("lang", "rest", "r"), ["lang", "rest"], "left")
+        .groupBy("lang", "phrase", "counts", "n")
+        .agg(F.min(cut).alias("cut"), missing.alias("missing"))
+        .select("lang", "phrase", "counts", "n", "cut.*", "missing")
+    )
 
 
-def _extensions(wave: DataFrame, counted: DataFrame, max_words: int) -> DataFrame:
-    """The counted phrases that are one of the wave and one more word, as rows of the frontier."""
-    children = counted.withColumn("parent", F.regexp_replace("phrase", r" [^ ]+\z", ""))
-    parents = wave.where(F.size("counts") < max_words).withColumnRenamed("phrase", "parent")
-    counts = F.array_append("counts", F.col("count"))
-    candidate = ~F.col("enclosed") | (F.size(counts) == max_words)
-    return children.join(parents, ["lang", "parent"]).select(
-        "lang", "phrase", counts.alias("counts"), "n", "bound", candidate.alias("candidate")
-    )
+def _merge_best(best: DataFrame, settled: DataFrame, count: int, top: int) -> DataFrame:
+    """The lists with up to ``count`` more candidates, whose bound has become their score."""
+    scored = settled.withColumns({"a": F.element_at("counts", -1), "score": F.col("bound")})
+    contenders = best.drop("rank").union(scored.select(*best.drop("rank").columns))
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    ranked = first_per_group(contenders, "lang", order, top, top + count)
+    return materialize(ranked.withColumn("rank", F.col("rank").cast("long")).select(*best.columns))
 
 
 def _promising(frontier: DataFrame, best: DataFrame, top: int) -> DataFrame:
-    """The phrases whose bound reaches the last score of their language's list, if that is full."""
+    """The entries whose bound reaches the last score of their language's list, if that is full."""
     last = best.where(F.col("rank") == top).select("lang", F.col("score").alias("cutoff"))
     marked = frontier.join(broadcast_if_small(last), "lang", "left")
     return marked.where("cutoff IS NULL OR bound >= cutoff").drop("cutoff")

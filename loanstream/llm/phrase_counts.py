@@ -8,6 +8,7 @@ broadcast and no text is shuffled. The filter decides by a phrase's words alone.
 lets through by mistake is therefore counted in full, like any other, and costs only time.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
@@ -23,12 +24,13 @@ from loanstream.llm.workers import map_batches, slices
 
 PIECE_BREAKS = b".,;:!?\n\x0b\x0c\r"
 FILTER_CELLS = 1 << 21
+KEYS_PER_TASK = 1 << 20
 
 _SPACE, _BREAK = b" \n"
 _PLAIN = bytes.maketrans(PIECE_BREAKS + b"\t", b"\n" * len(PIECE_BREAKS) + b" ").lower()
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
-_KEY_BITS = 40
+_KEY_BITS, _SIZE_BITS = 40, 5
 _BIT_SHIFTS = (22, 28, 34)
 _KEY_SCHEMA = "key long, size int"
 _NO_NEIGHBOUR = 0
@@ -61,13 +63,18 @@ class PhraseFilter:
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
         """The indexes of the keys that may be in the filter."""
-        cells = self.cells[keys & (len(self.cells) - 1)]
+        cells = self.cells.take(keys & (len(self.cells) - 1))
         first, *others = _BIT_SHIFTS
-        found = np.flatnonzero(cells >> (keys >> first & 63) & 1)
+        found = np.flatnonzero((cells >> (keys >> first & 63) & 1).astype(bool))
         for shift in others:
             found = found[cells[found] >> (keys[found] >> shift & 63) & 1 > 0]
         return found
 
+    def mistakes_per_word(self) -> float:
+        """How many phrases the filter may be expected to let through by mistake at each word."""
+        filled = np.bitwise_count(self.cells.view(np.uint64)) / 64
+        return len(self.sizes) * float(np.mean(filled ** len(_BIT_SHIFTS)))
+
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """The ``count`` of each one-word ``phrase`` in rows of ``lang`` and ``text``, none null."""
@@ -86,26 +93,46 @@ def phrase_keys(phrases: DataFrame) -> DataFrame:
     def keys(words: "_Words") -> Iterator[pa.Table]:
         firsts = np.flatnonzero(words.opens)
         for size in np.unique(words.room[firsts]).tolist():
-            yield _sized(words.keys(firsts[words.room[firsts] == size], size), size)
+            found = words.keys(size)[firsts[words.room[firsts] == size]]
+            yield pa.table({"key": found, "size": np.full(len(found), size, np.int32)})
 
     return _scan(phrases.select("lang", F.col("phrase").alias("text")), keys, _KEY_SCHEMA)
 
 
-def frequent_extensions(texts: DataFrame, prefixes: PhraseFilter, min_count: int) -> DataFrame:
+def frequent_extensions(
+    texts: DataFrame, prefixes: PhraseFilter, occurrences: float, min_count: int
+) -> DataFrame:
     """The `phrase_keys` of the prefixes' extensions by one word that may occur ``min_count`` times.
 
-    Only keys are shuffled. Phrases that share a key add up, so none that is frequent is missed.
+    Only keys are shuffled, in sorted runs, to as many tasks as their expected ``occurrences`` need.
+    Phrases that share a key add up, so none that is frequent is missed.
     """
-
-    def count(words: "_Words") -> Iterator[pa.Table]:
-        for size in prefixes.sizes:
-            longer = words.keys(words.find(prefixes, size, size + 1), size + 1)
-            keys, counts = np.unique(longer, return_counts=True)
-            yield _sized(keys, size + 1).append_column("count", pa.array(counts))
-
-    partial_counts = _scan(texts, count, f"{_KEY_SCHEMA}, count long")
-    totals = partial_counts.groupBy("key", "size").agg(F.sum("count").alias("count"))
-    return totals.where(F.col("count") >= min_count).drop("count")
+    tasks, most_held = math.ceil(occurrences / KEYS_PER_TASK), KEYS_PER_TASK // 2
+    share = (1 << _KEY_BITS + _SIZE_BITS) // tasks + 1
+
+    def runs(words: "_Words") -> Iterator[pa.Table]:
+        sized = [
+            words.keys(size + 1)[words.find(prefixes, size, size + 1)] << _SIZE_BITS | size + 1
+            for size in prefixes.sizes
+        ]
+        keys, counts = np.unique(np.concatenate(sized), return_counts=True)
+        cuts = np.flatnonzero(np.diff(keys // share, prepend=-1, append=tasks)).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(cuts, values) for values in (keys, counts.astype("i4")))
+        yield pa.table([keys[cuts[:-1]] // share, *lists], ["task", "keys", "counts"])
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.empty((2, 0), np.int64)]
+        for batch in batches:
+            held.append(np.stack([batch[name].flatten() for name in ("keys", "counts")]))
+            if sum(run.shape[1] for run in held[1:]) > most_held:
+                held = [_added_up(held)]
+        keys, counts = _added_up(held)
+        keys, sizes = np.divmod(keys[counts >= min_count], 1 << _SIZE_BITS)
+        yield pa.record_batch({"key": keys, "size": sizes.astype(np.int32)})
+
+    partial_counts = _scan(texts, runs, "task long, keys array<long>, counts array<int>")
+    dealt = partial_counts.repartitionById(tasks, F.col("task").cast("int"))
+    return map_batches(dealt, frequent, _KEY_SCHEMA)
 
 
 def phrase_counts(texts: DataFrame, phrases: PhraseFilter, prefixes: PhraseFilter) -> DataFrame:
@@ -147,13 +174,15 @@ class _Words:
         data = np.frombuffer(content, np.uint8)
         breaks = data == _BREAK
         edges = np.flatnonzero(np.diff(breaks | (data == _SPACE))) + 1
-        begins = edges[::2]
+        begins, ends = edges[::2].copy(), edges[1::2].copy()
         # Words and the gaps between them alternate, in a view of the same bytes.
         buffers = [None, pa.py_buffer(np.append(edges, len(data))), pa.py_buffer(content)]
         self._strings = pa.Array.from_buffers(pa.large_string(), len(edges), buffers)
-        self.hashes = self._word_hashes(content, begins, edges[1::2] - begins)
+        self.hashes = self._word_hashes(content, begins, ends - begins)
 
-        opens = np.zeros(len(begins) + 1, bool)
+        # Most breaks touch the word before them. Only the others have to be searched for.
+        opens = np.append(True, breaks.take(ends))
+        breaks[ends] = False
         opens[np.searchsorted(begins, np.flatnonzero(breaks))] = True
         pieces, self.opens = np.flatnonzero(opens), opens[:-1]
         self.room = np.repeat(pieces[1:], np.diff(pieces)) - np.arange(len(begins))
@@ -163,21 +192,21 @@ class _Words:
         counts = np.diff(np.searchsorted(begins, text_ends), prepend=0)
         self._languages = languages.dictionary
         self._language_codes = np.repeat(languages.indices.to_numpy(), counts)
-        self._rolling = [hash_strings(self._languages)[self._language_codes]]
+        self._rolling = [np.repeat(hash_strings(self._languages)[languages.indices], counts)]
 
-    def keys(self, starts: np.ndarray, size: int) -> np.ndarray:
-        """The keys of the phrases of ``size`` words at those starts."""
+    def keys(self, size: int) -> np.ndarray:
+        """The key of the ``size`` words from each word on, even if they run past its piece."""
         while len(self._rolling) <= size:
             added = self.hashes[len(self._rolling) - 1 :]
             self._rolling.append((self._rolling[-1][: len(added)] + added) * _MULTIPLIER)
-        return (self._rolling[size][starts] >> np.uint64(64 - _KEY_BITS)).view(np.int64)
+        return (self._rolling[size] >> np.uint64(64 - _KEY_BITS)).view(np.int64)
 
     def find(self, wanted: PhraseFilter, size: int, room: int) -> np.ndarray:
         """Where the wanted phrases of ``size`` words start, with ``room`` words or more left."""
         if size not in wanted.sizes:
             return np.empty(0, np.int64)
-        starts = np.flatnonzero(self.room >= room)
-        return starts[wanted.holds(self.keys(starts, size))]
+        starts = wanted.holds(self.keys(size))
+        return starts[self.room[starts] >= room]
 
     def spell(self, starts: np.ndarray, size: int) -> pa.Table:
         """The ``lang`` and ``phrase`` at each start."""
@@ -196,7 +225,7 @@ class _Words:
     def _word_hashes(self, content: bytes, begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Most words fit in two machine words, which are mixed without a call for each."""
         octets = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
-        hashes = scramble(octets[begins] & _LOW_BYTES[np.minimum(lengths, 8)])
+        hashes = scramble(octets[begins] & _LOW_BYTES.take(lengths, mode="clip"))
         hashes += lengths.view(np.uint64)
         hashes *= _MULTIPLIER
         longer = np.flatnonzero(lengths > 8)
@@ -215,8 +244,12 @@ def _scan(texts: DataFrame, work: Callable[[_Words], Iterator[pa.Table]], schema
     return map_batches(texts.select("lang", "text"), by_slice, schema)
 
 
-def _sized(keys: np.ndarray, size: int) -> pa.Table:
-    return pa.table({"key": keys, "size": np.full(len(keys), size, np.int32)})
+def _added_up(runs: list[np.ndarray]) -> np.ndarray:
+    """Merge arrays of keys over their counts into one in which no key repeats."""
+    keys, counts = np.hstack(runs)
+    order = np.argsort(keys)
+    firsts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return np.stack([keys[order[firsts]], np.add.reduceat(counts[order], firsts)])
 
 
 def _grouped(listed: pa.Table, measures: list[tuple[str, str]]) -> pa.Table:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from loanstream.llm import collocations, queries
+from loanstream.llm import collocations, phrase_counts, queries
 from loanstream.llm.collocations import Search, association, mine_collocations
 from tests.builders import tuples
 from tests.llm.corpus import documents, odd_rows, table, with_clashes
@@ -63,12 +63,13 @@ def mined(spark, rows, search):
     "search",
     [
         Search(top=10_000, min_count=4),
-        Search(top=6, min_count=3, widening=2, light_share=0),
+        Search(top=6, min_count=3, widening=3, light_share=0),
         Search(top=30, min_count=5, max_words=3, light_share=2, filter_cells=1),
     ],
     ids=["every phrase", "narrow waves", "full filters"],
 )
-def test_the_lists_match_scoring_every_phrase(spark, search):
+def test_the_lists_match_scoring_every_phrase(spark, monkeypatch, search):
+    monkeypatch.setattr(phrase_counts, "KEYS_PER_TASK", 3000)
     rows = [(chatter(seed), ["en", "en", "de", None, "und"][seed % 5]) for seed in range(40)]
     expected = collocations_by_hand(rows, search)
     assert len(expected) >= 18
