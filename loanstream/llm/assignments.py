@@ -39,7 +39,8 @@ _REFERENCE = re.compile(r"\$?([A-Za-z_][\w.]*+)(?![\w(\[])", re.ASCII)
 _BARE = re.compile(r"""(?:\$\{[\w.]++\}|[^\s,;&"'`<>()\[\]{}])++(?![(\[])""", re.ASCII)
 _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Z_][A-Z0-9_]*+)\b", re.ASCII)
 _OPENING = re.compile(r"[ \t]*+(?:(\()\s*+|\\\n[ \t]*+)?")
-_JOINER = re.compile(r"\s*+(?:\+|\|\||\?\?|or\b|\.(?=\s))\s*+|[ \t]*+\\\n[ \t]*+")
+# An operator on the next line goes on with the value only if it is indented, unlike a diff's plus.
+_JOINER = re.compile(r"[ \t]*+(?:(?:\r?\n[ \t]++)?(?:\+|\|\||\?\?|or\b|\.(?=\s))|\\\n)\s*+")
 _SPACES, _WHITE_SPACE = re.compile(r"[ \t]*+"), re.compile(r"\s*+")
 
 

@@ -32,6 +32,7 @@ DIRECT = {
     "yaml": f"database:\n  password: {SECRET}  # rotate\n",
     "properties": f"spring.datasource.password={SECRET}",
     "shell": f"export MASTER_KEY={SECRET}",
+    "diff": f"+pwd={SECRET}\n+user=ann\n",
     "flag": f"run --db-pass={SECRET} --verbose",
     "dockerfile": f"FROM base\nENV APP_SECRET {SECRET}\n",
     "xml": f"<server><password>{SECRET}</password></server>",
@@ -108,6 +109,11 @@ def test_constants_are_followed_through_names_sums_and_interpolation():
     assert literals(split) == [("literal", part, "secret") for part in ("Zq7!m", "adeUp")]
 
 
+def test_a_value_goes_on_over_an_indented_line_but_not_over_a_line_of_a_diff():
+    assert len(literals('pwd = "Zq7!m"\n    + "adeUp"')) == 2
+    assert literals("+pwd=Zq7madeUp41\n+user=ann") == [("literal", "Zq7madeUp41", "pwd")]
+
+
 def test_only_the_latest_assignment_reaches_a_use():
     assert literals(f'x = "old-{SECRET}"\nx = "{SECRET}"\ntoken = x\nx = "later-{SECRET}"') == [
         ("propagated", SECRET, "token")
