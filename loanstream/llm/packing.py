@@ -15,7 +15,6 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -32,6 +31,7 @@ from loanstream.llm.workers import (
     unused_name,
     valid_text,
 )
+from loanstream.operators.columns import computed_once
 
 SHARD_BYTES = 16 << 20
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary, row_no long"
@@ -79,11 +79,11 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _cut(encoder, capacity.longest_piece, batches)
-        first_sequence = TaskContext.get().partitionId() << _SEQUENCE_BITS
+        pieces, next_sequence = _cut(encoder, capacity.longest_piece, batches), None
         for shard in _stretches(pieces, shard_bytes):
-            placed = _placed(shard, capacity, first_sequence)
-            first_sequence = pc.max(placed["sequence_id"]).as_py() + 1
+            # The first rows of two partitions are numbered billions apart.
+            placed = _placed(shard, capacity, next_sequence or shard["row_no"][0].as_py())
+            next_sequence = pc.max(placed["sequence_id"]).as_py() + 1
             yield from placed.to_batches()
 
     return map_batches(_numbered(docs), pack, f"{PIECE_SCHEMA}, sequence_id long, offset long")
@@ -173,8 +173,9 @@ def best_fit(
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    row_no = F.monotonically_increasing_id().alias("row_no")
-    return docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"), row_no)
+    # The generator keeps Spark from numbering a local table on the driver, as one partition.
+    texts = computed_once(docs.select(F.col("doc_id").cast("long"), "text"), text=valid_text())
+    return texts.withColumn("row_no", F.monotonically_increasing_id())
 
 
 def _stretches(pieces: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.Table]:

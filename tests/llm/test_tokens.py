@@ -60,7 +60,7 @@ def test_packing_places_every_token_once_without_gaps(spark):
     assert Counter(tuples(placed, "doc_id", "piece", "start", "token_ids")) == expected
 
     filled = defaultdict(bytes)
-    for sequence, offset, ids in tuples(placed, "sequence_id", "offset", "token_ids"):
+    for sequence, offset, ids in tuples(placed.coalesce(1), "sequence_id", "offset", "token_ids"):
         assert 4 * offset == len(filled[sequence])
         filled[sequence] += ids
     assert max(map(len, filled.values())) == 4 * 2048
