@@ -29,7 +29,7 @@ from loanstream.sources.archive import (
     is_batch_part,
     load_totals,
 )
-from loanstream.sources.inventory import TRIGGER_PREFIX, Manifest, stored_parts
+from loanstream.sources.inventory import TRIGGER_PREFIX, Manifest, part_of, stored_parts
 
 PREVIEW_ROWS = 20
 PREVIEW_WIDTH = 20
@@ -153,17 +153,13 @@ def validate(spark: SparkSession, archive_path: str, output: str) -> DataFrame:
 
 
 def _written_before(archive: Archive, parts: set[str], day: date) -> set[str]:
-    """The files and load folders among the parts that hold loans, and none from that day on.
-
-    Other folders can gain files, which a manifest that named the folder would hide.
-    """
+    """Those of the parts that hold loans, and none from that day on."""
     files = archive.read(["path", "written_at"], parts).groupBy("path")
     last_days = dict(files.agg(F.max(utc_date("written_at"))).collect())
     closed, still_open = set(), set()
     for path, last_day in zip(archive.root.relative(last_days), last_days.values(), strict=True):
-        part = path.rpartition("/")[0] if "/load=" in path else path
-        (closed if last_day and last_day < day else still_open).add(part)
-    return (closed - still_open) & parts
+        (closed if last_day and last_day < day else still_open).add(part_of(path))
+    return closed - still_open
 
 
 def _add_version(source: DataFrame, target: Archive, manifest: Manifest) -> DataFrame:

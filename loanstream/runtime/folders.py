@@ -3,7 +3,7 @@
 import copy
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from contextlib import closing
 from urllib.parse import unquote, urlsplit
 
@@ -14,6 +14,7 @@ from loanstream.runtime.local_rows import empty_table
 from loanstream.runtime.settings import listing_settings, session_settings
 
 _IGNORE_SINK_LOG = "spark.sql.streaming.fileStreamSink.ignoreMetadata"
+_HIDDEN = re.compile("(^|/)[_.]")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{},]")
 
 
@@ -76,17 +77,21 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names of the entries that match a glob pattern."""
-        return self._tails(self._matches(pattern), 1)
-
-    def entries(self, names: Iterable[str], pattern: str) -> list[str]:
-        """What matches a glob pattern in the named subfolders, as paths relative to this folder."""
-        globs = [f"{_escaped(name)}/{pattern}" for name in names]
-        # One call takes them all, but for those with escapes, which do not survive in braces.
-        calls = [glob for glob in globs if "\\" in glob]
-        if plain := ",".join(glob for glob in globs if "\\" not in glob):
-            calls.append(f"{{{plain}}}")
-        depth = pattern.count("/") + 2
-        return [path for call in calls for path in self._tails(self._matches(call), depth)]
+        if not len(statuses := self._matches(pattern)):
+            return []
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        return [path.rpartition("/")[2] for path in self._fetched(paths)]
+
+    def files(self, entries: Collection[str]) -> list[str]:
+        """The visible files at or under some entries, as paths relative to the folder.
+
+        Spark lists many folders in parallel, and passes over files that are still being copied.
+        """
+        if not entries:
+            return []
+        reader = self.spark.read.schema("unread string").option("recursiveFileLookup", True)
+        listed = self._fetched(self.load_entries(entries, reader)._jdf.inputFiles())
+        return [path for path in self.relative(listed) if not _HIDDEN.search(path)]
 
     def numbers(self, prefix: str) -> list[int]:
         """The numbers n of the entries named ``<prefix><n>``, in ascending order."""
@@ -167,14 +172,10 @@ class Folder:
     def _matches(self, pattern: str):
         return self._file_system.globStatus((self / pattern)._location) or []
 
-    def _tails(self, statuses, depth: int) -> list[str]:
-        """The last ``depth`` parts of each path. They are fetched from the JVM in one call."""
-        if not len(statuses):
-            return []
-        jvm = self.spark._jvm
-        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
-        joined = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
-        return ["/".join(path.split("/")[-depth:]) for path in joined.split("\0")]
+    def _fetched(self, array) -> list[str]:
+        """A Java array as text, in one call to the JVM instead of one for each element."""
+        joined = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\0")
+        return joined.split("\0") if joined else []
 
 
 def file_stream_reader(spark: SparkSession) -> DataStreamReader:

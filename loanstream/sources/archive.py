@@ -222,7 +222,8 @@ class Archive:
     def _compacted_since(self, trigger_id: int) -> set[str]:
         """The compacted days that may hold loans of that trigger or a later one."""
         lasts = self.manifest().versions.items()
-        return stored_parts(self.root, (v for v, n in lasts if n is None or n >= trigger_id))
+        versions = {name for name, last in lasts if last is None or last >= trigger_id}
+        return stored_parts(self.root, versions) if versions else set()
 
 
 def load_part(batch_id: int, load: str) -> str:

@@ -1,18 +1,18 @@
 """Which files make up the archive at a given moment.
 
-The archive is a set of *parts*: the entries of its folders, such as ``batch_id=7/load=trigger-3``,
-``batch_2/part-0.parquet`` or ``version=4/write_date=2024-03-01``, and the files in its root. A part
-counts by lying there, unless the newest published compaction has replaced it.
+The archive is a set of *parts*. The folder of a load, ``batch_id=7/load=trigger-3``, and that of a
+compacted day, ``version=4/write_date=2024-03-01``, are written whole and are one part each. Any
+other file is a part by itself. A part counts by lying there, unless a compaction has replaced it.
 """
 
 import json
 import re
 import time
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import islice
+from itertools import groupby, islice
 from typing import NamedTuple
 
 from loanstream.runtime.folders import Folder
@@ -24,9 +24,9 @@ NOTICE_SECONDS = 86_400
 SWEPT_FOLDERS = 256
 
 _VISIBLE = "[!_.]*"
-_BEING_COPIED = "._COPYING_"
 _MANIFEST = "_manifest.json"
 _BATCH_FOLDER = re.compile(rf"{BATCH_PREFIX}(-?\d+)")
+_PART_FOLDER = re.compile(rf"({BATCH_PREFIX}[^/]+/load=|{VERSION_PREFIX}[^/]+/)[^/]+(?=/)")
 _NOTICE = re.compile(r"(begun|done)_(\d+)_(-?\d+)_(-?\d+)_(.+)")
 
 
@@ -156,7 +156,8 @@ class Inventory:
         newest = self._versions.newest() if any(map(_is_version, names)) else None
         if (name := newest and newest.name) != self._newest:
             manifest = Manifest.of(newest)
-            self._folders |= self._list(manifest.versions.keys() - self._manifest.versions.keys())
+            published = manifest.versions.keys() - self._manifest.versions.keys()
+            self._folders |= self._list(published.intersection(self._root.names(_VISIBLE)))
             self._newest, self._manifest = name, manifest
         stored = dict(entry for folder in self._folders.values() for entry in folder.items())
         return Listing(stored, self._manifest)
@@ -175,15 +176,10 @@ class Inventory:
     def _list(self, names: set[str]) -> dict[str, dict[str, frozenset[str]]]:
         """Each folder's parts with their files. A file that is still empty does not count yet."""
         known = set().union(*(f for name in names for f in self._folders.get(name, {}).values()))
-        inside = {part: [] for part in stored_parts(self._root, names)}
-        for path in self._root.entries(names, f"{_VISIBLE}/{_VISIBLE}"):
-            inside.setdefault(path.rpartition("/")[0], []).append(path)
         listed = {name: {} for name in names}
-        for part, paths in inside.items():
-            if not paths and (part in known or (self._root / part).is_file()):
-                paths = [part]
-            if files := frozenset(path for path in paths if path in known or self._is_filled(path)):
-                listed[folder_of(part)][part] = files
+        filled = (f for f in self._root.files(names) if f in known or self._is_filled(f))
+        for part, files in groupby(sorted(filled, key=part_of), part_of):
+            listed[folder_of(part)][part] = frozenset(files)
         return listed
 
     def _is_filled(self, path: str) -> bool:
@@ -191,13 +187,16 @@ class Inventory:
         return committed_whole or (self._root / path).size() > 0
 
 
-def stored_parts(root: Folder, names: Iterable[str] | None = None) -> set[str]:
-    """The parts under the root or under its entries ``names``, whether they count or not."""
-    names = root.names(_VISIBLE) if names is None else list(names)
-    parts = set(root.entries(names, _VISIBLE))
-    childless = set(names).difference(map(folder_of, parts))
-    parts.update(name for name in childless if (root / name).is_file())
-    return {part for part in parts if not part.endswith(_BEING_COPIED)}
+def stored_parts(root: Folder, among: Collection[str] | None = None) -> set[str]:
+    """The parts under the root, or in those of its entries, whether they count or not."""
+    names = [name for name in root.names(_VISIBLE) if among is None or name in among]
+    return set(map(part_of, root.files(names)))
+
+
+def part_of(file: str) -> str:
+    """The part that a file belongs to, both relative to the root."""
+    folder = _PART_FOLDER.match(file)
+    return folder[0] if folder else file
 
 
 def folder_of(part: str) -> str:

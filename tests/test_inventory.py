@@ -39,14 +39,14 @@ def test_hidden_unfinished_and_replaced_parts_do_not_count(spark, root, put):
 def test_old_batch_folders_are_opened_only_on_notice_or_in_their_turn(root, put, monkeypatch):
     monkeypatch.setattr(inventory, "SWEPT_FOLDERS", 10)
     put(*(f"batch_id={n}/load=trigger-{n}/f" for n in range(100)))
-    watcher, opened, entries = Inventory(root), set(), Folder.entries
+    watcher, opened, files = Inventory(root), set(), Folder.files
     assert len(watcher.take().parts) == 100
 
-    def noted(folder, names, pattern):
+    def noted(folder, names):
         opened.update(names)
-        return entries(folder, names, pattern)
+        return files(folder, names)
 
-    monkeypatch.setattr(Folder, "entries", noted)
+    monkeypatch.setattr(Folder, "files", noted)
     with NoticeBoard(root).announce("backfill", 40, 42):
         watcher.take()
         put("batch_id=41/load=backfill/f", "batch_id=99/load=own/f", "batch_id=100/load=own/f")
