@@ -72,6 +72,14 @@ class LoanIngest(StreamJob):
     def has_output(self) -> bool:
         return super().has_output() or self.archive.has_load(TRIGGER_PREFIX)
 
+    def publish(self) -> None:
+        """Gather the report's old folders, so that a restart opens few. A failure is logged."""
+        try:
+            self.report.stats.consolidate()
+            self.report.additions.consolidate()
+        except Exception:
+            logger.exception("the report's history stays as it is for now")
+
     def subscribe(self, source: Source) -> DataFrame:
         self._first_trigger = True
         return super().subscribe(source)

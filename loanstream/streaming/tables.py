@@ -1,7 +1,9 @@
 """Parquet tables that a stream adds to, in folders named after the trigger that wrote them."""
 
+import math
 import uuid
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +15,10 @@ from loanstream.runtime.local_rows import empty_table
 Merge = Callable[[DataFrame], DataFrame]
 
 MERGED_TRIGGERS = 64
+CHUNK_TRIGGERS = 1024
 
 _PREFIX = "trigger_id="
+_CHUNKS, _CHUNK_PREFIX = "_chunks", "chunk="
 # How many triggers a merged folder stays, for readers that had already listed it.
 _GRACE_TRIGGERS = 90
 
@@ -46,10 +50,33 @@ class TriggerLog:
 
     def read(self, through: int | None = None) -> DataFrame:
         """The rows of all triggers, or of those up to one."""
-        if through is None:
-            return self.folder.read(self.schema)
-        numbered = self.folder.read(f"{self.schema}, trigger_id bigint", partitioned=True)
-        return numbered.where(F.col("trigger_id") <= through).drop("trigger_id")
+        last = math.inf if through is None else through
+        chunks = {n for n in self._chunks() if (n + 1) * CHUNK_TRIGGERS - 1 <= last}
+        triggers = (n for n in self.folder.numbers(_PREFIX) if n <= last)
+        loose = [f"{_PREFIX}{n}" for n in triggers if n // CHUNK_TRIGGERS not in chunks]
+        return self._scan([*loose, *(f"{_CHUNKS}/{_CHUNK_PREFIX}{n}" for n in chunks)])
+
+    def consolidate(self) -> None:
+        """Copy each finished run of `CHUNK_TRIGGERS` into one hidden file, which `read` prefers.
+
+        Meant for logs of a few rows a trigger, whose folders take longer to open than to read.
+        """
+        runs = groupby(self.folder.numbers(_PREFIX), lambda n: n // CHUNK_TRIGGERS)
+        finished, done = [(chunk, list(triggers)) for chunk, triggers in runs][:-1], self._chunks()
+        for chunk, triggers in finished:
+            if chunk not in done:
+                rows = self._scan([f"{_PREFIX}{n}" for n in triggers]).repartition(1)
+                (self.folder / f"{_CHUNKS}/{_CHUNK_PREFIX}{chunk}").replace(rows)
+
+    def _chunks(self) -> set[int]:
+        copies = self.folder / _CHUNKS
+        numbers = copies.numbers(_CHUNK_PREFIX)
+        return {n for n in numbers if (copies / f"{_CHUNK_PREFIX}{n}").is_complete()}
+
+    def _scan(self, entries: list[str]) -> DataFrame:
+        if not entries:
+            return empty_table(self.folder.spark, self.schema)
+        return self.folder.load_entries(entries, self.folder.spark.read.schema(self.schema))
 
 
 class MergedTable:

@@ -122,3 +122,15 @@ def test_a_log_replaces_the_rows_of_a_repeated_trigger(spark, tmp_path):
     for trigger_id, amount in [(0, 1), (1, 2), (1, 3)]:
         log.write(one_row(spark, 7, amount), trigger_id)
     assert tuples(log.read()) == [(7, 1), (7, 3)]
+
+
+def test_a_consolidated_log_gives_the_same_rows_from_fewer_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "CHUNK_TRIGGERS", 3)
+    log, triggers = TriggerLog(Folder(spark, str(tmp_path / "log")), SCHEMA), [0, 1, 2, 3, 5, 6]
+    for trigger_id in triggers:
+        log.write(one_row(spark, trigger_id, 1), trigger_id)
+        log.consolidate()
+    assert len(log.read().inputFiles()) == 3
+    for rows in (log.read(), spark.read.parquet(log.folder.path)):
+        assert tuples(rows, "key") == [(key,) for key in triggers]
+    assert tuples(log.read(through=3), "key") == [(0,), (1,), (2,), (3,)]
