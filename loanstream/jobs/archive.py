@@ -105,13 +105,13 @@ def compact_closed_days(
     get each row once before and after it, and an interrupted or repeated run changes nothing.
 
     What is added to a closed day later goes into the next run's version. Plain tables and loads
-    that are still being written are left alone, and nothing is removed: see `replaced_parts`.
+    that are not done are left alone, and nothing is removed: see `Archive.replaced_parts`.
     """
     archive = Archive(spark, archive_path)
     stored, earlier = stored_parts(archive.root.required()), archive.manifest()
-    pending = tuple(f"/load={n.load}" for n in archive.notices.read() if n.is_pending())
+    unfinished = tuple(f"/load={n.load}" for n in archive.notices.read() if not n.done)
     batches = filter(is_batch_part, stored - earlier.replaced)
-    loose = {part for part in batches if not part.endswith(pending)}
+    loose = {part for part in batches if not part.endswith(unfinished)}
     closed = _written_before(archive, loose, before or datetime.now(UTC).date())
     if not closed:
         return empty_table(spark, f"{_COMPACTED_SCHEMA}, file string")

@@ -7,13 +7,10 @@ from pyspark.sql import functions as F
 
 from loanstream.runtime.local_rows import empty_table, local_table
 from loanstream.runtime.scratch import materialize
-from loanstream.schema import LOAN_COLUMNS
-from loanstream.sources.archive import Archive
+from loanstream.sources.archive import NUMBERED_SCHEMA, SPELLINGS, Archive
 
 HEALTH_SCHEMA = "path string, stated_rows bigint, readable_rows bigint, damaged boolean"
 
-# Parquet columns are matched without regard to case, so this covers the camel-case names too.
-_SPELLINGS = sorted({*LOAN_COLUMNS, *(name.replace("_", "") for name in LOAN_COLUMNS)})
 _READ_FAILURE = "FAILED_READ_FILE"
 
 
@@ -31,7 +28,7 @@ def file_health(spark: SparkSession, archive_path: str) -> DataFrame:
     rows = _open(archive, parts, tolerant=True)
     by_file = rows.groupBy(F.col("_metadata.file_path").alias("path"))
     # A bare count is answered from the footers. The other one has to decode every value.
-    decoded = F.count_if(F.octet_length(F.concat_ws("", *_SPELLINGS)) >= 0).alias("readable_rows")
+    decoded = F.count_if(F.octet_length(F.concat_ws("", *SPELLINGS)) >= 0).alias("readable_rows")
     both = by_file.agg(F.count("*").alias("stated_rows")).join(by_file.agg(decoded), "path", "left")
     counted = materialize(both.fillna(0, ["readable_rows"]))
 
@@ -44,7 +41,7 @@ def file_health(spark: SparkSession, archive_path: str) -> DataFrame:
 
 
 def _open(archive: Archive, entries: Iterable[str], tolerant: bool) -> DataFrame:
-    reader = archive.spark.read.schema(", ".join(f"{name} string" for name in _SPELLINGS))
+    reader = archive.spark.read.schema(NUMBERED_SCHEMA)
     options = {"recursiveFileLookup": True, "ignoreCorruptFiles": tolerant}
     return archive.root.load_entries(entries, reader.options(**options))
 

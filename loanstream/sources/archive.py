@@ -5,8 +5,7 @@ stream, a backfill, a migration), so a writer that runs again replaces its own f
 
 Three other forms are read as well, beside those folders or alone: folders named ``batch_<n>`` that
 hold only the nine loan columns, the ``version=<n>`` folders of compactions, and a plain table with
-``batch_no`` and ``written_at`` columns. Files are read with their stored schema. The module
-`inventory` decides which of them count.
+``batch_no`` and ``written_at`` columns. The module `inventory` decides which files count.
 """
 
 import math
@@ -50,6 +49,10 @@ _ORIGIN_TYPES = {
     "file_id": "bigint",
 }
 _ORIGIN_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _ORIGIN_TYPES.items())
+_CAMEL_CASE = {name: re.sub("_(.)", lambda m: m[1].upper(), name) for name in LOAN_COLUMNS}
+# The files of numbered folders may differ from each other in how they spell the columns.
+SPELLINGS = tuple(dict.fromkeys([*_CAMEL_CASE, *_CAMEL_CASE.values()]))
+NUMBERED_SCHEMA = ", ".join([*(f"{name} string" for name in SPELLINGS), _ORIGIN_SCHEMA])
 _BATCH_SCHEMA = (
     f"batch_id bigint, load string, path string, position bigint, {LOAN_SCHEMA}, {_ORIGIN_SCHEMA}"
 )
@@ -70,9 +73,12 @@ class Archive:
 
         A load that is not the ingest's own gives notice first, so that a running ingest finds it
         at once even if the writer dies. Known ``batch_ids`` save a pass over the loans for that.
+        Raises `ValueError` for such a load once it is compacted, and so can no longer be replaced.
         """
         notice = nullcontext()
         if not load.startswith(TRIGGER_PREFIX):
+            if any(n.load == load for n in self.notices.read()) and self.has_compacted(load):
+                raise ValueError(f"the load {load!r} is compacted already; use another name")
             span = batch_ids or loans.agg(F.min("batch_id"), F.max("batch_id")).fillna(0).first()
             notice = self.notices.announce(load, min(span), max(span))
         origin = _origin_columns(loans, F.current_timestamp())
@@ -108,7 +114,11 @@ class Archive:
         return sorted(sizes)
 
     def add_missing(self, loans: DataFrame, label: str) -> None:
-        """Add the loans whose message is not archived yet. ``loans`` should be cached or stored."""
+        """Add the loans whose message is not archived yet. ``loans`` should be cached or stored.
+
+        One job at a time may use a ``label``, so this closes the notices of any that died.
+        """
+        self.notices.close(f"{label}-")
         load = f"{label}-{uuid.uuid4().hex}"
         if not self.has_loans():
             self.write_messages(loans, load)
@@ -127,6 +137,11 @@ class Archive:
         replaced = any(f"/load={prefix}" in part for part in self.manifest().replaced)
         return replaced or self.root.has(f"{_BATCH_FOLDERS}/load={prefix}*")
 
+    def has_compacted(self, load: str) -> bool:
+        """Whether a compaction has taken over loans of a load that is not the ingest's own."""
+        days = stored_parts(self.root, self.manifest().versions)
+        return bool(days) and not self.totals(days).where(F.col("load") == load).isEmpty()
+
     def has_loans(self) -> bool:
         """Whether anything was stored, in any layout."""
         return self.root.exists() and (
@@ -208,12 +223,13 @@ class Archive:
         """The ``batch_<n>`` folders, with n as ``batch_id`` and, if ``timed``, ``written_at``."""
         if not self.has_numbered_batches():
             return empty_table(self.spark, _BATCH_SCHEMA)
-        return _numbered(self.root.load_matching(_NUMBERED_FOLDERS, self.spark.read), timed)
+        reader = self.spark.read.schema(NUMBERED_SCHEMA)
+        return _numbered(self.root.load_matching(_NUMBERED_FOLDERS, reader), timed)
 
     def _open(self, layout: str, parts: list[str], timed: bool) -> DataFrame:
         reader = self.spark.read.option("ignoreCorruptFiles", False)
         if layout == "numbered":
-            return _numbered(self.root.load_entries(parts, reader), timed)
+            return _numbered(self.root.load_entries(parts, reader.schema(NUMBERED_SCHEMA)), timed)
         if layout != "compacted":
             reader = reader.option("basePath", self.root.path)
         batch_column = "batch_no" if layout in ("compacted", "plain") else "batch_id"
@@ -279,8 +295,8 @@ def _numbered(stored: DataFrame, timed: bool) -> DataFrame:
 
 def _loan_columns(stored: DataFrame) -> list[Column]:
     """The nine columns of a stored schema, which may spell ``funded_amt`` as ``fundedAmt``."""
-    names = {re.sub("(?<=[a-z])(?=[A-Z])", "_", name).lower(): name for name in stored.columns}
-    return [F.col(names.get(name, name)).alias(name) for name in LOAN_COLUMNS]
+    present = {name: {name, camel} & set(stored.columns) for name, camel in _CAMEL_CASE.items()}
+    return [F.coalesce(*sorted(spelt or [name])).alias(name) for name, spelt in present.items()]
 
 
 def _origin_columns(rows: DataFrame, default_time: Column) -> list[Column]:

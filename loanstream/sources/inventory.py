@@ -115,10 +115,16 @@ class NoticeBoard:
     @contextmanager
     def announce(self, load: str, first_batch: int, last_batch: int) -> Iterator[None]:
         """Post a notice before a block, and mark it done if the block succeeds."""
-        attempt = f"{time.time_ns()}_{first_batch}_{last_batch}_{load}"
-        self._folder.mark(f"begun_{attempt}")
+        notice = Notice(time.time_ns(), False, first_batch, last_batch, load)
+        self._post(notice)
         yield
-        self._folder.mark(f"done_{attempt}")
+        self._post(notice._replace(done=True))
+
+    def close(self, prefix: str) -> None:
+        """Mark done the loads with that prefix, whose writers are known to have stopped."""
+        for notice in self.read():
+            if notice.load.startswith(prefix) and not notice.done:
+                self._post(notice._replace(done=True))
 
     def read(self) -> set[Notice]:
         """The latest notice of each load."""
@@ -126,6 +132,11 @@ class NoticeBoard:
         notices = (Notice(int(n[2]), n[1] == "done", int(n[3]), int(n[4]), n[5]) for n in found)
         return set({notice.load: notice for notice in sorted(notices)}.values())
 
+    def _post(self, notice: Notice) -> None:
+        began_ns, done, first_batch, last_batch, load = notice
+        state = "done" if done else "begun"
+        self._folder.mark(f"{state}_{began_ns}_{first_batch}_{last_batch}_{load}")
+
 
 class Inventory:
     """The archive's contents, for a reader that asks again and again.

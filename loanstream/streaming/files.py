@@ -58,8 +58,11 @@ class FileIngest(StreamJob):
         return classified.select("batch_id", "file_id", "reason", rejected_text, *LOAN_COLUMNS)
 
     def process(self, rows: DataFrame, trigger_id: int) -> None:
+        load = f"{_LOAD_PREFIX}{trigger_id}"
         with cached(rows):
-            self.archive.write(drop_unparsed(rows), f"{_LOAD_PREFIX}{trigger_id}")
+            # Only a load that is done is compacted, so a repeated trigger has nothing to add to it.
+            if not (self.may_repeat and self.archive.has_compacted(load)):
+                self.archive.write(drop_unparsed(rows), load)
             self.rejects.write(only_rejected(rows), trigger_id)
             self.figures.add(line_totals(rows, ["file_id"], self.state), trigger_id)
 

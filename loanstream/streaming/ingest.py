@@ -19,7 +19,7 @@ from loanstream.runtime.scratch import cached
 from loanstream.schema import DEFAULT_STATE, LOAN_COLUMNS, MESSAGE_KEY, REJECT_SCHEMA
 from loanstream.sources.archive import Archive
 from loanstream.sources.inventory import TRIGGER_PREFIX
-from loanstream.streaming.job import Source, StreamJob
+from loanstream.streaming.job import StreamJob
 from loanstream.streaming.report import RunningReport
 from loanstream.streaming.tables import TriggerLog
 
@@ -67,7 +67,6 @@ class LoanIngest(StreamJob):
         self.archive = Archive(spark, archive or f"{self.output}/loans")
         self.rejects = TriggerLog(self.output / "rejects", REJECT_SCHEMA)
         self.report = RunningReport(self.output, self.archive, state)
-        self._first_trigger = True
 
     def has_output(self) -> bool:
         return super().has_output() or self.archive.has_load(TRIGGER_PREFIX)
@@ -80,10 +79,6 @@ class LoanIngest(StreamJob):
         except Exception:
             logger.exception("the report's history stays as it is for now")
 
-    def subscribe(self, source: Source) -> DataFrame:
-        self._first_trigger = True
-        return super().subscribe(source)
-
     def prepare(self, messages: DataFrame) -> DataFrame:
         batched = micro_batches(messages)
         classified = classify_lines(batched, "msg_value", line_format=self.line_format)
@@ -96,11 +91,10 @@ class LoanIngest(StreamJob):
         load = f"{TRIGGER_PREFIX}{trigger_id}"
         with cached(rows):
             loans = drop_unparsed(rows)
-            repeat = trigger_id if self._first_trigger else None
-            if self._first_trigger:
+            if self.may_repeat:
                 self.report.open(trigger_id)
+            repeat = trigger_id if self.may_repeat else None
             batch_ids = self.archive.write_messages(loans, load, repeat)
-            self._first_trigger = False
             self.rejects.write(only_rejected(rows), trigger_id)
             report = self.report.record(loans, batch_ids, trigger_id)
         if report is not None:

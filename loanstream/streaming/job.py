@@ -39,7 +39,8 @@ class StreamJob(ABC):
 
     Spark repeats a trigger that did not finish, with the same rows and the same id. `process`
     writes only to places named after that id, so the repeat replaces the first attempt and every
-    message counts exactly once. One job at a time may use an output folder.
+    message counts exactly once. Only the first trigger of a start ``may_repeat`` an earlier one.
+    One job at a time may use an output folder.
     """
 
     output_mode: ClassVar[str] = "append"
@@ -49,6 +50,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = Folder(spark, output)
         self.progress = self.output / "progress"
+        self.may_repeat = True
 
     @abstractmethod
     def prepare(self, messages: DataFrame) -> DataFrame:
@@ -112,8 +114,10 @@ class StreamJob(ABC):
     def _run_trigger(self, rows: DataFrame, trigger_id: int) -> None:
         with scratch_scope():
             self.process(rows, trigger_id)
+        self.may_repeat = False
 
     def _start(self, source: Source, **trigger) -> StreamingQuery:
+        self.may_repeat = True
         writer = (
             self.prepare(self.subscribe(source))
             .writeStream.outputMode(self.output_mode)

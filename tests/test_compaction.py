@@ -11,9 +11,11 @@ from loanstream.jobs import archive as archive_jobs
 from loanstream.jobs.archive import compact, compact_closed_days
 from loanstream.runtime.versions import Versions
 from loanstream.sources.archive import Archive
+from loanstream.sources.loan_files import LandingFolder
 from loanstream.sources.topics import FolderTopic
+from loanstream.streaming.files import FileIngest
 from loanstream.streaming.ingest import LoanIngest
-from tests.builders import archive_frame, archived, at, deliver, tuples
+from tests.builders import archive_frame, archived, at, deliver, loan_line, tuples
 from tests.crashing import crash_after_trigger
 from tests.live_ingest import FIGURES, backfill, copy_in, loan
 
@@ -150,3 +152,19 @@ def test_a_trigger_repeated_after_its_day_was_compacted_counts_once(spark, tmp_p
     report = LoanIngest(spark, str(output)).drain(topic)
     assert tuples(report, *FIGURES) == [(1, 1, 1, "$1.00"), (2, 1, 2, "$11.00")]
     assert tuples(job.archive.read(["msg_offset"])) == [(0,), (1,)]
+
+
+def test_a_compacted_load_is_neither_replaced_nor_stored_again(spark, tmp_path):
+    landing, output = LandingFolder(str(tmp_path / "landing")), str(tmp_path / "out")
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "loans.csv").write_text(loan_line())
+    job = FileIngest(spark, output)
+    crash_after_trigger(job, landing, 0)
+    for load in ("first", "second"):
+        store(job.archive, load, (0, 0))
+        compact_closed_days(spark, f"{output}/loans", AFTER_TODAY)
+        apply_retention(job.archive)
+    FileIngest(spark, output).drain(landing)
+    with pytest.raises(ValueError, match="compacted"):
+        store(job.archive, "first", (0, 0), (0, 0))
+    assert tuples(job.archive.read(["funded_amt"])) == [("9500",), ("first",), ("second",)]

@@ -121,6 +121,7 @@ def test_a_backfill_that_dies_after_its_write_is_counted_once(spark, live, monke
     assert live.arrive(loan(2, 20)) == (2, 1, 3, "$111.00")
     backfill(spark, live.job.archive, loan(1, 5), loan(3, 6))
     assert live.arrive(loan(4, 40)) == (3, 1, 5, "$11111.00")
+    assert [notice.done for notice in live.job.archive.notices.read()] == [True, True]
     live.job.verify()
 
 

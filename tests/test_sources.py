@@ -169,6 +169,13 @@ def test_both_archive_layouts_read_as_one_table(spark, tmp_path):
     assert tuples(archive.read()) == [(12, at(0), *loan), (12, at(0), *loan), (2**33, at(9), *loan)]
 
 
+def test_numbered_folders_may_spell_their_columns_differently(spark, tmp_path):
+    for number, name in enumerate(["fundedAmt", "funded_amt"]):
+        write_parquet(tmp_path / f"batch_{number}" / "a.parquet", [{name: name}], f"{name} string")
+    found = Archive(spark, str(tmp_path)).read(["batch_no", "funded_amt"])
+    assert tuples(found) == [(0, "fundedAmt"), (1, "funded_amt")]
+
+
 @pytest.mark.parametrize("name", ["", "absent"])
 def test_a_missing_archive_is_an_error(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError):
