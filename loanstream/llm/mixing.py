@@ -122,9 +122,10 @@ def mix_documents(docs: DataFrame, weight: Column, recipe: Recipe = Recipe()) ->
     def in_order(rows: DataFrame) -> DataFrame:
         named = rows.withColumn("fingerprint", _fingerprint()).withColumn("identity", _identity())
         distinct = named.dropDuplicates(["identity"]) if rows_repeat else named
-        # Places are spread evenly, so equal ranges need no sample of the texts.
+        # The places grow with the corpus but are narrow. Hashing them spares the texts a sort.
+        placed = distinct.join(places.hint("shuffle_hash"), "identity")
+        # They are also spread evenly, so equal ranges need no sample of the texts.
         stretch = F.floor(F.col("place") / _STRETCH_WORDS).cast("int")
-        placed = distinct.join(broadcast_if_small(places), "identity")
         dealt = placed.repartitionById(math.ceil(end / _STRETCH_WORDS), stretch)
         return dealt.sortWithinPartitions("place")
 
