@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from loanstream.llm.words import hash_strings, scramble
 from loanstream.llm.workers import map_batches, slices
 
+Tables = Iterator[pa.Table]
+
 PIECE_BREAKS = b".,;:!?\n\x0b\x0c\r"
 FILTER_CELLS = 1 << 21
 KEYS_PER_TASK = 1 << 20
@@ -32,6 +34,7 @@ _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _KEY_BITS, _SIZE_BITS = 40, 5
 _BIT_SHIFTS = (22, 28, 34)
+_HELD_ROWS = 400_000
 _KEY_SCHEMA = "key long, size int"
 _NO_NEIGHBOUR = 0
 _SIDES = ("before", "after")
@@ -79,18 +82,17 @@ class PhraseFilter:
 def word_counts(texts: DataFrame) -> DataFrame:
     """The ``count`` of each one-word ``phrase`` in rows of ``lang`` and ``text``, none null."""
 
-    def count(words: "_Words") -> Iterator[pa.Table]:
-        listed = words.spell(np.arange(len(words.hashes)), 1)
-        yield _grouped(listed, [])
+    def count(words: "_Words") -> Tables:
+        yield words.spell(np.arange(len(words.hashes)), 1)
 
-    partial_counts = _scan(texts, count, "lang string, phrase string, count long")
+    partial_counts = _scan(texts, count, "lang string, phrase string, count long", _combined)
     return partial_counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
 
 
 def phrase_keys(phrases: DataFrame) -> DataFrame:
     """The ``key`` and ``size`` under which a filter holds each ``phrase`` of a ``lang``."""
 
-    def keys(words: "_Words") -> Iterator[pa.Table]:
+    def keys(words: "_Words") -> Tables:
         firsts = np.flatnonzero(words.opens)
         for size in np.unique(words.room[firsts]).tolist():
             found = words.keys(size)[firsts[words.room[firsts] == size]]
@@ -110,7 +112,7 @@ def frequent_extensions(
     tasks, most_held = math.ceil(occurrences / KEYS_PER_TASK), KEYS_PER_TASK // 2
     share = (1 << _KEY_BITS + _SIZE_BITS) // tasks + 1
 
-    def runs(words: "_Words") -> Iterator[pa.Table]:
+    def runs(words: "_Words") -> Tables:
         sized = [
             words.keys(size + 1)[words.find(prefixes, size, size + 1)] << _SIZE_BITS | size + 1
             for size in prefixes.sizes
@@ -142,7 +144,7 @@ def phrase_counts(texts: DataFrame, phrases: PhraseFilter, prefixes: PhraseFilte
     Those neighbours are compared by their 64-bit hashes.
     """
 
-    def count(words: "_Words") -> Iterator[pa.Table]:
+    def count(words: "_Words") -> Tables:
         for size in phrases.sizes | {size + 1 for size in prefixes.sizes}:
             chosen = np.zeros(len(words.hashes), bool)
             chosen[words.find(phrases, size, size)] = True
@@ -150,14 +152,15 @@ def phrase_counts(texts: DataFrame, phrases: PhraseFilter, prefixes: PhraseFilte
             starts = np.flatnonzero(chosen)
             listed = words.spell(starts, size)
             for side, hashes in zip(_SIDES, words.neighbours(starts, size), strict=True):
-                listed = listed.append_column(side, pa.array(hashes))
-            yield _grouped(listed, [(side, edge) for side in _SIDES for edge in ("min", "max")])
+                for edge in ("min", "max"):
+                    listed = listed.append_column(f"{side}_{edge}", pa.array(hashes))
+            yield listed
 
     before, after = (
         (F.min(f"{side}_min") == F.max(f"{side}_max")) & (F.min(f"{side}_min") != _NO_NEIGHBOUR)
         for side in _SIDES
     )
-    grouped = _scan(texts, count, _COUNT_SCHEMA).groupBy("lang", "phrase")
+    grouped = _scan(texts, count, _COUNT_SCHEMA, _combined).groupBy("lang", "phrase")
     return grouped.agg(F.sum("count").alias("count"), (before | after).alias("enclosed"))
 
 
@@ -209,12 +212,13 @@ class _Words:
         return starts[self.room[starts] >= room]
 
     def spell(self, starts: np.ndarray, size: int) -> pa.Table:
-        """The ``lang`` and ``phrase`` at each start."""
+        """The ``lang`` and ``phrase`` at each start, with a ``count`` of 1."""
         parts = [self._strings.take(2 * (starts + offset)) for offset in range(size)]
         space = pa.scalar(" ", pa.large_string())
         lang = pa.DictionaryArray.from_arrays(self._language_codes[starts], self._languages)
         phrase = pc.binary_join_element_wise(*parts, space) if size > 1 else parts[0]
-        return pa.table({"lang": lang, "phrase": phrase.cast(pa.string())})
+        ones = np.ones(len(starts), np.int64)
+        return pa.table({"lang": lang, "phrase": phrase.cast(pa.string()), "count": ones})
 
     def neighbours(self, starts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of the words before and after each phrase within its piece."""
@@ -235,11 +239,18 @@ class _Words:
         return scramble(hashes)
 
 
-def _scan(texts: DataFrame, work: Callable[[_Words], Iterator[pa.Table]], schema: str) -> DataFrame:
+def _scan(
+    texts: DataFrame,
+    work: Callable[[_Words], Tables],
+    schema: str,
+    combine: Callable[[Tables], Tables] = iter,
+) -> DataFrame:
+    """Apply ``work`` to each slice of the texts, and ``combine`` to all that it gives in a task."""
+
     def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
-            for table in work(_Words(rows)):
-                yield from table.combine_chunks().to_batches()
+        sliced = (batch[part] for batch in batches for part in slices(batch["text"]))
+        for table in combine(table for rows in sliced for table in work(_Words(rows))):
+            yield from table.combine_chunks().to_batches()
 
     return map_batches(texts.select("lang", "text"), by_slice, schema)
 
@@ -252,9 +263,22 @@ def _added_up(runs: list[np.ndarray]) -> np.ndarray:
     return np.stack([keys[order[firsts]], np.add.reduceat(counts[order], firsts)])
 
 
-def _grouped(listed: pa.Table, measures: list[tuple[str, str]]) -> pa.Table:
-    """One row per phrase, with its ``count`` and the measures."""
-    grouped = listed.group_by(["lang", "phrase"], use_threads=False)
-    counted = grouped.aggregate([([], "count_all"), *measures])
-    named = counted.set_column(0, "lang", counted["lang"].cast(pa.string()))
-    return named.rename_columns({"count_all": "count"})
+def _combined(tables: Tables) -> Tables:
+    """Merge a task's counts as long as they fit, so that a common phrase leaves it only once."""
+    held = []
+    for table in tables:
+        held.append(_grouped(table))
+        if sum(map(len, held)) > _HELD_ROWS:
+            held = [_grouped(pa.concat_tables(held))]
+            if 2 * len(held[0]) > _HELD_ROWS:
+                yield held.pop()
+    if held:
+        yield _grouped(pa.concat_tables(held))
+
+
+def _grouped(listed: pa.Table) -> pa.Table:
+    """One row per ``lang`` and ``phrase``: the sum of ``count``, and the others' min or max."""
+    measures = [("count", "sum"), *((name, name[-3:]) for name in listed.column_names[3:])]
+    grouped = listed.group_by(["lang", "phrase"], use_threads=False).aggregate(measures)
+    plain = grouped.set_column(0, "lang", grouped["lang"].cast(pa.string()))
+    return plain.rename_columns(listed.column_names)
