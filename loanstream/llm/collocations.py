@@ -41,16 +41,13 @@ class Search:
     """Find the ``top`` phrases of 2 to ``max_words`` words that occur ``min_count`` times or more.
 
     The other fields affect only the cost. Each wave of a language is ``widening`` times the last,
-    starting from ``top``. One that covers over ``light_share`` of all words has its extensions
-    counted by key first, so that the rare ones are never spelt. A filter has at most
-    ``filter_cells`` cells of eight bytes.
+    starting from ``top``. A filter has at most ``filter_cells`` cells of eight bytes.
     """
 
     top: int = 2000
     min_count: int = 100
     max_words: int = 5
     widening: int = 8
-    light_share: float = 0.1
     filter_cells: int = FILTER_CELLS
 
     def __post_init__(self) -> None:
@@ -122,14 +119,20 @@ def _split_wave(frontier: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _count_around(texts: DataFrame, wave: DataFrame, word_count: int, search: Search) -> DataFrame:
-    """The `phrase_counts` of the wave's frequent extensions and missing suffixes."""
+    """The `phrase_counts` of the wave's frequent extensions and missing suffixes.
+
+    Prefixes that are too rare for two frequent extensions each, as the first waves of a large
+    corpus are, take one pass. Commoner ones have their extensions counted by key first, so that the
+    many rare ones are never spelt.
+    """
     growing, prefixes = wave.where("size(missing) = 0"), PhraseFilter()
-    if occurrences := growing.agg(F.sum(F.element_at("counts", -1))).first()[0] or 0:
+    count, occurrences = growing.agg(F.count("*"), F.sum(F.element_at("counts", -1))).first()
+    if count:
         prefixes = PhraseFilter.of(phrase_keys(growing), search.filter_cells)
-        occurrences += word_count * prefixes.mistakes_per_word()
     keys = phrase_keys(wave.select("lang", F.explode("missing").alias("phrase")))
-    if occurrences > search.light_share * word_count:
-        keys = keys.union(frequent_extensions(texts, prefixes, occurrences, search.min_count))
+    if count and occurrences >= 2 * search.min_count * count:
+        expected = occurrences + word_count * prefixes.mistakes_per_word()
+        keys = keys.union(frequent_extensions(texts, prefixes, expected, search.min_count))
         prefixes = PhraseFilter()
     counted = phrase_counts(texts, PhraseFilter.of(keys, search.filter_cells), prefixes)
     return counted.where(F.col("count") >= search.min_count)

@@ -63,8 +63,8 @@ def mined(spark, rows, search):
     "search",
     [
         Search(top=10_000, min_count=4),
-        Search(top=6, min_count=3, widening=3, light_share=0),
-        Search(top=30, min_count=5, max_words=3, light_share=2, filter_cells=1),
+        Search(top=6, min_count=3, widening=3),
+        Search(top=30, min_count=5, max_words=3, filter_cells=1),
     ],
     ids=["every phrase", "narrow waves", "full filters"],
 )
