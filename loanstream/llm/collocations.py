@@ -134,7 +134,7 @@ def _count_around(texts: DataFrame, wave: DataFrame, word_count: int, search: Se
         expected = occurrences + word_count * prefixes.mistakes_per_word()
         keys = keys.union(frequent_extensions(texts, prefixes, expected, search.min_count))
         prefixes = PhraseFilter()
-    counted = phrase_counts(texts, PhraseFilter.of(keys, search.filter_cells), prefixes)
+    counted = phrase_counts(texts, word_count, PhraseFilter.of(keys, search.filter_cells), prefixes)
     return counted.where(F.col("count") >= search.min_count)
 
 

@@ -35,6 +35,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _KEY_BITS, _SIZE_BITS = 40, 5
 _BIT_SHIFTS = (22, 28, 34)
 _HELD_ROWS = 400_000
+_WORDS_PER_ROW = 256
 _KEY_SCHEMA = "key long, size int"
 _NO_NEIGHBOUR = 0
 _SIDES = ("before", "after")
@@ -46,10 +47,14 @@ _COUNT_SCHEMA = (
 
 @dataclass(frozen=True)
 class PhraseFilter:
-    """A Bloom filter of phrases of the given ``sizes``. A key sets three bits of one cell."""
+    """A Bloom filter of about ``count`` phrases of some ``sizes``.
+
+    A key sets three bits of one cell.
+    """
 
     cells: np.ndarray = field(default_factory=lambda: np.zeros(1, np.int64))
     sizes: frozenset[int] = frozenset()
+    count: int = 0
 
     @classmethod
     def of(cls, keys: DataFrame, max_cells: int = FILTER_CELLS) -> "PhraseFilter":
@@ -62,7 +67,7 @@ class PhraseFilter:
         cells = np.zeros(min(1 << len(places).bit_length(), max_cells), np.int64)
         np.bitwise_or.at(cells, places % len(cells), masks)
         present = int(np.bitwise_or.reduce(sizes))
-        return cls(cells, frozenset(size for size in range(32) if present >> size & 1))
+        return cls(cells, frozenset(n for n in range(32) if present >> n & 1), len(places))
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
         """The indexes of the keys that may be in the filter."""
@@ -137,12 +142,22 @@ def frequent_extensions(
     return map_batches(dealt, frequent, _KEY_SCHEMA)
 
 
-def phrase_counts(texts: DataFrame, phrases: PhraseFilter, prefixes: PhraseFilter) -> DataFrame:
+def phrase_counts(
+    texts: DataFrame, word_count: int, phrases: PhraseFilter, prefixes: PhraseFilter
+) -> DataFrame:
     """The exact ``count`` of each of the phrases, and of the prefixes' extensions by one word.
 
     A phrase is ``enclosed`` if all its occurrences follow the same word, or all precede the same.
     Those neighbours are compared by their 64-bit hashes.
+
+    Every task gives a row for nearly every common phrase, and both grow with the corpus. So small
+    splits of its ``word_count`` words are joined until a task reads far more than it gives.
     """
+    merged = min(phrases.count + prefixes.count + 1, _HELD_ROWS // 2)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(word_count // (_WORDS_PER_ROW * merged), cores)
+    if tasks < texts.rdd.getNumPartitions():
+        texts = texts.coalesce(tasks)
 
     def count(words: "_Words") -> Tables:
         for size in phrases.sizes | {size + 1 for size in prefixes.sizes}:
