@@ -63,7 +63,7 @@ def mine_collocations(docs: DataFrame, search: Search = Search()) -> DataFrame:
 
     A null language is `UNDETERMINED`, and a null or empty text has no words. Texts of any length
     are read whole, and every row counts, also repeated ones. Other columns are ignored, and no
-    documents give no rows.
+    documents give no rows. ``docs`` is read once or twice a round, so it should be a stored table.
     """
     lang = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit(UNDETERMINED))
     texts = docs.select(lang.alias("lang"), valid_text().alias("text"))

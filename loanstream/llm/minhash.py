@@ -11,7 +11,8 @@
 
 With the default 32 trees, a pair at similarity 0.8 shares no region or agrees too little about once
 in a million, whatever the other documents are. Copies, near copies and pages of one template all
-cost in proportion to their number.
+cost in proportion to their number. Only a crowd whose texts each lack other parts of one original,
+and so just fail to link, is compared block by block.
 """
 
 import math
