@@ -5,8 +5,10 @@ the ways in which common syntaxes bind a name, and then reads the value as a cha
 quoted strings, bare values and references to other names.
 """
 
+import heapq
 import re
 from collections.abc import Iterator
+from operator import attrgetter
 from typing import NamedTuple
 
 _NAME = r"[A-Za-z_][\w.-]*+"
@@ -23,6 +25,7 @@ _HEAD = re.compile(
             r"\b(?:set|with)(?P<setter>[A-Z_]\w*+)\(",
             rf"""(?<![\w.-])-{{0,2}}(?P<plain>{_NAME})["']?(?:\[\d*+)?\]?"""
             rf"(?:[ \t]*+:?[ \t]*+{_TYPE}(?=[ \t]*+=))?[ \t]*+{_OPERATOR}",
+            rf"(?<![\w.-])--(?P<flag>{_NAME})[ \t]++(?!-)",
         ]
     ),
     re.ASCII | re.MULTILINE,
@@ -36,7 +39,13 @@ _STRING = re.compile(
     r"`([^`]*+)`)"
 )
 _REFERENCE = re.compile(r"\$?([A-Za-z_][\w.]*+)(?![\w(\[])", re.ASCII)
-_BARE = re.compile(r"""(?:\$\{[\w.]++\}|[^\s,;&"'`<>()\[\]{}])++(?![(\[])""", re.ASCII)
+_UNQUOTED = r"""(?:\$\{[\w.]++\}|[^\s,;&"'`<>()\[\]{}])++"""
+_BARE = re.compile(rf"{_UNQUOTED}(?![(\[])", re.ASCII)
+_CALLED = re.compile(rf"{_UNQUOTED}(?=[(\[])", re.ASCII)
+_BLOCK = re.compile(r"[ \t]++[|>][+-]?[ \t]*+\r?\n( ++)([^\r\n]*+(?:\r?\n\1[^\r\n]*+)*+)")
+_URL_PASSWORD = re.compile(r"""://[^\s:/@"']*+:([^\s/@"']++)@""")
+# What may stand between the two halves of an entry such as {"name": "A", "value": "b"}.
+_ENTRY_GAP = re.compile(r"""(?:</\w++>)?[\s,"']*+""")
 _INTERPOLATION = re.compile(r"\$?\{([A-Za-z_][\w.]*+)\}|\$([A-Z_][A-Z0-9_]*+)\b", re.ASCII)
 _OPENING = re.compile(r"[ \t]*+(?:(\()\s*+|\\\n[ \t]*+)?")
 # An operator on the next line goes on with the value only if it is indented, unlike a diff's plus.
@@ -56,22 +65,53 @@ class Term(NamedTuple):
 class Assignment(NamedTuple):
     """The name ``target`` gets the concatenation of ``terms``; none if the value is computed."""
 
+    start: int
     target: str
     terms: list[Term]
 
 
-def assignments(text: str, start: int = 0, end: int | None = None) -> Iterator[Assignment]:
-    """The assignments in the order of the text, also those inside comments and quoted values."""
-    end = len(text) if end is None else end
+def assignments(text: str) -> Iterator[Assignment]:
+    """The assignments in the order of the text, also those inside comments and quoted values.
+
+    The password of a URL is assigned to ``url password``. An entry with a ``name`` or ``key`` and
+    then a ``value``, as in manifests and XML settings, also assigns that value to that name.
+    """
+    in_urls = (
+        Assignment(found.start(), "url password", list(_interpolated(text, *found.span(1))))
+        for found in _URL_PASSWORD.finditer(text)
+    )
+    return heapq.merge(_bindings(text, 0, len(text)), in_urls, key=attrgetter("start"))
+
+
+def _bindings(text: str, start: int, end: int) -> Iterator[Assignment]:
+    """The assignments that open with a `_HEAD`.
+
+    The ends of the last call and block are kept, so that no head within one scans it again.
+    """
+    call_end, block_end, entry = start, start, None
     while head := _HEAD.search(text, start, end):
+        target, gap = head[head.lastgroup], (start, head.start())
+        terms, strings, start = [], [], head.end()
         if head.lastgroup == "element":
-            start = text.index("</", head.end())
-            terms, strings = list(_interpolated(text, head.end(), start)), []
-        else:
-            terms, strings, start = _value(text, head.end(), end)
-        yield Assignment(head[head.lastgroup], terms)
+            start = text.index("</", start)
+            terms += _interpolated(text, head.end(), start)
+        elif head.lastgroup == "flag":
+            # The argument is lexed again, since it may be an assignment itself.
+            terms, _, _ = _value(text, start, end)
+        elif start > block_end and (block := _BLOCK.match(text, start, end)):
+            terms, block_end = list(_interpolated(text, *block.span(2))), block.end()
+        elif start >= call_end:
+            if call := _CALLED.match(text, start, end):
+                call_end = call.end()
+            else:
+                terms, strings, start = _value(text, start, end)
+        yield Assignment(head.start(), target, terms)
+        if entry and target.lower() == "value" and _ENTRY_GAP.fullmatch(text, *gap):
+            yield Assignment(head.start(), entry, [Term(*head.span(), False, target)])
+        names_entry = target.lower() in ("name", "key") and len(terms) == 1
+        entry = text[terms[0].start : terms[0].end] if names_entry else None
         for body in strings:
-            yield from assignments(text, *body)
+            yield from _bindings(text, *body)
 
 
 def _value(text: str, start: int, end: int) -> tuple[list[Term], list[tuple[int, int]], int]:

@@ -60,7 +60,7 @@ _SURE_BITS = 32
 _DOUBT = 0.45
 _BASE = {kind: re.compile(pattern, re.ASCII) for kind, (pattern, _) in BASE_PATTERNS.items()}
 _ANY_BASE = "|".join(pattern for pattern, _ in BASE_PATTERNS.values())
-_ANY_SENSITIVE = f"(?i){'|'.join(SENSITIVE_WORDS)}"
+_ANY_SENSITIVE = f"(?i){'|'.join(SENSITIVE_WORDS)}|://[^/ ]*@"
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _WORDY = re.compile(r"[A-Za-z_.]+")
 _PLACEHOLDER = re.compile(PLACEHOLDER, re.IGNORECASE)
@@ -114,19 +114,9 @@ def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 def redact_secrets(docs: DataFrame, mask: str = MASK, min_score: float = MIN_SCORE) -> DataFrame:
     """Replace each run of overlapping `scan_secrets` spans by ``mask``. Other texts stay as is."""
 
-    def cut(done: Column, secret: Column) -> Column:
-        clear = F.substr(valid_text(), done["end"] + 1, secret["start"] - done["end"])
-        apart = (secret["start"] > done["end"]) | (done["end"] == 0)
-        text = F.when(apart, F.concat(done["text"], clear, F.lit(mask))).otherwise(done["text"])
-        return F.struct(text.alias("text"), F.greatest(done["end"], secret["end"]).alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(valid_text(), done["end"] + 1))
-
     def redact(texts: DataFrame) -> DataFrame:
-        nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-        masked = F.when(F.size("secrets") > 0, F.aggregate("secrets", nothing, cut, finish))
-        return scan_secrets(texts, min_score).withColumn("text", F.coalesce(masked, "text"))
+        masked = with_text_results(texts, partial(_redact, mask, min_score), "masked string")
+        return masked.withColumn("text", F.coalesce("masked", "text"))
 
     return transform_aside(docs, ["text"], redact)
 
@@ -175,7 +165,7 @@ def _folded_values(text: str, lexed: Iterator[Assignment]) -> list[_Value]:
     """Resolve each reference to the latest assignment of that name before it."""
     values: list[_Value] = []
     latest: dict[str, int] = {}
-    for target, terms in lexed:
+    for _, target, terms in lexed:
         uses = [latest[term.name] for term in terms if term.name in latest]
         spelt = {t: text[t.start : t.end] for t in terms if t.literal and t.name not in latest}
         real = {term: part for term, part in spelt.items() if not _PLACEHOLDER.search(part)}
@@ -190,18 +180,41 @@ def _folded_values(text: str, lexed: Iterator[Assignment]) -> list[_Value]:
     return values
 
 
-def _scan(min_score: float, texts: pa.Array) -> dict[str, pa.Array]:
-    """Python sees only the texts in which Arrow finds a base pattern or a sensitive word."""
+def _findings(texts: pa.Array, min_score: float) -> Iterator[tuple[int, str, list[Finding]]]:
+    """The row, text and ordered findings of each text that has any.
+
+    Python sees only the texts in which Arrow finds a base pattern, a sensitive word or a URL with a
+    password.
+    """
     has_base, has_name = (
         pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
         for pattern in (_ANY_BASE, _ANY_SENSITIVE)
     )
-    found, counts = [], np.zeros(len(texts), np.int64)
     for row in np.flatnonzero(has_base | has_name):
         text = texts[row].as_py()
         own = list(base_findings(text)) if has_base[row] else []
         own += literal_findings(text, min_score) if has_name[row] else []
-        found += sorted(own, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
+        if own:
+            yield row, text, sorted(own, key=lambda s: (s.start, KINDS.index(s.kind), s.end))
+
+
+def _scan(min_score: float, texts: pa.Array) -> dict[str, pa.Array]:
+    found, counts = [], np.zeros(len(texts), np.int64)
+    for row, _, own in _findings(texts, min_score):
+        found += own
         counts[row] = len(own)
     bounds = running_total(counts).astype(np.int32)
     return {"secrets": pa.ListArray.from_arrays(bounds, pa.array(found, _FINDING_TYPE))}
+
+
+def _redact(mask: str, min_score: float, texts: pa.Array) -> dict[str, pa.Array]:
+    """Each text with its secrets masked, or null if it has none."""
+    masked = [None] * len(texts)
+    for row, text, own in _findings(texts, min_score):
+        clear, end = [], 0
+        for secret in own:
+            if secret.start > end or not clear:
+                clear.append(text[end : secret.start])
+            end = max(end, secret.end)
+        masked[row] = mask.join([*clear, text[end:]])
+    return {"masked": pa.array(masked, pa.string())}

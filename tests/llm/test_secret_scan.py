@@ -34,12 +34,27 @@ DIRECT = {
     "shell": f"export MASTER_KEY={SECRET}",
     "diff": f"+pwd={SECRET}\n+user=ann\n",
     "flag": f"run --db-pass={SECRET} --verbose",
+    "flag and argument": f"run --verbose --password {SECRET} --user ann",
+    "assignment as argument": f"run --env DB_PASS={SECRET} image",
+    "yaml block": f"tls:\n  private_key: |-\n    {SECRET}\n  port: 443\n",
+    "settings in a yaml block": f"app.conf: |\n  user=ann\n  pwd={SECRET}\n",
+    "url": f"DATABASE=postgres://ann:{SECRET}@db:5432/loans",
     "dockerfile": f"FROM base\nENV APP_SECRET {SECRET}\n",
     "xml": f"<server><password>{SECRET}</password></server>",
     "connection string": f'target = "Server=db;Pwd={SECRET};Timeout=5"',
     "comment in prose": f"It's odd. # old_password = '{SECRET}' isn't used.",
 }
+ENTRIES = {
+    "yaml": f"env:\n  - name: DB_PWD\n    value: {SECRET}\n  - name: HOST\n    value: db-7.lan:81",
+    "json": f'{{"Name": "DB_PWD", "Value": "{SECRET}"}}',
+    "xml attributes": f'<add key="DB_PWD" value="{SECRET}"/>',
+    "xml elements": f"<property>\n <name>DB_PWD</name>\n <value>{SECRET}</value>\n</property>",
+}
 HARMLESS = [
+    "Give the --password argument or the --token option.",
+    "https://host:8443/inbox/ann@example.org",
+    "postgres://ann:${DB_PASSWORD}@db/loans",
+    f"- name: DB_PWD\n- value: {SECRET}",
     'password_file = "/run/keys/db_9f2.txt"',
     'password = os.environ["DB_PASSWORD"]',
     "password = read_password()",
@@ -95,6 +110,18 @@ def test_a_literal_is_found_in_every_syntax(syntax):
     assert [found[:2] for found in literals(DIRECT[syntax])] == [("literal", SECRET)]
 
 
+@pytest.mark.parametrize("syntax", ENTRIES)
+def test_the_value_of_an_entry_reaches_its_name(syntax):
+    assert literals(ENTRIES[syntax]) == [("propagated", SECRET, "DB_PWD")]
+
+
+def test_a_block_is_one_literal_and_a_constant_reaches_a_url():
+    body = "bWFkZSB1cCBmb3Ig\r\n  dGhlIHRlc3Q="
+    assert literals(f"secret: >\r\n  {body}\r\nuser: ann") == [("literal", body, "secret")]
+    text = f'p = "{SECRET}"\nconnect(f"amqp://ann:{{p}}@broker")\np = "later-{SECRET}"'
+    assert literals(text) == [("propagated", SECRET, "url password")]
+
+
 @pytest.mark.parametrize("text", HARMLESS)
 def test_descriptions_lookups_and_placeholders_are_left_alone(text):
     assert literals(text) == []
@@ -130,8 +157,10 @@ def test_only_the_latest_assignment_reaches_a_use():
         "token=(" * 50_000 + " " * 200_000,
         "<token>" * 50_000,
         'a = "Zq7!"\n' + "a = a + a\n" * 30_000 + "token = a",
+        "token " + "a=" * 30_000 + "(",
+        "".join(f"{' ' * depth}token: |\n" for depth in range(1500)),
     ],
-    ids=["chain", "escapes", "spaces", "brackets", "tags", "doublings"],
+    ids=["chain", "escapes", "spaces", "brackets", "tags", "doublings", "call", "blocks"],
 )
 def test_hostile_texts_take_linear_time(text):
     started = time.process_time()
@@ -174,3 +203,9 @@ def test_redaction_masks_overlapping_spans_once(spark):
         "# first",
         *texts[2:],
     ]
+
+
+def test_redaction_handles_a_long_list_of_digests_and_a_url_alone(spark):
+    texts = [f"é {HEX}\n" * 100_000, f"see ftp://ann:{SECRET}@host"]
+    redacted = tuples(redact_secrets(documents(spark, texts), "#"), "doc_id", "text")
+    assert redacted == [(0, "é #\n" * 100_000), (1, "see ftp://ann:#@host")]
