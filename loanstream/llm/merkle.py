@@ -10,16 +10,18 @@ That doubles the distance, so a tree of depth d needs about log2(d) joins. No ta
 than a run, or a bounded share of the nodes below one ancestor, and no Python runs in tasks.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanstream.llm.workers import quoted
 from loanstream.operators.scans import last_before, range_scan, sum_before
 from loanstream.runtime.scratch import broadcast_if_small, materialize
+from loanstream.runtime.versions import Versions
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 ARITY = 3
@@ -28,6 +30,7 @@ POINTERS_PER_KEY = 256
 # A source's tree is named by the source behind a mark, so that null sorts first and none clashes.
 _NULL_TREE, _SOURCE_MARK, _TOP_TREE = "", "+", "top"
 _PATH_TYPE = "array<struct<before: binary, after: binary>>"
+_ROOT_FILE = "root.json"
 
 
 @dataclass(frozen=True)
@@ -80,6 +83,30 @@ def build_manifest(
     return Manifest(apex[0] if apex else None, proofs)
 
 
+def save_manifest(manifest: Manifest, path: str) -> None:
+    """Publish the manifest as the next version under ``path``, to outlive this application.
+
+    Earlier versions stay, and after an interrupted save `load_manifest` gives the one before.
+    """
+    versions = Versions(manifest.proofs.sparkSession, path)
+    draft = versions.draft()
+    manifest.proofs.write.parquet(f"{draft}/proofs")
+    (draft / _ROOT_FILE).write_bytes(json.dumps({"root": manifest.root}).encode())
+    versions.publish(draft)
+
+
+def load_manifest(spark: SparkSession, path: str, trusted_root: str | None = None) -> Manifest:
+    """The newest manifest saved under ``path``. Raises `FileNotFoundError` if there is none.
+
+    Whoever can change a corpus may be able to change its manifest too. Given a ``trusted_root``
+    from elsewhere, rows are verified against that, and the stored proofs need not be trusted.
+    """
+    version = Versions(spark, path).current()
+    stored_root = json.loads((version / _ROOT_FILE).read_bytes())["root"]
+    root = stored_root if trusted_root is None else trusted_root
+    return Manifest(root, (version / "proofs").load(spark.read))
+
+
 def verify_documents(
     docs: DataFrame, manifest: Manifest, fields: Sequence[str] = FIELDS
 ) -> DataFrame:

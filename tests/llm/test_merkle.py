@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanstream.llm import merkle
 from loanstream.llm.merkle import build_manifest, path_digest, verify_documents
+from loanstream.runtime.scratch import scratch_scope
 from tests.builders import tuples
 from tests.llm.corpus import odd_rows, table, with_clashes
 
@@ -136,3 +137,19 @@ def test_no_rows_have_no_root(spark):
     assert tuples(checked, "verified") == [(False,)]
     with pytest.raises(ValueError):
         build_manifest(table(spark, [], SCHEMA), arity=1)
+
+
+def test_a_saved_manifest_verifies_later_and_a_forged_one_fails_the_trusted_root(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        merkle.load_manifest(spark, str(tmp_path))
+    docs, forged = (table(spark, [(1, "web", "en", 1, text)], SCHEMA) for text in "ab")
+    with scratch_scope():
+        merkle.save_manifest(build_manifest(docs), str(tmp_path))
+    (tmp_path / "version=2" / "proofs").mkdir(parents=True)
+    original = merkle.load_manifest(spark, str(tmp_path))
+    assert tuples(verify_documents(docs, original), "verified") == [(True,)]
+
+    merkle.save_manifest(build_manifest(forged), str(tmp_path))
+    assert merkle.load_manifest(spark, str(tmp_path)).root != original.root
+    pinned = merkle.load_manifest(spark, str(tmp_path), original.root)
+    assert tuples(verify_documents(forged, pinned), "verified") == [(False,)]
