@@ -1,7 +1,8 @@
 """Looking after the archive: preview, migrate, compact and validate it."""
 
+import logging
 import math
-from dataclasses import replace
+from collections.abc import Mapping
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,10 @@ from loanstream.errors import VerificationError
 from loanstream.functions.numbers import total
 from loanstream.functions.text import shorten
 from loanstream.functions.times import utc_date
+from loanstream.jobs.health import damaged_parts, is_read_failure
 from loanstream.operators.archive_checks import checksum, typed_loans
 from loanstream.operators.totals import state_funding
+from loanstream.runtime.folders import Stamp
 from loanstream.runtime.local_rows import empty_table, local_table
 from loanstream.runtime.versions import Versions
 from loanstream.schema import (
@@ -29,7 +32,15 @@ from loanstream.sources.archive import (
     is_batch_part,
     load_totals,
 )
-from loanstream.sources.inventory import TRIGGER_PREFIX, Manifest, part_of, stored_parts
+from loanstream.sources.inventory import (
+    TRIGGER_PREFIX,
+    Manifest,
+    part_of,
+    stamped_files,
+    stored_parts,
+)
+
+logger = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 20
 PREVIEW_WIDTH = 20
@@ -91,7 +102,7 @@ def compact(spark: SparkSession, archive_path: str, output: str) -> DataFrame:
         raise ValueError(f"{output} holds loans beside its versions, which would then count twice")
     if not in_place and target.manifest().replaced:
         raise ValueError(f"{output} holds compacted loans of its own, which would then be lost")
-    return _add_version(archive.read(_COMPACTED_FROM), target, Manifest())
+    return _add_version(archive.read(_COMPACTED_FROM), target, Manifest(), {})
 
 
 def compact_closed_days(
@@ -104,19 +115,24 @@ def compact_closed_days(
     other writers go on meanwhile. Publishing is one marker, after the check of `compact`: readers
     get each row once before and after it, and an interrupted or repeated run changes nothing.
 
-    What is added to a closed day later goes into the next run's version. Plain tables and loads
-    that are not done are left alone, and nothing is removed: see `Archive.replaced_parts`.
+    What is added to a closed day later goes into the next run's version. So does a part with a
+    damaged file, once that is mended; until then it is logged, and the rest of its day goes ahead.
+    Plain tables and loads that are not done are left alone, and nothing is removed: see
+    `Archive.replaced_parts`. Raises `VerificationError` if a part changes while it is copied.
     """
     archive = Archive(spark, archive_path)
     stored, earlier = stored_parts(archive.root.required()), archive.manifest()
     unfinished = tuple(f"/load={n.load}" for n in archive.notices.read() if not n.done)
     batches = filter(is_batch_part, stored - earlier.replaced)
     loose = {part for part in batches if not part.endswith(unfinished)}
-    closed = _written_before(archive, loose, before or datetime.now(UTC).date())
-    if not closed:
-        return empty_table(spark, f"{_COMPACTED_SCHEMA}, file string")
-    manifest = Manifest(earlier.versions, (earlier.replaced & stored) | closed)
-    return _add_version(archive.read(_COMPACTED_FROM, closed), archive, manifest)
+    manifest, day = earlier.without(earlier.replaced - stored), before or datetime.now(UTC).date()
+    try:
+        return _replace_closed(archive, loose, day, manifest)
+    except Exception as failure:
+        if not (is_read_failure(failure) and (damaged := damaged_parts(archive, loose))):
+            raise
+    logger.error("not compacted, for a damaged file: %s", ", ".join(sorted(damaged)))
+    return _replace_closed(archive, loose - damaged, day, manifest)
 
 
 def compaction_summary(compacted: DataFrame, state: str = DEFAULT_STATE) -> DataFrame:
@@ -152,6 +168,14 @@ def validate(spark: SparkSession, archive_path: str, output: str) -> DataFrame:
     return draft.read(checked.schema.toDDL()).drop("original")
 
 
+def _replace_closed(archive: Archive, parts: set[str], day: date, manifest: Manifest) -> DataFrame:
+    """Publish a version in place of those of the parts that were written before the day."""
+    if not (closed := _written_before(archive, parts, day)):
+        return empty_table(archive.spark, f"{_COMPACTED_SCHEMA}, file string")
+    files = stamped_files(archive.root, closed)
+    return _add_version(archive.read(_COMPACTED_FROM, closed), archive, manifest, files)
+
+
 def _written_before(archive: Archive, parts: set[str], day: date) -> set[str]:
     """Those of the parts that hold loans, and none from that day on."""
     files = archive.read(["path", "written_at"], parts).groupBy("path")
@@ -162,8 +186,13 @@ def _written_before(archive: Archive, parts: set[str], day: date) -> set[str]:
     return closed - still_open
 
 
-def _add_version(source: DataFrame, target: Archive, manifest: Manifest) -> DataFrame:
-    """Write loans by day as the next version, check them, and publish it beside the manifest's."""
+def _add_version(
+    source: DataFrame, target: Archive, manifest: Manifest, replaced: Mapping[str, Stamp]
+) -> DataFrame:
+    """Write loans by day as the next version, check them, and publish it beside the manifest's.
+
+    It takes the place of the target's ``replaced`` files, as they were before the loans were read.
+    """
     source = source.withColumn("write_date", utc_date("written_at"))
     expected = _days(source)
     versions = Versions(target.spark, target.root.path)
@@ -181,7 +210,10 @@ def _add_version(source: DataFrame, target: Archive, manifest: Manifest) -> Data
     part = F.format_string(f"{draft.name}/write_date=%s", F.col("write_date").cast("string"))
     load_totals(copy, [part.alias("part")]).write.parquet(f"{draft}/{TOTALS_TABLE}/rows")
     last_trigger = max((figures.last_trigger for figures in expected.values()), default=-1)
-    replace(manifest, versions=manifest.versions | {draft.name: last_trigger}).write(draft)
+    written = target.root.stamps([draft.name])
+    manifest.replacing(replaced).adding(draft.name, last_trigger, written).write(draft)
+    if stamped_files(target.root, set(map(part_of, replaced))) != replaced:
+        raise VerificationError(f"the source of {draft} changed while it was copied; not published")
     versions.publish(draft)
     return copy.withColumn("file", F.col("_metadata.file_name")).drop("load")
 

@@ -1,6 +1,6 @@
 """Finding the damaged files that keep an archive from being read or totalled."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanstream.runtime.local_rows import empty_table, local_table
 from loanstream.runtime.scratch import materialize
 from loanstream.sources.archive import NUMBERED_SCHEMA, SPELLINGS, Archive
+from loanstream.sources.inventory import part_of
 
 HEALTH_SCHEMA = "path string, stated_rows bigint, readable_rows bigint, damaged boolean"
 
@@ -25,7 +26,22 @@ def file_health(spark: SparkSession, archive_path: str) -> DataFrame:
     if not (parts := archive.parts()):
         archive.root.required()
         return empty_table(spark, HEALTH_SCHEMA)
-    rows = _open(archive, parts, tolerant=True)
+    return _health(archive, parts)
+
+
+def damaged_parts(archive: Archive, parts: Collection[str]) -> set[str]:
+    """Those of the parts, one or more, that hold a file which `file_health` finds damaged."""
+    damaged = _health(archive, parts).where("damaged").select("path").collect()
+    return set(map(part_of, archive.root.relative(path for (path,) in damaged)))
+
+
+def is_read_failure(failure: Exception) -> bool:
+    """Whether Spark failed because it could not read a file."""
+    return _READ_FAILURE in str(failure)
+
+
+def _health(archive: Archive, parts: Collection[str]) -> DataFrame:
+    spark, rows = archive.spark, _open(archive, parts, tolerant=True)
     by_file = rows.groupBy(F.col("_metadata.file_path").alias("path"))
     # A bare count is answered from the footers. The other one has to decode every value.
     decoded = F.count_if(F.octet_length(F.concat_ws("", *SPELLINGS)) >= 0).alias("readable_rows")
@@ -52,7 +68,7 @@ def _unreadable(archive: Archive, files: list[str]) -> Iterator[str]:
         if files:
             _open(archive, files, tolerant=False).count()
     except Exception as failure:
-        if _READ_FAILURE not in str(failure):
+        if not is_read_failure(failure):
             raise
         if len(files) == 1:
             yield files[0]

@@ -5,9 +5,11 @@ import re
 import uuid
 from collections.abc import Collection, Iterable
 from contextlib import closing
+from typing import NamedTuple
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from loanstream.runtime.local_rows import empty_table
@@ -18,6 +20,13 @@ _HIDDEN = re.compile("(^|/)[_.]")
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{},]")
 
 
+class Stamp(NamedTuple):
+    """What tells a file from an earlier one of the same name."""
+
+    size: int
+    modified_ms: int
+
+
 class Folder:
     """A path, inspected through the session's Hadoop configuration."""
 
@@ -93,6 +102,17 @@ class Folder:
         listed = self._fetched(self.load_entries(entries, reader)._jdf.inputFiles())
         return [path for path in self.relative(listed) if not _HIDDEN.search(path)]
 
+    def stamps(self, entries: Collection[str]) -> dict[str, Stamp]:
+        """The `Stamp` of each of the `files` that is not empty. No file is opened."""
+        if not entries:
+            return {}
+        reader = self.spark.read.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        listed = self.load_entries(entries, reader, "binaryFile")
+        rows = listed.select("_metadata.file_path", "length", F.unix_millis("modificationTime"))
+        uris, *measures = rows.toArrow().to_pydict().values()
+        found = zip(self.relative(uris), map(Stamp, *measures), strict=True)
+        return {path: stamp for path, stamp in found if stamp.size and not _HIDDEN.search(path)}
+
     def numbers(self, prefix: str) -> list[int]:
         """The numbers n of the entries named ``<prefix><n>``, in ascending order."""
         suffixes = (name.removeprefix(prefix) for name in self.names(f"{prefix}[0-9]*"))
@@ -163,11 +183,13 @@ class Folder:
         with session_settings(self.spark, {_IGNORE_SINK_LOG: "true"}):
             return (self / pattern).load(reader)
 
-    def load_entries(self, entries: Iterable[str], reader: DataFrameReader) -> DataFrame:
-        """Open exactly these Parquet files and folders, relative to this one, as one table."""
+    def load_entries(
+        self, entries: Iterable[str], reader: DataFrameReader, file_format: str = "parquet"
+    ) -> DataFrame:
+        """Open exactly these files and folders, relative to this one, as one table."""
         paths = [f"{self.path}/{_escaped(entry)}" for entry in sorted(entries)]
         with session_settings(self.spark, listing_settings(self.spark)):
-            return reader.parquet(*paths)
+            return reader.load(paths, file_format)
 
     def _matches(self, pattern: str):
         return self._file_system.globStatus((self / pattern)._location) or []

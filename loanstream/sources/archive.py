@@ -31,6 +31,8 @@ from loanstream.sources.inventory import (
     Manifest,
     NoticeBoard,
     folder_of,
+    part_sizes,
+    stamped_files,
     stored_parts,
 )
 
@@ -134,12 +136,12 @@ class Archive:
 
     def has_load(self, prefix: str) -> bool:
         """Whether any batch holds a load whose name starts with ``prefix``, or did until lately."""
-        replaced = any(f"/load={prefix}" in part for part in self.manifest().replaced)
+        replaced = any(f"/load={prefix}" in part for part in self._published().replaced)
         return replaced or self.root.has(f"{_BATCH_FOLDERS}/load={prefix}*")
 
     def has_compacted(self, load: str) -> bool:
         """Whether a compaction has taken over loans of a load that is not the ingest's own."""
-        days = stored_parts(self.root, self.manifest().versions)
+        days = stored_parts(self.root, self._published().versions)
         return bool(days) and not self.totals(days).where(F.col("load") == load).isEmpty()
 
     def has_loans(self) -> bool:
@@ -158,8 +160,9 @@ class Archive:
         return self.root.has(_NUMBERED_FOLDERS)
 
     def manifest(self) -> Manifest:
-        """What the newest published compaction has made of the archive."""
-        return Manifest.of(Versions(self.spark, self.root.path).newest())
+        """What the newest published compaction has made of the files that lie here now."""
+        published = self._published()
+        return published.given(self._sizes(published.replaced_files))
 
     def parts(self) -> set[str]:
         """The parts that together hold every stored loan once."""
@@ -198,11 +201,14 @@ class Archive:
     def totals(self, parts: Collection[str]) -> DataFrame:
         """The `load_totals` of some parts, in `TOTALS_SCHEMA`; a load may have several rows.
 
-        A compaction has stored those of its days, so their loans are not read again.
+        A compaction has stored those of its days. So their loans are read again only if a day no
+        longer has the size that it was published with, because a file was lost, cut or added.
         """
-        versions = {folder_of(part) for part in parts if part.startswith(VERSION_PREFIX)}
-        totalled = {version for version in versions if (self.root / version).has(TOTALS_TABLE)}
-        days = {part for part in parts if folder_of(part) in totalled}
+        compacted = self._sizes({part for part in parts if part.startswith(VERSION_PREFIX)})
+        published = self._published().sizes if compacted else {}
+        intact = {day for day, size in compacted.items() if published.get(day) == size}
+        totalled = {v for v in set(map(folder_of, intact)) if (self.root / v).has(TOTALS_TABLE)}
+        days = {day for day in intact if folder_of(day) in totalled}
         found = load_totals(self.read(["load", *FUNDING_FIELDS], set(parts) - days))
         if not days:
             return found
@@ -226,6 +232,12 @@ class Archive:
         reader = self.spark.read.schema(NUMBERED_SCHEMA)
         return _numbered(self.root.load_matching(_NUMBERED_FOLDERS, reader), timed)
 
+    def _published(self) -> Manifest:
+        return Manifest.of(Versions(self.spark, self.root.path).newest())
+
+    def _sizes(self, parts: Collection[str]) -> dict[str, int]:
+        return part_sizes(stamped_files(self.root, parts).items())
+
     def _open(self, layout: str, parts: list[str], timed: bool) -> DataFrame:
         reader = self.spark.read.option("ignoreCorruptFiles", False)
         if layout == "numbered":
@@ -237,7 +249,7 @@ class Archive:
 
     def _compacted_since(self, trigger_id: int) -> set[str]:
         """The compacted days that may hold loans of that trigger or a later one."""
-        lasts = self.manifest().versions.items()
+        lasts = self._published().versions.items()
         versions = {name for name, last in lasts if last is None or last >= trigger_id}
         return stored_parts(self.root, versions) if versions else set()
 

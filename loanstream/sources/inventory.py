@@ -8,16 +8,19 @@ other file is a part by itself. A part counts by lying there, unless a compactio
 import json
 import re
 import time
-from collections.abc import Collection, Iterable, Iterator
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 from itertools import groupby, islice
 from typing import NamedTuple
 
-from loanstream.runtime.folders import Folder
+from loanstream.runtime.folders import Folder, Stamp
 from loanstream.runtime.versions import VERSION_PREFIX, Versions
 
+StampedFiles = frozenset[tuple[str, Stamp]]
+
 BATCH_PREFIX = "batch_id="
 TRIGGER_PREFIX = "trigger-"
 NOTICE_SECONDS = 86_400
@@ -25,6 +28,7 @@ SWEPT_FOLDERS = 256
 
 _VISIBLE = "[!_.]*"
 _MANIFEST = "_manifest.json"
+_UNSTAMPED = Stamp(0, 0)
 _BATCH_FOLDER = re.compile(rf"{BATCH_PREFIX}(-?\d+)")
 _PART_FOLDER = re.compile(rf"({BATCH_PREFIX}[^/]+/load=|{VERSION_PREFIX}[^/]+/)[^/]+(?=/)")
 _NOTICE = re.compile(r"(begun|done)_(\d+)_(-?\d+)_(-?\d+)_(.+)")
@@ -36,10 +40,12 @@ class Manifest:
 
     ``versions`` has each version folder that counts, with the last trigger whose loans it holds, or
     None if that is not known. ``replaced`` has the parts whose loans lie in one of them.
+    ``sizes`` has the bytes of each compacted day, and of each replaced part that is a single file.
     """
 
     versions: dict[str, int | None] = field(default_factory=dict)
     replaced: frozenset[str] = frozenset()
+    sizes: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def of(cls, version: Folder | None) -> "Manifest":
@@ -49,11 +55,11 @@ class Manifest:
         if not version.has(_MANIFEST):
             return cls({version.name: None})
         stored = json.loads((version / _MANIFEST).read_bytes())
-        return cls(stored["versions"], frozenset(stored["replaced"]))
+        return cls(stored["versions"], frozenset(stored["replaced"]), stored.get("sizes", {}))
 
     def write(self, draft: Folder) -> None:
         """Store the manifest in a version that is not yet published."""
-        content = {"versions": self.versions, "replaced": sorted(self.replaced)}
+        content = vars(self) | {"replaced": sorted(self.replaced)}
         (draft / _MANIFEST).write_bytes(json.dumps(content, indent=0).encode())
 
     def counts(self, part: str) -> bool:
@@ -62,12 +68,40 @@ class Manifest:
             return folder_of(part) in self.versions
         return part not in self.replaced
 
+    @property
+    def replaced_files(self) -> set[str]:
+        """The replaced parts that are single files, whose names another tool may use again."""
+        return self.sizes.keys() & self.replaced
+
+    def given(self, found_sizes: Mapping[str, int]) -> "Manifest":
+        """The manifest without the replaced files whose names files of other sizes have taken.
+
+        Times are not compared, since every copy of the archive would then count those files twice.
+        """
+        present = self.replaced_files & found_sizes.keys()
+        return self.without({part for part in present if found_sizes[part] != self.sizes[part]})
+
+    def without(self, parts: Collection[str]) -> "Manifest":
+        """The manifest with no mention of those parts."""
+        sizes = {part: size for part, size in self.sizes.items() if part not in parts}
+        return replace(self, replaced=self.replaced.difference(parts), sizes=sizes)
+
+    def replacing(self, files: Mapping[str, Stamp]) -> "Manifest":
+        """The manifest that also replaces the parts of those files."""
+        sizes = {path: stamp.size for path, stamp in files.items() if part_of(path) == path}
+        return Manifest(self.versions, self.replaced.union(map(part_of, files)), self.sizes | sizes)
+
+    def adding(self, version: str, last_trigger: int, files: Mapping[str, Stamp]) -> "Manifest":
+        """The manifest in which a version with those files counts too."""
+        sizes = self.sizes | part_sizes(files.items())
+        return Manifest(self.versions | {version: last_trigger}, self.replaced, sizes)
+
 
 @dataclass(frozen=True)
 class Listing:
     """An archive's ``stored`` parts, each with its files, and its manifest at that time."""
 
-    stored: dict[str, frozenset[str]] = field(default_factory=dict)
+    stored: dict[str, StampedFiles] = field(default_factory=dict)
     manifest: Manifest = field(default_factory=Manifest)
 
     @cached_property
@@ -144,12 +178,15 @@ class Inventory:
     An ingest adds thousands of batch folders a day, too many to open each time. So one is listed
     when it is new, when a notice or the caller names it, and when its turn comes in a sweep of
     `SWEPT_FOLDERS` at a time. Folders of other layouts, whose writers give no notice, always are.
+
+    A file is known by its name and `Stamp`, so one that is overwritten shows as a change. A trigger
+    never uses a file name twice, and its files go without a stamp, which would cost a Spark job.
     """
 
     def __init__(self, root: Folder) -> None:
         self._root, self._board = root, NoticeBoard(root)
         self._versions = Versions(root.spark, root.path)
-        self._folders: dict[str, dict[str, frozenset[str]]] = {}
+        self._folders: dict[str, dict[str, StampedFiles]] = {}
         self._heeded: set[Notice] = set()
         self._newest: str | None = None
         self._manifest = Manifest()
@@ -168,10 +205,12 @@ class Inventory:
         if (name := newest and newest.name) != self._newest:
             manifest = Manifest.of(newest)
             published = manifest.versions.keys() - self._manifest.versions.keys()
-            self._folders |= self._list(published.intersection(self._root.names(_VISIBLE)))
+            stale = published.union(map(folder_of, manifest.replaced_files))
+            self._folders |= self._list(stale.intersection(self._root.names(_VISIBLE)))
             self._newest, self._manifest = name, manifest
         stored = dict(entry for folder in self._folders.values() for entry in folder.items())
-        return Listing(stored, self._manifest)
+        namesakes = (f for part in self._manifest.replaced_files for f in stored.get(part, ()))
+        return Listing(stored, self._manifest.given(part_sizes(namesakes)))
 
     def _due(self, names: set[str], notices: set[Notice]) -> set[str]:
         active = [notice for notice in notices if notice not in self._heeded or notice.is_pending()]
@@ -184,19 +223,18 @@ class Inventory:
         resting = (name for name in islice(orderly, SWEPT_FOLDERS, None) if not is_announced(name))
         return names.difference(resting)
 
-    def _list(self, names: set[str]) -> dict[str, dict[str, frozenset[str]]]:
+    def _list(self, names: set[str]) -> dict[str, dict[str, StampedFiles]]:
         """Each folder's parts with their files. A file that is still empty does not count yet."""
-        known = set().union(*(f for name in names for f in self._folders.get(name, {}).values()))
+        batches = {name for name in names if name.startswith(BATCH_PREFIX)}
+        named = self._root.files(batches)
+        own = {path: _UNSTAMPED for path in named if f"/load={TRIGGER_PREFIX}" in path}
+        shared = {folder_of(path) for path in named if path not in own}
+        stamps = self._root.stamps((names - batches) | shared) | own
         listed = {name: {} for name in names}
-        filled = (f for f in self._root.files(names) if f in known or self._is_filled(f))
-        for part, files in groupby(sorted(filled, key=part_of), part_of):
-            listed[folder_of(part)][part] = frozenset(files)
+        for part, paths in groupby(sorted(stamps, key=part_of), part_of):
+            listed[folder_of(part)][part] = frozenset((path, stamps[path]) for path in paths)
         return listed
 
-    def _is_filled(self, path: str) -> bool:
-        committed_whole = _is_version(path) or f"/load={TRIGGER_PREFIX}" in path
-        return committed_whole or (self._root / path).size() > 0
-
 
 def stored_parts(root: Folder, among: Collection[str] | None = None) -> set[str]:
     """The parts under the root, or in those of its entries, whether they count or not."""
@@ -204,6 +242,21 @@ def stored_parts(root: Folder, among: Collection[str] | None = None) -> set[str]
     return set(map(part_of, root.files(names)))
 
 
+def stamped_files(root: Folder, parts: Collection[str]) -> dict[str, Stamp]:
+    """The files that those parts hold now. A part that is gone has none."""
+    folders = set(map(folder_of, parts))
+    stamps = root.stamps(folders and folders.intersection(root.names(_VISIBLE)))
+    return {path: stamp for path, stamp in stamps.items() if part_of(path) in parts}
+
+
+def part_sizes(files: Iterable[tuple[str, Stamp]]) -> Counter[str]:
+    """The bytes of each part that the files belong to."""
+    sizes = Counter()
+    for path, stamp in files:
+        sizes[part_of(path)] += stamp.size
+    return sizes
+
+
 def part_of(file: str) -> str:
     """The part that a file belongs to, both relative to the root."""
     folder = _PART_FOLDER.match(file)

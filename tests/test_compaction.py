@@ -129,7 +129,7 @@ def test_a_running_ingest_goes_on_and_reads_no_compacted_loan(spark, live, monke
     live.job.verify()
     (compacted,) = live.loans.glob("version=1/write_date=*/*.parquet")
     # Made-up damage, which a recount would stumble on if it read the compacted loans.
-    compacted.write_bytes(b"unreadable")
+    compacted.write_bytes(bytes(compacted.stat().st_size))
     live.restart()
     assert live.arrive(loan(4, 40)) == (3, 1, 6, "$11111.10")
 
@@ -168,3 +168,86 @@ def test_a_compacted_load_is_neither_replaced_nor_stored_again(spark, tmp_path):
     with pytest.raises(ValueError, match="compacted"):
         store(job.archive, "first", (0, 0), (0, 0))
     assert tuples(job.archive.read(["funded_amt"])) == [("9500",), ("first",), ("second",)]
+
+
+def test_a_new_file_under_a_replaced_name_is_neither_hidden_nor_retired(spark, archive, folder):
+    compact_closed_days(spark, str(folder), day(3))
+    apply_retention(archive)
+    copy_in(folder / "batch_9" / "old é.parquet", "7", "8")
+    assert archive.replaced_parts() == []
+    rows = tuples(archive.read())
+    assert len(rows) == 8
+
+    copy = compact_closed_days(spark, str(folder), AFTER_TODAY)
+    assert tuples(copy, "funded_amt") == [("7",), ("8",)]
+    assert archive.replaced_parts() == ["batch_9/old é.parquet"]
+    assert tuples(archive.read()) == rows
+
+
+def test_a_copy_of_the_archive_with_other_file_times_has_the_same_rows(spark, archive, tmp_path):
+    compact_closed_days(spark, archive.root.path, day(3))
+    shutil.copytree(archive.root.path, tmp_path / "mirror", copy_function=shutil.copyfile)
+    assert tuples(Archive(spark, str(tmp_path / "mirror")).read()) == tuples(archive.read())
+
+
+def test_a_running_ingest_counts_a_new_file_under_a_replaced_name(spark, live):
+    reused = live.loans / "batch_0" / "part-0.parquet"
+    copy_in(reused, "0.1")
+    live.arrive(loan(0, 0))
+    compact_closed_days(spark, str(live.loans), AFTER_TODAY)
+    assert live.arrive(loan(1, 20)) == (2, 1, 3, "$11.10")
+    apply_retention(live.job.archive)
+    copy_in(reused, "0.01", "0.01")
+    assert live.arrive(loan(2, 40)) == (3, 1, 6, "$111.12")
+    compact_closed_days(spark, str(live.loans), AFTER_TODAY)
+    assert live.arrive(loan(3, 60)) == (4, 1, 7, "$1111.12")
+    live.job.verify()
+
+
+def test_stored_totals_do_not_outlive_the_files_of_their_day(spark, live):
+    live.arrive(loan(0, 0))
+    compact_closed_days(spark, str(live.loans), AFTER_TODAY)
+    assert live.arrive(loan(1, 20)) == (2, 1, 2, "$11.00")
+    (compacted,) = live.loans.glob("version=1/write_date=*/*.parquet")
+    sound = compacted.read_bytes()
+    # Made-up damage: the file loses its footer.
+    compacted.write_bytes(sound[:100])
+    assert live.arrive(loan(2, 40)) == (3, 1, None, None)
+    compacted.unlink()
+    assert live.arrive(loan(3, 60)) == (4, 1, 3, "$1110.00")
+    compacted.write_bytes(sound)
+    assert live.arrive(loan(4, 80)) == (5, 1, 5, "$11111.00")
+    live.job.verify()
+
+
+def test_damaged_parts_are_left_and_the_rest_of_their_day_is_compacted(
+    spark, archive, folder, caplog
+):
+    rows = tuples(archive.read())
+    damaged = [folder / "batch_9" / "cut.parquet", folder / "batch_id=0/load=trigger-0/a.parquet"]
+    for path in damaged:
+        # Made-up damage.
+        path.write_bytes(b"PAR1 and no footer")
+    assert compact_closed_days(spark, str(folder), day(1)).count() == 2
+    assert "batch_9/cut.parquet" in caplog.text
+    assert archive.replaced_parts() == ["batch_9/old é.parquet", "batch_id=1/load=trigger-0"]
+
+    for path in damaged:
+        path.unlink()
+    assert compact_closed_days(spark, str(folder), day(1)).count() == 2
+    assert tuples(archive.read()) == rows
+
+
+def test_a_part_that_changes_during_a_run_is_not_replaced(spark, archive, folder, monkeypatch):
+    draft, load = Versions.draft, folder / "batch_id=1" / "load=trigger-0"
+
+    def add_a_file_meanwhile(versions):
+        shutil.copyfile(next(load.glob("*.parquet")), load / "late.parquet")
+        return draft(versions)
+
+    with monkeypatch.context() as racing, pytest.raises(VerificationError, match="changed"):
+        racing.setattr(Versions, "draft", add_a_file_meanwhile)
+        compact_closed_days(spark, str(folder), day(1))
+    assert archive.read().count() == 7
+    assert compact_closed_days(spark, str(folder), day(1)).count() == 5
+    assert archive.read().count() == 7

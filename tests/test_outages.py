@@ -144,6 +144,24 @@ def test_files_count_while_they_lie_in_the_archive(live, monkeypatch, totalled):
     live.job.verify()
 
 
+@pytest.mark.parametrize("folder", ["batch_7", "batch_id=7/load=by-hand"])
+def test_a_counted_file_that_is_overwritten_counts_as_it_now_is(live, folder):
+    copied = live.loans / folder / "my loans.parquet"
+    copy_in(copied, "0.1")
+    assert live.arrive(loan(0, 0)) == (1, 1, 2, "$1.10")
+    size = copied.stat().st_size
+    copy_in(copied, "0.2")
+    assert copied.stat().st_size == size
+    assert live.arrive(loan(1, 20)) == (2, 1, 3, "$11.20")
+
+    damage(copied)
+    assert live.arrive(loan(2, 40)) == (3, 1, None, None)
+    copy_in(copied, "0.3", "0.04")
+    assert live.arrive(loan(3, 60)) == (4, 1, 6, "$1111.34")
+    assert live.history() == live.emitted
+    live.job.verify()
+
+
 def test_one_pass_names_every_damaged_file(spark, tmp_path):
     root = tmp_path / "my loans"
     copy_in(root / "batch_0" / "sound.parquet", "1", "2")
