@@ -251,3 +251,10 @@ def test_a_part_that_changes_during_a_run_is_not_replaced(spark, archive, folder
     assert archive.read().count() == 7
     assert compact_closed_days(spark, str(folder), day(1)).count() == 5
     assert archive.read().count() == 7
+
+
+def test_an_archive_without_loans_compacts_to_a_version_without_files(spark, tmp_path):
+    archive_frame(spark, []).write.parquet(str(tmp_path / "empty"))
+    assert compact(spark, str(tmp_path / "empty"), str(tmp_path / "copy")).isEmpty()
+    copy = Archive(spark, str(tmp_path / "copy"))
+    assert copy.read().isEmpty() and copy.totals(copy.parts()).isEmpty()
